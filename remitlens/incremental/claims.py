@@ -1,7 +1,6 @@
 """The table of current claims."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from remitlens.operators.deliveries import latest_claims
 from remitlens.sources.batch_tables import KeyedTable
@@ -18,7 +17,7 @@ class CurrentClaims:
         """Insert the new claims and replace those delivered in a later version. Only they are written."""
         changed = latest_claims(deliveries)
         if not self._table.is_empty():
-            stored = self._table.read(keys=deliveries).select("claim_id", F.col("received_at").alias("stored_at"))
+            stored = self._table.read(needed_by=deliveries).selectExpr("claim_id", "received_at AS stored_at")
             compared = changed.join(stored, "claim_id", "left")
             changed = compared.where("stored_at IS NULL OR received_at > stored_at").select(*deliveries.columns)
         self._table.replace(self._table.changes.next_batch(), changed)

@@ -11,6 +11,7 @@ from remitlens.incremental.loads import require_next_load
 from remitlens.operators import detection, duplicates, facts, staging
 from remitlens.operators.rules import STANDARD_RULES, Rules, causes_of
 from remitlens.operators.staging import Lookups
+from remitlens.plans.checkpoints import materialize
 from remitlens.plans.joins import join_skewed
 from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
 from remitlens.sources.storage import Location, child
@@ -42,21 +43,17 @@ class IncrementalDetection:
 
     def apply_load(self, number: int, claims: DataFrame, remits: DataFrame) -> None:
         """Merge one load. Numbers must ascend; a stopped load resumes, and a finished one is skipped."""
-        if self._verdicts.changes.has(number):
+        earlier_loads = self._verdicts.changes.batches()
+        if number in earlier_loads:
             return
         require_next_load(number, self._claims, self._verdicts.changes)
         self._claims.append(number, claims)
         self._denials.append(number, remits.where("denial_flag"))
+        self._resubmissions.append(number, self._new_resubmissions(number, earlier_loads))
 
-        staged = staging.stage_claims(self._claims.read(), self._lookups)
-        self._resubmissions.append(number, self._new_resubmissions(number, staged))
-
-        new_ids = [table.read([number]).select("claim_id") for table in (self._claims, self._denials, self._resubmissions)]
-        affected = reduce(DataFrame.union, new_ids).distinct()
-        denials = staging.stage_remits(join_skewed(self._denials.read(), affected, "claim_id", "left_semi"), self._reasons)
-        evidence = detection.mark_resubmissions(
-            facts.denial_facts(staged, denials, self._lookups, self._reasons), self._resubmissions.read().drop(BATCH)
-        )
+        denials = staging.stage_remits(self._affected_denials(number, earlier_loads), self._reasons)
+        denial_facts = facts.denial_facts(self._staged([*earlier_loads, number]), denials, self._lookups, self._reasons)
+        evidence = detection.mark_resubmissions(denial_facts, self._resubmissions.read().drop(BATCH))
         # Unexplained denials are stored too: they are what replaces a flagged row that no longer holds.
         verdicts = detection.classify(evidence, self._rules).select(*detection.DENIAL_COLUMNS, "detected_cause")
         self._verdicts.replace(number, verdicts)
@@ -92,13 +89,26 @@ class IncrementalDetection:
             .where("rows_before <> rows_after")
         )
 
-    def _new_resubmissions(self, number: int, staged: DataFrame) -> DataFrame:
+    def _staged(self, loads: list[int]) -> DataFrame:
+        return staging.stage_claims(self._claims.read(loads), self._lookups)
+
+    def _new_resubmissions(self, number: int, earlier_loads: list[int]) -> DataFrame:
         """The claims that this load turns into resubmissions. Rows are only added, so none turns back."""
-        earlier_loads = [load for load in self._resubmissions.batches() if load < number]
+        columns = [*duplicates.VISIT, "submission_date", "claim_id", F.xxhash64(*duplicates.VISIT).alias("visit_hash")]
+        arrived = self._staged([number]).select(*columns)
         if not earlier_loads:
-            return duplicates.resubmitted_claims(staged)
-        visit = F.xxhash64(*duplicates.VISIT).alias("visit_hash")
-        touched = staging.stage_claims(self._claims.read([number]), self._lookups).select(visit).distinct()
-        neighbors = join_skewed(staged.select("*", visit), touched, "visit_hash", "left_semi")
+            return duplicates.resubmitted_claims(arrived)
+        # Once written, a small load's visits are known to be small, and the history is not shuffled for them.
+        visits = materialize(arrived.select("visit_hash").distinct())
+        revisited = materialize(join_skewed(self._staged(earlier_loads).select(*columns), visits, "visit_hash", "left_semi"))
         known = self._resubmissions.read(earlier_loads)
-        return duplicates.resubmitted_claims(neighbors).join(known, "claim_id", "left_anti")
+        return duplicates.resubmitted_claims(arrived.union(revisited)).join(known, "claim_id", "left_anti")
+
+    def _affected_denials(self, number: int, earlier_loads: list[int]) -> DataFrame:
+        """All denials of the claims on which this load can change the verdict."""
+        arrived = self._denials.read([number])
+        if not earlier_loads:
+            return arrived
+        news = (table.read([number]).select("claim_id") for table in (self._claims, self._denials, self._resubmissions))
+        affected = reduce(DataFrame.union, news).distinct()
+        return materialize(arrived.union(join_skewed(self._denials.read(earlier_loads), affected, "claim_id", "left_semi")))

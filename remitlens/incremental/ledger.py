@@ -7,6 +7,8 @@ from remitlens.functions.columns import or_zero
 from remitlens.functions.dates import day_of
 from remitlens.functions.money import cents, dollars
 from remitlens.operators.deliveries import distinct_remits
+from remitlens.plans.joins import join_skewed
+from remitlens.plans.sizing import prefilter
 from remitlens.sources.batch_tables import AppendTable, KeyedTable
 from remitlens.sources.storage import Location, child
 
@@ -27,9 +29,8 @@ class ClaimLedger:
         with_claim = remits.where("claim_id IS NOT NULL")
         unseen = distinct_remits(with_claim, "claim_id", "remit_date", "carc_code", "denial_flag", "paid_amount")
         if self._journal.batches():
-            # Narrowing the journal first lets a small batch be matched without shuffling the history.
-            seen = self._journal.read().join(with_claim.select("remit_id").distinct(), "remit_id", "left_semi")
-            unseen = unseen.join(seen, "remit_id", "left_anti")
+            seen = prefilter(self._journal.read().select("remit_id"), remits, ["remit_id"])
+            unseen = join_skewed(unseen, seen, "remit_id", "left_anti")
         self._journal.append(self._journal.next_batch(), unseen)
 
         for batch in sorted(set(self._journal.batches()) - set(self._balances.changes.batches())):
@@ -59,8 +60,10 @@ class ClaimLedger:
             or_zero(F.col("denial_flag").cast("int")).alias("denials"),
             or_zero(cents("paid_amount")).alias("paid_cents"),
             decision.alias("latest"),
+            F.lit(True).alias("is_new"),
         )
         if not self._balances.is_empty():
-            terms = terms.unionByName(self._balances.read(keys=entries))
+            terms = terms.unionByName(self._balances.read(needed_by=entries), allowMissingColumns=True)
         sums = (F.sum(name).alias(name) for name in ("remits", "denials", "paid_cents"))
-        return terms.groupBy("claim_id").agg(*sums, F.max("latest").alias("latest"))
+        balances = terms.groupBy("claim_id").agg(*sums, *(F.max(n).alias(n) for n in ("latest", "is_new")))
+        return balances.where("is_new").drop("is_new")

@@ -2,14 +2,19 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.jobs.ingest import warehouse_lookups
 from remitlens.operators import facts, kpis, staging
+from remitlens.plans.checkpoints import materialize
+from remitlens.plans.concurrency import background
 from remitlens.sources.warehouse import Warehouse, control_totals
 
 log = logging.getLogger(__name__)
@@ -17,12 +22,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
-    """A table derived from those before it; ``amount`` is the column of its control total."""
+    """A table derived from those before it; ``amount`` is the column of its control total.
+
+    A small model that reads only views can get a ``head_start``: it is computed alongside the stored
+    models before it, but enters the warehouse only when its turn comes.
+    """
 
     name: str
     query: Callable[[Warehouse], DataFrame]
     amount: str
     is_stored: bool = True
+    head_start: bool = False
 
 
 class ModelError(RuntimeError):
@@ -61,7 +71,7 @@ MODELS = (
     Model("stg_remits", _stg_remits, "billed_amount", is_stored=False),
     Model("fct_denials", _fct_denials, "denied_amount"),
     Model("fct_leakage", _fct_leakage, "denied_dollars"),
-    Model("mart_rcm_kpis", _mart_rcm_kpis, "denied_dollars"),
+    Model("mart_rcm_kpis", _mart_rcm_kpis, "denied_dollars", head_start=True),
 )
 
 
@@ -76,18 +86,37 @@ def select_models(*names: str) -> list[Model]:
 
 def build(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> dict[str, float]:
     """Replace each model in turn and return the seconds each took. Raises :class:`ModelError` at a failure."""
-    seconds = {}
-    for model in models:
+    seconds = dict.fromkeys((model.name for model in models), 0.0)
+
+    @contextmanager
+    def working_on(model: Model) -> Iterator[None]:
         started = time.monotonic()
         try:
-            if model.is_stored:
-                warehouse.store(model.name, model.query(warehouse), model.amount)
-            else:
-                warehouse.expose(model.name, model.query(warehouse))
+            yield
         except Exception as error:
             raise ModelError(model.name) from error
-        seconds[model.name] = time.monotonic() - started
+        seconds[model.name] += time.monotonic() - started
+
+    def compute_ahead(model: Model) -> DataFrame:
+        with working_on(model):
+            return materialize(model.query(warehouse))
+
+    def replace(model: Model, computed: DataFrame | None = None) -> None:
+        with working_on(model):
+            rows = model.query(warehouse) if computed is None else computed
+            if model.is_stored:
+                warehouse.store(model.name, rows, model.amount)
+            else:
+                warehouse.expose(model.name, rows)
         log.info("built %s in %.2f s", model.name, seconds[model.name])
+
+    views = list(takewhile(lambda model: not model.is_stored, models))
+    for model in views:
+        replace(model)
+    with background(warehouse.spark) as start:
+        ahead = {model.name: start(partial(compute_ahead, model)) for model in models if model.head_start}
+        for model in models[len(views) :]:
+            replace(model, ahead[model.name].result() if model.head_start else None)
     return seconds
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from remitlens.operators.staging import LOOKUP_TABLES, Lookups
 from remitlens.plans.concurrency import map_concurrently
 from remitlens.sources.inputs import Inputs
+from remitlens.sources.storage import same_place
 from remitlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,8 @@ def ingest(inputs: Inputs, warehouse: Warehouse, in_place: bool = False) -> dict
     if in_place:
         loaded = [warehouse.expose(name, df) for name, df in tables.items()]
     else:
+        if any(same_place(inputs.spark, inputs.path(name), warehouse.path(name)) for name in tables):
+            raise ValueError("the warehouse would overwrite its own input; give it a folder of its own")
         loaded = map_concurrently(inputs.spark, lambda name: warehouse.store(name, tables[name]), tables)
     log.info("ingested %d tables %s", len(tables), "in place" if in_place else f"into {warehouse.folder}")
     return dict(zip(tables, loaded))

@@ -16,7 +16,7 @@ from remitlens.operators import staging
 from remitlens.operators.deliveries import distinct_remits, latest_claims
 from remitlens.operators.staging import Lookups
 from remitlens.plans.checkpoints import materialize
-from remitlens.plans.joins import broadcast_if_small
+from remitlens.plans.sizing import broadcast_if_small
 from remitlens.sources import storage
 from remitlens.sources.storage import Location
 

@@ -8,7 +8,8 @@ from remitlens.functions.dates import day_of, days_between, month_of
 from remitlens.functions.money import cents, total_dollars
 from remitlens.operators.deliveries import latest_claims
 from remitlens.operators.staging import Lookups, with_key_faults
-from remitlens.plans.joins import broadcast_if_small, join_skewed
+from remitlens.plans.joins import join_skewed
+from remitlens.plans.sizing import broadcast_if_small
 
 
 def load_audit(claims: DataFrame, remits: DataFrame, grace_days: int = 2) -> DataFrame:

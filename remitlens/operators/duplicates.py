@@ -116,7 +116,9 @@ def near_duplicates(current_claims: DataFrame, max_days_apart: int = 3) -> DataF
 
 def _shared_submissions(stg_claims: DataFrame) -> DataFrame:
     """Per visit billed more than once, each claim and day of submission with its number of ``copies``."""
-    rows = drop_lone_rows(stg_claims.select(*VISIT, "submission_date", "claim_id"), VISIT)
+    # Ids are never null. Saying so keeps a later join from pushing that filter into just one of the two
+    # uses of this aggregate, after which Spark would compute it twice.
+    rows = drop_lone_rows(stg_claims.select(*VISIT, "submission_date", "claim_id"), VISIT).where("claim_id IS NOT NULL")
     grouped = rows.groupBy(KEY_HASH, F.struct(*VISIT).alias("visit"), "submission_date", "claim_id")
     return grouped.agg(F.count("*").alias("copies"))
 

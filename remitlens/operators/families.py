@@ -22,20 +22,26 @@ def duplicate_families(current_claims: DataFrame) -> DataFrame:
 
     A family is named after the member submitted first; ``rebilled_dollars`` is what all others billed.
     """
+    # The claims on a link are tied to one of them, its hub, rather than to each other. What is left to
+    # connect is the far smaller graph of the hubs that share a claim.
     links = materialize(_shared_links(current_claims))
-    # The claims on a link are tied to one hub rather than to each other: n edges instead of n squared.
     hubs = links.groupBy(KEY_HASH, "link").agg(F.min("claim_id").alias("hub")).drop(KEY_HASH)
-    edges = join_skewed(links, hubs, "link").where("claim_id <> hub").select("claim_id", "hub")
-    components = connected_components(edges).toDF("claim_id", "component")
+    claims = materialize(
+        join_skewed(links, hubs, "link")
+        .groupBy("claim_id", "submission_date", "cents")
+        .agg(F.min("hub").alias("hub"), F.max("hub").alias("other_hub"))
+    )
+    bridges = claims.where("hub <> other_hub").select("hub", "other_hub").distinct()
+    connected = join_skewed(claims, connected_components(bridges).toDF("hub", "family"), "hub", "left")
+    members = materialize(connected.withColumn("family", F.coalesce("family", "hub")))
 
-    members = materialize(links.select("claim_id", "submission_date", "cents").distinct().join(components, "claim_id"))
     first = F.min(submission_order().withField("cents", F.col("cents")))
-    families = members.groupBy("component").agg(
+    families = members.groupBy("family").agg(
         first["claim_id"].alias("family_id"),
         F.count("*").alias("family_size"),
         dollars(F.sum("cents") - first["cents"]).alias("rebilled_dollars"),
     )
-    return join_skewed(members.select("component", "claim_id"), families, "component").drop("component")
+    return join_skewed(members.select("family", "claim_id"), families.where("family_size > 1"), "family").drop("family")
 
 
 def _shared_links(claims: DataFrame) -> DataFrame:

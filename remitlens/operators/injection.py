@@ -13,7 +13,8 @@ from remitlens.functions.draws import DEFAULT_SEED, Draws
 from remitlens.functions.ratios import share_margin
 from remitlens.operators.rules import CAUSES, GENERIC_CODES, PRIMARY_CODES
 from remitlens.operators.staging import Lookups, with_key_faults
-from remitlens.plans.joins import broadcast_if_small, join_skewed
+from remitlens.plans.joins import join_skewed
+from remitlens.plans.sizing import broadcast_if_small
 from remitlens.plans.ranking import in_random_order
 
 ERROR_RATE = 0.12

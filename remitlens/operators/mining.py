@@ -3,7 +3,7 @@
 import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
@@ -110,19 +110,19 @@ def frequent_denials(denials: DataFrame, min_share: float = 0.0005) -> DataFrame
     combination = denials.select("payer_id", "cpt_code", "icd10_code", "carc_code")
     reported = math.ceil(2 / min_share)
     counters = math.ceil(_SKETCH_ERROR_FACTOR * reported)
+    # Spark cannot merge zero sketches, so a null item makes sure that there is one.
+    filler = literal_table(denials.sparkSession, [{}], "item string")
     sketch = (
-        combination.select(F.to_json(F.struct("*")).alias("item"), _merge_group().alias("merge_group"))
+        combination.select(F.to_json(F.struct("*")).alias("item"))
+        .union(filler)
+        .withColumn("merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"), F.count("item").alias("rows"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_denials"))
     )
     return (
         sketch.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_denials")
-        .where(share_margin("count", "total_denials", min_share) >= 0)
+        .where(F.isnotnull("item") & (share_margin("count", "total_denials", min_share) >= 0))
         .withColumn("item", F.from_json("item", combination.schema))
         .select("item.*", F.col("count").alias("estimated_denials"), "total_denials")
     )
-
-
-def _merge_group() -> Column:
-    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)

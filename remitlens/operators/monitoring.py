@@ -9,7 +9,7 @@ from remitlens.functions.money import cents, dollars
 from remitlens.functions.ratios import product, share_margin
 from remitlens.operators.deliveries import distinct_remits
 from remitlens.operators.measures import denial_cells
-from remitlens.plans.joins import broadcast_if_small
+from remitlens.plans.sizing import broadcast_if_small
 
 
 def rule_coverage_alert(facts: DataFrame, limit: float = 0.20) -> DataFrame:

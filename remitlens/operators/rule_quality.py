@@ -10,7 +10,7 @@ from remitlens.functions.money import dollars, sum_cents
 from remitlens.operators.deliveries import claim_verdicts, latest_claims
 from remitlens.operators.rules import STANDARD_RULES, Rules, cause_flags
 from remitlens.operators.staging import valid_dx_pairs, with_dx_validity
-from remitlens.plans.joins import broadcast_if_small
+from remitlens.plans.sizing import broadcast_if_small
 from remitlens.plans.literals import literal_table
 
 NO_DEFECT = "none"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.columns import is_true
 from remitlens.functions.dates import day_of, days_between
-from remitlens.plans.joins import broadcast_if_small
+from remitlens.plans.sizing import broadcast_if_small
 
 LOOKUP_TABLES = ("ref_payers", "ref_departments", "ref_procedures")
 

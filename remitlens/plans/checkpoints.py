@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitlens.sources.storage import child
+from remitlens.sources.storage import child, resolve, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,15 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset, in which case it gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="remitlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not is_single_machine(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="remitlens-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -37,6 +35,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into the shared folder, and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once, into a new table in the shared folder that lasts until the application ends.
+
+    A written table can be read column by column and has a true size. ``checkpoint()`` would inherit the
+    plan's size estimate, which a loop of joins multiplies until planning itself takes minutes.
+    """
+    path = new_work_folder(df.sparkSession, "intermediate")
+    written = write_parquet(df, path)
+    file_system, own_folder = resolve(df.sparkSession, path)
+    file_system.deleteOnExit(own_folder)
+    return written

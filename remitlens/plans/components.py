@@ -1,6 +1,6 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomized contraction (after Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.plans.checkpoints import materialize
@@ -8,12 +8,11 @@ from remitlens.plans.joins import join_skewed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every end of the ``edges``, whose two columns are distinct nodes.
+    """``node`` and ``component`` for every end of the ``edges``, which have two columns.
 
-    A component is named after one of its nodes. In each pass every node moves to the one that wins a
-    lottery among itself and its neighbors, which shrinks every component by a constant factor on
-    average. So passes grow with the logarithm of the largest component, not with the longest path, and
-    each pass handles fewer edges than the one before.
+    A component is named after one of its nodes. In each pass every node moves to a nearby one that wins
+    a lottery, which shrinks every component by a constant factor on average. So passes grow with the
+    logarithm of the largest component, not with the longest path, and each handles fewer edges.
     """
     edges = materialize(edges.toDF("a", "b"))
     moves: list[DataFrame] = []
@@ -30,14 +29,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lottery(edges: DataFrame, pass_number: int) -> DataFrame:
-    """Per node, the winner among itself and its neighbors."""
-    a, b = (F.struct(F.xxhash64(F.lit(pass_number), end).alias("ticket"), F.col(end).alias("node")) for end in "ab")
-    entries = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("entry"))
-    return entries.groupBy("node").agg(F.min("entry")["node"].alias("component"))
+    """Per node, the lowest ticket that its neighbor with the lowest ticket can see.
+
+    Going through that neighbor is what collapses a hub with a million spokes in one pass.
+    """
+
+    def ticket(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(pass_number), node).alias("number"), F.col(node).alias("holder"))
+
+    ends = (F.struct(F.col(a).alias("node"), ticket(b).alias("ticket")) for a, b in ("ab", "ba"))
+    nodes = edges.select(F.inline(F.array(*ends))).groupBy("node").agg(F.min("ticket").alias("best"))
+    choices = nodes.select("node", F.col("best.holder").alias("neighbor"))
+    winners = nodes.select(F.col("node").alias("neighbor"), F.least("best", ticket("node")).alias("winner"))
+    return join_skewed(choices, winners, "neighbor").select("node", F.col("winner.holder").alias("component"))
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     """The distinct edges that are left between different nodes once both ends have moved."""
     for end in "ab":
         edges = join_skewed(edges, moves.toDF(end, "moved"), end).drop(end).withColumnRenamed("moved", end)
-    return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

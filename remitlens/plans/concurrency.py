@@ -1,7 +1,10 @@
-"""Submitting independent Spark jobs together."""
+"""Submitting independent Spark jobs together, so that one fills the cores another leaves idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,16 +13,31 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MAX_JOBS_IN_FLIGHT = 8
+_MAX_ACTIONS_IN_FLIGHT = 8
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Apply ``action`` to all items at once, so that small jobs do not queue behind large ones.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Result]], Future[Result]]]:
+    """A function that starts an action in another thread, with the caller's job group and tags.
 
-    The jobs inherit the caller's job group and tags. All of them end before the first failure is raised.
+    No action outlives the block: if the block raises, their running Spark jobs are cancelled.
     """
-    with ThreadPoolExecutor(_MAX_JOBS_IN_FLIGHT) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+    tag = f"remitlens-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Result]) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return action()
+
+    with ThreadPoolExecutor(_MAX_ACTIONS_IN_FLIGHT) as pool:
+        try:
+            yield lambda action: pool.submit(inheritable_thread_target(spark)(tagged), action)
+        except BaseException:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            raise
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``action`` to all items at once and return the results in order."""
+    with background(spark) as start:
+        futures = [start(partial(action, item)) for item in items]
+        return [future.result() for future in futures]

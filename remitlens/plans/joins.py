@@ -1,23 +1,17 @@
-"""Joins that neither broadcast blindly nor let one hot key stall a stage."""
+"""Joins of large tables that one hot key cannot stall."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-
 KEY_HASH = "key_hash"
 _ROUTE = "_route"
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if its files are within the limit; otherwise it is shuffled."""
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(lookup) if size <= limit_bytes else lookup
-
-
-def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_skewed(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
     """An equi-join of two large tables in which a hot key is split over many tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
@@ -30,9 +24,12 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     plain join is cheaper. Key columns must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*keys)
-    joined = left.withColumn(_ROUTE, route).join(right.withColumn(_ROUTE, route), [_ROUTE, *keys], how)
-    return joined.drop(_ROUTE)
+    route = F.hash(*keys)
+    partner = {name: f"_right_{name}" for name in (_ROUTE, *keys)}
+    equals = "<=>" if nulls_match else "="
+    condition = F.expr(" AND ".join(f"{name} {equals} {other}" for name, other in partner.items()))
+    routed_right = right.withColumn(_ROUTE, route).withColumnsRenamed(partner)
+    return left.withColumn(_ROUTE, route).join(routed_right, condition, how).drop(_ROUTE, *partner.values())
 
 
 def drop_lone_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:

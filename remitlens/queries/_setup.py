@@ -2,9 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-from remitlens.jobs.build import build, select_models
-from remitlens.jobs.detect import detect
-from remitlens.jobs.ingest import ingest
 from remitlens.models import ClaimModels, DenialModels
 from remitlens.operators.staging import LOOKUP_TABLES, Lookups
 from remitlens.plans.checkpoints import new_work_folder
@@ -30,16 +27,6 @@ def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) ->
     return output_dir or new_work_folder(spark, purpose)
 
 
-def warehouse_with(spark: SparkSession, data_dir: str, folder: str, *stored_models: str) -> Warehouse:
-    """A warehouse under ``folder`` that reads the inputs in place, with staging and the named models built."""
-    warehouse = Warehouse(spark, child(folder, "warehouse"))
-    ingest(Inputs(spark, data_dir), warehouse, in_place=True)
-    build(warehouse, select_models("stg_claims", "stg_remits", *stored_models))
-    return warehouse
-
-
-def complete_warehouse(spark: SparkSession, data_dir: str, folder: str) -> Warehouse:
-    """A warehouse under ``folder`` with all models and the flagged denials."""
-    warehouse = warehouse_with(spark, data_dir, folder, "fct_denials", "fct_leakage", "mart_rcm_kpis")
-    detect(warehouse)
-    return warehouse
+def warehouse_in(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    """The warehouse in the caller's folder, or else in a new one."""
+    return Warehouse(spark, child(output_folder(spark, output_dir, "run"), "warehouse"))

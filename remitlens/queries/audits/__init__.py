@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlens.jobs.daily import refresh_warehouse
 from remitlens.operators import audits
 from remitlens.operators.reconciliation import reconcile
-from remitlens.queries._setup import claim_models, complete_warehouse, output_folder
+from remitlens.queries._setup import claim_models, output_folder, warehouse_in
 from remitlens.sources.inputs import Inputs
 from remitlens.sources.storage import write_table
 
 
 def reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the warehouse and report the violations of each of its seven invariants."""
-    warehouse = complete_warehouse(spark, data_dir, output_folder(spark, output_dir, "reconcile"))
+    warehouse = warehouse_in(spark, output_dir)
+    refresh_warehouse(Inputs(spark, data_dir), warehouse, in_place=True)
     return reconcile(spark, warehouse.tables())
 
 

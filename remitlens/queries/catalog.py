@@ -40,12 +40,11 @@ def sql_statements() -> dict[str, str]:
     The statements are deliberately naive and serve as a second opinion in tests.
     """
     bodies = _sql_files()
-    return {name: complete_sql(bodies[name]) for name in all_queries() if name in bodies}
+    return {name: _with_needs(bodies[name], bodies) for name in all_queries() if name in bodies}
 
 
-def complete_sql(body: str) -> str:
+def _with_needs(body: str, bodies: dict[str, str]) -> str:
     """``body`` preceded by the statements that its first line names after ``-- uses:``, and by theirs."""
-    bodies = _sql_files()
     ordered: dict[str, str] = {}
 
     def add_needs(text: str) -> None:

@@ -1,18 +1,20 @@
-"""The batch jobs. Each leaves its ``warehouse`` and ``exports`` in the output folder and returns its report."""
+"""The batch jobs. Each leaves its ``warehouse`` and ``exports`` in the output folder and returns a report.
+
+A job that needs the tables of an earlier one builds them first, reading the inputs in place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlens.jobs.backtest import backtest
-from remitlens.jobs.build import build_report
-from remitlens.jobs.daily import run_daily
-from remitlens.jobs.detect import detect
-from remitlens.jobs.export import export_feed, feed_report, publish_feed
+from remitlens.jobs.build import build, build_report, select_models
+from remitlens.jobs.daily import refresh_warehouse, run_daily
+from remitlens.jobs.export import feed_report, publish_feed
 from remitlens.jobs.ingest import ingest
 from remitlens.jobs.score import score
 from remitlens.operators import detection
 from remitlens.plans.literals import literal_table
-from remitlens.queries._setup import complete_warehouse, denial_models, output_folder, warehouse_with
+from remitlens.queries._setup import denial_models, output_folder, warehouse_in
 from remitlens.sources.database import Database
 from remitlens.sources.inputs import Inputs
 from remitlens.sources.storage import child
@@ -22,52 +24,55 @@ from remitlens.sources.warehouse import Warehouse, control_totals
 def leakage_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Do the daily run and return the ten costliest leakage patterns."""
     folder = output_folder(spark, output_dir, "run")
-    warehouse = Warehouse(spark, child(folder, "warehouse"))
-    return detection.top_patterns(run_daily(Inputs(spark, data_dir), warehouse, child(folder, "exports")))
+    patterns = run_daily(Inputs(spark, data_dir), warehouse_in(spark, folder), child(folder, "exports"))
+    return detection.top_patterns(patterns)
 
 
 def ingest_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the input files as seven warehouse tables and count the rows of each."""
-    warehouse = Warehouse(spark, child(output_folder(spark, output_dir, "ingest"), "warehouse"))
-    return control_totals(ingest(Inputs(spark, data_dir), warehouse))
+    return control_totals(ingest(Inputs(spark, data_dir), warehouse_in(spark, output_dir)))
 
 
 def build_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the five layered models and report their control totals."""
-    folder = output_folder(spark, output_dir, "build")
-    return build_report(warehouse_with(spark, data_dir, folder, "fct_denials", "fct_leakage", "mart_rcm_kpis"))
+    warehouse = warehouse_in(spark, output_dir)
+    ingest(Inputs(spark, data_dir), warehouse, in_place=True)
+    build(warehouse)
+    return build_report(warehouse)
 
 
 def leakage_patterns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the flagged denials and report which payer, cause and department lose enough to act on."""
-    return detect(warehouse_with(spark, data_dir, output_folder(spark, output_dir, "detect"), "fct_denials"))
+    return _detect(Inputs(spark, data_dir), warehouse_in(spark, output_dir))
 
 
 def export_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the four report tables and report what can be read back."""
-    return feed_report(spark, _exported_feed(spark, data_dir, output_dir))
+    return feed_report(spark, _export(spark, data_dir, output_dir))
 
 
 def publish_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: Database | None = None
 ) -> DataFrame:
-    """Export the report tables, load them into a database (by default an embedded one) and count them there."""
-    counts = publish_feed(spark, _exported_feed(spark, data_dir, output_dir), database or Database.embedded(spark))
+    """Export the report tables, load them into a database, by default an embedded one, and count them."""
+    folder = output_folder(spark, output_dir, "run")
+    database = database or Database.embedded(spark, child(folder, "database"))
+    counts = publish_feed(spark, _export(spark, data_dir, folder), database)
     rows = ({"table_name": name, "row_count": count} for name, count in counts.items())
     return literal_table(spark, rows, "table_name string, row_count bigint")
 
 
 def scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store denials and detections, and score them against the labels."""
-    warehouse = warehouse_with(spark, data_dir, output_folder(spark, output_dir, "score"), "fct_denials")
-    detect(warehouse)
-    return score(Inputs(spark, data_dir), warehouse)
+    inputs, warehouse = Inputs(spark, data_dir), warehouse_in(spark, output_dir)
+    _detect(inputs, warehouse)
+    return score(inputs, warehouse)
 
 
 def run_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Do the daily run, then score it: one row with the detection totals and the scorecard."""
     folder = output_folder(spark, output_dir, "run")
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, child(folder, "warehouse"))
+    inputs, warehouse = Inputs(spark, data_dir), warehouse_in(spark, folder)
     patterns = run_daily(inputs, warehouse, child(folder, "exports"))
     totals = detection.detection_totals(warehouse["detected_leakage"])
     return score(inputs, warehouse).select(
@@ -82,8 +87,12 @@ def backtest_rules(spark: SparkSession, data_dir: str, output_dir: str | None =
     return backtest(denial_models(spark, data_dir), output_folder(spark, output_dir, "backtest"))
 
 
-def _exported_feed(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    folder = output_folder(spark, output_dir, "export")
-    exports = child(folder, "exports")
-    export_feed(complete_warehouse(spark, data_dir, folder), exports)
-    return exports
+def _detect(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    needed = select_models("stg_claims", "stg_remits", "fct_denials")
+    return refresh_warehouse(inputs, warehouse, models=needed, in_place=True)
+
+
+def _export(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    folder = output_folder(spark, output_dir, "run")
+    run_daily(Inputs(spark, data_dir), warehouse_in(spark, folder), child(folder, "exports"), in_place=True)
+    return child(folder, "exports")

@@ -13,8 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # pandas writes nanosecond timestamps, which Spark reads only as integers; the readers convert them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression more than doubles the time to build a plan.
+    # A run generates more classes than the default cache holds, and plans more expressions than are worth
+    # a recorded Python call site each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -18,9 +18,13 @@ class Inputs:
     folder: Location
     paths: Mapping[str, Location] = field(default_factory=dict)
 
+    def path(self, table: str) -> str:
+        """Where ``table`` is expected."""
+        return str(self.paths.get(table) or table_path(self.folder, table))
+
     def locate(self, table: str) -> str:
         """The path of ``table``. Raises ``FileNotFoundError``, naming the path, if nothing is there."""
-        path = str(self.paths.get(table) or table_path(self.folder, table))
+        path = self.path(table)
         if not exists(self.spark, path):
             raise FileNotFoundError(f"input {table} not found at {path}")
         return path

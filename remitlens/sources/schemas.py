@@ -77,4 +77,7 @@ def _convert(name: str, found: str, declared: str) -> Column:
     if (found, declared) == ("bigint", "timestamp_ntz"):
         # Nanoseconds since 1970, as spark.sql.legacy.parquet.nanosAsLong hands them over.
         return F.expr(f"timestampadd(MICROSECOND, {name} div 1000, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    if found == "int":
+        # An untyped null column reads as an integer, which has no direct cast to a timestamp.
+        return F.col(name).cast("string").cast(declared)
     return F.col(name).cast(declared)

@@ -25,16 +25,22 @@ def table_path(folder: Location, table: str) -> str:
 
 def exists(spark: SparkSession, path: Location) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: Location) -> bool:
     """Whether ``path`` is a single file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
 
 
+def same_place(spark: SparkSession, first: Location, second: Location) -> bool:
+    """Whether two paths are spellings of the same location."""
+    (first_system, first_path), (second_system, second_path) = resolve(spark, first), resolve(spark, second)
+    return first_system.makeQualified(first_path).equals(second_system.makeQualified(second_path))
+
+
 def table_names(spark: SparkSession, folder: Location) -> list[str]:
     """The tables in ``folder``, sorted; none if the folder is absent."""
     names = (status.getPath().getName() for status in _matches(spark, table_path(folder, "*")))
@@ -48,7 +54,7 @@ def is_committed(spark: SparkSession, path: Location) -> bool:
 
 def committed_at(spark: SparkSession, path: Location) -> int:
     """When the write to ``path`` ended, in milliseconds since 1970."""
-    file_system, marker = _resolve(spark, child(path, _COMMIT_MARKER))
+    file_system, marker = resolve(spark, child(path, _COMMIT_MARKER))
     return file_system.getFileStatus(marker).getModificationTime()
 
 
@@ -75,11 +81,12 @@ def write_table(df: DataFrame, folder: Location, table: str, partition_by: Seque
     return write_parquet(df, table_path(folder, table), partition_by)
 
 
-def _resolve(spark: SparkSession, path: Location):
+def resolve(spark: SparkSession, path: Location):
+    """Hadoop's file system and path objects for ``path``."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def _matches(spark: SparkSession, pattern: str) -> list:
-    file_system, hadoop_path = _resolve(spark, pattern)
+    file_system, hadoop_path = resolve(spark, pattern)
     return list(file_system.globStatus(hadoop_path) or ())

@@ -13,6 +13,8 @@ from remitlens.models import ClaimModels
 from remitlens.operators import detection, staging
 from remitlens.operators.deliveries import latest_claims
 from remitlens.operators.rules import STANDARD_RULES, Rules, first_cause
+from remitlens.plans.joins import join_skewed
+from remitlens.plans.sizing import prefilter
 from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
 from remitlens.sources.storage import child, write_table
 from remitlens.streaming.runtime import StreamJob
@@ -63,9 +65,7 @@ class DenialFeedback(StreamJob):
         outcome = F.when(F.isnull("department_id"), "no_claim").otherwise(first_cause(rules))
 
         def classify(number: int, denials: DataFrame) -> None:
-            # Narrowing the claims first lets a small batch be matched without shuffling all of them.
-            wanted = evidence.join(denials.select("claim_id").distinct(), "claim_id", "left_semi")
-            feedback = denials.join(wanted, "claim_id", "left").select(
+            feedback = join_skewed(denials, prefilter(evidence, denials, ["claim_id"]), "claim_id", "left").select(
                 "remit_id",
                 "claim_id",
                 "department_id",

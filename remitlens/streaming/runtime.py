@@ -1,5 +1,6 @@
 """Reading folders as streams and running a stream into stored tables."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start from several threads must not see each other's temporary settings.
+_starting = threading.Lock()
+
 
 def watch(spark: SparkSession, path: Location, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that are or will be at ``path``, oldest first, read as the input ``table``."""
@@ -64,7 +68,7 @@ class StreamJob:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
-        with _unless_set(self.spark, STATE_SETTINGS):
+        with _starting, _unless_set(self.spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", storage.child(self.folder, "checkpoint")).start()
 
 
