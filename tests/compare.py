@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from remitlens.queries.catalog import sql_statements
 from remitlens.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {
@@ -33,9 +34,9 @@ def records(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
-def sql_records(data_dir, statement: str) -> list[dict]:
-    """The rows of a DuckDB statement as dictionaries."""
-    result = connect(data_dir).sql(statement)
+def sql_records(data_dir, query: str) -> list[dict]:
+    """The rows that the SQL statement of the named query gives, as dictionaries."""
+    result = connect(data_dir).sql(sql_statements()[query])
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
@@ -47,6 +48,14 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert left == right or all(map(_same_value, left.values(), right.values())), (left, right)
 
 
+def by_key(df: DataFrame, key: str, value: str | None = None) -> dict:
+    """The rows of ``df``, or one ``value`` of each, by a ``key`` that must not repeat."""
+    rows = records(df)
+    indexed = {row[key]: row[value] if value else row for row in rows}
+    assert len(indexed) == len(rows)
+    return indexed
+
+
 def assert_matches_sql(df: DataFrame, data_dir, statement: str) -> None:
     """``df`` has the columns, types and rows of the statement over the tables in ``data_dir``."""
     result = connect(data_dir).sql(statement)
