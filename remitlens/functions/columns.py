@@ -29,7 +29,13 @@ def translate(key: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(literal, as_column(key))
 
 
+def texts_present(*texts: Column) -> Column:
+    """An array of those ``texts`` that are neither null nor empty, in the order given."""
+    # Unlike array_compact, array_remove takes part in whole-stage code generation.
+    padded = F.array(*(F.coalesce(text, F.lit("")) for text in texts))
+    return F.array_remove(padded.cast("array<string>"), "")
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    return F.array_compact(names.cast("array<string>"))
+    return texts_present(*(F.when(condition, name) for name, condition in conditions.items()))

@@ -16,6 +16,11 @@ def month_of(moment: ColumnOrName) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """A number that grows by one with each calendar month."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Calendar days from ``start`` to ``end``: 23:00 to 01:00 the next morning is one day."""
     return F.datediff(day_of(end), day_of(start)).cast("long")

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from remitlens.models import DenialModels
 from remitlens.operators.staging import LOOKUP_TABLES, Lookups
 from remitlens.plans.concurrency import map_concurrently
 from remitlens.sources.inputs import Inputs
@@ -17,33 +18,27 @@ def ingest(inputs: Inputs, warehouse: Warehouse, in_place: bool = False) -> dict
     """Create or replace the seven source tables, and return them by name.
 
     Every input is checked before anything is written, and no row or value is altered. With ``in_place``
-    the tables are views over the input files, which saves copying inputs that will not change or move.
+    the input files are read where they are, which saves copying inputs that will not change or move.
     """
-    tables = _source_tables(inputs)
+    sources = DenialModels.read(inputs)
+    tables = {
+        "raw_claims": sources.claims,
+        "raw_remits": sources.remits,
+        "ref_payers": sources.lookups.payers,
+        "ref_departments": sources.lookups.departments,
+        "ref_procedures": sources.lookups.procedures,
+        "ref_valid_dx_pairs": sources.lookups.dx_pairs,
+        "ref_carc": sources.reasons,
+    }
     if in_place:
-        loaded = [warehouse.expose(name, df) for name, df in tables.items()]
-    else:
-        if any(same_place(inputs.spark, inputs.path(name), warehouse.path(name)) for name in tables):
-            raise ValueError("the warehouse would overwrite its own input; give it a folder of its own")
-        loaded = map_concurrently(inputs.spark, lambda name: warehouse.store(name, tables[name]), tables)
-    log.info("ingested %d tables %s", len(tables), "in place" if in_place else f"into {warehouse.folder}")
-    return dict(zip(tables, loaded))
+        log.info("reading the inputs in place")
+        return {name: warehouse.attach(name, df) for name, df in tables.items()}
+    if any(same_place(inputs.spark, inputs.path(name), warehouse.path(name)) for name in tables):
+        raise ValueError("the warehouse would overwrite its own input; give it a folder of its own")
+    stored = map_concurrently(inputs.spark, lambda name: warehouse.store(name, tables[name]), tables)
+    return dict(zip(tables, stored))
 
 
 def warehouse_lookups(warehouse: Warehouse) -> Lookups:
     """The lookup tables as :func:`ingest` left them."""
     return Lookups(*(warehouse[name] for name in (*LOOKUP_TABLES, "ref_valid_dx_pairs")))
-
-
-def _source_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    claims, remits, reasons, *lookup_tables = inputs.read_all("raw_claims", "raw_remits", "ref_carc", *LOOKUP_TABLES)
-    lookups = Lookups.of(*lookup_tables)
-    return {
-        "raw_claims": claims,
-        "raw_remits": remits,
-        "ref_payers": lookups.payers,
-        "ref_departments": lookups.departments,
-        "ref_procedures": lookups.procedures,
-        "ref_valid_dx_pairs": lookups.dx_pairs,
-        "ref_carc": reasons,
-    }

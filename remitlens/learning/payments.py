@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
 from remitlens.functions.dates import start_of
+from remitlens.functions.money import total_dollars
 from remitlens.learning.evaluation import record_evaluation
 from remitlens.operators import staging
-from remitlens.operators.deliveries import distinct_remits, latest_claims
+from remitlens.operators.deliveries import distinct_remits, latest_claims, paid_claims
 from remitlens.operators.staging import Lookups
 from remitlens.plans.checkpoints import materialize
+from remitlens.plans.ranking import first_per_key
 from remitlens.plans.sizing import broadcast_if_small
 from remitlens.sources import storage
 from remitlens.sources.storage import Location
@@ -102,6 +104,26 @@ def expected_payment(
     return valued.select("claim_id", "payer_id", "billed_amount", "expected_paid")
 
 
+def recoverable_leakage(detected: DataFrame, remits: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per payer and cause, the flagged claims still unpaid: what they bill, and what they would really bring.
+
+    Each claim counts once, with its largest denial. A duplicate brings nothing, since the care is paid
+    on the original.
+    """
+    order = [F.desc("denied_amount"), "detected_cause", "payer_id", "cpt_code"]
+    claims = first_per_key(detected.where("denied_amount > 0"), ["claim_id"], order)
+    unpaid = claims.join(paid_claims(remits), "claim_id", "left_anti")
+    return (
+        value_claims(schedule, unpaid.withColumnRenamed("denied_amount", "billed_amount"))
+        .groupBy("payer_id", "detected_cause")
+        .agg(
+            F.count("*").alias("unpaid_claims"),
+            total_dollars("billed_amount").alias("denied_dollars"),
+            total_dollars("expected_paid", F.col("detected_cause") != "duplicate_claim").alias("recoverable_dollars"),
+        )
+    )
+
+
 def absolute_errors(valued: DataFrame, training: DataFrame) -> DataFrame:
     """One row: the dollars by which the schedule, and one flat rate, miss the settled ``valued`` claims."""
     flat_rate = training.agg(F.try_divide(F.sum("paid_amount"), F.sum("billed_amount"))).scalar()

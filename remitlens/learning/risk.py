@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlens.functions.columns import names_that_hold
+from remitlens.functions.columns import texts_present
 from remitlens.functions.dates import start_of
 from remitlens.learning.classifier import TokenClassifier, token
 from remitlens.learning.evaluation import record_evaluation
 from remitlens.operators import detection, duplicates, staging
 from remitlens.operators.deliveries import claim_verdicts, earliest_claims
-from remitlens.operators.rules import cause_flags
+from remitlens.operators.rules import CAUSES, cause_flags
 from remitlens.operators.staging import Lookups
 from remitlens.plans.checkpoints import materialize
 from remitlens.sources.storage import Location
@@ -22,7 +22,7 @@ def claim_profiles(claims: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per claim as it first arrived, if its keys are known, with the ``tokens`` to learn from."""
     staged = staging.stage_claims(materialize(earliest_claims(claims)), lookups, keep=["received_at"])
     evidence = detection.claim_evidence(staged, lookups, duplicates.resubmitted_claims(staged))
-    return evidence.withColumn("defects", names_that_hold(cause_flags())).select(
+    return evidence.withColumns(cause_flags()).select(
         "claim_id", "payer_id", "billed_amount", "received_at", _tokens().alias("tokens")
     )
 
@@ -69,18 +69,20 @@ def squared_errors(predictions: DataFrame, remits: DataFrame, examples: DataFram
 
 def _tokens() -> Column:
     """A defective claim's fate hangs on how strict its payer is; a clean one's on the payer's own policies."""
-    defective = F.concat(
-        F.transform("defects", lambda defect: token("defect", defect)),
-        F.transform("defects", lambda defect: token("payer defect", "payer_id", defect)),
-        F.array(token("defective"), F.when(~F.col("dx_pair_valid"), token("pair", "cpt_code", "icd10_code"))),
+    is_defective = F.greatest(*CAUSES)
+    defective = texts_present(
+        token("defective"),
+        *(F.when(F.col(cause), token(cause)) for cause in CAUSES),
+        *(F.when(F.col(cause), token(f"{cause} at payer", "payer_id")) for cause in CAUSES),
+        F.when(~F.col("dx_pair_valid"), token("pair", "cpt_code", "icd10_code")),
     )
     has_many_units = F.col("units") >= _MANY_UNITS
-    clean = F.array(
+    clean = texts_present(
         token("payer", "payer_id"),
-        token("payer department", "payer_id", "department_id"),
-        token("payer department season", "payer_id", "department_id", F.quarter("service_date")),
-        token("payer procedure", "payer_id", "cpt_code"),
+        token("payer and department", "payer_id", "department_id"),
+        token("payer, department and season", "payer_id", "department_id", F.quarter("service_date")),
+        token("payer and procedure", "payer_id", "cpt_code"),
         F.when(has_many_units, token("many units")),
-        F.when(has_many_units, token("payer many units", "payer_id")),
+        F.when(has_many_units, token("many units at payer", "payer_id")),
     )
-    return F.array_compact(F.when(F.array_size("defects") > 0, defective).otherwise(clean))
+    return F.when(is_defective, defective).otherwise(clean)

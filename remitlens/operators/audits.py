@@ -1,5 +1,7 @@
 """Audits of the inputs: what arrived, what staging drops, and what cannot be posted."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,34 @@ def rejected_claims(claims: DataFrame, lookups: Lookups) -> DataFrame:
     return with_key_faults(claims, lookups).where("NOT is_staged").drop("is_staged")
 
 
+def key_repairs(claims: DataFrame, lookups: Lookups) -> DataFrame:
+    """Each unknown payer, department or procedure key with its rows, its dollars and the key likely meant.
+
+    A suggestion is the one known key that differs only in case, surrounding blanks or leading zeros.
+    """
+
+    def tidied(name: str) -> Column:
+        return F.regexp_replace(F.upper(F.trim(name)), "^0+", "").alias("tidied")
+
+    tables = lookups.by_key()
+    known = reduce(
+        DataFrame.union,
+        (table.select(F.lit(key).alias("key_name"), F.col(key).alias("written_value")) for key, table in tables.items()),
+    )
+    suggestions = known.groupBy("key_name", tidied("written_value")).agg(
+        F.when(F.count("*") == 1, F.min("written_value")).alias("suggested_value")
+    )
+    return (
+        claims.unpivot(["billed_amount"], list(tables), "key_name", "written_value")
+        .join(broadcast_if_small(known), ["key_name", "written_value"], "left_anti")
+        .groupBy("key_name", "written_value")
+        .agg(F.count("*").alias("claim_rows"), total_dollars("billed_amount").alias("billed_dollars"))
+        .select("*", tidied("written_value"))
+        .join(broadcast_if_small(suggestions), ["key_name", "tidied"], "left")
+        .select("key_name", "written_value", "suggested_value", "claim_rows", "billed_dollars")
+    )
+
+
 def remit_exceptions(remits: DataFrame, claims: DataFrame, reasons: DataFrame) -> DataFrame:
     """One row per remit and problem that keeps it from being posted to the latest version of its claim."""
     billed = latest_claims(claims).select(

@@ -5,7 +5,7 @@ remit when a payer's file is sent twice. Rows of one claim with the same ``recei
 and so are rows with the same ``remit_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import is_true
@@ -13,6 +13,11 @@ from remitlens.functions.money import sum_cents
 from remitlens.plans.ranking import first_per_key
 
 
+def last_delivery(claims: DataFrame, remits: DataFrame) -> Column:
+    """When the newest row of either table was received: the moment that a report is as of."""
+    return claims.select("received_at").union(remits.select("received_at")).agg(F.max("received_at")).scalar()
+
+
 def latest_claims(claims: DataFrame) -> DataFrame:
     """One row per claim: the version received last."""
     return first_per_key(claims, ["claim_id"], [F.desc("received_at")])

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import is_true, or_zero
-from remitlens.functions.dates import day_of
+from remitlens.functions.dates import day_of, month_number
 from remitlens.functions.money import cents, dollars
 from remitlens.functions.ratios import product, share_margin
 from remitlens.operators.deliveries import distinct_remits
@@ -81,8 +81,7 @@ def denial_spikes(
 
 def _month_before(value: Column) -> Column:
     """``value`` in the calendar month just before; null if that month has no row."""
-    month_number = F.year("service_month") * 12 + F.month("service_month")
-    return F.first(value).over(Window.orderBy(month_number).rangeBetween(-1, -1))
+    return F.first(value).over(Window.orderBy(month_number("service_month")).rangeBetween(-1, -1))
 
 
 def _alert_on_second_month(months: DataFrame, flag: str) -> DataFrame:

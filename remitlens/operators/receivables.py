@@ -1,13 +1,13 @@
 """Following the money: claims still open, denials recovered, payments out of band, and how long it all takes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
-from remitlens.functions.dates import day_of, days_between, month_of
+from remitlens.functions.dates import day_of, days_between, month_number, month_of
 from remitlens.functions.money import cents, dollars, sum_cents, total_dollars
 from remitlens.functions.ratios import exact_fraction
-from remitlens.operators.deliveries import distinct_remits, latest_claims
+from remitlens.operators.deliveries import distinct_remits, last_delivery, latest_claims
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import histogram_quantiles
@@ -24,10 +24,9 @@ def open_claims_aging(claims: DataFrame, remits: DataFrame) -> DataFrame:
 
     Neither the facts nor the mart show these claims.
     """
-    as_of = claims.select("received_at").union(remits.select("received_at")).agg(F.max("received_at")).scalar()
     unanswered = latest_claims(claims).join(remits.select("claim_id").distinct(), "claim_id", "left_anti")
     return (
-        unanswered.withColumn("age", days_between("submission_date", as_of))
+        unanswered.withColumn("age", days_between("submission_date", last_delivery(claims, remits)))
         .groupBy("payer_id", _age_bucket(F.col("age")).alias("age_bucket"))
         .agg(
             F.count("*").alias("open_claims"),
@@ -37,6 +36,65 @@ def open_claims_aging(claims: DataFrame, remits: DataFrame) -> DataFrame:
     )
 
 
+def days_in_receivables(claims: DataFrame, remits: DataFrame, trailing_months: int = 3) -> DataFrame:
+    """Per payer and month with any movement: the dollars unanswered at its end, also in days of billing.
+
+    A claim's latest version is open from its submission to the first dated remit. The days are the open
+    dollars divided by the average daily amount submitted over the ``trailing_months``.
+    """
+    answers = remits.groupBy("claim_id").agg(F.min("remit_date").alias("answered"))
+    dated = latest_claims(claims).where("submission_date IS NOT NULL").join(answers, "claim_id", "left")
+    closed_in = F.when(F.isnotnull("answered"), month_of(F.greatest("answered", "submission_date")))
+    spans = dated.groupBy("payer_id", month_of("submission_date").alias("opened"), closed_in.alias("closed"))
+    movements = spans.agg(or_zero(sum_cents("billed_amount")).alias("cents")).unpivot(
+        ["payer_id", "cents"], ["opened", "closed"], "movement", "month"
+    )
+    moved = (F.sum(F.when(F.col("movement") == m, F.col("cents")).otherwise(0)).alias(m) for m in ("opened", "closed"))
+    months = movements.where("month IS NOT NULL").groupBy("payer_id", "month").agg(*moved)
+
+    to_date = Window.partitionBy("payer_id").orderBy(month_number("month"))
+    still_open = F.sum(F.col("opened") - F.col("closed")).over(to_date)
+    recent = F.sum("opened").over(to_date.rangeBetween(1 - trailing_months, 0))
+    recent_days = days_between(F.add_months("month", 1 - trailing_months), F.add_months("month", 1))
+    return months.select(
+        "payer_id",
+        F.last_day("month").alias("month_end"),
+        dollars("opened").alias("submitted_dollars"),
+        dollars("closed").alias("answered_dollars"),
+        dollars(still_open).alias("open_dollars"),
+        F.when(recent > 0, F.try_divide(still_open, recent) * recent_days).alias("days_in_receivables"),
+    )
+
+
+def remit_development(claims: DataFrame, remits: DataFrame) -> DataFrame:
+    """How the figures of each service month mature: a development triangle, as actuaries use for claims.
+
+    For each number of months after the service month in which news arrived, the claims answered and
+    denied by then. It shows how far the recent months of the mart will still move.
+    """
+    news = remits.groupBy("claim_id").agg(
+        F.min("received_at").alias("answered"),
+        F.min(F.when(F.col("denial_flag"), F.col("received_at"))).alias("denied"),
+    )
+    cohorts = (
+        latest_claims(claims)
+        .where("service_date IS NOT NULL")
+        .join(news, "claim_id", "left")
+        .groupBy(*(month_of(name).alias(name) for name in ("service_date", "answered", "denied")))
+        .count()
+        .withColumn("service_month", F.col("service_date"))
+    )
+    counted_as = {"service_date": "claims", "answered": "answered_claims", "denied": "denied_claims"}
+    events = cohorts.unpivot(["service_month", "count"], list(counted_as), "event", "month").dropna()
+    months_after = F.greatest(month_number("month") - month_number("service_month"), F.lit(0))
+    cells = events.groupBy("service_month", months_after.alias("months_after")).agg(
+        *(F.sum(F.when(F.col("event") == e, F.col("count")).otherwise(0)).alias(n) for e, n in counted_as.items())
+    )
+    to_date = Window.partitionBy("service_month").orderBy("months_after")
+    matured = cells.withColumns({name: F.sum(name).over(to_date) for name in counted_as.values()})
+    return matured.withColumn("answered_share", F.col("answered_claims") / F.col("claims"))
+
+
 def denial_recovery(classified: DataFrame, remits: DataFrame) -> DataFrame:
     """Per payer and cause, how many flagged claims are paid after all, how much and how soon.
 

@@ -48,10 +48,10 @@ def valid_dx_pairs(procedures: DataFrame) -> DataFrame:
     return pairs.where("icd10_code IS NOT NULL")
 
 
-def with_lookup_attributes(claims: DataFrame, lookups: Lookups) -> DataFrame:
-    """Attach the payer, department and procedure attributes, dropping claims with an unknown key."""
+def with_lookup_attributes(claims: DataFrame, lookups: Lookups, how: str = "inner") -> DataFrame:
+    """Attach the payer, department and procedure attributes. An inner join drops claims with an unknown key."""
     for key, table in lookups.by_key().items():
-        claims = claims.join(broadcast_if_small(table), key)
+        claims = claims.join(broadcast_if_small(table), key, how)
     return claims
 
 

@@ -1,23 +1,23 @@
 """Grouping unexplained denials into a few themes, each of which reads as a rule.
 
-A theme is a reason code together with the claim attributes that its denials share. Themes are chosen
-greedily by *area*, the number of denials times the number of values they share (Geerts, Goethals and
-Mielikäinen, 2004), which favors groups that are both large and specific. Unlike a cluster around a
-centroid, such a theme is described exactly by its condition.
+The core of a theme is a reason code together with the claim attributes that its denials share. Cores
+are chosen greedily by *area*, the number of denials times the number of values they share (Geerts,
+Goethals and Mielikäinen, 2004), which favors groups that are both large and specific. Unlike a centroid,
+a core is an exact condition. Denials that meet none then join the theme they come closest to.
 """
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.money import total_dollars
 from remitlens.operators.mining import ATTRIBUTES, attribute_cells
-from remitlens.operators.rules import Rule, first_cause
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.literals import literal_table
 
-SCATTERED = "scattered"
+# The values that a theme's denials share, by column.
+Core = dict[str, str]
 
 _WORDING = {
     "carc_code": "with reason code",
@@ -28,8 +28,8 @@ _WORDING = {
 }
 
 
-def find_themes(denials: DataFrame, max_themes: int = 12, min_denials: int = 3) -> list[dict[str, str]]:
-    """The shared values of each theme, in order. A denial belongs to the first theme that it matches."""
+def find_cores(denials: DataFrame, max_themes: int = 12, min_denials: int = 3) -> list[Core]:
+    """The cores in order of choice. Each pass over the distributed cells fetches only its winner."""
     optional = [name for name in ATTRIBUTES if name != "carc_code"]
     shapes = [["carc_code", *more] for size in range(len(optional) + 1) for more in combinations(optional, size)]
     grouped = len(ATTRIBUTES) - F.bit_count(F.grouping_id())
@@ -38,55 +38,75 @@ def find_themes(denials: DataFrame, max_themes: int = 12, min_denials: int = 3)
     qualifies = (values_set == F.col("grouped")) & (F.col("denials") >= min_denials)
     largest_first = [(F.col("denials") * F.col("grouped")).desc(), *ATTRIBUTES]
 
-    unassigned, themes = attribute_cells(denials), []
-    while len(themes) < max_themes:
-        candidates = unassigned.groupingSets(shapes, *ATTRIBUTES).agg(*tally).where(qualifies)
+    uncovered, cores = attribute_cells(denials), []
+    while len(cores) < max_themes:
+        candidates = uncovered.groupingSets(shapes, *ATTRIBUTES).agg(*tally).where(qualifies)
         best = candidates.orderBy(*largest_first).first()
         if best is None:
             break
-        themes.append({name: best[name] for name in _WORDING if best[name] is not None})
-        unassigned = unassigned.where(f"({_condition(themes[-1])}) IS NOT TRUE")
-    return themes
+        cores.append({name: best[name] for name in _WORDING if best[name] is not None})
+        uncovered = uncovered.where(_likeness(cores[-1]) < 1)
+    return cores
 
 
-def theme_rules(themes: list[dict[str, str]]) -> list[Rule]:
-    """The themes as rules, ready to be renamed and appended to a rule list."""
-    return [Rule(f"theme_{n}", _condition(values), _sentence(values)) for n, values in enumerate(themes, 1)]
+def assign_themes(denials: DataFrame, cores: list[Core]) -> DataFrame:
+    """Add each denial's ``theme_number`` and its ``likeness``, the share of that core's values it has.
+
+    A denial goes to the core it is most like, the earliest on a tie, provided it has that core's reason
+    code or half of its values. The rest get the number after the last core, with a likeness of 0.
+    """
+
+    def bid(number: int, likeness: Column) -> Column:
+        return F.struct((1 - likeness).alias("distance"), F.lit(number).alias("number"))
+
+    bids = [bid(len(cores) + 1, F.lit(0.0))]
+    for number, core in enumerate(cores, 1):
+        likeness = _likeness(core)
+        bids.append(F.when((F.col("carc_code") == core["carc_code"]) | (likeness >= 0.5), bid(number, likeness)))
+    nearest = denials.withColumn("nearest", F.array_min(F.array(*bids)))
+    return nearest.selectExpr(*denials.columns, "nearest.number AS theme_number", "1 - nearest.distance AS likeness")
 
 
 def summarize_themes(denials: DataFrame, max_themes: int = 12) -> DataFrame:
-    """One row per theme with its description, its rule and its size, and a last one for what fits none.
+    """One row per theme, and a last one for what resembles none, so that every denial is in exactly one.
 
-    Every denial is in exactly one row.
+    ``rule_condition`` can be given to a ``Rule`` as it is; tried in the order of the themes, it would
+    explain ``rule_denials`` of the theme's ``denials``.
     """
     denials = materialize(denials.select("claim_id", *ATTRIBUTES, "service_date", "denied_amount"))
-    themes = find_themes(denials, max_themes)
-    rules = theme_rules(themes)
-    described = [
-        {"theme": rule.cause, "description": rule.explanation, "rule_condition": rule.condition, **values}
-        for rule, values in zip(rules, themes)
-    ]
-    described.append({"theme": SCATTERED, "description": "Scattered denials that fit none of the themes."})
-    legend = literal_table(
+    cores = find_cores(denials, max_themes)
+    legend = [{"description": _sentence(core), "rule_condition": _condition(core), **core} for core in cores]
+    legend.append({"description": "Scattered denials that resemble none of the themes."})
+    texts = ", ".join(f"{name} string" for name in ("description", "rule_condition", *_WORDING))
+    themes = literal_table(
         denials.sparkSession,
-        ({"theme_number": number, **row} for number, row in enumerate(described, 1)),
-        "theme_number int, " + ", ".join(f"{c} string" for c in ("theme", "description", "rule_condition", *_WORDING)),
+        ({"theme_number": number, **row} for number, row in enumerate(legend, 1)),
+        f"theme_number int, {texts}",
     )
-    sizes = denials.groupBy(F.coalesce(first_cause(rules), F.lit(SCATTERED)).alias("theme")).agg(
-        F.count("*").alias("denials"),
-        total_dollars("denied_amount").alias("denied_dollars"),
-        F.min("service_date").alias("first_service_date"),
-        F.max("service_date").alias("last_service_date"),
-        F.min("claim_id").alias("example_claim_id"),
+    sizes = (
+        assign_themes(denials, cores)
+        .groupBy("theme_number")
+        .agg(
+            F.count("*").alias("denials"),
+            F.count_if(F.col("likeness") == 1).alias("rule_denials"),
+            total_dollars("denied_amount").alias("denied_dollars"),
+            F.min("service_date").alias("first_service_date"),
+            F.max("service_date").alias("last_service_date"),
+            F.max_by("claim_id", F.struct("likeness", "claim_id")).alias("example_claim_id"),
+        )
     )
     share = F.col("denials") / F.sum("denials").over(Window.partitionBy())
-    return legend.join(sizes, "theme").drop("theme").withColumn("share_of_denials", share).orderBy("theme_number")
+    return themes.join(sizes, "theme_number").withColumn("share_of_denials", share).orderBy("theme_number")
+
+
+def _likeness(core: Core) -> Column:
+    return sum(F.col(name).eqNullSafe(value).cast("int") for name, value in core.items()) / len(core)
 
 
-def _condition(values: dict[str, str]) -> str:
-    escaped = {name: value.replace("\\", "\\\\").replace("'", "\\'") for name, value in values.items()}
+def _condition(core: Core) -> str:
+    escaped = {name: value.replace("\\", "\\\\").replace("'", "\\'") for name, value in core.items()}
     return " AND ".join(f"{name} = '{value}'" for name, value in escaped.items())
 
 
-def _sentence(values: dict[str, str]) -> str:
-    return "Denied " + " ".join(f"{_WORDING[name]} {value}" for name, value in values.items()) + "."
+def _sentence(core: Core) -> str:
+    return "Denied " + " ".join(f"{_WORDING[name]} {value}" for name, value in core.items()) + "."

@@ -1,12 +1,16 @@
-"""Lists of flagged claims for people to work or review."""
+"""Lists of flagged claims for people to work or to audit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitlens.functions.dates import days_between
 from remitlens.functions.draws import DEFAULT_SEED, Draws
 from remitlens.operators.deliveries import paid_claims
 from remitlens.plans.ranking import top_overall, top_per_key
 
+# The defects that a biller can put right on the claim itself before sending it again.
+CORRECTABLE_CAUSES = ("missing_auth", "invalid_dx_pair", "missing_modifier")
+
 
 def costliest_denials(detected: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` flagged denials with the most dollars, ranked."""
@@ -24,6 +28,20 @@ def team_queues(detected: DataFrame, remits: DataFrame, n: int = 20) -> DataFram
     return ranked.select(*team, "queue_rank", "claim_id", "denied_amount")
 
 
+def refile_deadlines(classified: DataFrame, remits: DataFrame, as_of: Column) -> DataFrame:
+    """The unpaid claims denied for a defect that can be corrected, if the payer's filing limit still runs."""
+    deadline = F.date_add("service_date", F.col("filing_limit_days").cast("int"))
+    entry = ("claim_id", "detected_cause", "payer_id", "department_id")
+    return (
+        classified.where(F.col("detected_cause").isin(*CORRECTABLE_CAUSES))
+        .groupBy(*entry)
+        .agg(F.max("denied_amount").alias("denied_amount"), F.min(deadline).alias("refile_by"))
+        .withColumn("days_left", days_between(as_of, "refile_by"))
+        .where("days_left >= 0")
+        .join(paid_claims(remits), "claim_id", "left_anti")
+    )
+
+
 def audit_sample(detected: DataFrame, per_stratum: int = 25, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable random sample of flagged claims per payer and cause, for a compliance audit.
 

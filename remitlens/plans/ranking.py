@@ -9,7 +9,7 @@ from remitlens.functions.columns import ColumnOrName, or_zero
 from remitlens.functions.ratios import share_margin
 from remitlens.plans.checkpoints import materialize
 
-_DRAW_BUCKET_BITS = 16
+_BUCKETS_PER_PARTITION = 16
 
 
 def top_per_key(
@@ -69,9 +69,11 @@ def in_random_order(df: DataFrame, draw: Column, tie_break: str) -> DataFrame:
     """Number the rows by the 64 random bits ``draw``: ``position`` from 1 to ``population``.
 
     The leading bits put the rows into evenly filled buckets. Each bucket is numbered by itself, starting
-    from the size of those before it; the table of bucket sizes has 65,536 rows at most.
+    from the size of those before it; the table of those sizes has a few rows per shuffle partition.
     """
-    drawn = df.withColumn("_bucket", F.shiftright(draw, 64 - _DRAW_BUCKET_BITS))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_bits = (partitions * _BUCKETS_PER_PARTITION).bit_length()
+    drawn = df.withColumn("_bucket", F.shiftright(draw, 64 - bucket_bits))
     buckets = Window.orderBy("_bucket")
     all_buckets = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

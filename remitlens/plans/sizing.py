@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 8 * 1024**2
 
 
-def is_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether ``df`` is within the limit, judged by its files. No job runs; an unknown size counts as huge."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit_bytes
+def size_in_bytes(df: DataFrame) -> int:
+    """The size of ``df``, judged by its files. No job runs, and an unknown size counts as huge."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if it is within the limit; a larger one is shuffled as usual."""
-    return F.broadcast(lookup) if is_small(lookup, limit_bytes) else lookup
+    return F.broadcast(lookup) if size_in_bytes(lookup) <= limit_bytes else lookup
 
 
 def prefilter(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -24,5 +24,6 @@ def prefilter(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     A small batch's keys are broadcast, so the join that follows does not shuffle the whole history. For
     a large batch that would only add a shuffle, and ``history`` is returned as it is.
     """
-    keys = batch.select(*key)
-    return history.join(F.broadcast(keys), list(key), "left_semi") if is_small(batch) else history
+    if size_in_bytes(batch) > BROADCAST_LIMIT_BYTES:
+        return history
+    return history.join(F.broadcast(batch.select(*key)), list(key), "left_semi")

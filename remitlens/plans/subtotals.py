@@ -25,7 +25,8 @@ def subtotals(cells: DataFrame, levels: Levels, *aggregates: Column) -> DataFram
     """Aggregate ``cells`` at each of ``levels``; ``by_<column>`` says whether a row is grouped by it.
 
     Every input row is repeated once per level, so pass cells that are already aggregated to the finest
-    one. The empty level gives a grand total even without input, which Spark's own rollup omits.
+    one. The empty level gives a grand total even without input, which Spark's own rollup omits. That takes
+    a filler row of nulls, so use aggregates that skip nulls.
     """
     columns = list(dict.fromkeys(column for level in levels for column in level))
     filler = literal_table(cells.sparkSession, [{"_has_rows": False}], "_has_rows boolean")

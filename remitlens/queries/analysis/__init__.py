@@ -28,6 +28,16 @@ def open_claims_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.open_claims_aging(*Inputs(spark, data_dir).read_all("raw_claims", "raw_remits"))
 
 
+def days_in_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dollars that each payer has yet to answer at each month's end, also in days of billing."""
+    return receivables.days_in_receivables(*Inputs(spark, data_dir).read_all("raw_claims", "raw_remits"))
+
+
+def remit_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each service month's claims were answered and denied after one, two and more months."""
+    return receivables.remit_development(*Inputs(spark, data_dir).read_all("raw_claims", "raw_remits"))
+
+
 def denial_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many flagged denials are paid after all, how much and how soon."""
     models = denial_models(spark, data_dir)

@@ -39,6 +39,12 @@ def claim_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown keys that send claims to quarantine, each with the known key it probably misspells."""
+    models = claim_models(spark, data_dir)
+    return audits.key_repairs(models.claims, models.lookups)
+
+
 def remit_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remits that cannot be posted as they are, with each of their problems."""
     return audits.remit_exceptions(*Inputs(spark, data_dir).read_all("raw_remits", "raw_claims", "ref_carc"))

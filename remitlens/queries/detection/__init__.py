@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens.operators import detection, duplicates, families, worklists
-from remitlens.operators.deliveries import latest_claims
+from remitlens.operators.deliveries import last_delivery, latest_claims
 from remitlens.queries._setup import claim_models, denial_models, output_folder
 from remitlens.sources.inputs import Inputs
 from remitlens.sources.storage import write_table
@@ -103,6 +103,12 @@ def team_worklists(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(queues, output_folder(spark, output_dir, "worklists"), "team_worklists", ["detected_cause"])
 
 
+def refile_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The denied claims that can still be corrected and filed again, with the days left to do so."""
+    models = denial_models(spark, data_dir)
+    return worklists.refile_deadlines(models.classified, models.remits, last_delivery(models.claims, models.remits))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 25 flagged claims per payer and cause."""
     return worklists.audit_sample(denial_models(spark, data_dir).detected_leakage)

@@ -41,3 +41,11 @@ def expected_payment(
     models, remits = claim_models(spark, data_dir), Inputs(spark, data_dir).read("raw_remits")
     folder = output_folder(spark, output_dir, "fee-schedule")
     return payments.expected_payment(models.claims, remits, models.lookups, cutoff, folder)
+
+
+def recoverable_leakage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the unpaid flagged claims would really bring, by a fee schedule learned from all settled claims."""
+    models = denial_models(spark, data_dir)
+    settled = payments.billable_claims(models.claims, models.remits, models.lookups).dropna(subset=["paid_amount"])
+    schedule = payments.load_or_fit_schedule(output_folder(spark, output_dir, "fee-schedule"), settled)
+    return payments.recoverable_leakage(models.detected_leakage, models.remits, schedule)

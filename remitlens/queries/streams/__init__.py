@@ -1,6 +1,7 @@
 """The streaming jobs, run on the input files until they have caught up.
 
-Run one again with the same ``output_dir`` and it takes up only the files that were added since.
+Run one again with the same ``output_dir`` and it resumes. Those on a single stream then take up the files
+that were added since; to match live feeds, start ``ClaimRemitMatch`` on them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def stream_daily_denials(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_claim_remit_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match claim deliveries to remits, and report those left unanswered for sixty days or at the end."""
     job = ClaimRemitMatch(spark, output_folder(spark, output_dir, "claim-remit-match"))
-    job.start(_stream(spark, data_dir, "raw_claims"), _stream(spark, data_dir, "raw_remits")).awaitTermination()
+    job.backfill(Inputs(spark, data_dir))
     return job.final_report(Inputs(spark, data_dir).read("raw_claims"))
 
 

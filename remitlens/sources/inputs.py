@@ -12,11 +12,15 @@ from remitlens.sources.storage import Location, exists, table_path
 
 @dataclass(frozen=True)
 class Inputs:
-    """The input tables, found as ``<folder>/<table>.parquet`` unless ``paths`` names another place."""
+    """The input tables, found as ``<folder>/<table>.parquet`` unless ``paths`` names another place.
+
+    Each table's files are listed once, so all steps of a job see the same ones while deliveries go on.
+    """
 
     spark: SparkSession
     folder: Location
     paths: Mapping[str, Location] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, table: str) -> str:
         """Where ``table`` is expected."""
@@ -31,9 +35,12 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """Every row of ``table``, conformed to its declared schema."""
-        path = self.locate(table)
-        return conform(self.spark.read.parquet(path), table, path)
+        if table not in self._opened:
+            path = self.locate(table)
+            self._opened[table] = conform(self.spark.read.parquet(path), table, path)
+        return self._opened[table]
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several tables, with their file listings and footers fetched side by side."""
-        return map_concurrently(self.spark, self.read, tables)
+        map_concurrently(self.spark, self.read, [table for table in tables if table not in self._opened])
+        return [self.read(table) for table in tables]

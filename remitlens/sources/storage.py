@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach: local disk, HDFS or an object store."""
 
 from collections.abc import Sequence
+from contextlib import closing
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,6 @@ def is_committed(spark: SparkSession, path: Location) -> bool:
     return exists(spark, child(path, _COMMIT_MARKER))
 
 
-def committed_at(spark: SparkSession, path: Location) -> int:
-    """When the write to ``path`` ended, in milliseconds since 1970."""
-    file_system, marker = resolve(spark, child(path, _COMMIT_MARKER))
-    return file_system.getFileStatus(marker).getModificationTime()
-
-
 def committed_children(spark: SparkSession, folder: Location) -> list[str]:
     """The names of the subfolders of ``folder`` whose write has run to its end."""
     markers = _matches(spark, child(folder, "*", _COMMIT_MARKER))
@@ -81,6 +76,22 @@ def write_table(df: DataFrame, folder: Location, table: str, partition_by: Seque
     return write_parquet(df, table_path(folder, table), partition_by)
 
 
+def write_text(spark: SparkSession, path: Location, text: str) -> None:
+    """Create or replace a short text file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: Location) -> str | None:
+    """The content of a short text file, if it exists."""
+    file_system, hadoop_path = resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def resolve(spark: SparkSession, path: Location):
     """Hadoop's file system and path objects for ``path``."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

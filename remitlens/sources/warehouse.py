@@ -1,7 +1,8 @@
 """The warehouse: a folder of Parquet tables that each run replaces, and the views defined over them."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from remitlens.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
+_REFRESHING = "refreshing"
+
 
 class Warehouse:
     """Named tables under one folder.
@@ -24,6 +27,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
         self.folder = str(folder)
+        self._status_file = storage.child(folder, "_STATUS")
         self._open: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -41,15 +45,26 @@ class Warehouse:
             log.info("stored %s: %s", name, stored.agg(*_totals(amount)).first().asDict())
         return stored
 
-    def expose(self, name: str, df: DataFrame) -> DataFrame:
-        """Create or replace a view."""
-        df.createOrReplaceTempView(name)
+    def attach(self, name: str, df: DataFrame) -> DataFrame:
+        """Let ``df`` stand for the table ``name`` in this process, without storing it."""
         self._open[name] = df
         return df
 
-    def stored_at(self, name: str) -> int:
-        """When the table was last stored, in milliseconds since 1970."""
-        return storage.committed_at(self.spark, self.path(name))
+    def expose(self, name: str, df: DataFrame) -> DataFrame:
+        """Create or replace a view."""
+        df.createOrReplaceTempView(name)
+        return self.attach(name, df)
+
+    @contextmanager
+    def refreshing(self) -> Iterator[None]:
+        """Mark the warehouse as a mix of old and new tables until the block has run to its end."""
+        storage.write_text(self.spark, self._status_file, _REFRESHING)
+        yield
+        storage.write_text(self.spark, self._status_file, "complete")
+
+    def is_consistent(self) -> bool:
+        """False during a refresh, and after one that stopped halfway."""
+        return storage.read_text(self.spark, self._status_file) != _REFRESHING
 
     def tables(self) -> dict[str, DataFrame]:
         """All views and all completely written tables, by name."""

@@ -58,20 +58,26 @@ class DenialFeedback(StreamJob):
         return AppendTable(self.spark, child(self.folder, "feedback"))
 
     def start(self, remits: DataFrame, claims: ClaimModels, rules: Rules = STANDARD_RULES) -> StreamingQuery:
-        """Start on the stream ``remits``. The evidence on the static ``claims`` is worked out once, now."""
-        current = latest_claims(staging.stage_claims(claims.claims, claims.lookups, keep=["received_at"]))
-        evidence = detection.claim_evidence(current, claims.lookups, claims.resubmissions)
-        evidence = write_table(evidence.drop("carc_code", "received_at"), self.folder, "claim_evidence")
-        outcome = F.when(F.isnull("department_id"), "no_claim").otherwise(first_cause(rules))
-
-        def classify(number: int, denials: DataFrame) -> None:
-            feedback = join_skewed(denials, prefilter(evidence, denials, ["claim_id"]), "claim_id", "left").select(
+        """Start on the stream ``remits``. The current version of the static ``claims`` is found once, now."""
+        staged = staging.stage_claims(claims.claims, claims.lookups, keep=["received_at"])
+        current = latest_claims(staged.drop(*staging.LOOKUP_ATTRIBUTES))
+        current = write_table(detection.mark_resubmissions(current, claims.resubmissions), self.folder, "claims")
+        arrivals = AppendTable(self.spark, child(self.folder, "denials"))
+
+        def classify(number: int, batch: DataFrame) -> None:
+            # Read back as a table, the batch has a known size and its join can adapt to a hot claim.
+            arrivals.append(number, batch)
+            denials = arrivals.read([number])
+            matched = join_skewed(denials, prefilter(current, denials, ["claim_id"]), "claim_id", "left")
+            described = staging.with_lookup_attributes(matched, claims.lookups, "left")
+            cause = F.when(F.isnull("department_id"), "no_claim").otherwise(first_cause(rules))
+            feedback = staging.with_dx_validity(described, claims.lookups.dx_pairs).select(
                 "remit_id",
                 "claim_id",
                 "department_id",
                 "carc_code",
                 "denied_amount",
-                F.coalesce(outcome, F.lit("unclassified")).alias("outcome"),
+                F.coalesce(cause, F.lit("unclassified")).alias("outcome"),
             )
             self._feedback.append(number, feedback)
 

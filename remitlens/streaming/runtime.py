@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from remitlens.plans.checkpoints import is_single_machine
 from remitlens.sources import storage
 from remitlens.sources.schemas import schema_ddl
 from remitlens.sources.storage import Location
@@ -29,16 +30,23 @@ STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
-def watch(spark: SparkSession, path: Location, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The Parquet files that are or will be at ``path``, oldest first, read as the input ``table``."""
+def watch(
+    spark: SparkSession, path: Location, table: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that are or will be at ``path``, oldest first, read as the input ``table``.
+
+    Move files there whole. Without ``max_batch_bytes`` a micro-batch takes all files that have arrived.
+    """
     source = str(path)
     if storage.is_file(spark, source):
         # A stream cannot start from a file, only from a pattern that matches it.
         folder, separator, name = source.rpartition("/")
         source = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema_ddl(table)).option("maxBytesPerTrigger", max_batch_bytes)
     # By default a file is skipped if it was last modified over a week before the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(source)
+    reader = spark.readStream.schema(schema_ddl(table)).option("maxFileAge", "36500d")
+    if max_batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(source)
 
 
 class StreamJob:
@@ -68,7 +76,11 @@ class StreamJob:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
-        with _starting, _unless_set(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_single_machine(self.spark):
+            # Every partition opens stores of its own, and a stream never merges small partitions.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _starting, _unless_set(self.spark, settings):
             return writer.option("checkpointLocation", storage.child(self.folder, "checkpoint")).start()
 
 

@@ -30,7 +30,7 @@ def shuffled_loads(spark, messy, tmp_path_factory) -> list[DenialModels]:
 @pytest.fixture(params=["small batches", "large batches"])
 def any_batch_size(request, monkeypatch):
     if request.param == "large batches":
-        monkeypatch.setattr(sizing, "is_small", lambda *_: False)
+        monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
 
 
 @pytest.fixture

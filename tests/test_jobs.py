@@ -12,7 +12,7 @@ from remitlens.jobs.build import MODELS, ModelError, build, select_models
 from remitlens.jobs.daily import run_daily
 from remitlens.jobs.export import FEED, export_feed, publish_feed, read_feed
 from remitlens.jobs.ingest import ingest
-from remitlens.jobs.score import StaleWarehouseError, score
+from remitlens.jobs.score import UnfinishedRunError, score
 from remitlens.queries import audits, dashboard, detection
 from remitlens.queries.catalog import sql_statements
 from remitlens.sources.database import Database
@@ -113,7 +113,7 @@ def test_a_stopped_run_keeps_the_old_feed_and_a_rerun_replaces_everything(spark,
     with pytest.raises(ModelError):
         run(small_dir, models=failing_at("fct_leakage"))
     assert files_in(tmp_path / "exports") == old_feed
-    with pytest.raises(StaleWarehouseError):
+    with pytest.raises(UnfinishedRunError):
         score(Inputs(spark, small_dir), Warehouse(spark, tmp_path / "warehouse"))
 
     run(small_dir)

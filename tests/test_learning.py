@@ -11,7 +11,7 @@ from remitlens.learning.causes import CLASSES
 from remitlens.learning.classifier import TokenClassifier
 from remitlens.queries import learning
 from tests.compare import by_key, records, sql_records
-from tests.rows import claim, payment, write_inputs
+from tests.rows import claim, denial, payment, write_inputs
 
 CUTOFF = datetime(2025, 7, 1)
 MODELS = [learning.cause_classifier, learning.hybrid_detection, learning.denial_risk, learning.expected_payment]
@@ -161,3 +161,17 @@ def test_a_model_without_any_history_still_answers(spark, tmp_path, query):
     data_dir = write_inputs(tmp_path, [new], [payment("A", denial_flag=True, received_at="2025-09-01")])
     (row,) = records(query(spark, data_dir))
     assert None not in row.values()
+
+
+def test_unpaid_flagged_claims_are_valued_at_their_payers_rate(spark, tmp_path):
+    history = [claim(f"settled {n}", payer_id="P1" if n % 2 else "P2") for n in range(200)]
+    paid = [payment(row["claim_id"], paid_amount=50.0 if row["payer_id"] == "P1" else 70.0) for row in history]
+    paid[1]["paid_amount"] = 5000.0
+    miscoded = [claim(name, icd10_code=None, payer_id=name[:2]) for name in ("P1 open", "P2 open", "P2 appealed")]
+    denials = [denial(row["claim_id"]) for row in miscoded] * 2 + [denial("again", carc_code="18")]
+    data_dir = write_inputs(tmp_path, [*history, *miscoded, claim("again")], [*paid, *denials, payment("P2 appealed")])
+    assert sorted(tuple(row.values()) for row in records(learning.recoverable_leakage(spark, data_dir))) == [
+        ("P1", "duplicate_claim", 1, 100.0, 0.0),
+        ("P1", "invalid_dx_pair", 1, 100.0, pytest.approx(50, abs=0.1)),
+        ("P2", "invalid_dx_pair", 1, 100.0, pytest.approx(70, abs=0.1)),
+    ]

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from remitlens.models import DenialModels
 from remitlens.operators import dashboard, mining, worklists
+from remitlens.operators.themes import summarize_themes
 from remitlens.operators.rules import Rule, first_cause
 from remitlens.queries import analysis
 from remitlens.queries.dashboard import approx_patients_affected
 from remitlens.queries.detection import audit_sample
 from remitlens.sources.inputs import Inputs
 from tests.compare import assert_same_rows, by_key, records, sql_records
+from tests.rows import claim, denial
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
@@ -140,4 +142,22 @@ def test_themes_cover_every_denial_and_their_conditions_work_as_rules(spark, dat
     rules = [Rule(theme["description"], theme["rule_condition"]) for theme in described]
     unclassified = DenialModels.read(Inputs(spark, data_dir)).unclassified_denials
     matched = unclassified.groupBy(first_cause(rules).alias("theme")).count().where(F.isnotnull("theme"))
-    assert by_key(matched, "theme", "count") == {theme["description"]: theme["denials"] for theme in described}
+    assert by_key(matched, "theme", "count") == {theme["description"]: theme["rule_denials"] for theme in described}
+
+
+def test_themes_recover_planted_groups(models_of):
+    knee = {"payer_id": "P2", "cpt_code": "002", "modifier": "LT"}
+    groups = [
+        *([{**knee, "icd10_code": dx}, "it's"] for dx in ["B1", "B2"] * 10),
+        *([{"payer_id": payer, "icd10_code": dx}, "16"] for payer in ("P1", "P2", "P3", "P4") for dx in ("A1", "A2")),
+        [{**knee, "icd10_code": "B1"}, "29"],
+        [{"cpt_code": "002", "department_id": "CT"}, "27"],
+    ]
+    claims = [claim(str(n), **changes) for n, (changes, _) in enumerate(groups)]
+    remits = [denial(str(n), carc_code=code) for n, (_, code) in enumerate(groups)]
+    themes = records(summarize_themes(models_of(claims, remits).fct_denials))
+    assert [(theme["description"], theme["denials"], theme["rule_denials"]) for theme in themes] == [
+        ("Denied with reason code it's by payer P2 in department WARD for procedure 002.", 21, 20),
+        ("Denied with reason code 16 in department WARD for procedure 001.", 8, 8),
+        ("Scattered denials that resemble none of the themes.", 1, 0),
+    ]
