@@ -100,7 +100,8 @@ class IncrementalDetection:
             return duplicates.resubmitted_claims(arrived)
         # Once written, a small load's visits are known to be small, and the history is not shuffled for them.
         visits = materialize(arrived.select("visit_hash").distinct())
-        revisited = materialize(join_skewed(self._staged(earlier_loads).select(*columns), visits, "visit_hash", "left_semi"))
+        history = self._staged(earlier_loads).select(*columns)
+        revisited = materialize(join_skewed(history, visits, "visit_hash", "left_semi"))
         known = self._resubmissions.read(earlier_loads)
         return duplicates.resubmitted_claims(arrived.union(revisited)).join(known, "claim_id", "left_anti")
 
@@ -111,4 +112,5 @@ class IncrementalDetection:
             return arrived
         news = (table.read([number]).select("claim_id") for table in (self._claims, self._denials, self._resubmissions))
         affected = reduce(DataFrame.union, news).distinct()
-        return materialize(arrived.union(join_skewed(self._denials.read(earlier_loads), affected, "claim_id", "left_semi")))
+        reopened = join_skewed(self._denials.read(earlier_loads), affected, "claim_id", "left_semi")
+        return materialize(arrived.union(reopened))

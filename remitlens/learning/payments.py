@@ -17,6 +17,7 @@ from remitlens.operators import staging
 from remitlens.operators.deliveries import distinct_remits, latest_claims, paid_claims
 from remitlens.operators.staging import Lookups
 from remitlens.plans.checkpoints import materialize
+from remitlens.plans.literals import literal_table
 from remitlens.plans.ranking import first_per_key
 from remitlens.plans.sizing import broadcast_if_small
 from remitlens.sources import storage
@@ -52,8 +53,9 @@ def fit_fee_schedule(settled: DataFrame) -> DataFrame:
     median = F.percentile("residual", 0.5, F.col("count"))
     trust = F.sum("count") / (F.sum("count") + _HALF_TRUST_CLAIMS)
 
-    schedule = materialize(histogram.agg(F.lit("overall").alias("level"), F.coalesce(median, F.lit(DEFAULT_RATE)).alias("rate")))
-    histogram = histogram.withColumn("residual", F.col("residual") - schedule.select("rate").scalar())
+    overall = histogram.agg(F.coalesce(median, F.lit(DEFAULT_RATE))).first()[0]
+    schedule = literal_table(settled.sparkSession, [{"level": "overall", "rate": overall}], "level string, rate double")
+    histogram = histogram.withColumn("residual", F.col("residual") - overall)
     for level, key in LEVELS.items():
         rates = materialize(histogram.groupBy(*key).agg((median * trust).alias("rate")))
         histogram = histogram.join(rates, key).withColumn("residual", F.col("residual") - F.col("rate")).drop("rate")
@@ -76,8 +78,8 @@ def value_claims(schedule: DataFrame, claims: DataFrame) -> DataFrame:
 def billable_claims(claims: DataFrame, remits: DataFrame, lookups: Lookups) -> DataFrame:
     """The latest version of each claim that bills anything under known keys, with ``paid_amount`` if settled."""
     staged = staging.stage_claims(latest_claims(claims), lookups, keep=["received_at"])
-    billable = staged.where("billed_amount > 0").select("claim_id", "payer_id", "cpt_code", "billed_amount", "received_at")
-    return billable.join(settled_payments(remits), "claim_id", "left")
+    narrow = staged.select("claim_id", "payer_id", "cpt_code", "billed_amount", "received_at")
+    return narrow.where("billed_amount > 0").join(settled_payments(remits), "claim_id", "left")
 
 
 def load_or_fit_schedule(folder: Location, settled: DataFrame) -> DataFrame:

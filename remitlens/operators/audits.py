@@ -58,10 +58,8 @@ def key_repairs(claims: DataFrame, lookups: Lookups) -> DataFrame:
         return F.regexp_replace(F.upper(F.trim(name)), "^0+", "").alias("tidied")
 
     tables = lookups.by_key()
-    known = reduce(
-        DataFrame.union,
-        (table.select(F.lit(key).alias("key_name"), F.col(key).alias("written_value")) for key, table in tables.items()),
-    )
+    known_keys = (table.select(F.lit(key), key) for key, table in tables.items())
+    known = reduce(DataFrame.union, known_keys).toDF("key_name", "written_value")
     suggestions = known.groupBy("key_name", tidied("written_value")).agg(
         F.when(F.count("*") == 1, F.min("written_value")).alias("suggested_value")
     )

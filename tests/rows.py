@@ -148,7 +148,7 @@ def messy_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
                 auth_number=mostly([f"AU{n}" for n in range(12)], None, None, ""),
                 coverage_end_date=mostly([datetime(2199, 12, 31), datetime(9999, 12, 31)], None, after(start, 0, 1)),
             )
-            previous = {name: previous.get(name, value) if rng.random() < 0.7 else value for name, value in fresh.items()}
+            previous = {name: previous.get(name, new) if rng.random() < 0.7 else new for name, new in fresh.items()}
             received = max(start, starts[0]) + timedelta(days=rng.choice([2, 2, 200]), seconds=version)
             claims += [{**previous, "received_at": received}] * mostly([1], 1, 2, 3)
         for _ in range(mostly([1, 1, 1, 2], 0, 0, 4)):

@@ -48,14 +48,16 @@ def stopped(monkeypatch):
     return run
 
 
-def test_current_claims_ignore_order_and_replays(spark, messy_dir, shuffled_loads, tmp_path, any_batch_size):
+@pytest.mark.usefixtures("any_batch_size")
+def test_current_claims_ignore_order_and_replays(spark, messy_dir, shuffled_loads, tmp_path):
     for load in [*shuffled_loads, shuffled_loads[0]]:
         CurrentClaims(spark, tmp_path).merge(load.claims)
     assert_matches_sql(CurrentClaims(spark, tmp_path).read(), messy_dir, sql_statements()["claims_upsert"])
     assert spark.read.parquet(f"{tmp_path}/changes/batch=4").isEmpty()
 
 
-def test_the_ledger_counts_each_remit_once_across_a_stop(spark, messy_dir, shuffled_loads, tmp_path, stopped, any_batch_size):
+@pytest.mark.usefixtures("any_batch_size")
+def test_the_ledger_counts_each_remit_once_across_a_stop(spark, messy_dir, shuffled_loads, tmp_path, stopped):
     first, second, third = (load.remits for load in shuffled_loads)
     ClaimLedger(spark, tmp_path).post(first)
     stopped(ClaimLedger(spark, tmp_path).post, second)
@@ -107,7 +109,8 @@ def test_a_remit_waits_for_its_claim_and_a_late_original_reclassifies_it(spark,
 
 def test_a_flag_that_no_longer_holds_is_removed(spark, models_of, tmp_path):
     first, second = models_of([claim("B", patient_id="PT")], [denial("B")]), models_of([claim("A", patient_id="PT")])
-    table = IncrementalDetection(spark, tmp_path, first.lookups, first.reasons, [Rule("first_try", "NOT is_resubmission")])
+    rules = [Rule("first_try", "NOT is_resubmission")]
+    table = IncrementalDetection(spark, tmp_path, first.lookups, first.reasons, rules)
     table.apply_load(1, first.claims, first.remits)
     table.apply_load(2, second.claims, second.remits)
     assert (table.read(as_of=1).count(), table.read().count()) == (1, 0)
@@ -136,5 +139,5 @@ def test_a_load_replaces_only_the_months_it_touches(spark, models_of, tmp_path):
     mart.apply_load(1, first.claims, first.remits)
     mart.apply_load(2, second.claims, second.remits)
     assert spark.read.parquet(f"{tmp_path}/mart_rcm_kpis/changes/batch=2").count() == 1
-    states = [(r["load_number"], r["service_month"].month, r["total_claims"], r["added_claims"]) for r in records(mart.history())]
-    assert sorted(states) == [(1, 3, 1, 1), (1, 4, 1, 1), (2, 3, 2, 1), (2, 4, 1, 0)]
+    states = mart.history().selectExpr("load_number", "month(service_month)", "total_claims", "added_claims")
+    assert sorted(map(tuple, states.collect())) == [(1, 3, 1, 1), (1, 4, 1, 1), (2, 3, 2, 1), (2, 4, 1, 0)]

@@ -27,7 +27,8 @@ def by_day(row: dict) -> dict:
 
 
 def preventable(data_dir: str) -> dict:
-    return {row["claim_id"]: row["injected_error"] for row in sql_records(data_dir, "ingest_labels") if row["is_preventable"]}
+    labels = sql_records(data_dir, "ingest_labels")
+    return {row["claim_id"]: row["injected_error"] for row in labels if row["is_preventable"]}
 
 
 def current_claims(data_dir: str) -> dict:
@@ -48,7 +49,8 @@ def test_exactly_the_share_is_labeled_evenly(spark, data_dir):
     for cause in CAUSES:
         assert_plausible(causes[cause], causes.total() / 6)
     for start in range(0, len(ids), len(ids) // 10):
-        assert_plausible(sum(labels[i]["is_preventable"] for i in ids[start : start + len(ids) // 10]), causes.total() / 10)
+        tenth = ids[start : start + len(ids) // 10]
+        assert_plausible(sum(labels[claim_id]["is_preventable"] for claim_id in tenth), causes.total() / 10)
 
 
 @pytest.mark.parametrize(("rate", "picked"), [(0, 0), (0.29, 29), (0.999, 99), (1, 100)])
@@ -114,7 +116,9 @@ def test_a_claim_stays_unchanged_if_its_error_cannot_be_made(inputs_of):
         ref_procedures=[("001", "Visit", False, ["A1"]), ("003", "Nothing is allowed", True, [])],
     )
     models, labels = ClaimModels.read(inputs), inputs.read("claim_labels")
-    for copy in (injection.plant_errors(models.claims, labels, models.lookups), injection.plant_duplicates(models.claims, labels, 0)):
+    with_errors = injection.plant_errors(models.claims, labels, models.lookups)
+    with_duplicates = injection.plant_duplicates(models.claims, labels, orphan_rate=0)
+    for copy in (with_errors, with_duplicates):
         assert_same_rows(records(copy.select(*models.claims.columns)), records(models.claims))
 
 

@@ -95,7 +95,9 @@ def test_an_unknown_model_is_rejected():
         select_models("stg_claims", "fct_refunds")
 
 
-@pytest.mark.parametrize(("failing", "built"), [("fct_leakage", {"fct_denials"}), ("mart_rcm_kpis", {"fct_denials", "fct_leakage"})])
+@pytest.mark.parametrize(
+    ("failing", "built"), [("fct_leakage", {"fct_denials"}), ("mart_rcm_kpis", {"fct_denials", "fct_leakage"})]
+)
 def test_nothing_is_built_after_a_failed_model(spark, small_dir, tmp_path, failing, built):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     with pytest.raises(ModelError, match=failing):

@@ -70,15 +70,18 @@ def trained(spark, messy_dir, tmp_path_factory) -> dict:
 
 
 def test_the_cause_model_errs_less_than_the_rules(spark, sample_dir, tmp_path):
-    rows, truth = by_key(learning.cause_classifier(spark, sample_dir, str(tmp_path)), "claim_id"), true_causes(sample_dir)
-    model, rules = (fmean(row[c] != truth[i] for i, row in rows.items() if i in truth) for c in ("predicted_cause", "rule_cause"))
+    rows = by_key(learning.cause_classifier(spark, sample_dir, str(tmp_path)), "claim_id")
+    truth = true_causes(sample_dir)
+    model = fmean(rows[i]["predicted_cause"] != truth[i] for i in rows.keys() & truth.keys())
+    rules = fmean(rows[i]["rule_cause"] != truth[i] for i in rows.keys() & truth.keys())
     assert model <= 0.5 * rules
     figures = evaluation(spark, tmp_path)
     assert (figures["model_accuracy"], figures["rule_accuracy"]) == pytest.approx((1 - model, 1 - rules))
 
 
 def test_the_hybrid_explains_what_the_rules_leave(spark, sample_dir, tmp_path):
-    rows, truth = by_key(learning.hybrid_detection(spark, sample_dir, str(tmp_path)), "claim_id"), true_causes(sample_dir)
+    rows = by_key(learning.hybrid_detection(spark, sample_dir, str(tmp_path)), "claim_id")
+    truth = true_causes(sample_dir)
     judged = [(row["final_cause"], truth[i]) for i, row in rows.items() if row["decided_by"] == "model" and i in truth]
     assert sum(said != true for said, true in judged) <= 0.6 * sum(true != "none" for _, true in judged)
     figures = evaluation(spark, tmp_path)
@@ -92,22 +95,22 @@ def test_denial_risk_beats_the_base_rate(spark, sample_dir, tmp_path):
     known = ([row["denial_flag"] for row in remits[i] if row["received_at"] < CUTOFF] for i in history)
     base_rate = fmean(any(flags) for flags in known if flags)
     denied = {i: any(row["denial_flag"] for row in remits[i]) for i in risk if remits[i]}
-    model, baseline = fmean((risk[i] - y) ** 2 for i, y in denied.items()), fmean((base_rate - y) ** 2 for y in denied.values())
+    model = fmean((risk[i] - y) ** 2 for i, y in denied.items())
+    baseline = fmean((base_rate - y) ** 2 for y in denied.values())
     assert model <= 0.5 * baseline
     assert list(evaluation(spark, tmp_path).values()) == pytest.approx([len(denied), model, baseline])
 
 
 def test_the_fee_schedule_beats_a_flat_rate(spark, sample_dir, tmp_path):
     expected = by_key(learning.expected_payment(spark, sample_dir, str(tmp_path)), "claim_id", "expected_paid")
-    billed = {i: row["billed_amount"] for i, row in staged_versions(sample_dir, max).items() if (row["billed_amount"] or 0) > 0}
-    paid = {
-        row["claim_id"]: row["net_paid"]
-        for row in sql_records(sample_dir, "claim_status_merge")
-        if row["claim_id"] in billed and row["remits"] == 1 and row["claim_status"] == "accepted" and row["net_paid"] > 0
-    }
+    billed = {i: row["billed_amount"] or 0 for i, row in staged_versions(sample_dir, max).items()}
+    ledger = sql_records(sample_dir, "claim_status_merge")
+    settled = (row for row in ledger if (row["remits"], row["claim_status"]) == (1, "accepted") and row["net_paid"] > 0)
+    paid = {row["claim_id"]: row["net_paid"] for row in settled if billed.get(row["claim_id"], 0) > 0}
     training, judged = paid.keys() - expected.keys(), paid.keys() & expected.keys()
     flat_rate = sum(paid[i] for i in training) / sum(billed[i] for i in training)
-    model, baseline = sum(abs(expected[i] - paid[i]) for i in judged), sum(abs(flat_rate * billed[i] - paid[i]) for i in judged)
+    model = sum(abs(expected[i] - paid[i]) for i in judged)
+    baseline = sum(abs(flat_rate * billed[i] - paid[i]) for i in judged)
     assert model <= 0.5 * baseline
     assert list(evaluation(spark, tmp_path).values()) == pytest.approx([len(judged), model, baseline])
 
@@ -126,12 +129,17 @@ def test_every_recent_denied_claim_gets_a_cause(messy_dir, trained):
 
 
 def test_every_new_claim_gets_a_risk_and_a_value(messy_dir, trained):
+    def billed(rows) -> dict:
+        return {row["claim_id"]: row["billed_amount"] for row in rows}
+
+    def new_versions(pick) -> list[dict]:
+        return [row for row in staged_versions(messy_dir, pick).values() if row["received_at"] >= CUTOFF]
+
     risks, values = trained[learning.denial_risk][1], trained[learning.expected_payment][1]
-    first, last = ({i: r for i, r in staged_versions(messy_dir, pick).items() if r["received_at"] >= CUTOFF} for pick in (min, max))
-    assert {i: row["billed_amount"] for i, row in risks.items()} == {i: row["billed_amount"] for i, row in first.items()}
+    assert billed(risks.values()) == billed(new_versions(min))
     assert all(0 <= row["denial_probability"] <= 1 for row in risks.values())
-    assert values.keys() == {i for i, row in last.items() if (row["billed_amount"] or 0) > 0}
-    assert all(0 <= row["expected_paid"] <= row["billed_amount"] == last[i]["billed_amount"] for i, row in values.items())
+    assert billed(values.values()) == billed(row for row in new_versions(max) if (row["billed_amount"] or 0) > 0)
+    assert all(0 <= row["expected_paid"] <= row["billed_amount"] for row in values.values())
 
 
 @each_model

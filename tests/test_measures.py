@@ -34,7 +34,8 @@ def test_months_ascend_with_the_undated_one_last(models_of):
 
 def test_a_cause_narrows_only_the_preventable_measures(models_of):
     claims = [claim("late", submission_date="2025-09-01"), claim("twice"), claim("open"), claim("other", payer_id="P2")]
-    facts = models_of(claims, [denial("late"), denial("twice", carc_code="18"), denial("open"), denial("other")]).fact_stack
+    remits = [denial("late"), denial("twice", carc_code="18"), denial("open"), denial("other")]
+    facts = models_of(claims, remits).fact_stack
     (row,) = records(measures.denial_measures(facts, ["service_year"], "payer_id = 'P1'", ["timely_filing"]))
     assert list(row.values()) == [date(2025, 1, 1), 3, 300.0, 1, 100.0, 1 / 3]
 
@@ -43,7 +44,7 @@ def test_stored_tables_give_the_same_measures_as_classified_denials(spark, messy
     models = DenialModels.read(Inputs(spark, messy_dir))
     stored = measures.stack_tables(models.fct_denials, models.detected_leakage)
     by = ["department_name", "service_quarter", "detected_cause"]
-    assert_same_rows(records(measures.denial_measures(stored, by)), records(measures.denial_measures(models.fact_stack, by)))
+    assert_same_rows(*(records(measures.denial_measures(facts, by)) for facts in (stored, models.fact_stack)))
 
 
 @pytest.mark.parametrize("dimension", ["payer_id", "department_id", "detected_cause"])
@@ -71,14 +72,17 @@ def test_an_alert_needs_two_adjacent_months_strictly_over_the_limit(models_of):
         claims += [claim(f"{kind} {month}", service_date=f"{month}-05", submission_date=None) for kind in "ab"]
         remits += [denial(f"a {month}", billed_amount=amount), denial(f"b {month}", billed_amount=80.0, carc_code="18")]
     months = records(monitoring.rule_coverage_alert(models_of(claims, remits).fact_stack).orderBy("service_month"))
-    assert [(m["over_limit"], m["alert"]) for m in months] == [(False, False), (True, False), (True, True), (True, False)]
+    assert [month["over_limit"] for month in months] == [False, True, True, True]
+    assert [month["alert"] for month in months] == [False, False, True, False]
 
 
 @pytest.fixture
 def judged(inputs_of):
     names = ("right", "wrong cause", "unlabeled", "missed", "paid")
-    remits = [*(denial(name, carc_code="18") for name in names[:3]), denial("missed", billed_amount=600.0), payment("paid")]
-    truth = [label("right", "duplicate_claim"), *(label(name, "missing_auth") for name in ("wrong cause", "missed", "paid"))]
+    remits = [denial(name, carc_code="18") for name in names[:3]]
+    remits += [denial("missed", billed_amount=600.0), payment("paid")]
+    truth = [label(name, "missing_auth") for name in ("wrong cause", "missed", "paid")]
+    truth.append(label("right", "duplicate_claim"))
     inputs = inputs_of([claim(name) for name in names], remits, truth)
     return DenialModels.read(inputs), inputs.read("claim_labels")
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from remitlens.models import DenialModels
 from remitlens.operators import dashboard, mining, worklists
-from remitlens.operators.themes import summarize_themes
 from remitlens.operators.rules import Rule, first_cause
+from remitlens.operators.themes import summarize_themes
 from remitlens.queries import analysis
 from remitlens.queries.dashboard import approx_patients_affected
 from remitlens.queries.detection import audit_sample
@@ -86,7 +86,8 @@ def test_frequent_denials_are_all_found(spark, data_dir):
 def test_the_bounds_hold_when_the_tail_overflows_the_sketch(spark, monkeypatch):
     monkeypatch.setattr(mining, "_SKETCHES_PER_MERGE", 2)
     diagnosis = "string(if(id % 2 = 0, -id, floor(1500 * pow(pmod(xxhash64(id), 10000) / 10000, 2)))) AS icd10_code"
-    denials = spark.range(0, 400_000, 1, 4).selectExpr("'P' AS payer_id", "'' AS cpt_code", diagnosis, "string(NULL) AS carc_code")
+    rows = spark.range(0, 400_000, 1, 4)
+    denials = rows.selectExpr("'P' AS payer_id", "'' AS cpt_code", diagnosis, "string(NULL) AS carc_code")
     truth = Counter(tuple(row.values()) for row in records(denials))
     assert len(truth) > 200_000
     assert_within_sketch_bounds(records(mining.frequent_denials(denials)), truth)
@@ -106,8 +107,9 @@ def test_patients_are_counted_once_per_subtotal(spark, data_dir):
 
 
 def test_many_patients_are_estimated_closely(spark):
-    detected = spark.range(600_000).selectExpr("'cause' AS detected_cause", "string(id % 2) AS payer_id", "string(id div 2) AS patient_id")
-    assert [row["patients"] for row in records(dashboard.patients_affected(detected))] == pytest.approx([300_000] * 4, rel=0.03)
+    columns = ("'cause' AS detected_cause", "string(id % 2) AS payer_id", "string(id div 2) AS patient_id")
+    result = records(dashboard.patients_affected(spark.range(600_000).selectExpr(*columns)))
+    assert [row["patients"] for row in result] == pytest.approx([300_000] * 4, rel=0.03)
 
 
 def test_the_audit_sample_draws_from_every_stratum(spark, data_dir):

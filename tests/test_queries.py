@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as that SQL in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -36,5 +37,6 @@ def test_query_equals_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
-def test_every_query_says_what_it_returns():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if not query.__doc__ or f"`{name}`" not in listing] == []

@@ -68,7 +68,8 @@ def test_explanations_carry_their_evidence(spark, cases_dir):
     rows = by_key(explained_leakage(spark, cases_dir), "claim_id")
     assert rows["repeats a paid claim"]["original_claim_id"] == "paid original"
     assert rows["payer says duplicate"]["original_claim_id"] is None
-    assert [rows[name]["days_over"] for name in ("day after coverage", "filed three days late", "no modifier")] == [1, 3, None]
+    days_over = {"day after coverage": 1, "filed three days late": 3, "no modifier": None}
+    assert {name: rows[name]["days_over"] for name in days_over} == days_over
     assert len({row["explanation"] for row in rows.values()}) == len(CAUSES)
 
 
@@ -84,12 +85,14 @@ def test_fixing_defects_one_by_one_reveals_each_cause_in_order(models_of):
 
     models = models_of(claims, remits)
     assert by_key(models.classified, "claim_id", "detected_cause") == dict(zip("0123456", [*CAUSES, None]))
-    assert by_key(detection.rule_flags(models.denial_evidence), "claim_id", "rules_hit") == dict(zip("6543210", range(7)))
+    flags = detection.rule_flags(models.denial_evidence)
+    assert by_key(flags, "claim_id", "rules_hit") == dict(zip("6543210", range(7)))
 
 
 def test_users_can_add_rules(models_of):
     claims = [claim("dear"), claim("junk", department_id="MRI", auth_number="N/A"), claim("neither")]
-    evidence = models_of(claims, [denial("dear", billed_amount=9000.0), denial("junk"), denial("neither")]).denial_evidence
+    remits = [denial("dear", billed_amount=9000.0), denial("junk"), denial("neither")]
+    evidence = models_of(claims, remits).denial_evidence
     rules = [
         *STANDARD_RULES,
         Rule("missing_auth", "auth_required AND auth_number IN ('N/A', 'PENDING')"),
