@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
+from remitlens.functions.dates import day_of
 from remitlens.functions.money import total_dollars
 from remitlens.incremental.loads import require_next_load
-from remitlens.operators import detection, duplicates, facts, staging
+from remitlens.operators import detection, duplicates, facts
 from remitlens.operators.rules import STANDARD_RULES, Rules, causes_of
 from remitlens.operators.staging import Lookups
 from remitlens.plans.checkpoints import materialize
-from remitlens.plans.joins import join_skewed
+from remitlens.plans.concurrency import run_concurrently
+from remitlens.plans.filters import keep_keys
 from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
 from remitlens.sources.storage import Location, child
 
@@ -46,13 +48,16 @@ class IncrementalDetection:
         earlier_loads = self._verdicts.changes.batches()
         if number in earlier_loads:
             return
-        require_next_load(number, self._claims, self._verdicts.changes)
-        self._claims.append(number, claims)
-        self._denials.append(number, remits.where("denial_flag"))
+        require_next_load(number, earlier_loads, self._claims, self._denials)
+        run_concurrently(
+            claims.sparkSession,
+            lambda: self._claims.append(number, claims.withColumn("service_date", day_of("service_date"))),
+            lambda: self._denials.append(number, remits.where("denial_flag")),
+        )
         self._resubmissions.append(number, self._new_resubmissions(number, earlier_loads))
 
-        denials = staging.stage_remits(self._affected_denials(number, earlier_loads), self._reasons)
-        denial_facts = facts.denial_facts(self._staged([*earlier_loads, number]), denials, self._lookups, self._reasons)
+        all_claims, denials = self._claims.read([*earlier_loads, number]), self._affected_denials(number, earlier_loads)
+        denial_facts = facts.denial_facts(all_claims, denials, self._lookups, self._reasons)
         evidence = detection.mark_resubmissions(denial_facts, self._resubmissions.read().drop(BATCH))
         # Unexplained denials are stored too: they are what replaces a flagged row that no longer holds.
         verdicts = detection.classify(evidence, self._rules).select(*detection.DENIAL_COLUMNS, "detected_cause")
@@ -89,28 +94,20 @@ class IncrementalDetection:
             .where("rows_before <> rows_after")
         )
 
-    def _staged(self, loads: list[int]) -> DataFrame:
-        return staging.stage_claims(self._claims.read(loads), self._lookups)
-
     def _new_resubmissions(self, number: int, earlier_loads: list[int]) -> DataFrame:
         """The claims that this load turns into resubmissions. Rows are only added, so none turns back."""
-        columns = [*duplicates.VISIT, "submission_date", "claim_id", F.xxhash64(*duplicates.VISIT).alias("visit_hash")]
-        arrived = self._staged([number]).select(*columns)
+        arrived = self._claims.read([number])
         if not earlier_loads:
-            return duplicates.resubmitted_claims(arrived)
-        # Once written, a small load's visits are known to be small, and the history is not shuffled for them.
-        visits = materialize(arrived.select("visit_hash").distinct())
-        history = self._staged(earlier_loads).select(*columns)
-        revisited = materialize(join_skewed(history, visits, "visit_hash", "left_semi"))
-        known = self._resubmissions.read(earlier_loads)
-        return duplicates.resubmitted_claims(arrived.union(revisited)).join(known, "claim_id", "left_anti")
+            return duplicates.resubmitted_claims(arrived, self._lookups)
+        revisited = materialize(keep_keys(self._claims.read(earlier_loads), arrived, duplicates.VISIT))
+        resubmitted = duplicates.resubmitted_claims(arrived.union(revisited), self._lookups)
+        return resubmitted.join(self._resubmissions.read(earlier_loads), "claim_id", "left_anti")
 
     def _affected_denials(self, number: int, earlier_loads: list[int]) -> DataFrame:
-        """All denials of the claims on which this load can change the verdict."""
+        """All denials of at least the claims on which this load can change the verdict."""
         arrived = self._denials.read([number])
         if not earlier_loads:
             return arrived
         news = (table.read([number]).select("claim_id") for table in (self._claims, self._denials, self._resubmissions))
-        affected = reduce(DataFrame.union, news).distinct()
-        reopened = join_skewed(self._denials.read(earlier_loads), affected, "claim_id", "left_semi")
+        reopened = keep_keys(self._denials.read(earlier_loads), reduce(DataFrame.union, news), ["claim_id"])
         return materialize(arrived.union(reopened))

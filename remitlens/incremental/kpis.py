@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitlens.incremental.loads import require_next_load
 from remitlens.operators import kpis, staging
 from remitlens.operators.staging import Lookups
+from remitlens.plans.concurrency import run_concurrently
 from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
 from remitlens.sources.storage import Location, child
 
@@ -30,9 +31,13 @@ class IncrementalMart:
         earlier_loads = self._months.changes.batches()
         if number in earlier_loads:
             return
-        require_next_load(number, self._claims, self._months.changes)
-        self._claims.append(number, staging.stage_claims(claims, self._lookups).select(*kpis.KPI_CLAIM_COLUMNS))
-        self._remit_summaries.append(number, kpis.summarize_remits(remits))
+        require_next_load(number, earlier_loads, self._claims, self._remit_summaries)
+        staged = staging.stage_claims(claims, self._lookups).select(*kpis.KPI_CLAIM_COLUMNS)
+        run_concurrently(
+            claims.sparkSession,
+            lambda: self._claims.append(number, staged),
+            lambda: self._remit_summaries.append(number, kpis.summarize_remits(remits)),
+        )
 
         parts = [self._pair_totals([number], [*earlier_loads, number])]
         if earlier_loads:

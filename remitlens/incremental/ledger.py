@@ -7,8 +7,8 @@ from remitlens.functions.columns import or_zero
 from remitlens.functions.dates import day_of
 from remitlens.functions.money import cents, dollars
 from remitlens.operators.deliveries import distinct_remits
+from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
-from remitlens.plans.sizing import prefilter
 from remitlens.sources.batch_tables import AppendTable, KeyedTable
 from remitlens.sources.storage import Location, child
 

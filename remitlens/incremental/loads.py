@@ -34,11 +34,10 @@ def periods_of_arrival(tables: Sequence[DataFrame], periods: int) -> Iterator[li
         yield [df.where(F.col("day").between(start, start + length - 1)).drop("day") for df in by_day]
 
 
-def require_next_load(number: int, started: AppendTable, finished: AppendTable) -> None:
-    """Refuse a load that is older than a finished one, or that would skip one which stopped halfway."""
-    done = finished.batches()
-    if done and number < done[-1]:
-        raise ValueError(f"load {number} is older than load {done[-1]}, which has been applied")
-    stopped = [load for load in started.batches() if load not in done and load != number]
+def require_next_load(number: int, finished: Sequence[int], *first_written: AppendTable) -> None:
+    """Refuse a load that is older than a ``finished`` one, or that would skip one which stopped halfway."""
+    if finished and number < finished[-1]:
+        raise ValueError(f"load {number} is older than load {finished[-1]}, which has been applied")
+    stopped = {load for table in first_written for load in table.batches()} - {*finished, number}
     if stopped:
-        raise ValueError(f"load {stopped[0]} stopped halfway; apply it again before load {number}")
+        raise ValueError(f"load {min(stopped)} stopped halfway; apply it again before load {number}")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.draws import DEFAULT_SEED
 from remitlens.models import DenialModels
-from remitlens.operators import injection, scoring
+from remitlens.operators import detection, injection, scoring
 from remitlens.operators.injection import ERROR_RATE
 from remitlens.operators.rules import first_cause
 from remitlens.plans.checkpoints import new_work_folder
-from remitlens.plans.concurrency import map_concurrently
+from remitlens.plans.concurrency import run_concurrently
 from remitlens.plans.joins import join_skewed
 from remitlens.sources.storage import Location, write_table
 
@@ -20,10 +20,17 @@ log = logging.getLogger(__name__)
 
 
 def clean_claim_ids(models: DenialModels) -> DataFrame:
-    """The dated claims that were delivered once, answered once, and on which no rule fires."""
-    is_dated = F.isnotnull("service_date") & F.isnotnull("submission_date")
-    sound = models.claim_evidence.where(is_dated & first_cause(models.rules).isNull())
-    sources = {"claims": models.claims, "remits": models.remits, "sound": sound, "flagged": models.detected_leakage}
+    """The dated claims that were delivered once, answered once, repeat no other, and break no rule."""
+    # A resubmission is never clean, so the rules need to judge each row only by its own values.
+    evidence = detection.claim_evidence(models.stg_claims, models.lookups, None)
+    denials = models.fct_denials.withColumn("is_resubmission", F.lit(False))
+    is_sound = first_cause(models.rules).isNull()
+    sources = {
+        "claims": models.claims,
+        "remits": models.remits,
+        "sound": evidence.where(is_sound).dropna(subset=["service_date", "submission_date"]),
+        "flagged": denials.where(~is_sound).select("claim_id").union(models.resubmissions),
+    }
     tagged = [df.select("claim_id", F.lit(name).alias("source")) for name, df in sources.items()]
     counts = (
         reduce(DataFrame.unionByName, tagged)
@@ -57,7 +64,7 @@ def backtest(
         altered = injection.plant_denials(clean, labels, seed=seed)
         return write_table(altered.select(*models.remits.columns), folder, "backtest_remits")
 
-    claims, remits = map_concurrently(spark, lambda alter: alter(), [alter_claims, alter_remits])
+    claims, remits = run_concurrently(spark, alter_claims, alter_remits)
     clean_claims, injected_claims = labels.agg(F.count("*"), F.count_if("is_preventable")).first()
     log.info("backtest data written to %s: clean=%d injected=%d", folder, clean_claims, injected_claims)
 

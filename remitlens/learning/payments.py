@@ -14,7 +14,7 @@ from remitlens.functions.dates import start_of
 from remitlens.functions.money import total_dollars
 from remitlens.learning.evaluation import record_evaluation
 from remitlens.operators import staging
-from remitlens.operators.deliveries import distinct_remits, latest_claims, paid_claims
+from remitlens.operators.deliveries import distinct_remits, latest_claims, paid_after_all
 from remitlens.operators.staging import Lookups
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.literals import literal_table
@@ -114,7 +114,7 @@ def recoverable_leakage(detected: DataFrame, remits: DataFrame, schedule: DataFr
     """
     order = [F.desc("denied_amount"), "detected_cause", "payer_id", "cpt_code"]
     claims = first_per_key(detected.where("denied_amount > 0"), ["claim_id"], order)
-    unpaid = claims.join(paid_claims(remits), "claim_id", "left_anti")
+    unpaid = claims.join(paid_after_all(remits), "claim_id", "left_anti")
     return (
         value_claims(schedule, unpaid.withColumnRenamed("denied_amount", "billed_amount"))
         .groupBy("payer_id", "detected_cause")

@@ -20,8 +20,9 @@ _MANY_UNITS = 5
 
 def claim_profiles(claims: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per claim as it first arrived, if its keys are known, with the ``tokens`` to learn from."""
-    staged = staging.stage_claims(materialize(earliest_claims(claims)), lookups, keep=["received_at"])
-    evidence = detection.claim_evidence(staged, lookups, duplicates.resubmitted_claims(staged))
+    as_first_sent = materialize(earliest_claims(claims))
+    staged = staging.stage_claims(as_first_sent, lookups, keep=["received_at"])
+    evidence = detection.claim_evidence(staged, lookups, duplicates.resubmitted_claims(as_first_sent, lookups))
     return evidence.withColumns(cause_flags()).select(
         "claim_id", "payer_id", "billed_amount", "received_at", _tokens().alias("tokens")
     )

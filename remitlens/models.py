@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from remitlens.operators import detection, duplicates, facts, kpis, measures, staging
 from remitlens.operators.rules import STANDARD_RULES, Rules
 from remitlens.operators.staging import LOOKUP_TABLES, Lookups
+from remitlens.plans.filters import prefilter
 from remitlens.sources.inputs import Inputs
 
 
@@ -38,13 +39,18 @@ class ClaimModels:
     @cached_property
     def resubmissions(self) -> DataFrame:
         """The ids of the claims that bill a visit again."""
-        return duplicates.resubmitted_claims(self.stg_claims)
+        return duplicates.resubmitted_claims(self.claims, self.lookups)
 
     @cached_property
     def claim_evidence(self) -> DataFrame:
         """Staged claims with all that the rules read."""
         return detection.claim_evidence(self.stg_claims, self.lookups, self.resubmissions)
 
+    def evidence_on(self, claims: DataFrame) -> DataFrame:
+        """The :attr:`claim_evidence` to join with a table of some ``claims``. It is not valid for any others."""
+        resubmissions = duplicates.resubmitted_claims(self.claims, self.lookups, needed_by=claims)
+        return detection.claim_evidence(prefilter(self.stg_claims, claims, ["claim_id"]), self.lookups, resubmissions)
+
 
 class DenialModels(ClaimModels):
     """What can be derived from claims and remits together. Labels are never an input."""
@@ -77,7 +83,7 @@ class DenialModels(ClaimModels):
     @cached_property
     def fct_denials(self) -> DataFrame:
         """Each denial with its claim."""
-        return facts.denial_facts(self.stg_claims, self.stg_remits, self.lookups, self.reasons)
+        return facts.denial_facts(self.claims, self.remits, self.lookups, self.reasons)
 
     @cached_property
     def fct_leakage(self) -> DataFrame:
@@ -89,10 +95,15 @@ class DenialModels(ClaimModels):
         """The monthly revenue-cycle figures."""
         return kpis.monthly_kpis(self.stg_claims, self.remits)
 
+    @cached_property
+    def denied_resubmissions(self) -> DataFrame:
+        """At least those of the :attr:`resubmissions` that were denied, which are cheaper to find than all."""
+        return duplicates.resubmitted_claims(self.claims, self.lookups, needed_by=self.remits.where("denial_flag"))
+
     @cached_property
     def denial_evidence(self) -> DataFrame:
         """Denials with all that the rules read."""
-        return detection.mark_resubmissions(self.fct_denials, self.resubmissions)
+        return detection.mark_resubmissions(self.fct_denials, self.denied_resubmissions)
 
     @cached_property
     def classified(self) -> DataFrame:

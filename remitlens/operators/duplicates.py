@@ -2,7 +2,8 @@
 
 A *visit* is a patient, payer, procedure and day of service; nulls group together. Its *original* is
 the row submitted first, with undated rows last and ties going to the smallest claim id. Every other
-row of the visit is a *resubmission*, even a second copy or version of the original claim.
+row of the visit is a *resubmission*, even a second copy or version of the original claim. Rows that
+staging drops belong to no visit.
 
 A placeholder patient can put any number of claims on one visit, so no function here ranks a whole
 visit in one task.
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.dates import day_of
 from remitlens.functions.money import cents
-from remitlens.plans.joins import KEY_HASH, drop_lone_rows, join_skewed
+from remitlens.operators.staging import Lookups, stage_claims
+from remitlens.plans.checkpoints import materialize
+from remitlens.plans.filters import KEY_HASH, bloom_filter, drop_lone_rows, fits_bloom_filter
+from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import first_per_key, with_running_totals
 
 VISIT = ("patient_id", "payer_id", "cpt_code", "service_date")
@@ -28,34 +32,46 @@ def submission_order() -> Column:
     return F.struct(F.isnull("submission_date").alias("undated"), "submission_date", "claim_id")
 
 
-def original_rows(stg_claims: DataFrame) -> DataFrame:
-    """The original of every visit, including the visits that were billed only once."""
-    return first_per_key(stg_claims, [F.xxhash64(*VISIT), *VISIT], [submission_order()])
+def original_rows(stg_claims: DataFrame, needed_by: DataFrame) -> DataFrame:
+    """The original of at least every visit of the claims in ``needed_by``, even if it was billed only once."""
+    rows = _visits_of(stg_claims, needed_by) if fits_bloom_filter(needed_by) else stg_claims
+    return first_per_key(rows, [F.xxhash64(*VISIT), *VISIT], [submission_order()])
 
 
-def resubmitted_claims(stg_claims: DataFrame) -> DataFrame:
-    """The distinct ids of the claims with at least one row that is a resubmission."""
-    submissions = _shared_submissions(stg_claims)
-    originals = first_per_key(submissions, _PACKED_VISIT, [submission_order()]).where("copies = 1")
-    # A claim is in the clear only if every one of its rows is the sole original of a visit.
-    balance = submissions.select("claim_id", "copies").unionByName(
-        originals.select("claim_id", F.negative("copies").alias("copies"))
+def resubmitted_claims(claims: DataFrame, lookups: Lookups, needed_by: DataFrame | None = None) -> DataFrame:
+    """The distinct ids of the claims with at least one row that is a resubmission.
+
+    With ``needed_by``, the claims whose id does not occur in that table may be left out.
+    """
+    # These are the claims with more rows than originals. Every row goes into a group for its claim, which
+    # counts it, and into one for its visit, which takes one off the count of the original's claim.
+    groups = f"""inline(array(
+        struct(xxhash64(claim_id) AS {KEY_HASH}, claim_id AS claim, NULL AS visit),
+        struct({KEY_HASH}, NULL AS claim, struct({", ".join(VISIT)}) AS visit)
+    ))"""
+    return (
+        _rows_to_compare(claims, lookups, needed_by)
+        .select(F.expr(groups), submission_order().alias("submission"))
+        .groupBy(KEY_HASH, "claim", "visit")
+        .agg(F.expr("min(submission).claim_id AS claim_id"), F.expr("if(visit IS NULL, count(*), -1) AS later_rows"))
+        .groupBy("claim_id")
+        .agg(F.sum("later_rows").alias("later_rows"))
+        .where("later_rows > 0")
+        .select("claim_id")
     )
-    later_rows = balance.groupBy("claim_id").agg(F.sum("copies").alias("later_rows"))
-    return later_rows.where("later_rows > 0").select("claim_id")
 
 
-def resubmission_originals(stg_claims: DataFrame) -> DataFrame:
+def resubmission_originals(claims: DataFrame, lookups: Lookups, needed_by: DataFrame | None = None) -> DataFrame:
     """The claims of :func:`resubmitted_claims`, each with the smallest id among the originals it repeats."""
-    submissions = _with_original(_shared_submissions(stg_claims))
+    submissions = _with_original(_submissions(_rows_to_compare(claims, lookups, needed_by)))
     later = submissions.where((F.col("copies") > 1) | (submission_order() != F.col("original")))
     return later.groupBy("claim_id").agg(F.min("original.claim_id").alias("original_claim_id"))
 
 
-def duplicate_candidates(stg_claims: DataFrame) -> DataFrame:
+def duplicate_candidates(claims: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per resubmitted row, with its position in the visit (2 or more) and the original's id."""
     numbered = with_running_totals(
-        _with_original(_shared_submissions(stg_claims)),
+        _with_original(_submissions(_rows_to_compare(claims, lookups))),
         {"last_position": F.col("copies")},
         order=[submission_order()],
         key=_PACKED_VISIT,
@@ -94,7 +110,7 @@ def near_duplicates(current_claims: DataFrame, max_days_apart: int = 3) -> DataF
         cents("billed_amount").alias("billed_cents"),
         F.unix_date(day_of("service_date")).alias("day"),
     ).dropna()
-    claims = complete.withColumn(KEY_HASH, F.xxhash64(*charge))
+    claims = materialize(drop_lone_rows(materialize(complete), charge))
 
     by_day = Window.partitionBy(*series).orderBy("day")
     matches = (
@@ -109,18 +125,33 @@ def near_duplicates(current_claims: DataFrame, max_days_apart: int = 3) -> DataF
         )
         .where("earlier_matches > 0")
     )
-    return join_skewed(complete, matches, [*charge, "day"]).select(
+    return join_skewed(claims, matches, [*charge, "day"]).select(
         "claim_id", "earlier_claim_id", "days_apart", "earlier_matches"
     )
 
 
-def _shared_submissions(stg_claims: DataFrame) -> DataFrame:
-    """Per visit billed more than once, each claim and day of submission with its number of ``copies``."""
+def _visits_of(claims: DataFrame, needed_by: DataFrame) -> DataFrame:
+    """All rows of the visits that a claim in ``needed_by`` bills, and of a few other visits."""
+    rows = claims.withColumn("service_date", day_of("service_date"))
+    return bloom_filter(rows, bloom_filter(rows, needed_by, ["claim_id"]), VISIT)
+
+
+def _rows_to_compare(claims: DataFrame, lookups: Lookups, needed_by: DataFrame | None = None) -> DataFrame:
+    """The staged rows of whole visits, among them all that are billed more than once and on a needed claim."""
+    if needed_by is not None and fits_bloom_filter(needed_by):
+        return stage_claims(_visits_of(claims, needed_by), lookups).withColumn(KEY_HASH, F.xxhash64(*VISIT))
+    return drop_lone_rows(stage_claims(claims, lookups), VISIT)
+
+
+def _submissions(rows: DataFrame) -> DataFrame:
+    """Per visit, each claim and day of submission with its number of ``copies``."""
     # Ids are never null. Saying so keeps a later join from pushing that filter into just one of the two
     # uses of this aggregate, after which Spark would compute it twice.
-    rows = drop_lone_rows(stg_claims.select(*VISIT, "submission_date", "claim_id"), VISIT).where("claim_id IS NOT NULL")
-    grouped = rows.groupBy(KEY_HASH, F.struct(*VISIT).alias("visit"), "submission_date", "claim_id")
-    return grouped.agg(F.count("*").alias("copies"))
+    return (
+        rows.where("claim_id IS NOT NULL")
+        .groupBy(KEY_HASH, F.struct(*VISIT).alias("visit"), "submission_date", "claim_id")
+        .agg(F.count("*").alias("copies"))
+    )
 
 
 def _with_original(submissions: DataFrame) -> DataFrame:

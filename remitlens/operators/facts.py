@@ -3,49 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlens.functions.dates import days_between
+from remitlens.functions.dates import day_of, days_between
 from remitlens.functions.money import sum_dollars
-from remitlens.operators.staging import (
-    LOOKUP_ATTRIBUTES,
-    Lookups,
-    with_dx_validity,
-    with_lookup_attributes,
-    with_reason_text,
-)
+from remitlens.operators.staging import LOOKUP_ATTRIBUTES, Lookups, stage_claims, with_dx_validity, with_reason_text
+from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
 
 
-def denial_facts(
-    stg_claims: DataFrame, stg_remits: DataFrame, lookups: Lookups, reasons: DataFrame
-) -> DataFrame:
+def denial_facts(claims: DataFrame, remits: DataFrame, lookups: Lookups, reasons: DataFrame) -> DataFrame:
     """Each denied remit beside each staged row of its claim, with all that the rules need.
 
     Only ``denial_flag`` marks a denial. ``denied_amount`` is the amount billed according to the remit,
-    whatever was paid.
+    whatever was paid. ``claims`` and ``remits`` may be raw or staged.
     """
-    denials = stg_remits.where("denial_flag").select("claim_id", "remit_date", "carc_code", "billed_amount")
+    denials = remits.where("denial_flag").select(
+        "claim_id", day_of("remit_date").alias("remit_date"), "carc_code", "billed_amount"
+    )
     # Names and descriptions are many times wider than their keys, so they are attached after the shuffle.
-    matched = join_skewed(stg_claims.drop("billed_amount", *LOOKUP_ATTRIBUTES), denials, "claim_id")
-    described = with_reason_text(with_lookup_attributes(matched, lookups), reasons)
-    facts = described.select(
-        "claim_id",
-        "patient_id",
-        "payer_id",
-        "payer_name",
-        "filing_limit_days",
-        "department_id",
-        "department_name",
-        "auth_required",
-        "cpt_code",
-        "cpt_desc",
-        "modifier_required",
-        "icd10_code",
-        "modifier",
-        "auth_number",
-        "service_date",
-        "submission_date",
-        "coverage_end_date",
-        "submission_lag_days",
+    bare_claims = prefilter(claims.drop("billed_amount", *LOOKUP_ATTRIBUTES), denials, ["claim_id"])
+    staged = stage_claims(join_skewed(bare_claims, denials, "claim_id"), lookups, keep=["remit_date", "carc_code"])
+    facts = with_reason_text(staged, reasons).select(
+        *staged.drop("billed_amount", "units", "remit_date", "carc_code").columns,
         "remit_date",
         days_between("submission_date", "remit_date").alias("days_to_remit"),
         "carc_code",

@@ -14,7 +14,8 @@ from remitlens.functions.money import cents, dollars
 from remitlens.operators.duplicates import submission_order
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.components import connected_components
-from remitlens.plans.joins import KEY_HASH, drop_lone_rows, join_skewed
+from remitlens.plans.filters import KEY_HASH, drop_lone_rows
+from remitlens.plans.joins import join_skewed
 
 
 def duplicate_families(current_claims: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from remitlens.functions.money import cents, dollars, sum_cents, total_dollars
 from remitlens.functions.ratios import exact_fraction
 from remitlens.operators.deliveries import distinct_remits, last_delivery, latest_claims
 from remitlens.plans.checkpoints import materialize
+from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import histogram_quantiles
 
@@ -109,7 +110,7 @@ def denial_recovery(classified: DataFrame, remits: DataFrame) -> DataFrame:
     payments = remits.where("paid_amount <> 0").select("claim_id", "remit_id", "remit_date", "paid_amount")
     # Few payments follow a denial, so repeated remits are removed after the join rather than before it.
     later = (
-        join_skewed(payments, cases, "claim_id")
+        join_skewed(prefilter(payments, cases, ["claim_id"]), cases, "claim_id")
         .withColumn("days", days_between("denial_day", "remit_date"))
         .where("days > 0")
     )

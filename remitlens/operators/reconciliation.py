@@ -12,6 +12,7 @@ from remitlens.functions.columns import is_true, or_zero
 from remitlens.functions.money import cents
 from remitlens.operators.duplicates import original_rows
 from remitlens.operators.rules import CAUSES, PRIMARY_CODES
+from remitlens.plans.filters import prefilter
 from remitlens.plans.literals import literal_table
 from remitlens.sources.schemas import LABEL_COLUMNS
 
@@ -25,7 +26,8 @@ Check = Callable[[Tables], DataFrame]
 
 def denied_only(tables: Tables) -> DataFrame:
     """Pairs of a denial and an accepting remit of the same claim."""
-    return _pairs_by_claim(tables["fct_denials"], tables["stg_remits"].where("NOT denial_flag"))
+    denials, accepted = tables["fct_denials"], tables["stg_remits"].where("NOT denial_flag")
+    return _pairs_by_claim(denials, prefilter(accepted, denials, ["claim_id"]))
 
 
 def label_isolation(tables: Tables) -> DataFrame:
@@ -54,7 +56,7 @@ def originals_kept(tables: Tables) -> DataFrame:
     suspects = tables["detected_leakage"].where(
         (F.col("detected_cause") == "duplicate_claim") & (F.col("carc_code") != PRIMARY_CODES["duplicate_claim"])
     )
-    return _pairs_by_claim(suspects, original_rows(tables["stg_claims"]))
+    return _pairs_by_claim(suspects, original_rows(tables["stg_claims"], needed_by=suspects))
 
 
 def rates_complement(tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from remitlens.functions.columns import names_that_hold, or_zero
 from remitlens.functions.money import dollars, sum_cents
 from remitlens.operators.deliveries import claim_verdicts, latest_claims
 from remitlens.operators.rules import STANDARD_RULES, Rules, cause_flags
-from remitlens.operators.staging import valid_dx_pairs, with_dx_validity
+from remitlens.plans.filters import prefilter
 from remitlens.plans.literals import literal_table
 from remitlens.plans.sizing import broadcast_if_small
 
@@ -64,11 +64,15 @@ def denial_lift(defects: DataFrame, remits: DataFrame) -> DataFrame:
 
 def dx_pair_gaps(claims: DataFrame, remits: DataFrame, procedures: DataFrame, min_claims: int = 3) -> DataFrame:
     """Procedure and diagnosis pairs that the allowed list lacks although payers accept most such claims."""
-    known = latest_claims(claims).join(broadcast_if_small(procedures), "cpt_code", "left_semi")
+
+    def with_unlisted_diagnosis(rows: DataFrame) -> DataFrame:
+        listed = rows.join(broadcast_if_small(procedures), "cpt_code")
+        return listed.where("icd10_code IS NOT NULL AND array_position(valid_dx, icd10_code) = 0")
+
+    suspects = with_unlisted_diagnosis(claims)
     return (
-        with_dx_validity(known, valid_dx_pairs(procedures))
-        .where("icd10_code IS NOT NULL AND NOT dx_pair_valid")
-        .join(claim_verdicts(remits), "claim_id")
+        with_unlisted_diagnosis(latest_claims(prefilter(claims, suspects, ["claim_id"])))
+        .join(claim_verdicts(prefilter(remits, suspects, ["claim_id"])), "claim_id")
         .groupBy("cpt_code", "icd10_code")
         .agg(
             F.count("*").alias("claims"),

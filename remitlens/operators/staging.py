@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlens.functions.columns import is_true
-from remitlens.functions.dates import day_of, days_between
+from remitlens.functions.dates import day_of
 from remitlens.plans.sizing import broadcast_if_small
 
 LOOKUP_TABLES = ("ref_payers", "ref_departments", "ref_procedures")
@@ -70,7 +69,7 @@ def with_dx_validity(claims: DataFrame, dx_pairs: DataFrame) -> DataFrame:
     """Add ``dx_pair_valid``: whether the diagnosis is allowed for the procedure. A null one is not."""
     allowed = dx_pairs.withColumn("dx_pair_valid", F.lit(True))
     joined = claims.join(broadcast_if_small(allowed), ["cpt_code", "icd10_code"], "left")
-    return joined.select(*claims.columns, is_true("dx_pair_valid").alias("dx_pair_valid"))
+    return joined.selectExpr(*claims.columns, "dx_pair_valid IS TRUE AS dx_pair_valid")
 
 
 def with_reason_text(remits: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def stage_claims(claims: DataFrame, lookups: Lookups, keep: Sequence[str] = ())
 
     Repeats and versions stay. ``keep`` names further input columns to carry along.
     """
-    return with_lookup_attributes(claims, lookups).select(
+    return with_lookup_attributes(claims, lookups).selectExpr(
         "claim_id",
         "patient_id",
         "payer_id",
@@ -98,10 +97,10 @@ def stage_claims(claims: DataFrame, lookups: Lookups, keep: Sequence[str] = ())
         "icd10_code",
         "modifier",
         "auth_number",
-        day_of("service_date").alias("service_date"),
-        day_of("submission_date").alias("submission_date"),
-        day_of("coverage_end_date").alias("coverage_end_date"),
-        days_between("service_date", "submission_date").alias("submission_lag_days"),
+        "date(service_date) AS service_date",
+        "date(submission_date) AS submission_date",
+        "date(coverage_end_date) AS coverage_end_date",
+        "bigint(datediff(submission_date, service_date)) AS submission_lag_days",
         "billed_amount",
         "units",
         *keep,

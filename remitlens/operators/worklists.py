@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.dates import days_between
 from remitlens.functions.draws import DEFAULT_SEED, Draws
-from remitlens.operators.deliveries import paid_claims
+from remitlens.operators.deliveries import paid_after_all
 from remitlens.plans.ranking import top_overall, top_per_key
 
 # The defects that a biller can put right on the claim itself before sending it again.
@@ -23,7 +23,7 @@ def team_queues(detected: DataFrame, remits: DataFrame, n: int = 20) -> DataFram
     """Per cause and department, the ``n`` costliest flagged claims that have not been paid since."""
     team = ("detected_cause", "department_id")
     entries = detected.groupBy(*team, "claim_id").agg(F.max("denied_amount").alias("denied_amount"))
-    unpaid = entries.join(paid_claims(remits), "claim_id", "left_anti")
+    unpaid = entries.join(paid_after_all(remits), "claim_id", "left_anti")
     ranked = top_per_key(unpaid, team, [F.desc_nulls_last("denied_amount"), "claim_id"], n, "queue_rank")
     return ranked.select(*team, "queue_rank", "claim_id", "denied_amount")
 
@@ -38,7 +38,7 @@ def refile_deadlines(classified: DataFrame, remits: DataFrame, as_of: Column) ->
         .agg(F.max("denied_amount").alias("denied_amount"), F.min(deadline).alias("refile_by"))
         .withColumn("days_left", days_between(as_of, "refile_by"))
         .where("days_left >= 0")
-        .join(paid_claims(remits), "claim_id", "left_anti")
+        .join(paid_after_all(remits), "claim_id", "left_anti")
     )
 
 

@@ -36,8 +36,13 @@ def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Result]],
             raise
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``action`` to all items at once and return the results in order."""
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run all ``actions`` at once and return their results in order."""
     with background(spark) as start:
-        futures = [start(partial(action, item)) for item in items]
+        futures = [start(action) for action in actions]
         return [future.result() for future in futures]
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``action`` to all items at once and return the results in order."""
+    return run_concurrently(spark, *(partial(action, item) for item in items))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEY_HASH = "key_hash"
 _ROUTE = "_route"
 
 
@@ -30,14 +29,3 @@ def join_skewed(
     condition = F.expr(" AND ".join(f"{name} {equals} {other}" for name, other in partner.items()))
     routed_right = right.withColumn(_ROUTE, route).withColumnsRenamed(partner)
     return left.withColumn(_ROUTE, route).join(routed_right, condition, how).drop(_ROUTE, *partner.values())
-
-
-def drop_lone_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Remove rows that share ``key`` with no other row, and add the key's hash as ``key_hash``.
-
-    Counting by hash is a narrow, map-side aggregate, and usually leaves a few percent of the rows for
-    the costlier exact work. A hash collision can only keep a lone row, so callers still group by the key.
-    """
-    hashed = df.withColumn(KEY_HASH, F.xxhash64(*key))
-    shared = hashed.groupBy(KEY_HASH).count().where("count > 1").select(KEY_HASH)
-    return join_skewed(hashed, shared, KEY_HASH, "left_semi")

@@ -1,6 +1,4 @@
-"""Broadcasts, each behind a check of its size and with another way beyond it."""
-
-from collections.abc import Sequence
+"""Sizes that are known without running a job, and the broadcasts that depend on them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +7,14 @@ BROADCAST_LIMIT_BYTES = 8 * 1024**2
 
 
 def size_in_bytes(df: DataFrame) -> int:
-    """The size of ``df``, judged by its files. No job runs, and an unknown size counts as huge."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The size of the rows of ``df``, judged by its files. An unknown size counts as huge."""
+    return _size(df._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of all files that ``df`` is computed from. An unknown size counts as huge."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(sources.apply(index)) for index in range(sources.size()))
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -18,12 +22,5 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     return F.broadcast(lookup) if size_in_bytes(lookup) <= limit_bytes else lookup
 
 
-def prefilter(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those rows of ``history`` whose non-null ``key`` occurs in ``batch``.
-
-    A small batch's keys are broadcast, so the join that follows does not shuffle the whole history. For
-    a large batch that would only add a shuffle, and ``history`` is returned as it is.
-    """
-    if size_in_bytes(batch) > BROADCAST_LIMIT_BYTES:
-        return history
-    return history.join(F.broadcast(batch.select(*key)), list(key), "left_semi")
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

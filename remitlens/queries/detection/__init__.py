@@ -11,7 +11,8 @@ from remitlens.sources.storage import write_table
 
 def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim row that follows another for the same patient, payer, procedure and day of service."""
-    return duplicates.duplicate_candidates(claim_models(spark, data_dir).stg_claims)
+    models = claim_models(spark, data_dir)
+    return duplicates.duplicate_candidates(models.claims, models.lookups)
 
 
 def near_duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def rule_missing_modifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def explained_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flagged denial with a sentence that says why, and the evidence behind it."""
     models = denial_models(spark, data_dir)
-    originals = duplicates.resubmission_originals(models.stg_claims)
+    originals = duplicates.resubmission_originals(models.claims, models.lookups, models.remits.where("denial_flag"))
     return detection.explain(detection.mark_resubmissions(models.fct_denials, originals))
 
 

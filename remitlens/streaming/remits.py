@@ -13,8 +13,8 @@ from remitlens.models import ClaimModels
 from remitlens.operators import detection, staging
 from remitlens.operators.deliveries import latest_claims
 from remitlens.operators.rules import STANDARD_RULES, Rules, first_cause
+from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
-from remitlens.plans.sizing import prefilter
 from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
 from remitlens.sources.storage import child, write_table
 from remitlens.streaming.runtime import StreamJob

@@ -10,7 +10,7 @@ from remitlens.incremental.kpis import IncrementalMart
 from remitlens.incremental.ledger import ClaimLedger
 from remitlens.models import DenialModels
 from remitlens.operators.rules import Rule
-from remitlens.plans import sizing
+from remitlens.plans import filters
 from remitlens.queries.catalog import sql_statements
 from remitlens.sources.batch_tables import KeyedTable
 from remitlens.sources.inputs import Inputs
@@ -30,7 +30,7 @@ def shuffled_loads(spark, messy, tmp_path_factory) -> list[DenialModels]:
 @pytest.fixture(params=["small batches", "large batches"])
 def any_batch_size(request, monkeypatch):
     if request.param == "large batches":
-        monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
+        monkeypatch.setattr(filters, "BLOOM_LIMIT_BYTES", 0)
 
 
 @pytest.fixture

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from remitlens.models import DenialModels
 from remitlens.operators import duplicates
+from remitlens.plans import filters
 from remitlens.plans.checkpoints import materialize, shared_folder
 from remitlens.plans.components import connected_components
 from remitlens.plans.concurrency import map_concurrently
+from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import in_random_order, with_running_totals
-from remitlens.plans.sizing import broadcast_if_small, prefilter
+from remitlens.plans.sizing import broadcast_if_small
 from remitlens.queries import detection
 from remitlens.queries.catalog import sql_statements
 from remitlens.sources.inputs import Inputs
@@ -127,17 +129,21 @@ def test_concurrent_actions_overlap_and_inherit_the_job_group(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-def test_detection_reads_and_shuffles_no_more_than_it_needs(spark, sample_dir, set_conf):
+@pytest.mark.parametrize(("limit", "remit_passes"), [(0, 1), (filters.BLOOM_LIMIT_BYTES, 2)], ids=["large", "small"])
+def test_detection_reads_no_more_than_it_needs(spark, sample_dir, set_conf, monkeypatch, limit, remit_passes):
     set_conf({**AS_IF_HUGE, "spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(filters, "BLOOM_LIMIT_BYTES", limit)
     models = DenialModels.read(Inputs(spark, sample_dir))
     plan = executed_plan(models.detected_leakage).splitlines()
     claim_scans = [line for line in plan if "FileScan" in line and "raw_claims" in line]
-    (remit_scan,) = [line for line in plan if "FileScan" in line and "raw_remits" in line]
+    remit_scans = [line for line in plan if "FileScan" in line and "raw_remits" in line]
 
-    assert len(claim_scans) == 3
+    assert (len(claim_scans), len(remit_scans)) == (3, remit_passes)
     assert not any("units" in scan or "billed_amount" in scan for scan in claim_scans)
-    assert "EqualTo(denial_flag,true)" in remit_scan and "paid_amount" not in remit_scan
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan)
+    assert all("EqualTo(denial_flag,true)" in scan and "paid_amount" not in scan for scan in remit_scans)
+    # A visit is reduced to its first row before the shuffle, and never ranked.
+    assert any("partial_min(submission" in line for line in plan)
+    assert not any("Window" in line for line in plan)
 
 
 @pytest.mark.parametrize(
