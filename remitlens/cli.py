@@ -14,9 +14,11 @@ from remitlens.jobs.build import MODELS, build, select_models
 from remitlens.jobs.daily import run_daily
 from remitlens.jobs.export import publish_feed
 from remitlens.jobs.ingest import ingest
+from remitlens.jobs.load import apply_load
+from remitlens.jobs.report import raised_alerts, refresh_dashboard
 from remitlens.jobs.score import score
 from remitlens.models import DenialModels
-from remitlens.operators.detection import MIN_PATTERN_CLAIMS, MIN_PATTERN_DOLLARS, top_patterns
+from remitlens.operators.detection import MIN_PATTERN_CLAIMS, MIN_PATTERN_DOLLARS, leakage_patterns, top_patterns
 from remitlens.operators.injection import ERROR_RATE
 from remitlens.operators.reconciliation import reconcile
 from remitlens.queries.catalog import all_queries
@@ -26,11 +28,23 @@ from remitlens.sources.inputs import Inputs
 from remitlens.sources.schemas import SCHEMAS
 from remitlens.sources.storage import child, write_table
 from remitlens.sources.warehouse import Warehouse
+from remitlens.streaming.claims import DefectRates, DuplicateWatch
+from remitlens.streaming.matching import ClaimRemitMatch
+from remitlens.streaming.remits import DailyDenials, DenialFeedback, RemitIngest
 
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+STREAMS = {
+    "remit_ingest": RemitIngest,
+    "denial_feedback": DenialFeedback,
+    "daily_denials": DailyDenials,
+    "claim_remit_match": ClaimRemitMatch,
+    "duplicate_watch": DuplicateWatch,
+    "defect_rates": DefectRates,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status: 0 on success, 1 if it failed or a check did."""
@@ -62,6 +76,26 @@ def _all(spark: SparkSession, options: Options) -> int:
     return _score(spark, options)
 
 
+def _report(spark: SparkSession, options: Options) -> int:
+    """Write the dashboard's tables from those of the last run; print the months with an alert."""
+    print(json.dumps(raised_alerts(refresh_dashboard(Warehouse(spark, options.warehouse), options.output))))
+    return 0
+
+
+def _load(spark: SparkSession, options: Options) -> int:
+    """Merge one delivery into the incremental tables; print the ten costliest patterns so far."""
+    tables = apply_load(DenialModels.read(_inputs(spark, options)), options.number, options.output)
+    _print_rows(top_patterns(leakage_patterns(tables["detected_leakage"], options.min_dollars, options.min_claims)))
+    return 0
+
+
+def _watch(spark: SparkSession, options: Options) -> int:
+    """Start or resume a streaming job on the input folders."""
+    job = STREAMS[options.stream](spark, child(options.output, options.stream), options.interval)
+    job.start_on(_inputs(spark, options)).awaitTermination()
+    return 0
+
+
 def _reconcile(spark: SparkSession, options: Options) -> int:
     """Check the invariants of the warehouse; print one line per check."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -129,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     model_names = [model.name for model in MODELS]
     arguments = {
         "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+        "stream": {"choices": list(STREAMS), "metavar": "STREAM", "help": "one of: %(choices)s"},
+        "number": {"type": int, "metavar": "NUMBER", "help": "above that of the last load, such as 20250331"},
         "--input": {"required": True, "help": "folder with <table>.parquet for each input table"},
         "--table": {
             "type": _table_path,
@@ -144,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         "--min-claims": {"type": int, "default": MIN_PATTERN_CLAIMS, "help": "claim floor of a pattern"},
         "--models": {"nargs": "+", "choices": model_names, "default": model_names, "help": "models to build"},
         "--in-place": {"action": "store_true", "help": "read the inputs where they are instead of copying them"},
+        "--interval": {"help": "keep running at this pace, such as '5 minutes'; by default stop once caught up"},
         "--url": {"help": f"JDBC URL; by default ${URL_VARIABLE}"},
         "--rate": {"type": float, "default": ERROR_RATE, "help": "share of the clean claims to give an error"},
         "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random draws"},
@@ -154,13 +191,21 @@ def _parser() -> argparse.ArgumentParser:
         "run": (_run, running),
         "score": (_score, (*reading, "--warehouse")),
         "all": (_all, running),
+        "report": (_report, ("--warehouse", "--output")),
+        "load": (_load, ("number", *reading, "--output", "--min-dollars", "--min-claims")),
+        "watch": (_watch, ("stream", *reading, "--output", "--interval")),
         "reconcile": (_reconcile, (*reading, "--warehouse")),
         "publish": (_publish, ("--exports", "--url")),
         "backtest": (_backtest, (*reading, "--output", "--rate", "--seed")),
         "query": (_query, ("name", "--input", "--output")),
     }
 
-    parser = argparse.ArgumentParser(prog="remitlens", description="Find and track preventable claim denials.")
+    parser = argparse.ArgumentParser(
+        prog="remitlens",
+        description="Find and track preventable claim denials.",
+        epilog="@FILE stands for the options in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     parser.add_argument("--quiet", action="store_true", help="log only problems")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -7,7 +7,7 @@ from remitlens.functions.columns import or_zero
 from remitlens.functions.dates import day_of
 from remitlens.functions.money import cents, dollars
 from remitlens.operators.deliveries import distinct_remits
-from remitlens.plans.filters import prefilter
+from remitlens.plans.filters import KEY_HASH, prefilter
 from remitlens.plans.joins import join_skewed
 from remitlens.sources.batch_tables import AppendTable, KeyedTable
 from remitlens.sources.storage import Location, child
@@ -65,5 +65,7 @@ class ClaimLedger:
         if not self._balances.is_empty():
             terms = terms.unionByName(self._balances.read(needed_by=entries), allowMissingColumns=True)
         sums = (F.sum(name).alias(name) for name in ("remits", "denials", "paid_cents"))
-        balances = terms.groupBy("claim_id").agg(*sums, *(F.max(n).alias(n) for n in ("latest", "is_new")))
-        return balances.where("is_new").drop("is_new")
+        # The maximum of a struct takes a sort, which is faster on a hash than on ids that all start alike.
+        by_claim = terms.groupBy(F.xxhash64("claim_id").alias(KEY_HASH), "claim_id")
+        balances = by_claim.agg(*sums, *(F.max(name).alias(name) for name in ("latest", "is_new")))
+        return balances.where("is_new").drop(KEY_HASH, "is_new")

@@ -14,15 +14,10 @@ from remitlens.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class UnfinishedRunError(RuntimeError):
-    """The stored detections may not belong to the stored denials, because a run stopped halfway."""
-
-
 def score(inputs: Inputs, warehouse: Warehouse, emit: Callable[[str], None] = log.info) -> DataFrame:
     """Score the tables that a run left behind; ``emit`` the scorecard as one JSON object and return it."""
     labels = inputs.read("claim_labels")
-    if not warehouse.is_consistent():
-        raise UnfinishedRunError(f"the last run in {warehouse.folder} did not finish; run it again")
+    warehouse.require_finished_run()
     facts = measures.stack_tables(warehouse["fct_denials"], warehouse["detected_leakage"])
     card = scoring.scorecard(facts, labels)
     figures = card.first().asDict()

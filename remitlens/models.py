@@ -18,6 +18,11 @@ from remitlens.plans.filters import prefilter
 from remitlens.sources.inputs import Inputs
 
 
+def read_lookups(inputs: Inputs) -> Lookups:
+    """The payer, department and procedure tables."""
+    return Lookups.of(*inputs.read_all(*LOOKUP_TABLES))
+
+
 class ClaimModels:
     """What can be derived from claims alone, before any payer has answered."""
 

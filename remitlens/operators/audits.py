@@ -84,7 +84,7 @@ def remit_exceptions(remits: DataFrame, claims: DataFrame, reasons: DataFrame) -
         "submission_date",
     )
     known_codes = reasons.select("carc_code", F.lit(True).alias("has_known_code"))
-    postings = join_skewed(remits.drop("received_at").distinct(), billed, "claim_id", "left")
+    postings = join_skewed(remits, billed, "claim_id", "left")
     problems = {
         "no_claim": F.isnull("has_claim"),
         "payer_mismatch": F.col("payer_id") != F.col("claim_payer_id"),
@@ -94,9 +94,11 @@ def remit_exceptions(remits: DataFrame, claims: DataFrame, reasons: DataFrame) -
         "unknown_code": F.isnull("has_known_code"),
         "no_decision": F.isnull("denial_flag"),
     }
-    return postings.join(broadcast_if_small(known_codes), "carc_code", "left").select(
+    exceptions = postings.join(broadcast_if_small(known_codes), "carc_code", "left").select(
         "remit_id", F.explode(names_that_hold(problems)).alias("problem"), "claim_id", "payer_id", "billed_amount"
     )
+    # Few remits have a problem, so copies are removed from those rather than from all.
+    return exceptions.distinct()
 
 
 def claim_count_bridge(claims: DataFrame, remits: DataFrame, lookups: Lookups) -> DataFrame:

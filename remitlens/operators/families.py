@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from remitlens.functions.columns import or_zero
 from remitlens.functions.dates import day_of
 from remitlens.functions.money import cents, dollars
-from remitlens.operators.duplicates import submission_order
+from remitlens.operators.duplicates import VISIT, submission_order
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.components import connected_components
 from remitlens.plans.filters import KEY_HASH, drop_lone_rows
@@ -47,11 +47,17 @@ def duplicate_families(current_claims: DataFrame) -> DataFrame:
 
 def _shared_links(claims: DataFrame) -> DataFrame:
     """A row for each claim and ``link`` of it that another claim may have too."""
+    # Finding the shared links takes two passes, which should not both pick each claim's current version.
+    linkable = materialize(
+        claims.dropna(subset=["payer_id", "cpt_code"]).select(
+            "claim_id", *VISIT, "auth_number", "billed_amount", day_of("submission_date").alias("submission_date")
+        )
+    )
     visit = _link("visit", F.col("patient_id"), F.unix_date(day_of("service_date")).cast("long"))
     authorization = _link("authorization", F.col("auth_number"), cents("billed_amount"))
-    links = claims.dropna(subset=["payer_id", "cpt_code"]).select(
+    links = linkable.select(
         "claim_id",
-        day_of("submission_date").alias("submission_date"),
+        "submission_date",
         or_zero(cents("billed_amount")).alias("cents"),
         F.explode(F.array(visit, authorization)).alias("link"),
     )

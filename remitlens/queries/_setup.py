@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 from remitlens.models import ClaimModels, DenialModels
-from remitlens.operators.staging import LOOKUP_TABLES, Lookups
 from remitlens.plans.checkpoints import new_work_folder
 from remitlens.sources.inputs import Inputs
 from remitlens.sources.storage import child
@@ -18,10 +17,6 @@ def denial_models(spark: SparkSession, data_dir: str) -> DenialModels:
     return DenialModels.read(Inputs(spark, data_dir))
 
 
-def lookups(spark: SparkSession, data_dir: str) -> Lookups:
-    return Lookups.of(*Inputs(spark, data_dir).read_all(*LOOKUP_TABLES))
-
-
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
     """The caller's folder, or else a new one on shared storage."""
     return output_dir or new_work_folder(spark, purpose)

@@ -1,6 +1,7 @@
 """Finding the ready-made queries, and their SQL statements, by name."""
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
 
@@ -20,7 +21,7 @@ THEMES = (
     "learning",
 )
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -44,12 +45,11 @@ def sql_statements() -> dict[str, str]:
 
 
 def _with_needs(body: str, bodies: dict[str, str]) -> str:
-    """``body`` preceded by the statements that its first line names after ``-- uses:``, and by theirs."""
+    """``body`` preceded by the statements that it names after ``-- uses:``, and by theirs."""
     ordered: dict[str, str] = {}
 
     def add_needs(text: str) -> None:
-        header = text.partition("\n")[0]
-        for name in header.removeprefix(_USES).split() if header.startswith(_USES) else ():
+        for name in " ".join(_USES.findall(text)).split():
             add_needs(bodies[name])
             ordered.setdefault(name, f"{name} AS (\n{bodies[name]})")
 

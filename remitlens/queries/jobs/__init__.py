@@ -11,6 +11,7 @@ from remitlens.jobs.build import build, build_report, select_models
 from remitlens.jobs.daily import refresh_warehouse, run_daily
 from remitlens.jobs.export import feed_report, publish_feed
 from remitlens.jobs.ingest import ingest
+from remitlens.jobs.report import refresh_dashboard
 from remitlens.jobs.score import score
 from remitlens.operators import detection
 from remitlens.plans.literals import literal_table
@@ -62,6 +63,14 @@ def publish_marts(
     return literal_table(spark, rows, "table_name string, row_count bigint")
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every table behind the dashboard from the stored facts, and count the rows of each."""
+    folder = output_folder(spark, output_dir, "run")
+    warehouse = warehouse_in(spark, folder)
+    refresh_warehouse(Inputs(spark, data_dir), warehouse, in_place=True)
+    return control_totals(refresh_dashboard(warehouse, child(folder, "dashboard")))
+
+
 def scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store denials and detections, and score them against the labels."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse_in(spark, output_dir)

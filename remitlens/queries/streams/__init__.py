@@ -1,37 +1,36 @@
 """The streaming jobs, run on the input files until they have caught up.
 
 Run one again with the same ``output_dir`` and it resumes. Those on a single stream then take up the files
-that were added since; to match live feeds, start ``ClaimRemitMatch`` on them.
+that were added since; to match live feeds, use the ``watch`` command.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitlens.queries._setup import claim_models, lookups, output_folder
+from remitlens.queries._setup import output_folder
 from remitlens.sources.inputs import Inputs
 from remitlens.streaming.claims import DefectRates, DuplicateWatch
 from remitlens.streaming.matching import ClaimRemitMatch
 from remitlens.streaming.remits import DailyDenials, DenialFeedback, RemitIngest
-from remitlens.streaming.runtime import watch
 
 
 def stream_remit_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each remit exactly once, staged, with unusable ones set aside."""
     job = RemitIngest(spark, output_folder(spark, output_dir, "remit-ingest"))
-    job.start(_stream(spark, data_dir, "raw_remits"), Inputs(spark, data_dir).read("ref_carc")).awaitTermination()
+    job.start_on(Inputs(spark, data_dir)).awaitTermination()
     return job.accepted()
 
 
 def stream_denial_feedback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify each denial as it arrives."""
     job = DenialFeedback(spark, output_folder(spark, output_dir, "denial-feedback"))
-    job.start(_stream(spark, data_dir, "raw_remits"), claim_models(spark, data_dir)).awaitTermination()
+    job.start_on(Inputs(spark, data_dir)).awaitTermination()
     return job.feedback()
 
 
 def stream_daily_denials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily denial totals per payer, with remits that come after a day has closed counted apart."""
     job = DailyDenials(spark, output_folder(spark, output_dir, "daily-denials"))
-    job.start(_stream(spark, data_dir, "raw_remits")).awaitTermination()
+    job.start_on(Inputs(spark, data_dir)).awaitTermination()
     return job.totals()
 
 
@@ -45,16 +44,12 @@ def stream_claim_remit_match(spark: SparkSession, data_dir: str, output_dir: str
 def stream_duplicate_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track the visits that are billed on several claims, and their originals."""
     job = DuplicateWatch(spark, output_folder(spark, output_dir, "duplicate-watch"))
-    job.start(_stream(spark, data_dir, "raw_claims"), lookups(spark, data_dir)).awaitTermination()
+    job.start_on(Inputs(spark, data_dir)).awaitTermination()
     return job.groups()
 
 
 def stream_defect_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a rolling seven-day count of defective incoming claims per department."""
     job = DefectRates(spark, output_folder(spark, output_dir, "defect-rates"))
-    job.start(_stream(spark, data_dir, "raw_claims"), lookups(spark, data_dir)).awaitTermination()
+    job.start_on(Inputs(spark, data_dir)).awaitTermination()
     return job.windows()
-
-
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return watch(spark, Inputs(spark, data_dir).locate(table), table)

@@ -17,6 +17,10 @@ log = logging.getLogger(__name__)
 _REFRESHING = "refreshing"
 
 
+class UnfinishedRunError(RuntimeError):
+    """The stored tables may not belong together, because a run is under way or has stopped halfway."""
+
+
 class Warehouse:
     """Named tables under one folder.
 
@@ -62,9 +66,10 @@ class Warehouse:
         yield
         storage.write_text(self.spark, self._status_file, "complete")
 
-    def is_consistent(self) -> bool:
-        """False during a refresh, and after one that stopped halfway."""
-        return storage.read_text(self.spark, self._status_file) != _REFRESHING
+    def require_finished_run(self) -> None:
+        """Raise :class:`UnfinishedRunError` during a refresh, and after one that stopped halfway."""
+        if storage.read_text(self.spark, self._status_file) == _REFRESHING:
+            raise UnfinishedRunError(f"the last run in {self.folder} did not finish; run it again")
 
     def tables(self) -> dict[str, DataFrame]:
         """All views and all completely written tables, by name."""

@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitlens.functions.dates import day_of
 from remitlens.functions.money import total_dollars
+from remitlens.models import read_lookups
 from remitlens.operators import detection, staging
 from remitlens.operators.duplicates import VISIT, submission_order
 from remitlens.operators.rules import STANDARD_RULES, Rules, first_cause
 from remitlens.operators.staging import Lookups
 from remitlens.sources.batch_tables import KeyedTable
+from remitlens.sources.inputs import Inputs
 from remitlens.sources.storage import child
-from remitlens.streaming.runtime import StreamJob
+from remitlens.streaming.runtime import StreamJob, watch_input
 
 
 class DuplicateWatch(StreamJob):
@@ -24,6 +26,9 @@ class DuplicateWatch(StreamJob):
     def _groups(self) -> KeyedTable:
         return KeyedTable(self.spark, child(self.folder, "groups"), VISIT)
 
+    def start_on(self, inputs: Inputs) -> StreamingQuery:
+        return self.start(watch_input(inputs, "raw_claims"), read_lookups(inputs))
+
     def start(self, claims: DataFrame, lookups: Lookups) -> StreamingQuery:
         """Start on the stream ``claims``.
 
@@ -56,6 +61,9 @@ class DefectRates(StreamJob):
     def _windows(self) -> KeyedTable:
         return KeyedTable(self.spark, child(self.folder, "windows"), ["window_start", "department_id"])
 
+    def start_on(self, inputs: Inputs) -> StreamingQuery:
+        return self.start(watch_input(inputs, "raw_claims"), read_lookups(inputs))
+
     def start(
         self, claims: DataFrame, lookups: Lookups, window_days: int = 7, rules: Rules = STANDARD_RULES
     ) -> StreamingQuery:

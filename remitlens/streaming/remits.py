@@ -16,8 +16,9 @@ from remitlens.operators.rules import STANDARD_RULES, Rules, first_cause
 from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
 from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
+from remitlens.sources.inputs import Inputs
 from remitlens.sources.storage import child, write_table
-from remitlens.streaming.runtime import StreamJob
+from remitlens.streaming.runtime import StreamJob, watch_input
 
 
 class RemitIngest(StreamJob):
@@ -31,6 +32,9 @@ class RemitIngest(StreamJob):
     def _rejected(self) -> AppendTable:
         return AppendTable(self.spark, child(self.folder, "rejected"))
 
+    def start_on(self, inputs: Inputs) -> StreamingQuery:
+        return self.start(watch_input(inputs, "raw_remits"), inputs.read("ref_carc"))
+
     def start(self, remits: DataFrame, reasons: DataFrame) -> StreamingQuery:
         """Start on the stream ``remits``, with the static table of reason codes."""
         fault = F.when(F.isnull("claim_id"), "no_claim_id").when(F.isnull("denial_flag"), "no_decision")
@@ -57,6 +61,9 @@ class DenialFeedback(StreamJob):
     def _feedback(self) -> AppendTable:
         return AppendTable(self.spark, child(self.folder, "feedback"))
 
+    def start_on(self, inputs: Inputs) -> StreamingQuery:
+        return self.start(watch_input(inputs, "raw_remits"), ClaimModels.read(inputs))
+
     def start(self, remits: DataFrame, claims: ClaimModels, rules: Rules = STANDARD_RULES) -> StreamingQuery:
         """Start on the stream ``remits``. The current version of the static ``claims`` is found once, now."""
         staged = staging.stage_claims(claims.claims, claims.lookups, keep=["received_at"])
@@ -98,6 +105,9 @@ class DailyDenials(StreamJob):
     def _totals(self) -> KeyedTable:
         return KeyedTable(self.spark, child(self.folder, "totals"), ["payer_id", "remit_day"])
 
+    def start_on(self, inputs: Inputs) -> StreamingQuery:
+        return self.start(watch_input(inputs, "raw_remits"))
+
     def start(self, remits: DataFrame, days_open: int = 30) -> StreamingQuery:
         """Start on the stream ``remits``. A remit received over ``days_open`` after its day is counted apart.
 

@@ -1,6 +1,7 @@
 """Reading folders as streams and running a stream into stored tables."""
 
 import threading
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitlens.plans.checkpoints import is_single_machine
 from remitlens.sources import storage
+from remitlens.sources.inputs import Inputs
 from remitlens.sources.schemas import schema_ddl
 from remitlens.sources.storage import Location
 
@@ -49,7 +51,12 @@ def watch(
     return reader.parquet(source)
 
 
-class StreamJob:
+def watch_input(inputs: Inputs, table: str) -> DataFrame:
+    """One of the input tables as a stream of its files."""
+    return watch(inputs.spark, inputs.locate(table), table)
+
+
+class StreamJob(ABC):
     """A streaming job with its folder and its pace.
 
     With an ``interval`` such as ``"5 minutes"`` the job keeps running. Without one it works through
@@ -61,6 +68,10 @@ class StreamJob:
         self.folder = folder
         self.interval = interval
 
+    @abstractmethod
+    def start_on(self, inputs: Inputs) -> StreamingQuery:
+        """Start on the files of ``inputs``, with the default parameters."""
+
     def _start(self, rows: DataFrame, mode: str, write: Callable[[int, DataFrame], None]) -> StreamingQuery:
         """Hand every micro-batch to ``write``, which must ignore a batch number that it has stored."""
 

@@ -12,16 +12,26 @@ from remitlens.jobs.build import MODELS, ModelError, build, select_models
 from remitlens.jobs.daily import run_daily
 from remitlens.jobs.export import FEED, export_feed, publish_feed, read_feed
 from remitlens.jobs.ingest import ingest
-from remitlens.jobs.score import UnfinishedRunError, score
+from remitlens.jobs.report import ALERTS, raised_alerts, refresh_dashboard
+from remitlens.jobs.score import score
 from remitlens.queries import audits, dashboard, detection
 from remitlens.queries.catalog import sql_statements
 from remitlens.sources.database import Database
 from remitlens.sources.inputs import Inputs
 from remitlens.sources.schemas import LABEL_COLUMNS, SCHEMAS
-from remitlens.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, assert_same_rows, by_key, records
+from remitlens.sources.warehouse import UnfinishedRunError, Warehouse
+from remitlens.streaming.remits import DailyDenials
+from tests.compare import assert_matches_sql, assert_same_rows, by_key, records, sql_records
 from tests.rows import claim, denial, label, write_inputs
 
+# The folders that each command is given.
+FOLDERS = {
+    **dict.fromkeys(["run", "all"], ("input", "warehouse", "exports")),
+    **dict.fromkeys(["score", "reconcile"], ("input", "warehouse")),
+    **dict.fromkeys(["load", "watch", "query"], ("input", "output")),
+    "report": ("warehouse", "output"),
+}
+
 
 @pytest.fixture(scope="module")
 def finished_run(spark, messy_dir, tmp_path_factory) -> Path:
@@ -67,6 +77,16 @@ def test_ingest_keeps_every_row_and_no_label(spark, messy_dir, finished_run):
     assert not {column for table in warehouse.tables().values() for column in table.columns} & set(LABEL_COLUMNS)
 
 
+def test_the_dashboard_from_stored_facts_equals_the_queries_on_the_inputs(spark, messy_dir, finished_run, tmp_path):
+    tables = refresh_dashboard(Warehouse(spark, finished_run / "warehouse"), tmp_path)
+    assert tables_in(tmp_path) == tables.keys()
+    for name in tables.keys() - {"dim_payer", "dim_department", "dim_cause"}:
+        assert_matches_sql(tables[name], messy_dir, sql_statements()[name])
+    for name in ALERTS:
+        months = (row["service_month"] for row in sql_records(messy_dir, name) if row["alert"])
+        assert raised_alerts(tables)[name] == sorted(str(month)[:7] for month in months)
+
+
 def test_a_missing_input_stops_the_run_before_anything_is_written(spark, small_dir, tmp_path):
     inputs = Inputs(spark, small_dir, {"raw_remits": tmp_path / "lost.parquet"})
     with pytest.raises(FileNotFoundError, match="lost.parquet"):
@@ -117,6 +137,8 @@ def test_a_stopped_run_keeps_the_old_feed_and_a_rerun_replaces_everything(spark,
     assert files_in(tmp_path / "exports") == old_feed
     with pytest.raises(UnfinishedRunError):
         score(Inputs(spark, small_dir), Warehouse(spark, tmp_path / "warehouse"))
+    with pytest.raises(UnfinishedRunError):
+        refresh_dashboard(Warehouse(spark, tmp_path / "warehouse"), tmp_path / "dashboard")
 
     run(small_dir)
     for table, export in read_feed(spark, tmp_path / "exports").items():
@@ -181,9 +203,8 @@ def command(spark, small_dir, tmp_path, capsys):
     """A function that runs a command on ``small_dir`` and returns its exit status and its JSON output."""
 
     def run(name: str, *more: str) -> tuple[int, list[dict]]:
-        folders = {"run": "warehouse exports", "all": "warehouse exports", "query": "output", "backtest": "output"}
-        places = [f"--{place}={tmp_path / place}" for place in folders.get(name, "warehouse").split()]
-        status = main([name, *more, "--input", small_dir, *places], spark)
+        places = [f"--{place}={tmp_path / place}" for place in FOLDERS[name]]
+        status = main([name, *more, *places], spark)
         return status, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     return run
@@ -196,6 +217,7 @@ def test_run_then_score_then_reconcile(command, caplog):
     assert (status, card["true_positives"], card["precision"]) == (0, 1, 0.3333)
     status, checks = command("reconcile")
     assert (status, len(checks)) == (0, 7)
+    assert command("report") == (0, [dict.fromkeys(ALERTS, [])])
     assert "stored detected_leakage: {'row_count': 3, 'dollars': 600.0}" in caplog.text
     assert "secret" not in caplog.text
 
@@ -211,6 +233,23 @@ def test_a_failed_run_is_not_scored(command, tmp_path):
     assert command("all", f"--table=raw_claims={tmp_path}/lost.parquet") == (1, [])
 
 
+def test_a_load_counts_once_and_must_come_in_turn(command, tmp_path, caplog):
+    (tmp_path / "floors").write_text("--min-dollars=600\n--min-claims=3\n")
+    first = command("load", "20250331", f"@{tmp_path}/floors")
+    assert (first[0], [pattern["denied_dollars"] for pattern in first[1]]) == (0, [600.0])
+    assert command("load", "20250331") == first
+
+    stored = files_in(tmp_path / "output")
+    assert command("load", "20250330") == (1, [])
+    assert "older than load 20250331" in caplog.text
+    assert files_in(tmp_path / "output") == stored
+
+
+def test_a_watched_stream_catches_up_and_stops(spark, command, tmp_path):
+    assert command("watch", "daily_denials") == (0, [])
+    assert by_key(DailyDenials(spark, tmp_path / "output/daily_denials").totals(), "payer_id", "denials") == {"P1": 3}
+
+
 def test_any_query_can_be_run_by_name(command, tmp_path):
     assert command("query", "team_worklists") == (0, [{"query": "team_worklists", "row_count": 3}])
     assert tables_in(tmp_path / "output") == {"team_worklists"}
