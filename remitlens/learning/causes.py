@@ -48,7 +48,7 @@ def fit_cause_model(profiles: DataFrame, labels: DataFrame) -> TokenClassifier:
     class_number = F.array_position(F.lit(list(CLASSES)), F.col("true_cause")).cast("int") - 1
     examples = profiles.join(_true_causes(labels), "claim_id").withColumn("label", class_number)
     archetypes = [*([f"code={PRIMARY_CODES[cause]}", f"defect={cause}"] for cause in CAUSES), []]
-    return TokenClassifier.fit(examples.where("label >= 0"), archetypes, _FEATURES)
+    return TokenClassifier.fit(examples.where("label >= 0").groupBy("tokens", "label").count(), archetypes, _FEATURES)
 
 
 def predict_causes(model: TokenClassifier, profiles: DataFrame) -> DataFrame:

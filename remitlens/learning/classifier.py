@@ -39,18 +39,15 @@ class TokenClassifier:
         shrinkage: float = 1.0,
         max_iterations: int = 40,
     ) -> "TokenClassifier":
-        """Fit to ``examples``, which have ``tokens`` and a ``label`` from 0.
+        """Fit to ``examples``, which have ``tokens``, a ``label`` from 0 and the ``count`` of such cases.
 
         ``archetypes`` gives typical tokens for each class. Each counts as one example, so that a class
         which history lacks is rare rather than impossible. ``shrinkage`` is the precision of a Gaussian
         prior on the weights; it tames rare tokens and fades as the examples grow.
         """
         prior = ({"tokens": list(tokens), "label": n, "count": 1} for n, tokens in enumerate(archetypes))
-        patterns = materialize(
-            examples.groupBy("tokens", "label")
-            .count()
-            .unionByName(literal_table(examples.sparkSession, prior, "tokens array<string>, label int, count long"))
-        )
+        archetypal = literal_table(examples.sparkSession, prior, "tokens array<string>, label int, count long")
+        patterns = materialize(examples.select(*archetypal.columns).union(archetypal))
         learner = LogisticRegression(
             weightCol="count",
             regParam=shrinkage / patterns.agg(F.sum("count")).first()[0],

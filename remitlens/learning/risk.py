@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlens.functions.columns import texts_present
+from remitlens.functions.columns import is_true, texts_present
 from remitlens.functions.dates import start_of
 from remitlens.learning.classifier import TokenClassifier, token
 from remitlens.learning.evaluation import record_evaluation
@@ -17,25 +17,33 @@ from remitlens.sources.storage import Location
 _FEATURES = 2**16
 _MANY_UNITS = 5
 
+# All that the model knows of a claim. Claims that agree in these are one weighted example.
+_TRAITS = ("payer_id", "department_id", "cpt_code", "season", "has_many_units", "unlisted_diagnosis", *CAUSES)
+
 
 def claim_profiles(claims: DataFrame, lookups: Lookups) -> DataFrame:
-    """One row per claim as it first arrived, if its keys are known, with the ``tokens`` to learn from."""
+    """One row per claim as it first arrived, if its keys are known, with the traits to learn from."""
     as_first_sent = materialize(earliest_claims(claims))
     staged = staging.stage_claims(as_first_sent, lookups, keep=["received_at"])
     evidence = detection.claim_evidence(staged, lookups, duplicates.resubmitted_claims(as_first_sent, lookups))
-    return evidence.withColumns(cause_flags()).select(
-        "claim_id", "payer_id", "billed_amount", "received_at", _tokens().alias("tokens")
-    )
+    derived = {
+        **cause_flags(),
+        "season": F.quarter("service_date"),
+        "has_many_units": is_true(F.col("units") >= _MANY_UNITS),
+        "unlisted_diagnosis": F.when(~F.col("dx_pair_valid"), F.col("icd10_code")),
+    }
+    return evidence.withColumns(derived).select("claim_id", "billed_amount", "received_at", *_TRAITS)
 
 
 def fit_risk_model(examples: DataFrame) -> TokenClassifier:
     """Fit to claim profiles that carry ``is_denied``."""
-    return TokenClassifier.fit(examples.withColumn("label", F.col("is_denied").cast("int")), [[], []], _FEATURES)
+    patterns = examples.groupBy(*_TRAITS, F.col("is_denied").cast("int").alias("label")).count()
+    return TokenClassifier.fit(patterns.withColumn("tokens", _tokens()), [[], []], _FEATURES)
 
 
 def predict_risk(model: TokenClassifier, profiles: DataFrame) -> DataFrame:
     """Each claim with its ``denial_probability``."""
-    return model.with_probabilities(profiles).select(
+    return model.with_probabilities(profiles.withColumn("tokens", _tokens())).select(
         "claim_id", "payer_id", "billed_amount", F.get("probabilities", 1).alias("denial_probability")
     )
 
@@ -75,13 +83,13 @@ def _tokens() -> Column:
         token("defective"),
         *(F.when(F.col(cause), token(cause)) for cause in CAUSES),
         *(F.when(F.col(cause), token(f"{cause} at payer", "payer_id")) for cause in CAUSES),
-        F.when(~F.col("dx_pair_valid"), token("pair", "cpt_code", "icd10_code")),
+        F.when(F.col("invalid_dx_pair"), token("pair", "cpt_code", "unlisted_diagnosis")),
     )
-    has_many_units = F.col("units") >= _MANY_UNITS
+    has_many_units = F.col("has_many_units")
     clean = texts_present(
         token("payer", "payer_id"),
         token("payer and department", "payer_id", "department_id"),
-        token("payer, department and season", "payer_id", "department_id", F.quarter("service_date")),
+        token("payer, department and season", "payer_id", "department_id", "season"),
         token("payer and procedure", "payer_id", "cpt_code"),
         F.when(has_many_units, token("many units")),
         F.when(has_many_units, token("many units at payer", "payer_id")),

@@ -1,7 +1,7 @@
 """The warehouse models as lazy DataFrames over one set of inputs.
 
-Nothing is computed or stored here. A report built on one of these attributes becomes a single plan
-from the input files, so Spark reads only the columns that the report needs::
+No warehouse is needed. A report built on one of these attributes becomes a single plan from the input
+files, so Spark reads only the columns that the report needs::
 
     models = DenialModels.read(Inputs(spark, "s3a://billing/input"))
     models.detected_leakage.groupBy("detected_cause").count().show()
@@ -48,7 +48,7 @@ class ClaimModels:
 
     @cached_property
     def claim_evidence(self) -> DataFrame:
-        """Staged claims with all that the rules read."""
+        """Staged claims with all that the rules read. The resubmissions are found on first use."""
         return detection.claim_evidence(self.stg_claims, self.lookups, self.resubmissions)
 
     def evidence_on(self, claims: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from remitlens.functions.columns import is_true, names_that_hold
 from remitlens.functions.money import sum_dollars, total_dollars
 from remitlens.operators.rules import STANDARD_RULES, Rules, cause_flags, first_cause, first_match
 from remitlens.operators.staging import Lookups, with_dx_validity
+from remitlens.plans.checkpoints import materialize
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import top_overall
 
@@ -50,7 +51,8 @@ def claim_evidence(stg_claims: DataFrame, lookups: Lookups, resubmissions: DataF
     evidence = with_dx_validity(stg_claims, lookups.dx_pairs).withColumn("carc_code", F.lit(None).cast("string"))
     if resubmissions is None:
         return evidence.withColumn("is_resubmission", F.lit(False))
-    return mark_resubmissions(evidence, resubmissions)
+    # Once written, the ids have a known size, and all claims are shuffled for them only if it is large.
+    return mark_resubmissions(evidence, materialize(resubmissions))
 
 
 def classify(evidence: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

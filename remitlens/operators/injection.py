@@ -13,6 +13,8 @@ from remitlens.functions.draws import DEFAULT_SEED, Draws
 from remitlens.functions.ratios import share_margin
 from remitlens.operators.rules import CAUSES, GENERIC_CODES, PRIMARY_CODES
 from remitlens.operators.staging import Lookups, with_key_faults
+from remitlens.plans.checkpoints import materialize
+from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import in_random_order
 from remitlens.plans.sizing import broadcast_if_small
@@ -123,13 +125,14 @@ def plant_duplicates(
     values = claims.select(
         F.col("claim_id").alias("donor_claim_id"), F.struct(*DONATED_COLUMNS, "submission_date").alias("donor")
     )
-    donations = join_skewed(paired.drop("position"), values, "donor_claim_id")
+    donors = materialize(paired.drop("position"))
+    donations = join_skewed(donors, prefilter(values, donors, ["donor_claim_id"]), "donor_claim_id")
 
     has_donor = F.isnotnull("donor_claim_id")
     resubmitted = days_after("donor.submission_date", draws.between("resubmission", *DAYS_UNTIL_RESUBMISSION))
     changes = {name: F.when(has_donor, F.col(f"donor.{name}")) for name in DONATED_COLUMNS}
     changes["submission_date"] = F.when(has_donor, resubmitted)
-    marked = claims.join(targets.join(donations, "claim_id", "left"), "claim_id", "left")
+    marked = claims.join(materialize(targets.join(donations, "claim_id", "left")), "claim_id", "left")
     return _apply(marked, changes).select(*claims.columns, "injected_error", "donor_claim_id")
 
 

@@ -11,11 +11,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A few megabytes of compressed claims are already work for several cores.
+    "spark.sql.files.openCostInBytes": "1m",
     # pandas writes nanosecond timestamps, which Spark reads only as integers; the readers convert them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
-    # A run generates more classes than the default cache holds, and plans more expressions than are worth
-    # a recorded Python call site each.
+    # The steps of a run share much of their generated code, which these let Spark compile only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A run plans more expressions than are worth a recorded Python call site each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -13,6 +13,7 @@ from remitlens.models import ClaimModels
 from remitlens.operators import detection, staging
 from remitlens.operators.deliveries import latest_claims
 from remitlens.operators.rules import STANDARD_RULES, Rules, first_cause
+from remitlens.plans.concurrency import run_concurrently
 from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
 from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
@@ -67,8 +68,11 @@ class DenialFeedback(StreamJob):
     def start(self, remits: DataFrame, claims: ClaimModels, rules: Rules = STANDARD_RULES) -> StreamingQuery:
         """Start on the stream ``remits``. The current version of the static ``claims`` is found once, now."""
         staged = staging.stage_claims(claims.claims, claims.lookups, keep=["received_at"])
-        current = latest_claims(staged.drop(*staging.LOOKUP_ATTRIBUTES))
-        current = write_table(detection.mark_resubmissions(current, claims.resubmissions), self.folder, "claims")
+        current, resubmissions = run_concurrently(
+            self.spark,
+            lambda: write_table(latest_claims(staged.drop(*staging.LOOKUP_ATTRIBUTES)), self.folder, "claims"),
+            lambda: write_table(claims.resubmissions, self.folder, "resubmissions"),
+        )
         arrivals = AppendTable(self.spark, child(self.folder, "denials"))
 
         def classify(number: int, batch: DataFrame) -> None:
@@ -76,7 +80,8 @@ class DenialFeedback(StreamJob):
             arrivals.append(number, batch)
             denials = arrivals.read([number])
             matched = join_skewed(denials, prefilter(current, denials, ["claim_id"]), "claim_id", "left")
-            described = staging.with_lookup_attributes(matched, claims.lookups, "left")
+            marked = detection.mark_resubmissions(matched, resubmissions)
+            described = staging.with_lookup_attributes(marked, claims.lookups, "left")
             cause = F.when(F.isnull("department_id"), "no_claim").otherwise(first_cause(rules))
             feedback = staging.with_dx_validity(described, claims.lookups.dx_pairs).select(
                 "remit_id",
