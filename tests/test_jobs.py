@@ -1,6 +1,7 @@
 """What the batch jobs leave behind, and how they fail and recover."""
 
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -170,6 +171,13 @@ def test_publishing_needs_exports(spark, tmp_path):
         publish_feed(spark, tmp_path, Database.embedded(spark, tmp_path / "database"))
 
 
+def test_a_partly_written_export_is_not_published(spark, finished_run, tmp_path):
+    shutil.copytree(finished_run / "exports", tmp_path / "exports", ignore=shutil.ignore_patterns("_SUCCESS"))
+    with pytest.raises(FileNotFoundError, match="not written to its end"):
+        publish_feed(spark, tmp_path / "exports", Database.embedded(spark, tmp_path / "database"))
+    assert not (tmp_path / "database").exists()
+
+
 def test_an_unreachable_database_harms_no_export_and_leaks_no_password(spark, finished_run, monkeypatch, caplog):
     # The login is made up for this test.
     absent = Database.embedded(spark, finished_run / "never_created").url.removesuffix(";create=true")
