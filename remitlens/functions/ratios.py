@@ -1,4 +1,4 @@
-"""Rounding and comparing fractions of integers without floating-point error."""
+"""Fractions of integers: rounded and compared without floating-point error, and bounded against chance."""
 
 from fractions import Fraction
 
@@ -34,3 +34,10 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: in
     doubled = product(F.abs(numerator), F.lit(2 * scale)) + divisor
     units = F.call_function("div", doubled, product(divisor, F.lit(2)))
     return F.when(product(numerator, denominator) < 0, -units).otherwise(units) / scale
+
+
+def lowest_plausible_rate(hits: ColumnOrName, trials: ColumnOrName, standard_errors: float) -> Column:
+    """The lower end of Wilson's (1927) score interval, which stays cautious when there are few ``trials``."""
+    hits, trials, square = as_column(hits), as_column(trials), standard_errors**2
+    spread = standard_errors * F.sqrt(hits * (1 - hits / trials) + square / 4)
+    return (hits + square / 2 - spread) / (trials + square)

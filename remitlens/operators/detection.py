@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.columns import is_true, names_that_hold
 from remitlens.functions.money import sum_dollars, total_dollars
+from remitlens.operators.deliveries import latest_claims
 from remitlens.operators.rules import STANDARD_RULES, Rules, cause_flags, first_cause, first_match
-from remitlens.operators.staging import Lookups, with_dx_validity
+from remitlens.operators.staging import Lookups, stage_claims, with_dx_validity
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import top_overall
@@ -113,6 +114,15 @@ def scrub(evidence: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     )
 
 
+def sound_claims(
+    claims: DataFrame, lookups: Lookups, resubmissions: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """The latest version, if staged, of each claim that is no resubmission and on no row of which a rule holds."""
+    rows = claim_evidence(stage_claims(claims, lookups), lookups, None)
+    faulty = rows.where(first_cause(rules).isNotNull()).select("claim_id").union(resubmissions).distinct()
+    return stage_claims(latest_claims(claims), lookups).join(faulty, "claim_id", "left_anti")
+
+
 def claim_defects(evidence: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """One row per staged claim: the array of ``defects`` on any of its rows, and its ``payer_ids``.
 

@@ -1,4 +1,4 @@
-"""Alerts on trends. Their windows run over one row per month or day, however large the input is."""
+"""Trends and alerts on them. Their windows run over one row per period or payer, however large the input is."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from remitlens.functions.dates import day_of, month_number
 from remitlens.functions.money import cents, dollars
 from remitlens.functions.ratios import product, share_margin
 from remitlens.operators.deliveries import distinct_remits
+from remitlens.operators.kpis import summarize_remits
 from remitlens.operators.measures import denial_cells
+from remitlens.plans.joins import join_skewed
 from remitlens.plans.sizing import broadcast_if_small
 
 
@@ -79,6 +81,37 @@ def denial_spikes(
     return history.withColumn("is_spike", (F.col("denials") >= min_denials) & rate_jumped)
 
 
+def denial_rate_bridge(stg_claims: DataFrame, remits: DataFrame, by: str = "payer_id") -> DataFrame:
+    """Each quarter's change in the mart's denial rate, split by member of ``by`` into two effects (Kitagawa, 1955).
+
+    ``mix_effect`` comes from the member's share of the claims, and ``rate_effect`` from its own denial
+    rate. A quarter's effects add up to the whole change. One that follows a gap has no rows.
+    """
+    claims = stg_claims.select("claim_id", by, F.trunc("service_date", "quarter").alias("after"))
+    cells = (
+        join_skewed(claims.where("after IS NOT NULL"), summarize_remits(remits), "claim_id")
+        .groupBy(by, "after")
+        .agg(F.sum("remits").alias("pairs"), (F.sum("denials") / F.sum("remits")).alias("rate"))
+        .withColumn("share", F.col("pairs") / F.sum("pairs").over(Window.partitionBy("after")))
+        .withColumn("before", F.add_months("after", 3))
+    )
+    # A cell is the state after its own quarter's change, and the state before that of the next quarter.
+    sides = ["before", "after"]
+    states = cells.unpivot([by, "share", "rate"], sides, "side", "service_quarter").groupBy("service_quarter", by)
+    figures = ((name, side) for name in ("share", "rate") for side in sides)
+    members = states.agg(*(F.max(F.when(F.col("side") == s, F.col(name))).alias(f"{name}_{s}") for name, s in figures))
+
+    quarter = Window.partitionBy("service_quarter")
+    has_both_sides = F.least(*(F.count(f"share_{side}").over(quarter) for side in sides)) > 0
+    compared = members.withColumn("is_compared", has_both_sides).where("is_compared").drop("is_compared")
+    mean_rate = "coalesce((rate_before + rate_after) / 2, rate_before, rate_after)"
+    return compared.fillna(0, ["share_before", "share_after"]).selectExpr(
+        "*",
+        f"(share_after - share_before) * {mean_rate} AS mix_effect",
+        "coalesce(rate_after - rate_before, 0) * (share_before + share_after) / 2 AS rate_effect",
+    )
+
+
 def _month_before(value: Column) -> Column:
     """``value`` in the calendar month just before; null if that month has no row."""
     return F.first(value).over(Window.orderBy(month_number("service_month")).rangeBetween(-1, -1))

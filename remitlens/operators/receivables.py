@@ -201,6 +201,27 @@ def remit_lag_quantiles(stg_claims: DataFrame, remits: DataFrame) -> DataFrame:
     return summary.select("payer_id", "pairs", *quantiles)
 
 
+def answer_curves(claims: DataFrame, remits: DataFrame) -> DataFrame:
+    """Per payer, the share of claims whose first remit has landed by each day after their submission.
+
+    Figures on answered claims alone make a slow payer look quick. Here a claim that is still open counts
+    among the ``waiting_claims`` for as long as it has waited (Kaplan and Meier, 1958).
+    """
+    answers = remits.groupBy("claim_id").agg(F.min("received_at").alias("answered"))
+    dated = latest_claims(claims).where("submission_date IS NOT NULL").join(answers, "claim_id", "left")
+    waited = days_between("submission_date", F.coalesce("answered", last_delivery(claims, remits)))
+    histogram = (
+        dated.withColumn("days_waited", F.greatest(waited, F.lit(0)))
+        .groupBy("payer_id", "days_waited")
+        .agg(F.count("*").alias("claims"), F.count("answered").alias("answered_claims"))
+    )
+    payer = Window.partitionBy("payer_id")
+    waiting = F.sum("claims").over(payer.orderBy(F.desc("days_waited"))).alias("waiting_claims")
+    steps = histogram.select("payer_id", "days_waited", waiting, "answered_claims").where("answered_claims > 0")
+    still_open = F.product(1 - F.col("answered_claims") / F.col("waiting_claims")).over(payer.orderBy("days_waited"))
+    return steps.withColumn("answered_share", 1 - still_open)
+
+
 def _age_bucket(age: Column) -> Column:
     bucket, first_day = F.when(age.isNull(), "undated"), 0
     for last_day in AGE_LIMITS:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import names_that_hold, or_zero
-from remitlens.functions.money import dollars, sum_cents
+from remitlens.functions.money import dollars, sum_cents, total_dollars
+from remitlens.functions.ratios import lowest_plausible_rate
 from remitlens.operators.deliveries import claim_verdicts, latest_claims
 from remitlens.operators.rules import STANDARD_RULES, Rules, cause_flags
 from remitlens.plans.filters import prefilter
@@ -81,3 +82,34 @@ def dx_pair_gaps(claims: DataFrame, remits: DataFrame, procedures: DataFrame, mi
         )
         .where((F.col("claims") >= min_claims) & (2 * F.col("denied_claims") < F.col("claims")))
     )
+
+
+def payer_policies(
+    sound_claims: DataFrame, remits: DataFrame, standard_errors: float = 3.0, min_denials: int = 3
+) -> DataFrame:
+    """The departments, procedures and diagnoses for which a payer denies even sound claims unusually often.
+
+    ``sound_claims`` has one row per claim that breaks no rule. A pattern mined from denials alone may only
+    be a busy procedure. Here the accepted claims count too, and a value is reported only if its denial
+    rate is above the payer's by more than chance explains.
+    """
+    attributes = ["department_id", "cpt_code", "icd10_code"]
+    cells = (
+        sound_claims.join(claim_verdicts(remits), "claim_id")
+        .unpivot(["payer_id", "is_denied", "billed_amount"], attributes, "attribute_name", "attribute_value")
+        .groupBy("payer_id", "attribute_name", "attribute_value")
+        .agg(
+            F.count("*").alias("claims"),
+            F.count_if("is_denied").alias("denied_claims"),
+            total_dollars("billed_amount", F.col("is_denied")).alias("denied_dollars"),
+        )
+    )
+    # A sound claim has only values that the lookup tables list, so those limit the rows of this window.
+    payer = Window.partitionBy("payer_id", "attribute_name")
+    rates = {
+        "denial_rate": F.col("denied_claims") / F.col("claims"),
+        "lowest_plausible_rate": lowest_plausible_rate("denied_claims", "claims", standard_errors),
+        "payer_denial_rate": F.sum("denied_claims").over(payer) / F.sum("claims").over(payer),
+    }
+    stands_out = F.col("lowest_plausible_rate") > F.col("payer_denial_rate")
+    return cells.withColumns(rates).where(stands_out & (F.col("denied_claims") >= min_denials))

@@ -23,6 +23,11 @@ def denial_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.denial_spikes(*Inputs(spark, data_dir).read_all("raw_remits", "ref_payers"))
 
 
+def denial_rate_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's change in the denial rate, split by payer into a shift of volume and one of strictness."""
+    return monitoring.denial_rate_bridge(claim_models(spark, data_dir).stg_claims, _remits(spark, data_dir))
+
+
 def open_claims_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unanswered claims by payer and age."""
     return receivables.open_claims_aging(*Inputs(spark, data_dir).read_all("raw_claims", "raw_remits"))
@@ -59,6 +64,11 @@ def approx_remit_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.remit_lag_quantiles(claim_models(spark, data_dir).stg_claims, _remits(spark, data_dir))
 
 
+def answer_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of claims that each payer has answered by each day, allowing for those still open."""
+    return receivables.answer_curves(*Inputs(spark, data_dir).read_all("raw_claims", "raw_remits"))
+
+
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules fire together, and so which defects precedence hides."""
     return rule_quality.rule_overlap(denial_models(spark, data_dir).denial_evidence)
@@ -75,6 +85,13 @@ def dx_pair_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_quality.dx_pair_gaps(*Inputs(spark, data_dir).read_all("raw_claims", "raw_remits", "ref_procedures"))
 
 
+def payer_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departments, procedures and diagnoses for which a payer denies even sound claims unusually often."""
+    models = claim_models(spark, data_dir)
+    sound = detection.sound_claims(models.claims, models.lookups, models.resubmissions)
+    return rule_quality.payer_policies(sound, _remits(spark, data_dir))
+
+
 def adjusted_denial_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each payer, department and procedure raises the denial rate by itself."""
     return factors.adjusted_denial_factors(claim_models(spark, data_dir).stg_claims, _remits(spark, data_dir))

@@ -14,7 +14,7 @@ from remitlens.queries.dashboard import approx_patients_affected
 from remitlens.queries.detection import audit_sample
 from remitlens.sources.inputs import Inputs
 from tests.compare import assert_same_rows, by_key, records, sql_records
-from tests.rows import claim, denial
+from tests.rows import claim, denial, payment, write_inputs
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
@@ -147,6 +147,18 @@ def test_themes_cover_every_denial_and_their_conditions_work_as_rules(spark, dat
     assert by_key(matched, "theme", "count") == {theme["description"]: theme["rule_denials"] for theme in described}
 
 
+def test_a_policy_is_a_high_denial_rate_and_not_a_busy_or_defective_procedure(spark, tmp_path):
+    knee = {"cpt_code": "002", "icd10_code": "B1", "modifier": "LT"}
+    visits = [claim(f"visit {n}") for n in range(300)]
+    knees = [claim(f"knee {n}", **knee) for n in range(10)]
+    unauthorized = [claim(f"scan {n}", department_id="MRI") for n in range(50)]
+    denied = {row["claim_id"] for row in [*visits[:15], *knees[:9], *unauthorized]}
+    claims = visits + knees + unauthorized
+    remits = [(denial if row["claim_id"] in denied else payment)(row["claim_id"]) for row in claims]
+    policies = analysis.payer_policies(spark, write_inputs(tmp_path, claims, remits))
+    assert by_key(policies, "attribute_value", "denial_rate") == {"002": 0.9, "B1": 0.9}
+
+
 def test_themes_recover_planted_groups(models_of):
     knee = {"payer_id": "P2", "cpt_code": "002", "modifier": "LT"}
     groups = [
