@@ -5,6 +5,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,8 @@ from remitlens.jobs.score import score
 from remitlens.models import DenialModels
 from remitlens.operators.detection import MIN_PATTERN_CLAIMS, MIN_PATTERN_DOLLARS, leakage_patterns, top_patterns
 from remitlens.operators.injection import ERROR_RATE
-from remitlens.operators.reconciliation import reconcile
+from remitlens.operators.reconciliation import CHECKS, known_causes, reconcile
+from remitlens.operators.rules import STANDARD_RULES, Rules, causes_of, parse_rules
 from remitlens.queries.catalog import all_queries
 from remitlens.session import build_session
 from remitlens.sources.database import URL_VARIABLE, Database
@@ -78,13 +81,14 @@ def _all(spark: SparkSession, options: Options) -> int:
 
 def _report(spark: SparkSession, options: Options) -> int:
     """Write the dashboard's tables from those of the last run; print the months with an alert."""
-    print(json.dumps(raised_alerts(refresh_dashboard(Warehouse(spark, options.warehouse), options.output))))
+    tables = refresh_dashboard(Warehouse(spark, options.warehouse), options.output, causes_of(options.rules))
+    print(json.dumps(raised_alerts(tables)))
     return 0
 
 
 def _load(spark: SparkSession, options: Options) -> int:
     """Merge one delivery into the incremental tables; print the ten costliest patterns so far."""
-    tables = apply_load(DenialModels.read(_inputs(spark, options)), options.number, options.output)
+    tables = apply_load(_models(spark, options), options.number, options.output)
     _print_rows(top_patterns(leakage_patterns(tables["detected_leakage"], options.min_dollars, options.min_claims)))
     return 0
 
@@ -102,8 +106,9 @@ def _reconcile(spark: SparkSession, options: Options) -> int:
     if "raw_claims" not in warehouse:
         ingest(_inputs(spark, options), warehouse, in_place=True)
     build(warehouse, [model for model in MODELS if not model.is_stored])
-    checks = _print_rows(reconcile(spark, warehouse.tables()))
-    return 0 if all(check["passed"] for check in checks) else 1
+    checks = {**CHECKS, "known_causes": partial(known_causes, causes=causes_of(options.rules))}
+    results = _print_rows(reconcile(spark, warehouse.tables(), checks))
+    return 0 if all(result["passed"] for result in results) else 1
 
 
 def _publish(spark: SparkSession, options: Options) -> int:
@@ -114,7 +119,7 @@ def _publish(spark: SparkSession, options: Options) -> int:
 
 def _backtest(spark: SparkSession, options: Options) -> int:
     """Plant errors in the clean claims, detect them and print the scorecard."""
-    _print_rows(backtest(DenialModels.read(_inputs(spark, options)), options.output, options.rate, options.seed))
+    _print_rows(backtest(_models(spark, options), options.output, options.rate, options.seed))
     return 0
 
 
@@ -135,6 +140,7 @@ def _run_daily(spark: SparkSession, options: Options) -> DataFrame:
         options.exports,
         options.min_dollars,
         options.min_claims,
+        rules=options.rules,
         models=select_models(*options.models),
         in_place=options.in_place,
     )
@@ -144,6 +150,10 @@ def _inputs(spark: SparkSession, options: Options) -> Inputs:
     return Inputs(spark, options.input, dict(options.table))
 
 
+def _models(spark: SparkSession, options: Options) -> DenialModels:
+    return DenialModels.read(_inputs(spark, options), options.rules)
+
+
 def _print_rows(report: DataFrame) -> list[dict]:
     """Print a report of a few rows, one JSON object per line."""
     rows = [row.asDict() for row in report.collect()]
@@ -159,6 +169,13 @@ def _table_path(text: str) -> tuple[str, str]:
     return table, path
 
 
+def _with_rule_file(path: str) -> Rules:
+    try:
+        return [*STANDARD_RULES, *parse_rules(Path(path).read_text(encoding="utf-8"))]
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     model_names = [model.name for model in MODELS]
     arguments = {
@@ -178,6 +195,12 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"required": True, "help": "folder to write to"},
         "--min-dollars": {"type": float, "default": MIN_PATTERN_DOLLARS, "help": "dollar floor of a pattern"},
         "--min-claims": {"type": int, "default": MIN_PATTERN_CLAIMS, "help": "claim floor of a pattern"},
+        "--rules": {
+            "type": _with_rule_file,
+            "default": STANDARD_RULES,
+            "metavar": "FILE",
+            "help": "TOML file of rules to try after the standard ones",
+        },
         "--models": {"nargs": "+", "choices": model_names, "default": model_names, "help": "models to build"},
         "--in-place": {"action": "store_true", "help": "read the inputs where they are instead of copying them"},
         "--interval": {"help": "keep running at this pace, such as '5 minutes'; by default stop once caught up"},
@@ -186,17 +209,18 @@ def _parser() -> argparse.ArgumentParser:
         "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random draws"},
     }
     reading = ("--input", "--table")
-    running = (*reading, "--warehouse", "--exports", "--min-dollars", "--min-claims", "--models", "--in-place")
+    detecting = (*reading, "--rules", "--min-dollars", "--min-claims")
+    running = (*detecting, "--warehouse", "--exports", "--models", "--in-place")
     commands: dict[str, tuple[Callable[[SparkSession, Options], int], Sequence[str]]] = {
         "run": (_run, running),
         "score": (_score, (*reading, "--warehouse")),
         "all": (_all, running),
-        "report": (_report, ("--warehouse", "--output")),
-        "load": (_load, ("number", *reading, "--output", "--min-dollars", "--min-claims")),
+        "report": (_report, ("--warehouse", "--output", "--rules")),
+        "load": (_load, ("number", *detecting, "--output")),
         "watch": (_watch, ("stream", *reading, "--output", "--interval")),
-        "reconcile": (_reconcile, (*reading, "--warehouse")),
+        "reconcile": (_reconcile, (*reading, "--warehouse", "--rules")),
         "publish": (_publish, ("--exports", "--url")),
-        "backtest": (_backtest, (*reading, "--output", "--rate", "--seed")),
+        "backtest": (_backtest, (*reading, "--output", "--rules", "--rate", "--seed")),
         "query": (_query, ("name", "--input", "--output")),
     }
 

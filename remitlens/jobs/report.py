@@ -4,10 +4,12 @@ It reads no claim or remit file, so it costs a small part of the run that it fol
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from remitlens.operators import dashboard, measures, monitoring, worklists
+from remitlens.operators.rules import CAUSES
 from remitlens.plans.concurrency import map_concurrently
 from remitlens.sources.storage import Location, write_table
 from remitlens.sources.warehouse import Warehouse
@@ -17,17 +19,19 @@ log = logging.getLogger(__name__)
 ALERTS = ("rule_coverage_alert", "leakage_growth_alert")
 
 
-def dashboard_tables(denials: DataFrame, detected: DataFrame, mart: DataFrame) -> dict[str, DataFrame]:
+def dashboard_tables(
+    denials: DataFrame, detected: DataFrame, mart: DataFrame, causes: Sequence[str] = CAUSES
+) -> dict[str, DataFrame]:
     """The dimensions, measures, visuals and alerts by name."""
     facts = measures.stack_tables(denials, detected)
     return {
-        **dashboard.shared_dimensions(denials),
+        **dashboard.shared_dimensions(denials, causes),
         "dim_date": dashboard.date_dimension(denials, mart),
         "denial_measures": measures.denial_measure_cube(facts),
         "kpi_measures": measures.kpi_measures(mart),
         "command_center": dashboard.command_center(mart, facts),
         "top_leakage_pattern": dashboard.top_pattern_cards(detected),
-        "leakage_matrix": dashboard.leakage_matrix(detected),
+        "leakage_matrix": dashboard.leakage_matrix(detected, causes),
         "root_cause_tree": dashboard.root_cause_tree(detected),
         "claim_worklist": worklists.costliest_denials(detected),
         "rule_coverage_alert": monitoring.rule_coverage_alert(facts),
@@ -35,10 +39,11 @@ def dashboard_tables(denials: DataFrame, detected: DataFrame, mart: DataFrame) -
     }
 
 
-def refresh_dashboard(warehouse: Warehouse, folder: Location) -> dict[str, DataFrame]:
+def refresh_dashboard(warehouse: Warehouse, folder: Location, causes: Sequence[str] = CAUSES) -> dict[str, DataFrame]:
     """Replace each of the :func:`dashboard_tables` in ``folder``, and return scans of them by name."""
     warehouse.require_finished_run()
-    tables = dashboard_tables(warehouse["fct_denials"], warehouse["detected_leakage"], warehouse["mart_rcm_kpis"])
+    denials, detected, mart = (warehouse[name] for name in ("fct_denials", "detected_leakage", "mart_rcm_kpis"))
+    tables = dashboard_tables(denials, detected, mart, causes)
     stored = map_concurrently(warehouse.spark, lambda name: write_table(tables[name], folder, name), tables)
     log.info("wrote %d dashboard tables to %s", len(stored), folder)
     return dict(zip(tables, stored))

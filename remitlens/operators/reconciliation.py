@@ -1,7 +1,7 @@
 """Invariants of the warehouse, measured on the tables as they are so that a damaged table shows."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -46,9 +46,9 @@ def counts_tie_out(tables: Tables) -> DataFrame:
     return _gap(tables["mart_rcm_kpis"], F.col("total_claims"), tables["raw_claims"], F.lit(1))
 
 
-def known_causes(tables: Tables) -> DataFrame:
-    """Flagged denials whose cause is none of the standard ones."""
-    return tables["detected_leakage"].agg(F.count_if(~is_true(F.col("detected_cause").isin(*CAUSES))))
+def known_causes(tables: Tables, causes: Sequence[str] = CAUSES) -> DataFrame:
+    """Flagged denials whose cause is none of ``causes``."""
+    return tables["detected_leakage"].agg(F.count_if(~is_true(F.col("detected_cause").isin(*causes))))
 
 
 def originals_kept(tables: Tables) -> DataFrame:

@@ -5,6 +5,7 @@ A rule is a condition on one row of *evidence*: a staged claim with ``dx_pair_va
 send a generic or wrong code, so the standard rules look at the claim itself.
 """
 
+import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -99,6 +100,17 @@ CODE_RULES: Rules = tuple(
 )
 
 
+def parse_rules(text: str) -> list[Rule]:
+    """The rules of a TOML document, in which each ``[[rule]]`` table has the fields of a :class:`Rule`."""
+    document = tomllib.loads(text)
+    if document.keys() != {"rule"}:
+        raise ValueError("expected one or more [[rule]] tables and nothing else")
+    try:
+        return [Rule(**fields) for fields in document["rule"]]
+    except TypeError as error:
+        raise ValueError(f"not a valid rule: {error}") from error
+
+
 def first_match(rules: Rules, value: Callable[[Rule], Column | str]) -> Column:
     """``value`` of the first rule that holds; null if none does."""
     chain = F.when(F.lit(False), None)

@@ -18,8 +18,7 @@ def spark():
     """A local session in a time zone with daylight saving time, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
-        # On small tables the JVM's optimizing compiler takes more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

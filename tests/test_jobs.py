@@ -241,6 +241,16 @@ def test_a_failed_run_is_not_scored(command, tmp_path):
     assert command("all", f"--table=raw_claims={tmp_path}/lost.parquet") == (1, [])
 
 
+def test_a_cause_from_a_rule_file_is_detected_and_known(command, tmp_path):
+    ids = ["A", "B", "C"]
+    write_inputs(tmp_path / "input", map(claim, ids), [denial(claim_id, billed_amount=900.0) for claim_id in ids])
+    (tmp_path / "rules.toml").write_text('[[rule]]\ncause = "needs_records"\ncondition = "denied_amount > 800"\n')
+    status, (pattern,) = command("run", "--in-place", f"--rules={tmp_path}/rules.toml")
+    assert (status, pattern["detected_cause"]) == (0, "needs_records")
+    assert command("reconcile", f"--rules={tmp_path}/rules.toml")[0] == 0
+    assert [check["check_name"] for check in command("reconcile")[1] if not check["passed"]] == ["known_causes"]
+
+
 def test_a_load_counts_once_and_must_come_in_turn(command, tmp_path, caplog):
     (tmp_path / "floors").write_text("--min-dollars=600\n--min-claims=3\n")
     first = command("load", "20250331", f"@{tmp_path}/floors")

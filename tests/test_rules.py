@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from remitlens.models import DenialModels
 from remitlens.operators import detection
-from remitlens.operators.rules import CAUSES, STANDARD_RULES, Rule
+from remitlens.operators.rules import CAUSES, STANDARD_RULES, Rule, parse_rules
 from remitlens.queries.detection import duplicate_families, explained_leakage
 from remitlens.sources.inputs import Inputs
 from tests.compare import by_key, records
@@ -104,6 +104,12 @@ def test_users_can_add_rules(models_of):
     assert detection.flagged(detection.classify(evidence, [])).isEmpty()
 
 
+@pytest.mark.parametrize("text", ["", "[[rules]]", '[[rule]]\ncause = "x"', '[rule]\ncause = "x"\ncondition = "true"'])
+def test_a_mistyped_rule_file_is_rejected(text):
+    with pytest.raises(ValueError, match="rule"):
+        parse_rules(text)
+
+
 @pytest.mark.parametrize(
     ("amounts", "is_reported"),
     [([166.66, 166.67, 166.67], True), ([166.66, 166.66, 166.67], False), ([250.0, 250.0], False), ([None] * 3, False)],

@@ -96,6 +96,15 @@ def test_later_batches_replace_by_key_and_earlier_states_stay_readable(spark, tm
     assert by_key(table.read(needed_by=pairs(spark, {"b": 0})), "key", "value") == {"b": 4}
 
 
+def test_snapshots_keep_their_pace_across_a_restart(spark, tmp_path):
+    for numbers in ([1, 2], [3, 4, 5, 6, 7]):
+        table = KeyedTable(spark, tmp_path, ["key"], compact_every=3)
+        for number in numbers:
+            table.replace(number, pairs(spark, {"a": number}))
+    assert AppendTable(spark, tmp_path / "snapshots").batches() == [3, 6]
+    assert by_key(table.read(), "key", "value") == {"a": 7}
+
+
 def test_reading_before_any_batch_names_the_folder(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=str(tmp_path)):
         KeyedTable(spark, tmp_path, ["key"]).read()
