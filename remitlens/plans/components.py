@@ -1,5 +1,7 @@
 """Connected components by randomized contraction (after Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +9,24 @@ from remitlens.plans.checkpoints import materialize
 from remitlens.plans.joins import join_skewed
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """``node`` and ``component`` for every end of the ``edges``, which have two columns.
 
     A component is named after one of its nodes. In each pass every node moves to a nearby one that wins
     a lottery, which shrinks every component by a constant factor on average. So passes grow with the
     logarithm of the largest component, not with the longest path, and each handles fewer edges.
+
+    Once a pass leaves at most ``finish_at`` edges, ``finish`` is asked for the components of those.
     """
     edges = materialize(edges.toDF("a", "b"))
     moves: list[DataFrame] = []
-    while not moves or not edges.isEmpty():
+    while not moves or (left := edges.count()) > finish_at:
         moves.append(materialize(_lottery(edges, len(moves))))
         edges = materialize(_contract(edges, moves[-1]))
+    if left:
+        moves.append(finish(edges))
 
     # Later moves involve fewer nodes, so following them backwards joins the small tables first.
     components = moves.pop()
