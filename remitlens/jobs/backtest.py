@@ -11,7 +11,7 @@ from remitlens.models import DenialModels
 from remitlens.operators import detection, injection, scoring
 from remitlens.operators.injection import ERROR_RATE
 from remitlens.operators.rules import first_cause
-from remitlens.plans.checkpoints import new_work_folder
+from remitlens.plans.checkpoints import materialize, release
 from remitlens.plans.concurrency import run_concurrently
 from remitlens.plans.joins import join_skewed
 from remitlens.sources.storage import Location, write_table
@@ -49,15 +49,16 @@ def backtest(
     tables, whose names no input has. The user's tables are only read, and detection sees no label.
     """
     spark = models.claims.sparkSession
-    work = new_work_folder(spark, "backtest")
-    clean_ids = write_table(clean_claim_ids(models), work, "clean_ids")
+    clean_ids = materialize(clean_claim_ids(models))
     labels = write_table(injection.draw_labels(clean_ids, rate, seed), folder, "backtest_labels")
 
     def alter_claims() -> DataFrame:
         clean = join_skewed(models.claims, clean_ids, "claim_id", "left_semi")
-        faulty = injection.plant_errors(clean, labels, models.lookups, seed).drop("injected_error")
-        altered = injection.plant_duplicates(write_table(faulty, work, "faulty_claims"), labels, seed=seed)
-        return write_table(altered.select(*models.claims.columns), folder, "backtest_claims")
+        faulty = materialize(injection.plant_errors(clean, labels, models.lookups, seed).drop("injected_error"))
+        altered = injection.plant_duplicates(faulty, labels, seed=seed)
+        stored = write_table(altered.select(*models.claims.columns), folder, "backtest_claims")
+        release(faulty)
+        return stored
 
     def alter_remits() -> DataFrame:
         clean = join_skewed(models.remits, clean_ids, "claim_id", "left_semi")
@@ -65,6 +66,7 @@ def backtest(
         return write_table(altered.select(*models.remits.columns), folder, "backtest_remits")
 
     claims, remits = run_concurrently(spark, alter_claims, alter_remits)
+    release(clean_ids)
     clean_claims, injected_claims = labels.agg(F.count("*"), F.count_if("is_preventable")).first()
     log.info("backtest data written to %s: clean=%d injected=%d", folder, clean_claims, injected_claims)
 

@@ -1,7 +1,10 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
 import tempfile
+import threading
 import uuid
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,10 @@ from remitlens.sources.storage import child, resolve, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process made for intermediate results.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_first_use = threading.Lock()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks of the session run in one JVM."""
@@ -18,15 +25,15 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, in which case it gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a folder that ends with the process.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="remitlens-"))
-    return spark.sparkContext.getCheckpointDir()
+    with _first_use:
+        return f"file:{_temporary_folder().name}"
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,14 +41,35 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder that lasts until the application ends."""
+    path = new_work_folder(spark, purpose)
+    file_system, own_folder = resolve(spark, path)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into a new table in the shared folder that lasts until the application ends.
+    """Compute ``df`` once, into a new table in the shared folder that lasts until :func:`release` or the end.
 
     A written table can be read column by column and has a true size. ``checkpoint()`` would inherit the
     plan's size estimate, which a loop of joins multiplies until planning itself takes minutes.
     """
-    path = new_work_folder(df.sparkSession, "intermediate")
+    path = new_scratch_folder(df.sparkSession, "intermediate")
     written = write_parquet(df, path)
-    file_system, own_folder = resolve(df.sparkSession, path)
-    file_system.deleteOnExit(own_folder)
+    _own_folders[written] = path
     return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again."""
+    for table in tables:
+        file_system, own_folder = resolve(table.sparkSession, _own_folders.pop(table))
+        file_system.delete(own_folder, True)
+        file_system.cancelDeleteOnExit(own_folder)
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="remitlens-", ignore_cleanup_errors=True)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlens.plans.checkpoints import materialize
+from remitlens.plans.checkpoints import materialize, release
 from remitlens.plans.joins import join_skewed
 
 
@@ -24,7 +24,8 @@ def connected_components(
     moves: list[DataFrame] = []
     while not moves or (left := edges.count()) > finish_at:
         moves.append(materialize(_lottery(edges, len(moves))))
-        edges = materialize(_contract(edges, moves[-1]))
+        edges, spent = materialize(_contract(edges, moves[-1])), edges
+        release(spent)
     if left:
         moves.append(finish(edges))
 

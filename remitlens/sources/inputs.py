@@ -1,6 +1,6 @@
 """Reading the input tables."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,13 @@ class Inputs:
     """The input tables, found as ``<folder>/<table>.parquet`` unless ``paths`` names another place.
 
     Each table's files are listed once, so all steps of a job see the same ones while deliveries go on.
+    A file may lack the ``optional_columns``, which are then null; any other missing column is an error.
     """
 
     spark: SparkSession
     folder: Location
     paths: Mapping[str, Location] = field(default_factory=dict)
+    optional_columns: Collection[str] = ()
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, table: str) -> str:
@@ -37,7 +39,7 @@ class Inputs:
         """Every row of ``table``, conformed to its declared schema."""
         if table not in self._opened:
             path = self.locate(table)
-            self._opened[table] = conform(self.spark.read.parquet(path), table, path)
+            self._opened[table] = conform(self.spark.read.parquet(path), table, path, self.optional_columns)
         return self._opened[table]
 
     def read_all(self, *tables: str) -> list[DataFrame]:

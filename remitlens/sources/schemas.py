@@ -1,5 +1,7 @@
 """The declared columns of each input table, and conforming a file to them."""
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "valid_dx": "array<string>",
     },
     "ref_carc": {"carc_code": "string", "carc_desc": "string"},
+    "ref_refile_limits": {"payer_id": "string", "refile_limit_days": "bigint"},
 }
 
 # Ground truth. No warehouse table may carry these, or detection could see the answers.
@@ -57,8 +60,15 @@ def schema_ddl(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
 
 
-def conform(df: DataFrame, table: str, source: str = "the input") -> DataFrame:
-    """Exactly the declared columns of ``table``, in their declared order and types.
+def require_columns(columns: Iterable[str], table: str, source: str) -> None:
+    """Raise :class:`SchemaError`, naming ``source`` and what it lacks, unless all declared ``columns`` are there."""
+    found = {name.lower() for name in columns}
+    if missing := [name for name in SCHEMAS[table] if name not in found]:
+        raise SchemaError(f"{table}: {source} lacks the column(s) {', '.join(missing)}")
+
+
+def conform(df: DataFrame, table: str, source: str = "the input", optional: Collection[str] = ()) -> DataFrame:
+    """Exactly the declared columns of ``table``, in their declared order and types; absent ``optional`` ones null.
 
     Columns are cast after the read rather than forced on it, so dates may be stored as dates or as
     timestamps, and a wholly null column may have whatever type its writer gave it.
@@ -67,13 +77,13 @@ def conform(df: DataFrame, table: str, source: str = "the input") -> DataFrame:
     if df.dtypes == list(declared.items()):
         return df
     found = {name.lower(): kind for name, kind in df.dtypes}
-    missing = [name for name in declared if name not in found]
-    if missing:
-        raise SchemaError(f"{table}: {source} lacks the column(s) {', '.join(missing)}")
-    return df.select(*(_convert(name, found[name], kind).alias(name) for name, kind in declared.items()))
+    require_columns([*found, *optional], table, source)
+    return df.select(*(_convert(name, found.get(name), kind).alias(name) for name, kind in declared.items()))
 
 
-def _convert(name: str, found: str, declared: str) -> Column:
+def _convert(name: str, found: str | None, declared: str) -> Column:
+    if found is None:
+        return F.lit(None).cast(declared)
     if (found, declared) == ("bigint", "timestamp_ntz"):
         # Nanoseconds since 1970, as spark.sql.legacy.parquet.nanosAsLong hands them over.
         return F.expr(f"timestampadd(MICROSECOND, {name} div 1000, TIMESTAMP_NTZ '1970-01-01 00:00:00')")

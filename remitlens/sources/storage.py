@@ -1,10 +1,12 @@
 """Paths on any file system that Spark can reach: local disk, HDFS or an object store."""
 
+import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from datetime import UTC, datetime
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Location = str | PathLike
 
@@ -13,6 +15,17 @@ TABLE_SUFFIX = ".parquet"
 # Spark writes this file last, so a folder without it is an unfinished write.
 _COMMIT_MARKER = "_SUCCESS"
 
+# Beside the tables of a folder: the versions that are being written, and those that have been replaced.
+STAGING, RETIRED = "_staging", "_retired"
+
+
+class TableWriteError(RuntimeError):
+    """A table could not be replaced. Readers still find its previous version."""
+
+    def __init__(self, table: str, folder: Location):
+        super().__init__(f"table {table} in {folder} could not be written; its previous version is unchanged")
+        self.table = table
+
 
 def child(folder: Location, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
@@ -36,10 +49,23 @@ def is_file(spark: SparkSession, path: Location) -> bool:
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
 
 
+def qualified(spark: SparkSession, path: Location) -> str:
+    """``path`` in its absolute form, with its scheme."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def same_place(spark: SparkSession, first: Location, second: Location) -> bool:
     """Whether two paths are spellings of the same location."""
-    (first_system, first_path), (second_system, second_path) = resolve(spark, first), resolve(spark, second)
-    return first_system.makeQualified(first_path).equals(second_system.makeQualified(second_path))
+    return qualified(spark, first) == qualified(spark, second)
+
+
+def move(spark: SparkSession, source: Location, target: Location) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}")
 
 
 def table_names(spark: SparkSession, folder: Location) -> list[str]:
@@ -59,21 +85,48 @@ def committed_children(spark: SparkSession, folder: Location) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet data at ``path`` with ``df``, and return a scan of what was written."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(path, partitionBy=list(partition_by) or None)
-    )
-    written = df.sparkSession.read.schema(df.schema).parquet(path)
-    return written.select(*df.columns) if partition_by else written
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that starts afresh after an unfinished write, and marks its own as committed."""
+    settings = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return df.write.format("parquet").mode("overwrite").options(**settings)
+
+
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a ``path`` that nobody reads yet, and return a scan of it."""
+    parquet_writer(df).save(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, folder: Location, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace ``table`` in ``folder`` and return a scan of it. The rest of the folder is left alone."""
-    return write_parquet(df, table_path(folder, table), partition_by)
+    """Create or replace ``table`` in ``folder`` and return a scan of it. Raises :class:`TableWriteError`.
+
+    The rows are written beside the table, which stays readable meanwhile and is then swapped by two renames.
+    The previous version is kept under ``_retired``, for going back and until the storage's retention expires it.
+    """
+    spark, path = df.sparkSession, table_path(folder, table)
+    version = f"{table}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged, retired = child(folder, STAGING, version), child(folder, RETIRED, version)
+    try:
+        parquet_writer(df).save(staged, partitionBy=list(partition_by) or None)
+        if exists(spark, path):
+            move(spark, path, retired)
+        move(spark, staged, path)
+    except Exception as error:
+        if exists(spark, retired):
+            move(spark, retired, path)
+        file_system, own_folder = resolve(spark, staged)
+        file_system.delete(own_folder, True)
+        raise TableWriteError(table, folder) from error
+    written = spark.read.schema(df.schema).parquet(path)
+    return written.select(*df.columns) if partition_by else written
+
+
+def parquet_columns(spark: SparkSession, file: Location) -> list[str]:
+    """The names of the columns in the footer of one Parquet file. Unlike a reader, this starts no job."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(resolve(spark, file)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
 
 
 def write_text(spark: SparkSession, path: Location, text: str) -> None:

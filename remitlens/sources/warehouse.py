@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from remitlens.functions.money import total_dollars
@@ -41,12 +41,12 @@ class Warehouse:
     def store(self, name: str, df: DataFrame, amount: str | None = None) -> DataFrame:
         """Create or fully replace a stored table, and return a scan of it.
 
-        The rows that were written, and the dollars in their column ``amount``, are logged.
+        The rows and the dollars in their column ``amount`` are counted as they are written, and logged. If the
+        write fails, :class:`~remitlens.sources.storage.TableWriteError` is raised and the table is unchanged.
         """
-        self._open.pop(name, None)
-        stored = self._open[name] = storage.write_table(df, self.folder, name)
-        if log.isEnabledFor(logging.INFO):
-            log.info("stored %s: %s", name, stored.agg(*_totals(amount)).first().asDict())
+        totals = Observation()
+        stored = self._open[name] = storage.write_table(df.observe(totals, *_totals(amount)), self.folder, name)
+        log.info("stored %s: %s", name, totals.get)
         return stored
 
     def attach(self, name: str, df: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ LOOKUPS = {
         ("50", "Not necessary"),
         ("197", "No authorization"),
     ],
+    "ref_refile_limits": [("P1", 365), ("P2", 30), ("P3", None), ("P9", 60)],
 }
 
 
@@ -102,7 +103,7 @@ def arrow_table(table: str, rows) -> pa.Table:
 
 
 def write_inputs(folder: Path, claims=(), remits=(), labels=(), **lookups) -> str:
-    """Write all seven input tables to ``folder`` and return it."""
+    """Write all input tables to ``folder`` and return it."""
     folder.mkdir(parents=True, exist_ok=True)
     tables = {"raw_claims": claims, "raw_remits": remits, "claim_labels": labels, **LOOKUPS, **lookups}
     for table, rows in tables.items():
@@ -110,6 +111,14 @@ def write_inputs(folder: Path, claims=(), remits=(), labels=(), **lookups) -> st
     return str(folder)
 
 
+def deliver(inbox: Path, table: str, rows) -> Path:
+    """Add one file to the folder of ``table``."""
+    folder = inbox / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    return folder
+
+
 def messy_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
     """Claims, remits and labels full of nulls, ties, copies, versions and deliberately corrupted codes.
 
