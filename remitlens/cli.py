@@ -14,9 +14,10 @@ from remitlens.functions.draws import DEFAULT_SEED
 from remitlens.jobs.backtest import backtest
 from remitlens.jobs.build import MODELS, build, select_models
 from remitlens.jobs.daily import run_daily
-from remitlens.jobs.export import publish_feed
+from remitlens.jobs.export import export_feed, publish_feed
 from remitlens.jobs.ingest import ingest
 from remitlens.jobs.load import apply_load
+from remitlens.jobs.quarantine import release_quarantine
 from remitlens.jobs.report import raised_alerts, refresh_dashboard
 from remitlens.jobs.score import score
 from remitlens.models import DenialModels
@@ -95,16 +96,23 @@ def _load(spark: SparkSession, options: Options) -> int:
 
 def _watch(spark: SparkSession, options: Options) -> int:
     """Start or resume a streaming job on the input folders."""
-    job = STREAMS[options.stream](spark, child(options.output, options.stream), options.interval)
+    job = STREAMS[options.stream](spark, child(options.output, options.stream), options.interval, options.rules)
     job.start_on(_inputs(spark, options)).awaitTermination()
     return 0
 
 
+def _release(spark: SparkSession, options: Options) -> int:
+    """Release the quarantined claims whose keys can be repaired and export again; print what changed."""
+    warehouse = _built_warehouse(spark, options)
+    changes = release_quarantine(warehouse, options.rules)
+    export_feed(warehouse, options.exports)
+    print(json.dumps({"released_rows": warehouse["released_claims"].count(), "changed_flags": changes.count()}))
+    return 0
+
+
 def _reconcile(spark: SparkSession, options: Options) -> int:
     """Check the invariants of the warehouse; print one line per check."""
-    warehouse = Warehouse(spark, options.warehouse)
-    if "raw_claims" not in warehouse:
-        ingest(_inputs(spark, options), warehouse, in_place=True)
+    warehouse = _built_warehouse(spark, options)
     build(warehouse, [model for model in MODELS if not model.is_stored])
     checks = {**CHECKS, "known_causes": partial(known_causes, causes=causes_of(options.rules))}
     results = _print_rows(reconcile(spark, warehouse.tables(), checks))
@@ -143,9 +151,18 @@ def _run_daily(spark: SparkSession, options: Options) -> DataFrame:
         rules=options.rules,
         models=select_models(*options.models),
         in_place=options.in_place,
+        without_arrival_times=options.without_arrival_times,
     )
 
 
+def _built_warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    """The warehouse of the last run, with the inputs attached if that run read them in place."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if "raw_claims" not in warehouse:
+        ingest(_inputs(spark, options), warehouse, in_place=True)
+    return warehouse
+
+
 def _inputs(spark: SparkSession, options: Options) -> Inputs:
     return Inputs(spark, options.input, dict(options.table))
 
@@ -203,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--models": {"nargs": "+", "choices": model_names, "default": model_names, "help": "models to build"},
         "--in-place": {"action": "store_true", "help": "read the inputs where they are instead of copying them"},
+        "--without-arrival-times": {"action": "store_true", "help": "accept files that lack received_at"},
         "--interval": {"help": "keep running at this pace, such as '5 minutes'; by default stop once caught up"},
         "--url": {"help": f"JDBC URL; by default ${URL_VARIABLE}"},
         "--rate": {"type": float, "default": ERROR_RATE, "help": "share of the clean claims to give an error"},
@@ -210,14 +228,15 @@ def _parser() -> argparse.ArgumentParser:
     }
     reading = ("--input", "--table")
     detecting = (*reading, "--rules", "--min-dollars", "--min-claims")
-    running = (*detecting, "--warehouse", "--exports", "--models", "--in-place")
+    running = (*detecting, "--warehouse", "--exports", "--models", "--in-place", "--without-arrival-times")
     commands: dict[str, tuple[Callable[[SparkSession, Options], int], Sequence[str]]] = {
         "run": (_run, running),
         "score": (_score, (*reading, "--warehouse")),
         "all": (_all, running),
         "report": (_report, ("--warehouse", "--output", "--rules")),
         "load": (_load, ("number", *detecting, "--output")),
-        "watch": (_watch, ("stream", *reading, "--output", "--interval")),
+        "watch": (_watch, ("stream", *reading, "--output", "--interval", "--rules")),
+        "release": (_release, (*reading, "--warehouse", "--exports", "--rules")),
         "reconcile": (_reconcile, (*reading, "--warehouse", "--rules")),
         "publish": (_publish, ("--exports", "--url")),
         "backtest": (_backtest, (*reading, "--output", "--rules", "--rate", "--seed")),

@@ -11,13 +11,13 @@ class CurrentClaims:
     """One row per claim: the version received last, however the deliveries are batched and ordered."""
 
     def __init__(self, spark: SparkSession, folder: Location):
-        self._table = KeyedTable(spark, folder, ["claim_id"])
+        self._table = KeyedTable(spark, folder, ["claim_id"], bucketed=True)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert the new claims and replace those delivered in a later version. Only they are written."""
         changed = latest_claims(deliveries)
         if not self._table.is_empty():
-            stored = self._table.read(needed_by=deliveries).selectExpr("claim_id", "received_at AS stored_at")
+            stored = self._table.lookup(deliveries).selectExpr("claim_id", "received_at AS stored_at")
             compared = changed.join(stored, "claim_id", "left")
             changed = compared.where("stored_at IS NULL OR received_at > stored_at").select(*deliveries.columns)
         self._table.replace(self._table.changes.next_batch(), changed)

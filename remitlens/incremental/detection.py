@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
-from remitlens.functions.dates import day_of
 from remitlens.functions.money import total_dollars
-from remitlens.incremental.loads import require_next_load
+from remitlens.incremental.loads import CLAIM_SPREAD, require_next_load
 from remitlens.operators import detection, duplicates, facts
 from remitlens.operators.rules import STANDARD_RULES, Rules, causes_of
-from remitlens.operators.staging import Lookups
-from remitlens.plans.checkpoints import materialize
+from remitlens.operators.staging import Lookups, stage_claims
+from remitlens.plans.checkpoints import materialize, release
 from remitlens.plans.concurrency import run_concurrently
-from remitlens.plans.filters import keep_keys
-from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
+from remitlens.sources.batch_tables import BATCH, BucketedTable, KeyedTable
 from remitlens.sources.storage import Location, child
 
+# The day leads, so that a load skips the visits that are older than any it bills.
+_VISIT_BY_DAY = ("service_date", "patient_id", "payer_id", "cpt_code")
+
 
 class IncrementalDetection:
     """After every load, the same flagged denials as a full run over all rows received so far.
@@ -38,9 +39,10 @@ class IncrementalDetection:
         self._lookups = lookups
         self._reasons = reasons
         self._rules = rules
-        self._claims = AppendTable(spark, child(folder, "claims"))
-        self._denials = AppendTable(spark, child(folder, "denials"))
-        self._resubmissions = AppendTable(spark, child(folder, "resubmissions"))
+        self._claims = BucketedTable(spark, child(folder, "claims"), ["claim_id"], CLAIM_SPREAD)
+        self._denials = BucketedTable(spark, child(folder, "denials"), ["claim_id"], CLAIM_SPREAD)
+        self._first_bills = BucketedTable(spark, child(folder, "first_bills"), _VISIT_BY_DAY)
+        self._resubmissions = BucketedTable(spark, child(folder, "resubmissions"), ["claim_id"])
         self._verdicts = KeyedTable(spark, child(folder, "detected_leakage"), ["claim_id"])
 
     def apply_load(self, number: int, claims: DataFrame, remits: DataFrame) -> None:
@@ -48,20 +50,24 @@ class IncrementalDetection:
         earlier_loads = self._verdicts.changes.batches()
         if number in earlier_loads:
             return
-        require_next_load(number, earlier_loads, self._claims, self._denials)
+        require_next_load(number, earlier_loads, self._claims, self._denials, self._first_bills)
+        bills = stage_claims(claims, self._lookups).select(*_VISIT_BY_DAY, "claim_id", "submission_date")
         run_concurrently(
             claims.sparkSession,
-            lambda: self._claims.append(number, claims.withColumn("service_date", day_of("service_date"))),
+            lambda: self._claims.append(number, claims),
             lambda: self._denials.append(number, remits.where("denial_flag")),
+            lambda: self._first_bills.append(number, duplicates.original_rows(bills)),
         )
-        self._resubmissions.append(number, self._new_resubmissions(number, earlier_loads))
+        self._resubmissions.append(number, self._new_resubmissions(bills, earlier_loads))
 
-        all_claims, denials = self._claims.read([*earlier_loads, number]), self._affected_denials(number, earlier_loads)
-        denial_facts = facts.denial_facts(all_claims, denials, self._lookups, self._reasons)
-        evidence = detection.mark_resubmissions(denial_facts, self._resubmissions.read().drop(BATCH))
+        denials = self._affected_denials(number)
+        pairs = facts.pair_denials(self._claims.lookup(denials), denials)
+        resubmissions = self._resubmissions.lookup(denials).select("claim_id").distinct()
+        evidence = detection.denial_evidence(pairs, resubmissions, self._lookups, self._reasons)
         # Unexplained denials are stored too: they are what replaces a flagged row that no longer holds.
         verdicts = detection.classify(evidence, self._rules).select(*detection.DENIAL_COLUMNS, "detected_cause")
         self._verdicts.replace(number, verdicts)
+        release(denials)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The flagged denials after load ``as_of``, or after the last one."""
@@ -94,20 +100,16 @@ class IncrementalDetection:
             .where("rows_before <> rows_after")
         )
 
-    def _new_resubmissions(self, number: int, earlier_loads: list[int]) -> DataFrame:
-        """The claims that this load turns into resubmissions. Rows are only added, so none turns back."""
-        arrived = self._claims.read([number])
-        if not earlier_loads:
-            return duplicates.resubmitted_claims(arrived, self._lookups)
-        revisited = materialize(keep_keys(self._claims.read(earlier_loads), arrived, duplicates.VISIT))
-        resubmitted = duplicates.resubmitted_claims(arrived.union(revisited), self._lookups)
-        return resubmitted.join(self._resubmissions.read(earlier_loads), "claim_id", "left_anti")
+    def _new_resubmissions(self, bills: DataFrame, earlier_loads: list[int]) -> DataFrame:
+        """At least the claims that this load turns into resubmissions. Rows are only added, so none turns back.
+
+        Of an earlier load, only the first bill of a visit can still lose its place as the original.
+        """
+        if earlier_loads:
+            bills = bills.unionByName(self._first_bills.lookup(bills, earlier_loads).drop(BATCH))
+        return duplicates.resubmitted_claims(bills)
 
-    def _affected_denials(self, number: int, earlier_loads: list[int]) -> DataFrame:
+    def _affected_denials(self, number: int) -> DataFrame:
         """All denials of at least the claims on which this load can change the verdict."""
-        arrived = self._denials.read([number])
-        if not earlier_loads:
-            return arrived
         news = (table.read([number]).select("claim_id") for table in (self._claims, self._denials, self._resubmissions))
-        reopened = keep_keys(self._denials.read(earlier_loads), reduce(DataFrame.union, news), ["claim_id"])
-        return materialize(arrived.union(reopened))
+        return materialize(self._denials.lookup(reduce(DataFrame.union, news)))

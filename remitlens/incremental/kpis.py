@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlens.incremental.loads import require_next_load
+from remitlens.incremental.loads import CLAIM_SPREAD, require_next_load
 from remitlens.operators import kpis, staging
 from remitlens.operators.staging import Lookups
 from remitlens.plans.concurrency import run_concurrently
-from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
+from remitlens.sources.batch_tables import BATCH, BucketedTable, KeyedTable
 from remitlens.sources.storage import Location, child
 
 
@@ -22,8 +22,8 @@ class IncrementalMart:
 
     def __init__(self, spark: SparkSession, folder: Location, lookups: Lookups):
         self._lookups = lookups
-        self._claims = AppendTable(spark, child(folder, "claims"))
-        self._remit_summaries = AppendTable(spark, child(folder, "remit_summaries"))
+        self._claims = BucketedTable(spark, child(folder, "claims"), ["claim_id"], CLAIM_SPREAD)
+        self._remit_summaries = BucketedTable(spark, child(folder, "remit_summaries"), ["claim_id"])
         self._months = KeyedTable(spark, child(folder, "mart_rcm_kpis"), ["service_month"])
 
     def apply_load(self, number: int, claims: DataFrame, remits: DataFrame) -> None:
@@ -39,9 +39,10 @@ class IncrementalMart:
             lambda: self._remit_summaries.append(number, kpis.summarize_remits(remits)),
         )
 
-        parts = [self._pair_totals([number], [*earlier_loads, number])]
+        new_claims, new_summaries = self._claims.read([number]), self._remit_summaries.read([number])
+        parts = [_pair_totals(new_claims, self._remit_summaries.lookup(new_claims, [*earlier_loads, number]))]
         if earlier_loads:
-            parts.append(self._pair_totals(earlier_loads, [number]))
+            parts.append(_pair_totals(self._claims.lookup(new_summaries, earlier_loads), new_summaries))
             parts.append(self._months.read().withColumn("new_pairs", F.lit(0)))
         months = kpis.add_monthly_totals(reduce(DataFrame.unionByName, parts))
         self._months.replace(number, months.where("new_pairs > 0").drop("new_pairs"))
@@ -68,6 +69,6 @@ class IncrementalMart:
         )
         return kpis.kpis_from_totals(states, "load_number", "added_claims")
 
-    def _pair_totals(self, claim_loads: list[int], remit_loads: list[int]) -> DataFrame:
-        totals = kpis.monthly_totals(self._claims.read(claim_loads), self._remit_summaries.read(remit_loads))
-        return totals.withColumn("new_pairs", F.col("pairs"))
+
+def _pair_totals(claims: DataFrame, remit_summaries: DataFrame) -> DataFrame:
+    return kpis.monthly_totals(claims, remit_summaries).withColumn("new_pairs", F.col("pairs"))

@@ -7,9 +7,9 @@ from remitlens.functions.columns import or_zero
 from remitlens.functions.dates import day_of
 from remitlens.functions.money import cents, dollars
 from remitlens.operators.deliveries import distinct_remits
-from remitlens.plans.filters import KEY_HASH, prefilter
+from remitlens.plans.filters import KEY_HASH
 from remitlens.plans.joins import join_skewed
-from remitlens.sources.batch_tables import AppendTable, KeyedTable
+from remitlens.sources.batch_tables import BucketedTable, KeyedTable
 from remitlens.sources.storage import Location, child
 
 
@@ -21,15 +21,15 @@ class ClaimLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
-        self._journal = AppendTable(spark, child(folder, "journal"))
-        self._balances = KeyedTable(spark, child(folder, "balances"), ["claim_id"])
+        self._journal = BucketedTable(spark, child(folder, "journal"), ["remit_id"])
+        self._balances = KeyedTable(spark, child(folder, "balances"), ["claim_id"], bucketed=True)
 
     def post(self, remits: DataFrame) -> None:
         """Post a batch of remit rows, in any order of batches. Remits without a claim id are ignored."""
         with_claim = remits.where("claim_id IS NOT NULL")
         unseen = distinct_remits(with_claim, "claim_id", "remit_date", "carc_code", "denial_flag", "paid_amount")
         if self._journal.batches():
-            seen = prefilter(self._journal.read().select("remit_id"), remits, ["remit_id"])
+            seen = self._journal.lookup(remits).select("remit_id")
             unseen = join_skewed(unseen, seen, "remit_id", "left_anti")
         self._journal.append(self._journal.next_batch(), unseen)
 
@@ -63,7 +63,7 @@ class ClaimLedger:
             F.lit(True).alias("is_new"),
         )
         if not self._balances.is_empty():
-            terms = terms.unionByName(self._balances.read(needed_by=entries), allowMissingColumns=True)
+            terms = terms.unionByName(self._balances.lookup(entries), allowMissingColumns=True)
         sums = (F.sum(name).alias(name) for name in ("remits", "denials", "paid_cents"))
         # The maximum of a struct takes a sort, which is faster on a hash than on ids that all start alike.
         by_claim = terms.groupBy(F.xxhash64("claim_id").alias(KEY_HASH), "claim_id")

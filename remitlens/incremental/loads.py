@@ -1,16 +1,16 @@
-"""Cutting a table's history into the loads in which it arrived, to backfill a table or a stream."""
+"""Cutting a table's history into the loads in which it arrived, to backfill a table."""
 
-import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlens.functions.dates import day_of, start_of
-from remitlens.plans.checkpoints import materialize
+from remitlens.functions.dates import start_of
 from remitlens.sources.batch_tables import AppendTable
 
+# The stored rows of one claim are dealt over this many buckets, in case it is hot.
+CLAIM_SPREAD = 8
+
 
 def split_by_arrival(deliveries: DataFrame, cutoffs: Sequence[str]) -> list[DataFrame]:
     """The rows received before the first ISO day of ``cutoffs``, between each two, and from the last on."""
@@ -22,18 +22,6 @@ def split_by_arrival(deliveries: DataFrame, cutoffs: Sequence[str]) -> list[Data
     return [*loads, rest]
 
 
-def periods_of_arrival(tables: Sequence[DataFrame], periods: int) -> Iterator[list[DataFrame]]:
-    """The rows of all ``tables`` in up to ``periods`` equally long runs of days of receipt, oldest first."""
-    # Sorted by day once, a table is then read only in the files that hold a period's days.
-    dated = [df.withColumn("day", F.unix_date(day_of("received_at"))) for df in tables]
-    by_day = [materialize(df.repartitionByRange("day", F.xxhash64(*df.columns))) for df in dated]
-    first, last = reduce(DataFrame.union, (df.select("day") for df in by_day)).agg(F.min("day"), F.max("day")).first()
-    days = range(1) if first is None else range(first, last + 1)
-    length = math.ceil(len(days) / periods)
-    for start in days[::length]:
-        yield [df.where(F.col("day").between(start, start + length - 1)).drop("day") for df in by_day]
-
-
 def require_next_load(number: int, finished: Sequence[int], *first_written: AppendTable) -> None:
     """Refuse a load that is older than a ``finished`` one, or that would skip one which stopped halfway."""
     if finished and number < finished[-1]:

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -84,8 +84,23 @@ def select_models(*names: str) -> list[Model]:
     return [model for model in MODELS if model.name in names]
 
 
-def build(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> dict[str, float]:
-    """Replace each model in turn and return the seconds each took. Raises :class:`ModelError` at a failure."""
+def with_dependants(models: Sequence[Model], existing: Container[str]) -> Sequence[Model]:
+    """``models``, plus each standard table among the ``existing`` ones that new inputs would leave out of date."""
+    chosen = {model.name: model for model in models}
+    stale = {model.name for model in MODELS if model.is_stored and model.name not in chosen and model.name in existing}
+    if not stale:
+        return models
+    needed = {"stg_claims", "stg_remits", "fct_denials", *stale, *chosen}
+    return list(({model.name: model for model in MODELS if model.name in needed} | chosen).values())
+
+
+def build(
+    warehouse: Warehouse, models: Sequence[Model] = MODELS, on_built: Callable[[str], None] = lambda name: None
+) -> dict[str, float]:
+    """Replace each model in turn and return the seconds each took. Raises :class:`ModelError` at a failure.
+
+    ``on_built`` is told the name of each model as soon as it is in the warehouse.
+    """
     seconds = dict.fromkeys((model.name for model in models), 0.0)
 
     @contextmanager
@@ -109,6 +124,7 @@ def build(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> dict[str, f
             else:
                 warehouse.expose(model.name, rows)
         log.info("built %s in %.2f s", model.name, seconds[model.name])
+        on_built(model.name)
 
     views = list(takewhile(lambda model: not model.is_stored, models))
     for model in views:

@@ -67,7 +67,7 @@ def classify_by_model(evidence: DataFrame, labels: DataFrame, cutoff: str, model
     """
     profiles = materialize(claim_profiles(evidence, cutoff))
     model = TokenClassifier.load_or_fit(
-        evidence.sparkSession, model_folder, lambda: fit_cause_model(profiles.where("is_history"), labels)
+        evidence.sparkSession, model_folder, cutoff, lambda: fit_cause_model(profiles.where("is_history"), labels)
     )
     predictions = predict_causes(model, profiles.where("NOT is_history")).select(
         "claim_id", "rule_cause", "predicted_cause", "confidence"
@@ -86,7 +86,7 @@ def classify_hybrid(evidence: DataFrame, labels: DataFrame, cutoff: str, model_f
     by_rule = F.col("rule_cause") != NO_CAUSE
     unexplained_history = profiles.where(F.col("is_history") & ~by_rule)
     model = TokenClassifier.load_or_fit(
-        evidence.sparkSession, model_folder, lambda: fit_cause_model(unexplained_history, labels)
+        evidence.sparkSession, model_folder, cutoff, lambda: fit_cause_model(unexplained_history, labels)
     )
     decisions = predict_causes(model, profiles.where("NOT is_history")).select(
         "claim_id",

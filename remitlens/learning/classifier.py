@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import ColumnOrName, as_column
+from remitlens.learning.cutoffs import record_cutoff, require_trained_before
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.literals import literal_table
 from remitlens.sources import storage
@@ -58,12 +59,17 @@ class TokenClassifier:
 
     @classmethod
     def load_or_fit(
-        cls, spark: SparkSession, folder: Location, fit: Callable[[], "TokenClassifier"]
+        cls, spark: SparkSession, folder: Location, cutoff: str, fit: Callable[[], "TokenClassifier"]
     ) -> "TokenClassifier":
-        """The classifier stored in ``folder``; if there is none, the result of ``fit``, stored there."""
+        """The classifier stored in ``folder``; if there is none, the result of ``fit``, stored there.
+
+        ``fit`` learns from what came before ``cutoff``. A stored classifier that has seen more is refused.
+        """
         path = storage.child(folder, "classifier")
         if not storage.is_committed(spark, storage.child(path, "data")):
+            record_cutoff(spark, folder, cutoff)
             fit()._model.write().overwrite().save(path)
+        require_trained_before(spark, folder, cutoff)
         # A freshly fitted model would ship its training summary to every task; the stored one has none.
         return cls(LogisticRegressionModel.load(path))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from remitlens.functions.columns import or_zero
 from remitlens.functions.dates import start_of
 from remitlens.functions.money import total_dollars
+from remitlens.learning.cutoffs import ALL_HISTORY, record_cutoff, require_trained_before
 from remitlens.learning.evaluation import record_evaluation
 from remitlens.operators import staging
 from remitlens.operators.deliveries import distinct_remits, latest_claims, paid_after_all
@@ -82,11 +83,16 @@ def billable_claims(claims: DataFrame, remits: DataFrame, lookups: Lookups) -> D
     return narrow.where("billed_amount > 0").join(settled_payments(remits), "claim_id", "left")
 
 
-def load_or_fit_schedule(folder: Location, settled: DataFrame) -> DataFrame:
-    """The schedule stored in ``folder``; if there is none, one fitted to ``settled`` and stored there."""
+def load_or_fit_schedule(folder: Location, settled: DataFrame, cutoff: str = ALL_HISTORY) -> DataFrame:
+    """The schedule stored in ``folder``; if there is none, one fitted to ``settled`` and stored there.
+
+    ``settled`` are claims from before ``cutoff``. A stored schedule that has seen later ones is refused.
+    """
     spark, path = settled.sparkSession, storage.table_path(folder, "fee_schedule")
     if storage.is_committed(spark, path):
+        require_trained_before(spark, folder, cutoff)
         return spark.read.parquet(path)
+    record_cutoff(spark, folder, cutoff)
     return storage.write_parquet(fit_fee_schedule(settled), path)
 
 
@@ -101,7 +107,7 @@ def expected_payment(
     billable = materialize(billable_claims(claims, remits, lookups))
     is_history = F.col("received_at") < start_of(cutoff)
     settled = billable.where(is_history & F.isnotnull("paid_amount"))
-    valued = value_claims(load_or_fit_schedule(model_folder, settled), billable.where(~is_history))
+    valued = value_claims(load_or_fit_schedule(model_folder, settled, cutoff), billable.where(~is_history))
     record_evaluation(absolute_errors(valued, settled), model_folder)
     return valued.select("claim_id", "payer_id", "billed_amount", "expected_paid")
 

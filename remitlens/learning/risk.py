@@ -25,7 +25,7 @@ def claim_profiles(claims: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per claim as it first arrived, if its keys are known, with the traits to learn from."""
     as_first_sent = materialize(earliest_claims(claims))
     staged = staging.stage_claims(as_first_sent, lookups, keep=["received_at"])
-    evidence = detection.claim_evidence(staged, lookups, duplicates.resubmitted_claims(as_first_sent, lookups))
+    evidence = detection.claim_evidence(staged, lookups, duplicates.resubmitted_claims(staged))
     derived = {
         **cause_flags(),
         "season": F.quarter("service_date"),
@@ -59,7 +59,7 @@ def denial_risk(
     profiles = materialize(claim_profiles(claims, lookups))
     is_history = F.col("received_at") < start_of(cutoff)
     examples = profiles.where(is_history).join(claim_verdicts(remits.where(is_history)), "claim_id")
-    model = TokenClassifier.load_or_fit(claims.sparkSession, model_folder, lambda: fit_risk_model(examples))
+    model = TokenClassifier.load_or_fit(claims.sparkSession, model_folder, cutoff, lambda: fit_risk_model(examples))
     predictions = predict_risk(model, profiles.where(~is_history))
     record_evaluation(squared_errors(predictions, remits, examples), model_folder)
     return predictions

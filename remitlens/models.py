@@ -1,7 +1,6 @@
 """The warehouse models as lazy DataFrames over one set of inputs.
 
-No warehouse is needed. A report built on one of these attributes becomes a single plan from the input
-files, so Spark reads only the columns that the report needs::
+No warehouse is needed. A report built on one of these attributes is computed from the input files::
 
     models = DenialModels.read(Inputs(spark, "s3a://billing/input"))
     models.detected_leakage.groupBy("detected_cause").count().show()
@@ -11,10 +10,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from remitlens.functions.dates import day_of
 from remitlens.operators import detection, duplicates, facts, kpis, measures, staging
 from remitlens.operators.rules import STANDARD_RULES, Rules
 from remitlens.operators.staging import LOOKUP_TABLES, Lookups
-from remitlens.plans.filters import prefilter
+from remitlens.plans.checkpoints import materialize
+from remitlens.plans.concurrency import run_concurrently
 from remitlens.sources.inputs import Inputs
 
 
@@ -44,18 +45,13 @@ class ClaimModels:
     @cached_property
     def resubmissions(self) -> DataFrame:
         """The ids of the claims that bill a visit again."""
-        return duplicates.resubmitted_claims(self.claims, self.lookups)
+        return duplicates.resubmitted_claims(self.stg_claims)
 
     @cached_property
     def claim_evidence(self) -> DataFrame:
         """Staged claims with all that the rules read. The resubmissions are found on first use."""
         return detection.claim_evidence(self.stg_claims, self.lookups, self.resubmissions)
 
-    def evidence_on(self, claims: DataFrame) -> DataFrame:
-        """The :attr:`claim_evidence` to join with a table of some ``claims``. It is not valid for any others."""
-        resubmissions = duplicates.resubmitted_claims(self.claims, self.lookups, needed_by=claims)
-        return detection.claim_evidence(prefilter(self.stg_claims, claims, ["claim_id"]), self.lookups, resubmissions)
-
 
 class DenialModels(ClaimModels):
     """What can be derived from claims and remits together. Labels are never an input."""
@@ -100,15 +96,21 @@ class DenialModels(ClaimModels):
         """The monthly revenue-cycle figures."""
         return kpis.monthly_kpis(self.stg_claims, self.remits)
 
-    @cached_property
-    def denied_resubmissions(self) -> DataFrame:
-        """At least those of the :attr:`resubmissions` that were denied, which are cheaper to find than all."""
-        return duplicates.resubmitted_claims(self.claims, self.lookups, needed_by=self.remits.where("denial_flag"))
-
     @cached_property
     def denial_evidence(self) -> DataFrame:
-        """Denials with all that the rules read."""
-        return detection.mark_resubmissions(self.fct_denials, self.denied_resubmissions)
+        """Denials with all that the rules read.
+
+        On first use the claims are passed over twice, side by side: for the denied rows and for the repeated
+        visits. Everything after that works on those two far smaller tables.
+        """
+        pairs, visits = run_concurrently(
+            self.claims.sparkSession,
+            lambda: materialize(facts.pair_denials(self.claims, self.remits)),
+            lambda: materialize(duplicates.repeated_visits(self.stg_claims)),
+        )
+        staged = staging.with_lookup_attributes(pairs.withColumn("service_date", day_of("service_date")), self.lookups)
+        resubmissions = duplicates.denied_resubmissions(staged, self.remits, visits)
+        return detection.denial_evidence(pairs, resubmissions, self.lookups, self.reasons)
 
     @cached_property
     def classified(self) -> DataFrame:

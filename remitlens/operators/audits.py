@@ -9,7 +9,8 @@ from remitlens.functions.columns import names_that_hold, or_zero
 from remitlens.functions.dates import day_of, days_between, month_of
 from remitlens.functions.money import cents, total_dollars
 from remitlens.operators.deliveries import latest_claims
-from remitlens.operators.staging import Lookups, with_key_faults
+from remitlens.operators.kpis import remit_terms
+from remitlens.operators.staging import KEY_FAULTS, Lookups, with_key_faults
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.sizing import broadcast_if_small
 
@@ -53,27 +54,41 @@ def key_repairs(claims: DataFrame, lookups: Lookups) -> DataFrame:
 
     A suggestion is the one known key that differs only in case, surrounding blanks or leading zeros.
     """
-
-    def tidied(name: str) -> Column:
-        return F.regexp_replace(F.upper(F.trim(name)), "^0+", "").alias("tidied")
-
-    tables = lookups.by_key()
-    known_keys = (table.select(F.lit(key), key) for key, table in tables.items())
-    known = reduce(DataFrame.union, known_keys).toDF("key_name", "written_value")
-    suggestions = known.groupBy("key_name", tidied("written_value")).agg(
-        F.when(F.count("*") == 1, F.min("written_value")).alias("suggested_value")
-    )
+    tables, known = lookups.by_key(), _known_keys(lookups)
     return (
         claims.unpivot(["billed_amount"], list(tables), "key_name", "written_value")
         .join(broadcast_if_small(known), ["key_name", "written_value"], "left_anti")
         .groupBy("key_name", "written_value")
         .agg(F.count("*").alias("claim_rows"), total_dollars("billed_amount").alias("billed_dollars"))
-        .select("*", tidied("written_value"))
-        .join(broadcast_if_small(suggestions), ["key_name", "tidied"], "left")
-        .select("key_name", "written_value", "suggested_value", "claim_rows", "billed_dollars")
+        .withColumn("tidied", _tidied("written_value"))
+        .join(broadcast_if_small(_suggestions(lookups)), ["key_name", "tidied"], "left")
+        .select("key_name", "written_value", "suggested_key", "claim_rows", "billed_dollars")
     )
 
 
+def with_repaired_keys(rejected: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add ``repaired_<key>`` to the :func:`rejected_claims`: a known key itself, else its suggestion, else null."""
+    suggestions = _suggestions(lookups)
+    for key, is_unknown in KEY_FAULTS.items():
+        own = broadcast_if_small(suggestions.where(F.col("key_name") == key).drop("key_name"))
+        repaired = F.when(F.col(is_unknown), F.col("suggested_key")).otherwise(F.col(key)).alias(f"repaired_{key}")
+        matched = rejected.withColumn("tidied", _tidied(key)).join(own, "tidied", "left")
+        rejected = matched.select(*rejected.columns, repaired)
+    return rejected
+
+
+def split_by_repair(proposals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the result of :func:`with_repaired_keys`, the rows with all keys repaired, and the others as they were.
+
+    A repaired row keeps each key as it was delivered in ``written_<key>``.
+    """
+    repaired = {key: f"repaired_{key}" for key in KEY_FAULTS}
+    is_whole = F.least(*map(F.isnotnull, repaired.values()))
+    swapped = {f"written_{key}": F.col(key) for key in repaired} | {key: F.col(name) for key, name in repaired.items()}
+    released = proposals.where(is_whole).withColumns(swapped).drop(*repaired.values(), *KEY_FAULTS.values())
+    return released, proposals.where(~is_whole).drop(*repaired.values())
+
+
 def remit_exceptions(remits: DataFrame, claims: DataFrame, reasons: DataFrame) -> DataFrame:
     """One row per remit and problem that keeps it from being posted to the latest version of its claim."""
     billed = latest_claims(claims).select(
@@ -110,16 +125,33 @@ def claim_count_bridge(claims: DataFrame, remits: DataFrame, lookups: Lookups) -
     rows = with_key_faults(claims, lookups).select(
         "claim_id", month_of("service_date").alias("service_month"), "is_staged"
     )
-    answers = remits.groupBy("claim_id").agg(F.count("*").alias("remits"))
-    is_staged, answer_count = F.col("is_staged"), F.col("remits")
-    return (
-        join_skewed(rows, answers, "claim_id", "left")
+    answers = remit_terms(remits).select("claim_id", "remits")
+    # A claim row meets each of its remits, so the raw rows are counted apart, by a scan without a join.
+    counted = rows.groupBy("service_month").agg(
+        F.count("*").alias("raw_rows"), F.count_if(~F.col("is_staged")).alias("dropped_rows")
+    )
+    paired = (
+        join_skewed(rows.where("is_staged"), answers, "claim_id", "left")
         .groupBy("service_month")
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.count_if(~is_staged).alias("dropped_rows"),
-            F.count_if(is_staged & answer_count.isNull()).alias("unremitted_rows"),
-            or_zero(F.sum(F.when(is_staged, answer_count - 1))).alias("extra_remit_rows"),
-            or_zero(F.sum(F.when(is_staged, answer_count))).alias("mart_claims"),
-        )
+        .agg(F.count_if(F.isnull("remits")).alias("unremitted_rows"), F.sum("remits").alias("mart_claims"))
+    )
+    steps = ("raw_rows", "dropped_rows", "unremitted_rows")
+    months = counted.unionByName(paired, allowMissingColumns=True).groupBy("service_month")
+    return months.agg(*(or_zero(F.sum(name)).alias(name) for name in (*steps, "mart_claims"))).selectExpr(
+        "service_month", *steps, f"mart_claims - ({' - '.join(steps)}) AS extra_remit_rows", "mart_claims"
     )
+
+
+def _tidied(key: str) -> Column:
+    return F.regexp_replace(F.upper(F.trim(key)), "^0+", "")
+
+
+def _known_keys(lookups: Lookups) -> DataFrame:
+    keys = (table.select(F.lit(key), key) for key, table in lookups.by_key().items())
+    return reduce(DataFrame.union, keys).toDF("key_name", "written_value")
+
+
+def _suggestions(lookups: Lookups) -> DataFrame:
+    """Per ``key_name`` and ``tidied`` spelling, the one known key that has it; null if several do."""
+    spellings = _known_keys(lookups).groupBy("key_name", _tidied("written_value").alias("tidied"))
+    return spellings.agg(F.when(F.count("*") == 1, F.min("written_value")).alias("suggested_key"))

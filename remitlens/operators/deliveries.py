@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.columns import is_true
 from remitlens.functions.money import sum_cents
-from remitlens.plans.filters import keep_keys
 from remitlens.plans.ranking import first_per_key
 
 
@@ -40,8 +39,7 @@ def claim_verdicts(remits: DataFrame) -> DataFrame:
 
 
 def paid_after_all(remits: DataFrame) -> DataFrame:
-    """The ids of at least those denied claims whose payments, net of take-backs, come to a cent or more."""
-    of_denied_claims = keep_keys(remits.where("paid_amount <> 0"), remits.where("denial_flag"), ["claim_id"])
-    payments = distinct_remits(of_denied_claims, "claim_id", "paid_amount")
+    """The ids of the claims whose payments, net of take-backs, come to a cent or more."""
+    payments = distinct_remits(remits.where("paid_amount <> 0"), "claim_id", "paid_amount")
     net = payments.groupBy("claim_id").agg(sum_cents("paid_amount").alias("paid_cents"))
     return net.where("paid_cents > 0").select("claim_id")

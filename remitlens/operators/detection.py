@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from remitlens.functions.columns import is_true, names_that_hold
 from remitlens.functions.money import sum_dollars, total_dollars
 from remitlens.operators.deliveries import latest_claims
+from remitlens.operators.facts import describe_denials
 from remitlens.operators.rules import STANDARD_RULES, Rules, cause_flags, first_cause, first_match
 from remitlens.operators.staging import Lookups, stage_claims, with_dx_validity
 from remitlens.plans.checkpoints import materialize
@@ -36,14 +37,17 @@ _PATTERN = ("payer_name", "detected_cause", "department_name")
 
 
 def mark_resubmissions(rows: DataFrame, resubmissions: DataFrame) -> DataFrame:
-    """Add ``is_resubmission``, and any other column of ``resubmissions``, which has one row per claim.
-
-    Applied to the denial fact, this completes the evidence that the rules read.
-    """
+    """Add ``is_resubmission``, and any other column of ``resubmissions``, which has one row per claim."""
     marked = join_skewed(rows, resubmissions.withColumn("is_resubmission", F.lit(True)), "claim_id", "left")
     return marked.withColumn("is_resubmission", is_true("is_resubmission"))
 
 
+def denial_evidence(pairs: DataFrame, resubmissions: DataFrame, lookups: Lookups, reasons: DataFrame) -> DataFrame:
+    """The denial fact with all that the rules read, from the narrow ``pairs`` of ``facts.pair_denials``."""
+    marks = ["is_resubmission", *(name for name in resubmissions.columns if name != "claim_id")]
+    return describe_denials(mark_resubmissions(pairs, resubmissions), lookups, reasons, keep=marks)
+
+
 def claim_evidence(stg_claims: DataFrame, lookups: Lookups, resubmissions: DataFrame | None) -> DataFrame:
     """Evidence for judging claims without their remits.
 
@@ -86,7 +90,7 @@ def rule_flags(evidence: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 def explain(evidence: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each flagged denial with its rule's sentence, the claim it repeats and the days it missed by.
 
-    ``evidence`` must carry ``original_claim_id``; see ``duplicates.resubmission_originals``.
+    ``evidence`` must carry ``original_claim_id``; see ``duplicates.denied_resubmissions``.
     """
     is_duplicate = F.col("detected_cause") == "duplicate_claim"
     return (

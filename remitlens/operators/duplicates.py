@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.dates import day_of
 from remitlens.functions.money import cents
-from remitlens.operators.staging import Lookups, stage_claims
 from remitlens.plans.checkpoints import materialize
-from remitlens.plans.filters import KEY_HASH, bloom_filter, drop_lone_rows, fits_bloom_filter
+from remitlens.plans.filters import KEY_HASH, drop_lone_rows
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import first_per_key, with_running_totals
 
@@ -24,6 +23,7 @@ VISIT = ("patient_id", "payer_id", "cpt_code", "service_date")
 
 # The struct makes nulls compare equal in joins; the hash in front of it makes sorting cheap.
 _PACKED_VISIT = (KEY_HASH, "visit")
+_AS_STRUCT = f"struct({', '.join(VISIT)}) AS visit"
 _POSITIONS_PER_TASK = 100_000
 
 
@@ -32,46 +32,51 @@ def submission_order() -> Column:
     return F.struct(F.isnull("submission_date").alias("undated"), "submission_date", "claim_id")
 
 
-def original_rows(stg_claims: DataFrame, needed_by: DataFrame) -> DataFrame:
-    """The original of at least every visit of the claims in ``needed_by``, even if it was billed only once."""
-    rows = _visits_of(stg_claims, needed_by) if fits_bloom_filter(needed_by) else stg_claims
-    return first_per_key(rows, [F.xxhash64(*VISIT), *VISIT], [submission_order()])
+def original_rows(stg_claims: DataFrame) -> DataFrame:
+    """The original of every visit, even if it was billed only once."""
+    return first_per_key(stg_claims, [F.xxhash64(*VISIT), *VISIT], [submission_order()])
 
 
-def resubmitted_claims(claims: DataFrame, lookups: Lookups, needed_by: DataFrame | None = None) -> DataFrame:
-    """The distinct ids of the claims with at least one row that is a resubmission.
+def repeated_visits(stg_claims: DataFrame) -> DataFrame:
+    """Each ``visit`` with more than one row, and its ``original_claim_id``. Both are found map-side first."""
+    return (
+        stg_claims.groupBy(F.xxhash64(*VISIT), *VISIT)
+        .agg(F.min(submission_order())["claim_id"].alias("original_claim_id"), F.expr("count(*) AS visit_rows"))
+        .where("visit_rows > 1")
+        .selectExpr(_AS_STRUCT, "original_claim_id")
+    )
+
+
+def resubmitted_claims(stg_claims: DataFrame) -> DataFrame:
+    """The distinct ids of the claims with at least one row that is a resubmission."""
+    bills = _bills(stg_claims, repeated_visits(stg_claims))
+    return bills.where("count > 1 OR claim_id <> original_claim_id").select("claim_id").distinct()
 
-    With ``needed_by``, the claims whose id does not occur in that table may be left out.
+
+def denied_resubmissions(denials: DataFrame, remits: DataFrame, visits: DataFrame) -> DataFrame:
+    """The denied ones of :func:`resubmitted_claims`, each with the smallest id among the originals it repeats.
+
+    ``visits`` are the :func:`repeated_visits` of all claims. The denial fact ``denials`` already holds every row
+    of a denied claim, once for each of its denials in ``remits``, so the claims need not be read again.
     """
-    # These are the claims with more rows than originals. Every row goes into a group for its claim, which
-    # counts it, and into one for its visit, which takes one off the count of the original's claim.
-    groups = f"""inline(array(
-        struct(xxhash64(claim_id) AS {KEY_HASH}, claim_id AS claim, NULL AS visit),
-        struct({KEY_HASH}, NULL AS claim, struct({", ".join(VISIT)}) AS visit)
-    ))"""
+    refusals = remits.where("denial_flag").selectExpr("claim_id", "1 AS refusals")
+    others = "min(nullif(original_claim_id, claim_id))"
+    itself = "if(max(count) FILTER (WHERE original_claim_id = claim_id) > sum(refusals), claim_id, NULL)"
     return (
-        _rows_to_compare(claims, lookups, needed_by)
-        .select(F.expr(groups), submission_order().alias("submission"))
-        .groupBy(KEY_HASH, "claim", "visit")
-        .agg(F.expr("min(submission).claim_id AS claim_id"), F.expr("if(visit IS NULL, count(*), -1) AS later_rows"))
+        _bills(denials, visits)
+        .drop("visit")
+        .unionByName(refusals, allowMissingColumns=True)
         .groupBy("claim_id")
-        .agg(F.sum("later_rows").alias("later_rows"))
-        .where("later_rows > 0")
-        .select("claim_id")
+        .agg(F.expr(f"least({others}, {itself}) AS original_claim_id"))
+        .where("original_claim_id IS NOT NULL")
     )
 
 
-def resubmission_originals(claims: DataFrame, lookups: Lookups, needed_by: DataFrame | None = None) -> DataFrame:
-    """The claims of :func:`resubmitted_claims`, each with the smallest id among the originals it repeats."""
-    submissions = _with_original(_submissions(_rows_to_compare(claims, lookups, needed_by)))
-    later = submissions.where((F.col("copies") > 1) | (submission_order() != F.col("original")))
-    return later.groupBy("claim_id").agg(F.min("original.claim_id").alias("original_claim_id"))
-
-
-def duplicate_candidates(claims: DataFrame, lookups: Lookups) -> DataFrame:
+def duplicate_candidates(stg_claims: DataFrame) -> DataFrame:
     """One row per resubmitted row, with its position in the visit (2 or more) and the original's id."""
+    submissions = _bills(stg_claims, repeated_visits(stg_claims), "submission_date")
     numbered = with_running_totals(
-        _with_original(_submissions(_rows_to_compare(claims, lookups))),
+        submissions.withColumnRenamed("count", "copies").withColumn(KEY_HASH, F.xxhash64("visit")),
         {"last_position": F.col("copies")},
         order=[submission_order()],
         key=_PACKED_VISIT,
@@ -89,7 +94,7 @@ def duplicate_candidates(claims: DataFrame, lookups: Lookups) -> DataFrame:
         "visit.*",
         F.explode(F.sequence("run_start", run_end)).alias("group_position"),
         "claim_id",
-        F.col("original.claim_id").alias("original_claim_id"),
+        "original_claim_id",
     )
 
 
@@ -130,35 +135,7 @@ def near_duplicates(current_claims: DataFrame, max_days_apart: int = 3) -> DataF
     )
 
 
-def _visits_of(claims: DataFrame, needed_by: DataFrame) -> DataFrame:
-    """All rows of the visits that a claim in ``needed_by`` bills, and of a few other visits."""
-    rows = claims.withColumn("service_date", day_of("service_date"))
-    return bloom_filter(rows, bloom_filter(rows, needed_by, ["claim_id"]), VISIT)
-
-
-def _rows_to_compare(claims: DataFrame, lookups: Lookups, needed_by: DataFrame | None = None) -> DataFrame:
-    """The staged rows of whole visits, among them all that are billed more than once and on a needed claim."""
-    if needed_by is not None and fits_bloom_filter(needed_by):
-        return stage_claims(_visits_of(claims, needed_by), lookups).withColumn(KEY_HASH, F.xxhash64(*VISIT))
-    return drop_lone_rows(stage_claims(claims, lookups), VISIT)
-
-
-def _submissions(rows: DataFrame) -> DataFrame:
-    """Per visit, each claim and day of submission with its number of ``copies``."""
-    # Ids are never null. Saying so keeps a later join from pushing that filter into just one of the two
-    # uses of this aggregate, after which Spark would compute it twice.
-    return (
-        rows.where("claim_id IS NOT NULL")
-        .groupBy(KEY_HASH, F.struct(*VISIT).alias("visit"), "submission_date", "claim_id")
-        .agg(F.count("*").alias("copies"))
-    )
-
-
-def _with_original(submissions: DataFrame) -> DataFrame:
-    originals = (
-        submissions.groupBy(*_PACKED_VISIT)
-        .agg(F.min(submission_order()).alias("original"), F.sum("copies").alias("visit_rows"))
-        .where("visit_rows > 1")
-        .select("visit", "original")
-    )
-    return join_skewed(submissions, originals, "visit")
+def _bills(rows: DataFrame, visits: DataFrame, *details: str) -> DataFrame:
+    """The ``count`` of the staged ``rows`` of each claim on each of the repeated ``visits``, per ``details``."""
+    on_visits = join_skewed(rows.selectExpr(_AS_STRUCT, "claim_id", *details), visits, "visit")
+    return on_visits.groupBy("visit", "original_claim_id", "claim_id", *details).count()

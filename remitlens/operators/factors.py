@@ -12,13 +12,14 @@ department, so what is fetched is bounded by the two lookup tables and not by th
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from remitlens.operators.kpis import summarize_remits
+from remitlens.operators.kpis import remit_terms
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.literals import literal_array, literal_table
+from remitlens.plans.sizing import broadcast_if_small
 
 _DESK = ["payer_id", "department_id"]
 _SCHEMA = "dimension string, member_id string, pairs bigint, denied_pairs bigint, denial_factor double"
@@ -63,17 +64,17 @@ def adjusted_denial_factors(stg_claims: DataFrame, remits: DataFrame, sweeps: in
         raise ValueError("at least one sweep is needed")
     spark = stg_claims.sparkSession
     counts = [F.sum(name).alias(name) for name in ("pairs", "denied_pairs")]
-    answers = summarize_remits(remits).selectExpr("claim_id", "remits AS pairs", "denials AS denied_pairs")
+    answers = remit_terms(remits).selectExpr("claim_id", "remits AS pairs", "denials AS denied_pairs")
     pairs = join_skewed(stg_claims.select("claim_id", *_DESK, "cpt_code"), answers, "claim_id")
     cells = materialize(pairs.groupBy(*_DESK, "cpt_code").agg(*counts))
 
-    desks = cells.groupBy(*_DESK).agg(*counts).collect()
+    numbering = F.row_number().over(Window.orderBy(*_DESK)) - 1
+    numbered = materialize(cells.groupBy(*_DESK).agg(*counts).withColumn("desk", numbering))
+    desks = sorted(numbered.collect(), key=lambda desk: desk.desk)
     if not desks:
         return literal_table(spark, [], _SCHEMA)
-    numbered = ({"desk": number, **desk.asDict()} for number, desk in enumerate(desks))
-    desk_numbers = literal_table(spark, numbered, "desk int, payer_id string, department_id string")
     procedures = materialize(
-        cells.join(F.broadcast(desk_numbers), _DESK)
+        cells.join(broadcast_if_small(numbered.select(*_DESK, "desk")), _DESK)
         .groupBy("cpt_code")
         .agg(*counts, F.collect_list(F.struct("desk", "pairs")).alias("desks"))
     )

@@ -1,12 +1,13 @@
 """The denial fact and the leakage surface built from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlens.functions.dates import day_of, days_between
+from remitlens.functions.dates import day_of
 from remitlens.functions.money import sum_dollars
 from remitlens.operators.staging import LOOKUP_ATTRIBUTES, Lookups, stage_claims, with_dx_validity, with_reason_text
-from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
 
 
@@ -16,20 +17,38 @@ def denial_facts(claims: DataFrame, remits: DataFrame, lookups: Lookups, reasons
     Only ``denial_flag`` marks a denial. ``denied_amount`` is the amount billed according to the remit,
     whatever was paid. ``claims`` and ``remits`` may be raw or staged.
     """
+    return describe_denials(pair_denials(claims, remits), lookups, reasons)
+
+
+def pair_denials(claims: DataFrame, remits: DataFrame) -> DataFrame:
+    """Each denied remit beside each row of its claim, with keys only.
+
+    Names and descriptions are many times wider than their keys, so they are attached after the last shuffle.
+    """
     denials = remits.where("denial_flag").select(
         "claim_id", day_of("remit_date").alias("remit_date"), "carc_code", "billed_amount"
     )
-    # Names and descriptions are many times wider than their keys, so they are attached after the shuffle.
-    bare_claims = prefilter(claims.drop("billed_amount", *LOOKUP_ATTRIBUTES), denials, ["claim_id"])
-    staged = stage_claims(join_skewed(bare_claims, denials, "claim_id"), lookups, keep=["remit_date", "carc_code"])
-    facts = with_reason_text(staged, reasons).select(
-        *staged.drop("billed_amount", "units", "remit_date", "carc_code").columns,
+    return join_skewed(claims.drop("billed_amount", "units", "received_at", *LOOKUP_ATTRIBUTES), denials, "claim_id")
+
+
+def without_descriptions(denials: DataFrame) -> DataFrame:
+    """The denial fact as :func:`pair_denials` gave it."""
+    return denials.drop(*LOOKUP_ATTRIBUTES, "carc_desc", "dx_pair_valid")
+
+
+def describe_denials(pairs: DataFrame, lookups: Lookups, reasons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The denial fact from the result of :func:`pair_denials`, followed by the columns named in ``keep``."""
+    carried = ["remit_date", "carc_code", *keep]
+    staged = stage_claims(pairs.withColumn("units", F.lit(None)), lookups, keep=carried)
+    facts = with_reason_text(staged, reasons).selectExpr(
+        *(name for name in staged.columns if name not in ("billed_amount", "units", *carried)),
         "remit_date",
-        days_between("submission_date", "remit_date").alias("days_to_remit"),
+        "bigint(datediff(remit_date, submission_date)) AS days_to_remit",
         "carc_code",
         "carc_desc",
         "billed_amount",
-        F.col("billed_amount").alias("denied_amount"),
+        "billed_amount AS denied_amount",
+        *keep,
     )
     return with_dx_validity(facts, lookups.dx_pairs)
 

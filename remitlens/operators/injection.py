@@ -14,7 +14,6 @@ from remitlens.functions.ratios import share_margin
 from remitlens.operators.rules import CAUSES, GENERIC_CODES, PRIMARY_CODES
 from remitlens.operators.staging import Lookups, with_key_faults
 from remitlens.plans.checkpoints import materialize
-from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import in_random_order
 from remitlens.plans.sizing import broadcast_if_small
@@ -126,7 +125,7 @@ def plant_duplicates(
         F.col("claim_id").alias("donor_claim_id"), F.struct(*DONATED_COLUMNS, "submission_date").alias("donor")
     )
     donors = materialize(paired.drop("position"))
-    donations = join_skewed(donors, prefilter(values, donors, ["donor_claim_id"]), "donor_claim_id")
+    donations = join_skewed(donors, values, "donor_claim_id")
 
     has_donor = F.isnotnull("donor_claim_id")
     resubmitted = days_after("donor.submission_date", draws.between("resubmission", *DAYS_UNTIL_RESUBMISSION))

@@ -1,34 +1,34 @@
 """The monthly revenue-cycle mart.
 
-The mart counts every pair of a staged claim row and a remit row of the same claim. It does so without
-forming the pairs: a claim's remits are summed first, and each claim row is weighted by that summary.
-Summaries and monthly totals are plain sums, so those of separate loads can be added together.
+The mart counts every pair of a staged claim row and a remit row of the same claim. Each claim row is
+weighted by the *terms* of its remits. Terms and monthly totals are additive, so the remits of a hot claim,
+or of separate loads, can be summed first and the pairs need not be formed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.dates import day_of, days_between, month_of
-from remitlens.functions.money import cents, dollars, sum_cents
+from remitlens.functions.money import cents, dollars
 from remitlens.functions.ratios import rounded_ratio
-from remitlens.plans.joins import join_skewed
+from remitlens.plans.joins import condense_heavy_keys, join_skewed
 
 # The staged claim columns that the mart depends on.
 KPI_CLAIM_COLUMNS = ("claim_id", "service_date", "submission_date", "submission_lag_days", "billed_amount")
 
 
+def remit_terms(remits: DataFrame) -> DataFrame:
+    """What each remit row, raw or staged, adds to its claim. The rows of a hot claim come added up."""
+    return condense_heavy_keys(_terms(remits), "claim_id")
+
+
 def summarize_remits(remits: DataFrame) -> DataFrame:
-    """One row per claim id with sums over its remit rows, raw or staged, repeats included."""
-    return remits.groupBy("claim_id").agg(
-        F.count("*").alias("remits"),
-        F.count_if("denial_flag").alias("denials"),
-        sum_cents("paid_amount").alias("paid_cents"),
-        F.count("remit_date").alias("dated_remits"),
-        F.sum(F.unix_date(day_of("remit_date"))).alias("remit_day_sum"),
-    )
+    """The :func:`remit_terms` added up to one row per claim id."""
+    terms = _terms(remits)
+    return terms.groupBy("claim_id").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
 
 
-def monthly_totals(stg_claims: DataFrame, remit_summaries: DataFrame) -> DataFrame:
+def monthly_totals(stg_claims: DataFrame, terms: DataFrame) -> DataFrame:
     """Per service month, the integer sums from which :func:`kpis_from_totals` derives the mart."""
     claims = stg_claims.select(
         "claim_id",
@@ -42,7 +42,7 @@ def monthly_totals(stg_claims: DataFrame, remit_summaries: DataFrame) -> DataFra
     # A pair that is not denied adds 0 even without an amount; a denied pair without one adds nothing.
     denied_cents = F.coalesce(billed * denials, F.when(remits > denials, 0))
     return (
-        join_skewed(claims, remit_summaries, "claim_id")
+        join_skewed(claims, terms, "claim_id")
         .groupBy("service_month")
         .agg(
             F.sum(remits).alias("pairs"),
@@ -87,8 +87,9 @@ def monthly_kpis(stg_claims: DataFrame, stg_remits: DataFrame) -> DataFrame:
 
     Dollars billed and denied are the claim's here, whereas the denial fact takes the remit's.
     """
-    totals = monthly_totals(stg_claims, summarize_remits(stg_remits))
-    return kpis_from_totals(totals).orderBy(F.asc_nulls_last("service_month"))
+    totals = monthly_totals(stg_claims, remit_terms(stg_remits))
+    # There is one row per month, so sorting needs no shuffle.
+    return kpis_from_totals(totals).coalesce(1).sortWithinPartitions(F.asc_nulls_last("service_month"))
 
 
 def kpi_detail(stg_claims: DataFrame, stg_remits: DataFrame) -> DataFrame:
@@ -105,3 +106,14 @@ def kpi_detail(stg_claims: DataFrame, stg_remits: DataFrame) -> DataFrame:
         days_between("submission_date", "remit_date").alias("days_to_remit"),
         "submission_lag_days",
     )
+
+
+def _terms(remits: DataFrame) -> DataFrame:
+    return remits.select(
+        "claim_id",
+        F.expr("1L AS remits"),
+        F.expr("bigint(denial_flag IS TRUE) AS denials"),
+        cents("paid_amount").alias("paid_cents"),
+        F.expr("bigint(remit_date IS NOT NULL) AS dated_remits"),
+        F.unix_date(day_of("remit_date")).alias("remit_day_sum"),
+    )

@@ -8,7 +8,7 @@ from remitlens.functions.dates import day_of, month_number
 from remitlens.functions.money import cents, dollars
 from remitlens.functions.ratios import product, share_margin
 from remitlens.operators.deliveries import distinct_remits
-from remitlens.operators.kpis import summarize_remits
+from remitlens.operators.kpis import remit_terms
 from remitlens.operators.measures import denial_cells
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.sizing import broadcast_if_small
@@ -89,7 +89,7 @@ def denial_rate_bridge(stg_claims: DataFrame, remits: DataFrame, by: str = "paye
     """
     claims = stg_claims.select("claim_id", by, F.trunc("service_date", "quarter").alias("after"))
     cells = (
-        join_skewed(claims.where("after IS NOT NULL"), summarize_remits(remits), "claim_id")
+        join_skewed(claims.where("after IS NOT NULL"), remit_terms(remits), "claim_id")
         .groupBy(by, "after")
         .agg(F.sum("remits").alias("pairs"), (F.sum("denials") / F.sum("remits")).alias("rate"))
         .withColumn("share", F.col("pairs") / F.sum("pairs").over(Window.partitionBy("after")))

@@ -9,8 +9,7 @@ from remitlens.functions.money import cents, dollars, sum_cents, total_dollars
 from remitlens.functions.ratios import exact_fraction
 from remitlens.operators.deliveries import distinct_remits, last_delivery, latest_claims
 from remitlens.plans.checkpoints import materialize
-from remitlens.plans.filters import prefilter
-from remitlens.plans.joins import join_skewed
+from remitlens.plans.joins import condense_heavy_keys, join_skewed
 from remitlens.plans.ranking import histogram_quantiles
 
 # The last day of each aging bucket; older claims fall into an open-ended one.
@@ -38,8 +37,9 @@ def open_claims_aging(claims: DataFrame, remits: DataFrame) -> DataFrame:
 
 
 def days_in_receivables(claims: DataFrame, remits: DataFrame, trailing_months: int = 3) -> DataFrame:
-    """Per payer and month with any movement: the dollars unanswered at its end, also in days of billing.
+    """Per payer and month: the dollars unanswered at its end, also in days of billing.
 
+    A payer has a row for every month from its first submission to the last delivery, quiet months too.
     A claim's latest version is open from its submission to the first dated remit. The days are the open
     dollars divided by the average daily amount submitted over the ``trailing_months``.
     """
@@ -51,7 +51,9 @@ def days_in_receivables(claims: DataFrame, remits: DataFrame, trailing_months: i
         ["payer_id", "cents"], ["opened", "closed"], "movement", "month"
     )
     moved = (F.sum(F.when(F.col("movement") == m, F.col("cents")).otherwise(0)).alias(m) for m in ("opened", "closed"))
-    months = movements.where("month IS NOT NULL").groupBy("payer_id", "month").agg(*moved)
+    busy = movements.where("month IS NOT NULL").groupBy("payer_id", "month").agg(*moved)
+    as_of = last_delivery(claims, remits)
+    months = _with_quiet_months(busy, "payer_id", ["opened", "closed"], as_of)
 
     to_date = Window.partitionBy("payer_id").orderBy(month_number("month"))
     still_open = F.sum(F.col("opened") - F.col("closed")).over(to_date)
@@ -70,7 +72,7 @@ def days_in_receivables(claims: DataFrame, remits: DataFrame, trailing_months: i
 def remit_development(claims: DataFrame, remits: DataFrame) -> DataFrame:
     """How the figures of each service month mature: a development triangle, as actuaries use for claims.
 
-    For each number of months after the service month in which news arrived, the claims answered and
+    For each number of months after the service month, up to that of the last delivery, the claims answered and
     denied by then. It shows how far the recent months of the mart will still move.
     """
     news = remits.groupBy("claim_id").agg(
@@ -87,10 +89,12 @@ def remit_development(claims: DataFrame, remits: DataFrame) -> DataFrame:
     )
     counted_as = {"service_date": "claims", "answered": "answered_claims", "denied": "denied_claims"}
     events = cohorts.unpivot(["service_month", "count"], list(counted_as), "event", "month").dropna()
-    months_after = F.greatest(month_number("month") - month_number("service_month"), F.lit(0))
-    cells = events.groupBy("service_month", months_after.alias("months_after")).agg(
+    busy = events.groupBy("service_month", F.greatest("month", "service_month").alias("month")).agg(
         *(F.sum(F.when(F.col("event") == e, F.col("count")).otherwise(0)).alias(n) for e, n in counted_as.items())
     )
+    months = _with_quiet_months(busy, "service_month", list(counted_as.values()), last_delivery(claims, remits))
+    months_after = (month_number("month") - month_number("service_month")).alias("months_after")
+    cells = months.select("service_month", months_after, *counted_as.values())
     to_date = Window.partitionBy("service_month").orderBy("months_after")
     matured = cells.withColumns({name: F.sum(name).over(to_date) for name in counted_as.values()})
     return matured.withColumn("answered_share", F.col("answered_claims") / F.col("claims"))
@@ -110,7 +114,7 @@ def denial_recovery(classified: DataFrame, remits: DataFrame) -> DataFrame:
     payments = remits.where("paid_amount <> 0").select("claim_id", "remit_id", "remit_date", "paid_amount")
     # Few payments follow a denial, so repeated remits are removed after the join rather than before it.
     later = (
-        join_skewed(prefilter(payments, cases, ["claim_id"]), cases, "claim_id")
+        join_skewed(payments, cases, "claim_id")
         .withColumn("days", days_between("denial_day", "remit_date"))
         .where("days > 0")
     )
@@ -186,7 +190,8 @@ def remit_lag_quantiles(stg_claims: DataFrame, remits: DataFrame) -> DataFrame:
 
     Waits are whole days, so their histogram is smaller than a quantile sketch and has no error.
     """
-    answers = remits.groupBy("claim_id", day_of("remit_date").alias("remit_day")).agg(F.count("*").alias("remits"))
+    dated = remits.select("claim_id", day_of("remit_date").alias("remit_day"), F.lit(1).alias("remits"))
+    answers = condense_heavy_keys(dated, "claim_id", by=["remit_day"])
     per_payer = (
         join_skewed(stg_claims.select("claim_id", "payer_id", "submission_date"), answers, "claim_id")
         .groupBy("payer_id", days_between("submission_date", "remit_day").alias("wait"))
@@ -222,6 +227,18 @@ def answer_curves(claims: DataFrame, remits: DataFrame) -> DataFrame:
     return steps.withColumn("answered_share", 1 - still_open)
 
 
+def _with_quiet_months(busy: DataFrame, key: str, figures: list[str], as_of: Column) -> DataFrame:
+    """Add a row of zero ``figures`` for each month without one, from the first of a ``key`` to that of ``as_of``."""
+    next_busy = F.lead("month").over(Window.partitionBy(key).orderBy("month"))
+    until = F.coalesce(F.add_months("next_busy", -1), F.greatest("month", month_of(as_of)))
+    runs = busy.withColumn("next_busy", next_busy).withColumn("quiet", month_number(until) - month_number("month"))
+    return runs.withColumn("step", F.explode(F.sequence(F.lit(0), "quiet"))).select(
+        key,
+        F.add_months("month", "step").alias("month"),
+        *(F.when(F.col("step") == 0, F.col(name)).otherwise(0).alias(name) for name in figures),
+    )
+
+
 def _age_bucket(age: Column) -> Column:
     bucket, first_day = F.when(age.isNull(), "undated"), 0
     for last_day in AGE_LIMITS:

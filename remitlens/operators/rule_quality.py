@@ -10,7 +10,6 @@ from remitlens.functions.money import dollars, sum_cents, total_dollars
 from remitlens.functions.ratios import lowest_plausible_rate
 from remitlens.operators.deliveries import claim_verdicts, latest_claims
 from remitlens.operators.rules import STANDARD_RULES, Rules, cause_flags
-from remitlens.plans.filters import prefilter
 from remitlens.plans.literals import literal_table
 from remitlens.plans.sizing import broadcast_if_small
 
@@ -70,10 +69,9 @@ def dx_pair_gaps(claims: DataFrame, remits: DataFrame, procedures: DataFrame, mi
         listed = rows.join(broadcast_if_small(procedures), "cpt_code")
         return listed.where("icd10_code IS NOT NULL AND array_position(valid_dx, icd10_code) = 0")
 
-    suspects = with_unlisted_diagnosis(claims)
     return (
-        with_unlisted_diagnosis(latest_claims(prefilter(claims, suspects, ["claim_id"])))
-        .join(claim_verdicts(prefilter(remits, suspects, ["claim_id"])), "claim_id")
+        with_unlisted_diagnosis(latest_claims(claims))
+        .join(claim_verdicts(remits), "claim_id")
         .groupBy("cpt_code", "icd10_code")
         .agg(
             F.count("*").alias("claims"),

@@ -11,6 +11,9 @@ from remitlens.plans.sizing import broadcast_if_small
 
 LOOKUP_TABLES = ("ref_payers", "ref_departments", "ref_procedures")
 
+# Each key of a claim, and the flag that says it is null or unknown.
+KEY_FAULTS = {"payer_id": "unknown_payer", "department_id": "unknown_department", "cpt_code": "unknown_procedure"}
+
 # What staging adds to a claim from the three lookup tables.
 LOOKUP_ATTRIBUTES = (
     "payer_name",
@@ -56,12 +59,11 @@ def with_lookup_attributes(claims: DataFrame, lookups: Lookups, how: str = "inne
 
 def with_key_faults(claims: DataFrame, lookups: Lookups) -> DataFrame:
     """Keep every claim, flag each key that is null or unknown, and add ``is_staged`` if none is."""
-    faults = {"payer_id": "unknown_payer", "department_id": "unknown_department", "cpt_code": "unknown_procedure"}
     flagged = claims
     for key, table in lookups.by_key().items():
-        known = table.select(key, F.lit(False).alias(faults[key]))
+        known = table.select(key, F.lit(False).alias(KEY_FAULTS[key]))
         flagged = flagged.join(broadcast_if_small(known), key, "left")
-    flags = list(faults.values())
+    flags = list(KEY_FAULTS.values())
     return flagged.fillna(True, flags).select(*claims.columns, *flags, (~F.greatest(*flags)).alias("is_staged"))
 
 

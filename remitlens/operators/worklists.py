@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from remitlens.functions.dates import days_between
 from remitlens.functions.draws import DEFAULT_SEED, Draws
 from remitlens.operators.deliveries import paid_after_all
+from remitlens.operators.duplicates import VISIT
+from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import top_overall, top_per_key
+from remitlens.plans.sizing import broadcast_if_small
 
 # The defects that a biller can put right on the claim itself before sending it again.
 CORRECTABLE_CAUSES = ("missing_auth", "invalid_dx_pair", "missing_modifier")
@@ -28,17 +31,35 @@ def team_queues(detected: DataFrame, remits: DataFrame, n: int = 20) -> DataFram
     return ranked.select(*team, "queue_rank", "claim_id", "denied_amount")
 
 
-def refile_deadlines(classified: DataFrame, remits: DataFrame, as_of: Column) -> DataFrame:
-    """The unpaid claims denied for a defect that can be corrected, if the payer's filing limit still runs."""
-    deadline = F.date_add("service_date", F.col("filing_limit_days").cast("int"))
+def refile_deadlines(
+    classified: DataFrame, stg_claims: DataFrame, remits: DataFrame, refile_limits: DataFrame, as_of: Column
+) -> DataFrame:
+    """The claims denied for a defect that can be corrected, while the payer still takes a corrected claim.
+
+    The payer's refiling limit runs from the denial. Without that limit, or a date on the denial, the filing limit
+    from the day of service applies. A claim is left out if its visit has been paid, under this id or another,
+    since refiling it would bill the care twice.
+    """
+    visit = F.struct(*VISIT).alias("visit")
+    paid = join_skewed(stg_claims.select("claim_id", visit), paid_after_all(remits), "claim_id", "left_semi")
+    paid_visits = paid.select("visit", F.lit(True).alias("is_paid")).distinct()
+    deadline = F.coalesce(
+        F.date_add("remit_date", F.col("refile_limit_days").cast("int")),
+        F.date_add("service_date", F.col("filing_limit_days").cast("int")),
+    )
     entry = ("claim_id", "detected_cause", "payer_id", "department_id")
-    return (
+    correctable = (
         classified.where(F.col("detected_cause").isin(*CORRECTABLE_CAUSES))
+        .join(broadcast_if_small(refile_limits), "payer_id", "left")
+        .select(*entry, visit, "denied_amount", deadline.alias("deadline"))
+    )
+    return (
+        join_skewed(correctable, paid_visits, "visit", "left")
         .groupBy(*entry)
-        .agg(F.max("denied_amount").alias("denied_amount"), F.min(deadline).alias("refile_by"))
+        .agg(*(F.max(name).alias(name) for name in ("denied_amount", "is_paid")), F.min("deadline").alias("refile_by"))
         .withColumn("days_left", days_between(as_of, "refile_by"))
-        .where("days_left >= 0")
-        .join(paid_after_all(remits), "claim_id", "left_anti")
+        .where("days_left >= 0 AND is_paid IS NULL")
+        .drop("is_paid")
     )
 
 

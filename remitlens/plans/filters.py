@@ -1,8 +1,4 @@
-"""Removing the rows that cannot matter before they are shuffled.
-
-About one claim in seven is denied, and few visits are billed twice. Each filter here may keep rows that
-do not matter but never drops one that does, so an exact join or aggregate must follow.
-"""
+"""Narrowing a table to the keys that matter, ahead of work that costs more than a join."""
 
 from collections.abc import Sequence
 
@@ -10,44 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.plans.joins import join_skewed
-from remitlens.plans.sizing import input_bytes
 
 KEY_HASH = "key_hash"
 
-# The filter is a table of at most this many 64-bit words, however many keys go into it.
-BLOOM_WORDS = 2**18
-
-# The keys of larger inputs would fill the filter, which would then let most rows pass.
-BLOOM_LIMIT_BYTES = 512 * 1024**2
-
-
-def fits_bloom_filter(wanted: DataFrame) -> bool:
-    """Whether the files behind ``wanted`` are small enough for a filter on its keys to pay off."""
-    return input_bytes(wanted) <= BLOOM_LIMIT_BYTES
-
-
-def bloom_filter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in ``wanted``, and those of a few other keys. Nulls match.
-
-    Each wanted key sets one bit of the filter, which is broadcast, so ``rows`` are not shuffled.
-    """
-    digest = f"xxhash64({', '.join(key)})"
-    word, bit = f"(shiftright({digest}, 6) & {BLOOM_WORDS - 1})", f"shiftleft(1L, int({digest} & 63))"
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bit} & _bits) <> 0"), "left_semi")
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least the ``rows`` whose ``key`` occurs in ``wanted``; all of them if filtering would take a shuffle."""
-    return bloom_filter(rows, wanted, key) if fits_bloom_filter(wanted) else rows
-
-
-def keep_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like :func:`prefilter`, but ahead of work that is worth a shuffle to avoid."""
-    if fits_bloom_filter(wanted):
-        return bloom_filter(rows, wanted, key)
-    return join_skewed(rows, wanted.select(*key).distinct(), key, "left_semi", nulls_match=True)
-
 
 def drop_lone_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least the rows that share ``key`` with another row, with the key's hash added as ``key_hash``.
@@ -55,4 +16,4 @@ def drop_lone_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     Counting by hash is a narrow, map-side aggregate, and usually leaves a few percent of the rows.
     """
     hashed = df.withColumn(KEY_HASH, F.xxhash64(*key))
-    return keep_keys(hashed, hashed.groupBy(KEY_HASH).count().where("count > 1"), [KEY_HASH])
+    return join_skewed(hashed, hashed.groupBy(KEY_HASH).count().where("count > 1"), KEY_HASH, "left_semi")

@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitlens.plans.literals import literal_table
+
 _ROUTE = "_route"
 
+# A key is heavy if it comes up this often in this share of the rows, which takes some hundreds of rows.
+_PROBE_SHARE, _PROBE_HITS = 0.01, 4
+_MAX_HEAVY_KEYS = 10_000
+
 
 def join_skewed(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -29,3 +35,20 @@ def join_skewed(
     condition = F.expr(" AND ".join(f"{name} {equals} {other}" for name, other in partner.items()))
     routed_right = right.withColumn(_ROUTE, route).withColumnsRenamed(partner)
     return left.withColumn(_ROUTE, route).join(routed_right, condition, how).drop(_ROUTE, *partner.values())
+
+
+def condense_heavy_keys(terms: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add up the rows of each heavily repeated text ``key``, per value of ``by``; leave all others as they are.
+
+    The other columns of ``terms`` must be additive. Then a join on ``key`` that feeds sums gives the same result
+    without forming all pairs of a key that is hot on both sides. Adding up every key would shuffle the whole table
+    a second time, to save the few percent that repeat at all. A probe picks the keys, and affects no result.
+    """
+    hits = terms.select(key).sample(_PROBE_SHARE, seed=0).dropna().groupBy(key).count()
+    heaviest = hits.where(F.col("count") >= _PROBE_HITS).orderBy(F.desc("count")).limit(_MAX_HEAVY_KEYS).collect()
+    if not heaviest:
+        return terms
+    heavy = F.broadcast(literal_table(terms.sparkSession, ({key: row[key]} for row in heaviest), f"{key} string"))
+    sums = (F.sum(name).alias(name) for name in terms.drop(key, *by).columns)
+    condensed = terms.join(heavy, key, "left_semi").groupBy(key, *by).agg(*sums)
+    return terms.join(heavy, key, "left_anti").unionByName(condensed)

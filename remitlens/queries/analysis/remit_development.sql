@@ -1,4 +1,4 @@
--- uses: claims_upsert
+-- uses: claims_upsert last_delivery
 WITH claims AS (
     SELECT service_month, datediff('month', service_month, min(remit.received_at)) AS answered_after,
            datediff('month', service_month, min(remit.received_at) FILTER (denial_flag)) AS denied_after
@@ -6,12 +6,13 @@ WITH claims AS (
     LEFT JOIN raw_remits remit USING (claim_id)
     GROUP BY claim_id, service_month
 ), steps AS (
-    SELECT DISTINCT service_month, unnest([0, answered_after, denied_after])::INTEGER AS months_after FROM claims
+    SELECT service_month,
+           unnest(range(1 + greatest(0, datediff('month', service_month, (FROM last_delivery)))))::INTEGER AS months_after
+    FROM (SELECT DISTINCT service_month FROM claims)
 )
 SELECT service_month, months_after, count(*) AS claims,
        count(*) FILTER (answered_after <= months_after) AS answered_claims,
        count(*) FILTER (denied_after <= months_after) AS denied_claims,
        answered_claims / count(*) AS answered_share
 FROM steps JOIN claims USING (service_month)
-WHERE months_after >= 0
 GROUP BY service_month, months_after

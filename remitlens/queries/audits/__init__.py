@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens.jobs.daily import refresh_warehouse
-from remitlens.operators import audits
+from remitlens.jobs.quarantine import release_quarantine
+from remitlens.operators import audits, corrections
 from remitlens.operators.reconciliation import reconcile
 from remitlens.queries._setup import claim_models, output_folder, warehouse_in
 from remitlens.sources.inputs import Inputs
@@ -45,6 +46,19 @@ def key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_repairs(models.claims, models.lookups)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the warehouse, release the quarantined claims whose keys can be repaired, and list the changed flags."""
+    warehouse = warehouse_in(spark, output_dir)
+    refresh_warehouse(Inputs(spark, data_dir), warehouse, in_place=True)
+    return release_quarantine(warehouse)
+
+
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The defects that each new version of a claim cured, left in place or introduced."""
+    models = claim_models(spark, data_dir)
+    return corrections.correction_audit(models.claims, Inputs(spark, data_dir).read("raw_remits"), models.lookups)
+
+
 def remit_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remits that cannot be posted as they are, with each of their problems."""
     return audits.remit_exceptions(*Inputs(spark, data_dir).read_all("raw_remits", "raw_claims", "ref_carc"))

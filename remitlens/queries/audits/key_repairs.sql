@@ -12,7 +12,7 @@ WITH known (key_name, known_value) AS (
     )
     GROUP BY ALL
 )
-SELECT written.key_name, written_value, if(count(known_value) = 1, min(known_value), NULL) AS suggested_value,
+SELECT written.key_name, written_value, if(count(known_value) = 1, min(known_value), NULL) AS suggested_key,
        claim_rows, billed_dollars
 FROM written
 LEFT JOIN known

@@ -11,8 +11,7 @@ from remitlens.sources.storage import write_table
 
 def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim row that follows another for the same patient, payer, procedure and day of service."""
-    models = claim_models(spark, data_dir)
-    return duplicates.duplicate_candidates(models.claims, models.lookups)
+    return duplicates.duplicate_candidates(claim_models(spark, data_dir).stg_claims)
 
 
 def near_duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +71,7 @@ def rule_missing_modifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explained_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flagged denial with a sentence that says why, and the evidence behind it."""
-    models = denial_models(spark, data_dir)
-    originals = duplicates.resubmission_originals(models.claims, models.lookups, models.remits.where("denial_flag"))
-    return detection.explain(detection.mark_resubmissions(models.fct_denials, originals))
+    return detection.explain(denial_models(spark, data_dir).denial_evidence)
 
 
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +103,9 @@ def team_worklists(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def refile_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denied claims that can still be corrected and filed again, with the days left to do so."""
-    models = denial_models(spark, data_dir)
-    return worklists.refile_deadlines(models.classified, models.remits, last_delivery(models.claims, models.remits))
+    models, limits = denial_models(spark, data_dir), Inputs(spark, data_dir).read("ref_refile_limits")
+    as_of = last_delivery(models.claims, models.remits)
+    return worklists.refile_deadlines(models.classified, models.stg_claims, models.remits, limits, as_of)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

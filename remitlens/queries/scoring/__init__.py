@@ -28,7 +28,7 @@ def labeled_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cause, the labels that the claims themselves do not bear out."""
     remits, claim_labels = Inputs(spark, data_dir).read_all("raw_remits", "claim_labels")
-    evidence = claim_models(spark, data_dir).evidence_on(scoring.preventable_labels(claim_labels))
+    evidence = claim_models(spark, data_dir).claim_evidence
     return labels.audit_labels(claim_labels, detection.claim_defects(evidence), remits)
 
 

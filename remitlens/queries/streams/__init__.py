@@ -1,7 +1,6 @@
 """The streaming jobs, run on the input files until they have caught up.
 
-Run one again with the same ``output_dir`` and it resumes. Those on a single stream then take up the files
-that were added since; to match live feeds, use the ``watch`` command.
+Run one again with the same ``output_dir`` and it resumes with the files that were added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from remitlens.queries._setup import output_folder
 from remitlens.sources.inputs import Inputs
 from remitlens.streaming.claims import DefectRates, DuplicateWatch
-from remitlens.streaming.matching import ClaimRemitMatch
 from remitlens.streaming.remits import DailyDenials, DenialFeedback, RemitIngest
+from remitlens.streaming.replay import MatchReplay
 
 
 def stream_remit_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,9 +35,9 @@ def stream_daily_denials(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_claim_remit_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match claim deliveries to remits, and report those left unanswered for sixty days or at the end."""
-    job = ClaimRemitMatch(spark, output_folder(spark, output_dir, "claim-remit-match"))
-    job.backfill(Inputs(spark, data_dir))
-    return job.final_report(Inputs(spark, data_dir).read("raw_claims"))
+    inputs, replay = Inputs(spark, data_dir), MatchReplay(spark, output_folder(spark, output_dir, "claim-remit-match"))
+    claims = inputs.read("raw_claims")
+    return replay.catch_up(inputs).final_report(claims)
 
 
 def stream_duplicate_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from remitlens.functions.money import total_dollars
 from remitlens.models import read_lookups
 from remitlens.operators import detection, staging
 from remitlens.operators.duplicates import VISIT, submission_order
-from remitlens.operators.rules import STANDARD_RULES, Rules, first_cause
+from remitlens.operators.rules import first_cause
 from remitlens.operators.staging import Lookups
 from remitlens.sources.batch_tables import KeyedTable
 from remitlens.sources.inputs import Inputs
@@ -22,6 +22,8 @@ from remitlens.streaming.runtime import StreamJob, watch_input
 class DuplicateWatch(StreamJob):
     """Publishes each visit that is billed on several claims, and again whenever a row changes it."""
 
+    feeds = ("raw_claims",)
+
     @cached_property
     def _groups(self) -> KeyedTable:
         return KeyedTable(self.spark, child(self.folder, "groups"), VISIT)
@@ -57,6 +59,8 @@ class DuplicateWatch(StreamJob):
 class DefectRates(StreamJob):
     """Keeps a rolling count of incoming and of defective claims per department."""
 
+    feeds = ("raw_claims",)
+
     @cached_property
     def _windows(self) -> KeyedTable:
         return KeyedTable(self.spark, child(self.folder, "windows"), ["window_start", "department_id"])
@@ -64,12 +68,10 @@ class DefectRates(StreamJob):
     def start_on(self, inputs: Inputs) -> StreamingQuery:
         return self.start(watch_input(inputs, "raw_claims"), read_lookups(inputs))
 
-    def start(
-        self, claims: DataFrame, lookups: Lookups, window_days: int = 7, rules: Rules = STANDARD_RULES
-    ) -> StreamingQuery:
+    def start(self, claims: DataFrame, lookups: Lookups, window_days: int = 7) -> StreamingQuery:
         """Start on the stream ``claims``. Each delivery counts once and is judged by its own values."""
         evidence = detection.claim_evidence(staging.stage_claims(claims, lookups, ["received_at"]), lookups, None)
-        is_defective = first_cause(rules).isNotNull().alias("is_defective")
+        is_defective = first_cause(self.rules).isNotNull().alias("is_defective")
         windows = (
             evidence.select("claim_id", "received_at", "department_id", "billed_amount", is_defective)
             .dropDuplicates(["claim_id", "received_at"])

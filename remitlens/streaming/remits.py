@@ -12,18 +12,19 @@ from remitlens.functions.money import total_dollars
 from remitlens.models import ClaimModels
 from remitlens.operators import detection, staging
 from remitlens.operators.deliveries import latest_claims
-from remitlens.operators.rules import STANDARD_RULES, Rules, first_cause
-from remitlens.plans.concurrency import run_concurrently
-from remitlens.plans.filters import prefilter
+from remitlens.operators.rules import first_cause
+from remitlens.plans.checkpoints import new_scratch_folder
 from remitlens.plans.joins import join_skewed
-from remitlens.sources.batch_tables import BATCH, AppendTable, KeyedTable
+from remitlens.sources.batch_tables import BATCH, AppendTable, BucketedTable, KeyedTable
 from remitlens.sources.inputs import Inputs
-from remitlens.sources.storage import child, write_table
+from remitlens.sources.storage import child
 from remitlens.streaming.runtime import StreamJob, watch_input
 
 
 class RemitIngest(StreamJob):
-    """Lands each remit once, staged, and sets aside those without a claim id or a decision."""
+    """Lands each remit once, staged, and sets aside those without an id, a claim id or a decision."""
+
+    feeds = ("raw_remits",)
 
     @cached_property
     def _accepted(self) -> AppendTable:
@@ -38,13 +39,14 @@ class RemitIngest(StreamJob):
 
     def start(self, remits: DataFrame, reasons: DataFrame) -> StreamingQuery:
         """Start on the stream ``remits``, with the static table of reason codes."""
-        fault = F.when(F.isnull("claim_id"), "no_claim_id").when(F.isnull("denial_flag"), "no_decision")
+        faults = {"remit_id": "no_remit_id", "claim_id": "no_claim_id", "denial_flag": "no_decision"}
+        fault = F.coalesce(*(F.when(F.isnull(column), reason) for column, reason in faults.items()))
 
         def land(number: int, batch: DataFrame) -> None:
             self._accepted.append(number, staging.stage_remits(batch.where("reject_reason IS NULL"), reasons))
             self._rejected.append(number, batch.where("reject_reason IS NOT NULL"))
 
-        return self._start(remits.dropDuplicates(["remit_id"]).withColumn("reject_reason", fault), "append", land)
+        return self._start(_once_each(remits, *remits.columns).withColumn("reject_reason", fault), "append", land)
 
     def accepted(self) -> DataFrame:
         """The staged remits landed so far."""
@@ -58,31 +60,36 @@ class RemitIngest(StreamJob):
 class DenialFeedback(StreamJob):
     """Tells a department why its claim was denied as soon as the remit arrives, by the batch job's rules."""
 
+    feeds = ("raw_remits",)
+
     @cached_property
     def _feedback(self) -> AppendTable:
         return AppendTable(self.spark, child(self.folder, "feedback"))
 
     def start_on(self, inputs: Inputs) -> StreamingQuery:
-        return self.start(watch_input(inputs, "raw_remits"), ClaimModels.read(inputs))
+        return self.start(watch_input(inputs, "raw_remits"), ClaimModels.read(inputs), inputs.read("ref_carc"))
+
+    def start(self, remits: DataFrame, claims: ClaimModels, reasons: DataFrame) -> StreamingQuery:
+        """Start on the stream ``remits``.
 
-    def start(self, remits: DataFrame, claims: ClaimModels, rules: Rules = STANDARD_RULES) -> StreamingQuery:
-        """Start on the stream ``remits``. The current version of the static ``claims`` is found once, now."""
+        The current version of each of the static ``claims`` is found once, now, and stored in buckets with its
+        resubmission mark. A micro-batch then shuffles only its own denials.
+        """
         staged = staging.stage_claims(claims.claims, claims.lookups, keep=["received_at"])
-        current, resubmissions = run_concurrently(
-            self.spark,
-            lambda: write_table(latest_claims(staged.drop(*staging.LOOKUP_ATTRIBUTES)), self.folder, "claims"),
-            lambda: write_table(claims.resubmissions, self.folder, "resubmissions"),
-        )
+        latest = latest_claims(staged.drop(*staging.LOOKUP_ATTRIBUTES, "units", "billed_amount"))
+        current = BucketedTable(self.spark, new_scratch_folder(self.spark, "current-claims"), ["claim_id"])
+        current.append(1, detection.mark_resubmissions(latest, claims.resubmissions))
         arrivals = AppendTable(self.spark, child(self.folder, "denials"))
+        waited = days_between("submission_date", "remit_date")
 
         def classify(number: int, batch: DataFrame) -> None:
             # Read back as a table, the batch has a known size and its join can adapt to a hot claim.
             arrivals.append(number, batch)
             denials = arrivals.read([number])
-            matched = join_skewed(denials, prefilter(current, denials, ["claim_id"]), "claim_id", "left")
-            marked = detection.mark_resubmissions(matched, resubmissions)
-            described = staging.with_lookup_attributes(marked, claims.lookups, "left")
-            cause = F.when(F.isnull("department_id"), "no_claim").otherwise(first_cause(rules))
+            matched = join_skewed(denials.drop(BATCH), current.lookup(denials).drop(BATCH), "claim_id", "left")
+            named = staging.with_lookup_attributes(matched, claims.lookups, "left")
+            described = staging.with_reason_text(named, reasons).withColumn("days_to_remit", waited)
+            cause = F.when(F.isnull("department_id"), "no_claim").otherwise(first_cause(self.rules))
             feedback = staging.with_dx_validity(described, claims.lookups.dx_pairs).select(
                 "remit_id",
                 "claim_id",
@@ -93,10 +100,10 @@ class DenialFeedback(StreamJob):
             )
             self._feedback.append(number, feedback)
 
-        denials = remits.where("denial_flag").select(
-            "remit_id", "claim_id", "carc_code", F.col("billed_amount").alias("denied_amount")
-        )
-        return self._start(denials.dropDuplicates(["remit_id"]), "append", classify)
+        columns = ("remit_id", "claim_id", "remit_date", "carc_code", "billed_amount")
+        denials = _once_each(remits.where("denial_flag"), *columns)
+        facts = denials.withColumns({"remit_date": day_of("remit_date"), "denied_amount": F.col("billed_amount")})
+        return self._start(facts, "append", classify)
 
     def feedback(self) -> DataFrame:
         """One row per denial so far, with its cause, 'unclassified' or 'no_claim'."""
@@ -106,6 +113,8 @@ class DenialFeedback(StreamJob):
 class DailyDenials(StreamJob):
     """Keeps remits, denials and denied dollars per payer and day of decision."""
 
+    feeds = ("raw_remits",)
+
     @cached_property
     def _totals(self) -> KeyedTable:
         return KeyedTable(self.spark, child(self.folder, "totals"), ["payer_id", "remit_day"])
@@ -121,10 +130,9 @@ class DailyDenials(StreamJob):
         """
         is_late = days_between("remit_date", "received_at") > days_open
         is_denial = ~is_late & is_true("denial_flag")
+        dated = remits.where("remit_date IS NOT NULL")
         totals = (
-            remits.where("remit_date IS NOT NULL")
-            .select("remit_id", "payer_id", "remit_date", "received_at", "denial_flag", "billed_amount")
-            .dropDuplicates(["remit_id"])
+            _once_each(dated, "remit_id", "payer_id", "remit_date", "received_at", "denial_flag", "billed_amount")
             .groupBy("payer_id", day_of("remit_date").alias("remit_day"))
             .agg(
                 F.count_if(~is_late).alias("remits"),
@@ -138,3 +146,9 @@ class DailyDenials(StreamJob):
     def totals(self) -> DataFrame:
         """The totals so far, including the days that are still open."""
         return self._totals.read()
+
+
+def _once_each(remits: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of each remit's first delivery. Remits without an id are told apart by all their values."""
+    anonymous = F.when(F.isnull("remit_id"), F.to_json(F.struct(*remits.columns))).alias("_anonymous")
+    return remits.select(*columns, anonymous).dropDuplicates(["remit_id", "_anonymous"]).drop("_anonymous")

@@ -1,17 +1,20 @@
 """Reading folders as streams and running a stream into stored tables."""
 
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from remitlens.operators.rules import STANDARD_RULES, Rules
 from remitlens.plans.checkpoints import is_single_machine
 from remitlens.sources import storage
 from remitlens.sources.inputs import Inputs
-from remitlens.sources.schemas import schema_ddl
+from remitlens.sources.schemas import require_columns, schema_ddl
 from remitlens.sources.storage import Location
 
 # A stateful operator sends all rows of a key in a micro-batch to one task. Limiting the micro-batch
@@ -60,13 +63,23 @@ class StreamJob(ABC):
     """A streaming job with its folder and its pace.
 
     With an ``interval`` such as ``"5 minutes"`` the job keeps running. Without one it works through
-    what has arrived and stops, which suits a scheduler.
+    what has arrived and stops, which suits a scheduler. A job that judges claims applies ``rules``.
+
+    A file that lacks a declared column stops the job, by name, before any row of its micro-batch is remembered.
+    Replace the file, or take it away and have it sent again, and then start the job again.
     """
 
-    def __init__(self, spark: SparkSession, folder: Location, interval: str | None = None):
+    # The input tables that the job reads as streams, in the order of the arguments of its ``start``.
+    feeds: tuple[str, ...]
+
+    def __init__(
+        self, spark: SparkSession, folder: Location, interval: str | None = None, rules: Rules = STANDARD_RULES
+    ):
         self.spark = spark
         self.folder = folder
         self.interval = interval
+        self.rules = rules
+        self._checkpoint = storage.child(folder, "checkpoint")
 
     @abstractmethod
     def start_on(self, inputs: Inputs) -> StreamingQuery:
@@ -76,6 +89,9 @@ class StreamJob(ABC):
         """Hand every micro-batch to ``write``, which must ignore a batch number that it has stored."""
 
         def write_batch(batch: DataFrame, number: int) -> None:
+            for source, table in enumerate(self.feeds):
+                for file in self._files_of_batch(source, number):
+                    require_columns(storage.parquet_columns(self.spark, file), table, file)
             # State is saved only as far as a batch is computed, so even one that is stored already
             # must be computed in full. Keeping it also lets ``write`` use it more than once.
             batch.persist()
@@ -92,7 +108,23 @@ class StreamJob(ABC):
             # Every partition opens stores of its own, and a stream never merges small partitions.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with _starting, _unless_set(self.spark, settings):
-            return writer.option("checkpointLocation", storage.child(self.folder, "checkpoint")).start()
+            return writer.option("checkpointLocation", self._checkpoint).start()
+
+    def _files_of_batch(self, source: int, number: int) -> Iterator[str]:
+        """The files, if they are still there, that the checkpoint's logs assign to one source in a micro-batch."""
+
+        def log(*names: str) -> list:
+            text = storage.read_text(self.spark, storage.child(self._checkpoint, *names)) or ""
+            return [json.loads(line) if line.startswith("{") else {} for line in text.splitlines()[1:]]
+
+        def position(batch: int) -> int:
+            # The batch's own metadata comes before the offsets of its sources.
+            return log("offsets", str(batch))[1 + source].get("logOffset", -1) if batch >= 0 else -1
+
+        for listing in range(position(number - 1) + 1, position(number) + 1):
+            entries = log("sources", str(source), str(listing)) or log("sources", str(source), f"{listing}.compact")
+            paths = (unquote(entry["path"]) for entry in entries if entry["batchId"] == listing)
+            yield from (path for path in paths if storage.exists(self.spark, path))
 
 
 @contextmanager

@@ -1,63 +1,12 @@
-"""Filters ahead of a shuffle save work, and no result depends on how much they let through."""
+"""Narrowing a table to its repeated keys loses none of them."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from remitlens.plans import filters
-from remitlens.plans.concurrency import map_concurrently
-from remitlens.plans.filters import bloom_filter, drop_lone_rows, keep_keys
-from remitlens.queries.catalog import all_queries, sql_statements
-from tests.compare import assert_matches_sql, by_key
+from remitlens.plans.filters import drop_lone_rows
+from tests.compare import by_key
 
-FILTERED_QUERIES = (
-    "detected_leakage",
-    "explained_leakage",
-    "duplicate_candidates",
-    "near_duplicate_claims",
-    "duplicate_families",
-    "team_worklists",
-    "denial_recovery",
-    "dx_pair_gaps",
-    "label_audit",
-    "reconciliation",
-    "incremental_detection",
-    "stream_denial_feedback",
-)
 
-
-@pytest.fixture(params=[("BLOOM_LIMIT_BYTES", 0), ("BLOOM_WORDS", 8)], ids=["too large to filter", "crowded filter"])
-def large_input(request, monkeypatch):
-    """Makes small tables behave like those too large for the Bloom filter, or like those that crowd it."""
-    monkeypatch.setattr(filters, *request.param)
-
-
-def test_the_bloom_filter_keeps_every_wanted_key_and_few_others(spark):
-    rows = spark.range(1_000_000).selectExpr("concat('CL', id) AS claim_id", "id % 4 = 0 AS is_wanted")
-    kept = bloom_filter(rows, rows.where("is_wanted"), ["claim_id"])
-    counts = by_key(kept.groupBy("is_wanted").count(), "is_wanted", "count")
-    assert counts[True] == 250_000 and counts[False] < 0.02 * 750_000
-
-
-@pytest.mark.usefixtures("large_input")
-def test_keys_are_kept_or_dropped_whole_and_nulls_match(spark):
-    rows = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS key", "id")
-    kept = by_key(keep_keys(rows, rows.where("id < 50"), ["key"]).groupBy("key").count(), "key", "count")
-    assert {None, *range(1, 50)} <= kept.keys() and len(kept) < 200
-    assert set(kept.values()) == {3}
-
-
-@pytest.mark.usefixtures("large_input")
 def test_rows_that_share_a_key_are_never_taken_for_lone(spark):
     rows = spark.range(1000).withColumn("key", F.expr("CASE WHEN id >= 20 THEN id WHEN id >= 2 THEN id div 2 END"))
     kept = by_key(drop_lone_rows(rows, ["key"]), "id").keys()
     assert set(range(20)) <= kept and len(kept) < 100
-
-
-@pytest.mark.usefixtures("large_input")
-def test_queries_give_the_same_rows_on_large_input(spark, messy_dir):
-    queries, statements = all_queries(), sql_statements()
-
-    def compare(name: str) -> None:
-        assert_matches_sql(queries[name](spark, messy_dir), messy_dir, statements[name])
-
-    map_concurrently(spark, compare, FILTERED_QUERIES)

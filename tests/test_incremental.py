@@ -10,7 +10,6 @@ from remitlens.incremental.kpis import IncrementalMart
 from remitlens.incremental.ledger import ClaimLedger
 from remitlens.models import DenialModels
 from remitlens.operators.rules import Rule
-from remitlens.plans import filters
 from remitlens.queries.catalog import sql_statements
 from remitlens.sources.batch_tables import KeyedTable
 from remitlens.sources.inputs import Inputs
@@ -27,12 +26,6 @@ def shuffled_loads(spark, messy, tmp_path_factory) -> list[DenialModels]:
     return [DenialModels.read(Inputs(spark, folder)) for folder in folders]
 
 
-@pytest.fixture(params=["small batches", "large batches"])
-def any_batch_size(request, monkeypatch):
-    if request.param == "large batches":
-        monkeypatch.setattr(filters, "BLOOM_LIMIT_BYTES", 0)
-
-
 @pytest.fixture
 def stopped(monkeypatch):
     """A function that runs an action but stops it just before its last table is replaced."""
@@ -48,7 +41,6 @@ def stopped(monkeypatch):
     return run
 
 
-@pytest.mark.usefixtures("any_batch_size")
 def test_current_claims_ignore_order_and_replays(spark, messy_dir, shuffled_loads, tmp_path):
     for load in [*shuffled_loads, shuffled_loads[0]]:
         CurrentClaims(spark, tmp_path).merge(load.claims)
@@ -56,7 +48,6 @@ def test_current_claims_ignore_order_and_replays(spark, messy_dir, shuffled_load
     assert spark.read.parquet(f"{tmp_path}/changes/batch=4").isEmpty()
 
 
-@pytest.mark.usefixtures("any_batch_size")
 def test_the_ledger_counts_each_remit_once_across_a_stop(spark, messy_dir, shuffled_loads, tmp_path, stopped):
     first, second, third = (load.remits for load in shuffled_loads)
     ClaimLedger(spark, tmp_path).post(first)

@@ -5,12 +5,14 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from remitlens.cli import main
 from remitlens.jobs.build import MODELS, ModelError, build, select_models
-from remitlens.jobs.daily import run_daily
+from remitlens.jobs.daily import refresh_warehouse, run_daily
 from remitlens.jobs.export import FEED, export_feed, publish_feed, read_feed
 from remitlens.jobs.ingest import ingest
 from remitlens.jobs.report import ALERTS, raised_alerts, refresh_dashboard
@@ -19,15 +21,16 @@ from remitlens.queries import audits, dashboard, detection
 from remitlens.queries.catalog import sql_statements
 from remitlens.sources.database import Database
 from remitlens.sources.inputs import Inputs
-from remitlens.sources.schemas import LABEL_COLUMNS, SCHEMAS
+from remitlens.sources.schemas import LABEL_COLUMNS, SCHEMAS, SchemaError
+from remitlens.sources.storage import TableWriteError
 from remitlens.sources.warehouse import UnfinishedRunError, Warehouse
-from remitlens.streaming.remits import DailyDenials
+from remitlens.streaming.remits import DailyDenials, DenialFeedback
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, records, sql_records
 from tests.rows import claim, denial, label, write_inputs
 
 # The folders that each command is given.
 FOLDERS = {
-    **dict.fromkeys(["run", "all"], ("input", "warehouse", "exports")),
+    **dict.fromkeys(["run", "all", "release"], ("input", "warehouse", "exports")),
     **dict.fromkeys(["score", "reconcile"], ("input", "warehouse")),
     **dict.fromkeys(["load", "watch", "query"], ("input", "output")),
     "report": ("warehouse", "output"),
@@ -146,6 +149,47 @@ def test_a_stopped_run_keeps_the_old_feed_and_a_rerun_replaces_everything(spark,
         assert_matches_sql(export, small_dir, sql_statements()[table])
 
 
+def test_a_failed_write_leaves_the_previous_rows_and_nothing_to_clean_up(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.store("numbers", spark.range(3))
+    failing = spark.range(0, 40, 1, 4).select(F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("full")))
+    with pytest.raises(TableWriteError, match="table numbers"):
+        warehouse.store("numbers", failing.toDF("id"))
+    assert (warehouse["numbers"].count(), spark.read.parquet(warehouse.path("numbers")).count()) == (3, 3)
+    assert list((tmp_path / "_staging").iterdir()) == []
+
+    # The old rows are still readable while the new ones are written, or this could not be computed from them.
+    assert warehouse.store("numbers", warehouse["numbers"].where("id > 0")).count() == 2
+    (retired,) = (tmp_path / "_retired").iterdir()
+    assert spark.read.parquet(str(retired)).count() == 3
+
+
+def test_a_run_of_some_models_exports_no_stale_table(spark, messy_dir, small_dir, finished_run, tmp_path):
+    shutil.copytree(finished_run / "exports", tmp_path / "exports")
+    some = select_models("stg_claims", "stg_remits", "fct_denials")
+    run_daily(Inputs(spark, small_dir), Warehouse(spark, tmp_path / "warehouse"), tmp_path / "exports", models=some)
+    for table, export in read_feed(spark, tmp_path / "exports").items():
+        assert_matches_sql(export, small_dir, sql_statements()[table])
+
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    refresh_warehouse(Inputs(spark, messy_dir), warehouse, models=some)
+    assert_matches_sql(warehouse["fct_leakage"], messy_dir, sql_statements()["fct_leakage"])
+
+
+def test_arrival_times_may_be_absent_only_on_request(spark, small_dir, tmp_path):
+    def run(*dropped: str, **options):
+        path = tmp_path / f"{len(dropped)}.parquet"
+        pq.write_table(pq.read_table(f"{small_dir}/raw_claims.parquet").drop_columns(list(dropped)), path)
+        inputs = Inputs(spark, small_dir, {"raw_claims": path})
+        return run_daily(inputs, Warehouse(spark, tmp_path / "warehouse"), tmp_path / "exports", **options)
+
+    with pytest.raises(SchemaError, match=r"column\(s\) received_at$"):
+        run("received_at")
+    with pytest.raises(SchemaError, match=r"column\(s\) units$"):
+        run("received_at", "units", without_arrival_times=True)
+    assert run("received_at", without_arrival_times=True).first().denied_dollars == 600.0
+
+
 def test_a_missing_table_is_skipped_with_a_warning(spark, finished_run, tmp_path, caplog):
     paths = export_feed(Warehouse(spark, finished_run / "warehouse"), tmp_path / "new", ["fct_refunds", "fct_leakage"])
     assert paths == [f"{tmp_path}/new/fct_leakage.parquet"]
@@ -166,6 +210,16 @@ def test_publishing_twice_leaves_exactly_the_exported_rows(spark, finished_run,
         assert_same_rows(records(database.read_table(spark, table)), records(export))
 
 
+def test_a_failed_load_leaves_the_database_table_as_it_was(spark, tmp_path):
+    database = Database.embedded(spark, tmp_path / "database")
+    database.replace_table("numbers", spark.range(3))
+    failing = spark.range(40).select(F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("full")))
+    with pytest.raises(PySparkException, match="full"):
+        database.replace_table("numbers", failing.toDF("id"))
+    assert database.count_rows(spark, "numbers") == 3
+    assert database.replace_table("numbers", spark.range(5)) == database.count_rows(spark, "numbers") == 5
+
+
 def test_publishing_needs_exports(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no exports"):
         publish_feed(spark, tmp_path, Database.embedded(spark, tmp_path / "database"))
@@ -268,6 +322,22 @@ def test_a_watched_stream_catches_up_and_stops(spark, command, tmp_path):
     assert by_key(DailyDenials(spark, tmp_path / "output/daily_denials").totals(), "payer_id", "denials") == {"P1": 3}
 
 
+def test_a_watched_stream_applies_the_rule_file(spark, command, tmp_path):
+    write_inputs(tmp_path / "input", [claim("A")], [denial("A")])
+    condition = "days_to_remit = 20 AND carc_desc = 'Not necessary' AND denied_amount = 100"
+    (tmp_path / "rules.toml").write_text(f'[[rule]]\ncause = "needs_records"\ncondition = "{condition}"\n')
+    assert command("watch", "denial_feedback", f"--rules={tmp_path}/rules.toml") == (0, [])
+    feedback = DenialFeedback(spark, tmp_path / "output/denial_feedback").feedback()
+    assert by_key(feedback, "claim_id", "outcome") == {"A": "needs_records"}
+
+
+def test_released_claims_reach_the_feed(spark, command, tmp_path):
+    write_inputs(tmp_path / "input", [claim("A", payer_id=" p1")], [denial("A", carc_code="18")])
+    assert command("run")[0] == 0
+    assert command("release") == (0, [{"released_rows": 1, "changed_flags": 1}])
+    assert by_key(read_feed(spark, tmp_path / "exports")["detected_leakage"], "claim_id", "payer_id") == {"A": "P1"}
+
+
 def test_any_query_can_be_run_by_name(command, tmp_path):
     assert command("query", "team_worklists") == (0, [{"query": "team_worklists", "row_count": 3}])
     assert tables_in(tmp_path / "output") == {"team_worklists"}

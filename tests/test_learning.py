@@ -171,6 +171,13 @@ def test_a_model_without_any_history_still_answers(spark, tmp_path, query):
     assert None not in row.values()
 
 
+@pytest.mark.parametrize("query", MODELS, ids=lambda query: query.__name__)
+def test_a_stored_model_refuses_to_score_what_it_was_trained_on(spark, messy_dir, tmp_path, query):
+    query(spark, messy_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="trained up to 2025-07-01"):
+        query(spark, messy_dir, str(tmp_path), cutoff="2025-06-30")
+
+
 def test_unpaid_flagged_claims_are_valued_at_their_payers_rate(spark, tmp_path):
     history = [claim(f"settled {n}", payer_id="P1" if n % 2 else "P2") for n in range(200)]
     paid = [payment(row["claim_id"], paid_amount=50.0 if row["payer_id"] == "P1" else 70.0) for row in history]

@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 
 from remitlens.models import DenialModels
 from remitlens.operators import duplicates
-from remitlens.plans import filters
-from remitlens.plans.checkpoints import materialize, shared_folder
+from remitlens.plans.checkpoints import materialize, release, shared_folder
 from remitlens.plans.components import connected_components
 from remitlens.plans.concurrency import map_concurrently
-from remitlens.plans.filters import prefilter
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import in_random_order, with_running_totals
 from remitlens.plans.sizing import broadcast_if_small
 from remitlens.queries import detection
 from remitlens.queries.catalog import sql_statements
 from remitlens.sources.inputs import Inputs
+from remitlens.sources.storage import exists
 from tests.compare import assert_matches_sql, by_key, records
 from tests.rows import claim, denial, write_inputs
 
@@ -59,8 +58,6 @@ def test_only_small_tables_are_broadcast(spark, set_conf):
     rows, lookup = spark.range(1000), spark.range(100)
     assert "Broadcast" in executed_plan(rows.join(broadcast_if_small(lookup), "id"))
     assert "Broadcast" not in executed_plan(rows.join(broadcast_if_small(lookup, limit_bytes=100), "id"))
-    assert prefilter(rows, lookup, ["id"]).count() == 100
-    assert prefilter(rows, spark.range(10**9), ["id"]) is rows
 
 
 def test_running_totals_carry_over_between_slices(spark, set_conf):
@@ -104,6 +101,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_intermediate_results_can_be_released(spark, sample_dir):
+    table = materialize(spark.range(3))
+    files = table.inputFiles()
+    release(table)
+    assert files and not any(exists(spark, path) for path in files)
+    with pytest.raises(KeyError):
+        release(Inputs(spark, sample_dir).read("ref_carc"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     def session(settings: dict):
@@ -129,23 +135,6 @@ def test_concurrent_actions_overlap_and_inherit_the_job_group(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-@pytest.mark.parametrize(("limit", "remit_passes"), [(0, 1), (filters.BLOOM_LIMIT_BYTES, 2)], ids=["large", "small"])
-def test_detection_reads_no_more_than_it_needs(spark, sample_dir, set_conf, monkeypatch, limit, remit_passes):
-    set_conf({**AS_IF_HUGE, "spark.sql.maxMetadataStringLength": "1000"})
-    monkeypatch.setattr(filters, "BLOOM_LIMIT_BYTES", limit)
-    models = DenialModels.read(Inputs(spark, sample_dir))
-    plan = executed_plan(models.detected_leakage).splitlines()
-    claim_scans = [line for line in plan if "FileScan" in line and "raw_claims" in line]
-    remit_scans = [line for line in plan if "FileScan" in line and "raw_remits" in line]
-
-    assert (len(claim_scans), len(remit_scans)) == (3, remit_passes)
-    assert not any("units" in scan or "billed_amount" in scan for scan in claim_scans)
-    assert all("EqualTo(denial_flag,true)" in scan and "paid_amount" not in scan for scan in remit_scans)
-    # A visit is reduced to its first row before the shuffle, and never ranked.
-    assert any("partial_min(submission" in line for line in plan)
-    assert not any("Window" in line for line in plan)
-
-
 @pytest.mark.parametrize(
     "query",
     [detection.duplicate_candidates, detection.explained_leakage, detection.near_duplicate_claims],

@@ -85,7 +85,7 @@ def test_a_write_that_stops_halfway_is_invisible_and_can_be_repeated(spark, tmp_
 @pytest.mark.parametrize("compact_every", [2, 32])
 def test_later_batches_replace_by_key_and_earlier_states_stay_readable(spark, tmp_path, compact_every):
     batches = [{"a": 1, "b": 1, None: 1}, {"b": 2, "": 2}, {}, {None: 4, "b": 4}, {"c": 5, "": 5}]
-    table = KeyedTable(spark, tmp_path, ["key"], compact_every)
+    table = KeyedTable(spark, tmp_path, ["key"], compact_every, bucketed=True)
     for number, batch in enumerate(batches):
         table.replace(number, pairs(spark, batch))
 
@@ -93,7 +93,7 @@ def test_later_batches_replace_by_key_and_earlier_states_stay_readable(spark, tm
     for number, batch in enumerate(batches):
         expected |= batch
         assert by_key(table.read(as_of=number), "key", "value") == expected
-    assert by_key(table.read(needed_by=pairs(spark, {"b": 0})), "key", "value") == {"b": 4}
+    assert by_key(table.lookup(pairs(spark, {"b": 0, None: 0, "z": 0})), "key", "value") == {"b": 4, None: 4}
 
 
 def test_snapshots_keep_their_pace_across_a_restart(spark, tmp_path):
