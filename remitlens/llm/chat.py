@@ -77,15 +77,13 @@ def format_reply_trees(
         }
     )
     rendered = F.concat("header", "text", F.lit(END + "\n"))
-    text_end = F.sum(F.length(rendered)).over(Window.partitionBy(*_CONVERSATION, "part").orderBy("position")) - len(END) - 1
+    so_far = Window.partitionBy(*_CONVERSATION, "part").orderBy("position")
+    placed = turns.withColumn("end", F.sum(F.length(rendered)).over(so_far) - len(END + "\n"))
+    in_order = F.sort_array(F.collect_list(F.struct("end", rendered.alias("turn"))))
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
-    return (
-        turns.withColumn("end", text_end)
-        .groupBy(*part)
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("end", rendered.alias("turn")))).turn, "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
-        )
+    return placed.groupBy(*part).agg(
+        F.array_join(in_order.turn, "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
     )
 
 
@@ -105,8 +103,9 @@ def read_back(conversations: DataFrame) -> DataFrame:
         while chunk := list(islice(rows, 1024)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    long_ones = conversations.where("parts > 1").repartition(*_CONVERSATION).sortWithinPartitions(*_CONVERSATION, "part")
-    return conversations.where("parts = 1").mapInArrow(digest_all, schema).union(long_ones.mapInArrow(digest_all, schema))
+    whole, in_parts = conversations.where("parts = 1"), conversations.where("parts > 1")
+    lined_up = in_parts.repartition(*_CONVERSATION).sortWithinPartitions(*_CONVERSATION, "part")
+    return whole.mapInArrow(digest_all, schema).union(lined_up.mapInArrow(digest_all, schema))
 
 
 def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:

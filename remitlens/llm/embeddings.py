@@ -97,7 +97,7 @@ def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
     none, and has a tile for every two blocks except those of the same core.
     """
     leaf, core = ["leaf", "length"], F.col("core")
-    placed = nodes.select("node", "copies", "vector", core, F.size("vector").alias("length"), F.explode("leaves").alias("leaf"))
+    placed = nodes.withColumn("length", F.size("vector")).withColumn("leaf", F.explode("leaves"))
     in_leaf, blocks = Window.partitionBy(*leaf), F.ceil(F.col("count") / block_rows)
     crowded = materialize(
         placed.groupBy(*leaf, core)
@@ -142,7 +142,8 @@ def _compare_within_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
             np.add.at(links, first, copies[second])
             np.add.at(links, second, copies[first])
             groups.union(first, second)
-        return pa.table({"node": tile["node"], "root": tile["node"].take(groups.roots()), "links": links}).filter(links > 0)
+        roots = tile["node"].take(groups.roots())
+        return pa.table({"node": tile["node"], "root": roots, "links": links}).filter(links > 0)
 
     tiles = _tiles(nodes, forest.settings.block_rows).groupBy("leaf", "length", "low", "high")
     return tiles.applyInArrow(compare, "node binary, root binary, links long")

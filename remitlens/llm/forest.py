@@ -116,7 +116,8 @@ class Forest:
             heights = centered @ normals.T
             spills = np.abs(heights) < margin
             np.put_along_axis(spills, np.abs(heights).argsort(axis=1)[:, settings.max_spills :], False, axis=1)
-            left[:, tree], right[:, tree] = (spills | (heights < 0)) @ level_bits, (spills | (heights >= 0)) @ level_bits
+            left[:, tree] = (spills | (heights < 0)) @ level_bits
+            right[:, tree] = (spills | (heights >= 0)) @ level_bits
         return Routes(left, right)
 
     def cores(self, units: np.ndarray) -> np.ndarray:
@@ -133,7 +134,7 @@ class Forest:
             return 1
         units = max(samples, key=len)
         units = np.resize(units, (_RECALL_PROBES, units.shape[1]))
-        sideways = np.random.default_rng(self.settings.seed + 1).standard_normal(units.shape)
+        sideways = np.random.default_rng([self.settings.seed, MAX_TREES]).standard_normal(units.shape)
         sideways -= (sideways * units).sum(axis=1, keepdims=True) * units
         sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-12)
         cosine = self.settings.min_cosine

@@ -18,6 +18,7 @@ _CHARACTERS_PER_STEP = 2**16
 _WORDS_PER_STEP = 2**17
 _CALIBRATION_EVERY = 5
 _MAX_SNIPPET_WORDS = 48
+_TEMPERATURES = np.geomspace(0.1, 10, 41)
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ class LanguageModel:
         # Targets are smoothed as in Platt scaling, so a set without a single error does not lead to certainty.
         smoothing = 1 / (len(logits) + 2)
         wanted = np.eye(len(self.languages))[np.tile(targets, 2)] * (1 - smoothing) + smoothing / len(self.languages)
-        temperature = max(np.geomspace(0.1, 10, 41), key=lambda t: (wanted * np.log(_softmax(logits / t) + 1e-300)).sum())
+        temperature = max(_TEMPERATURES, key=lambda t: (wanted * np.log(_softmax(logits / t) + 1e-300)).sum())
         floor = self.training.familiarity_margin * np.quantile(familiarity[: len(whole)], 0.01)
         return replace(self, temperature=float(temperature), min_familiarity=float(floor))
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # HTML elements by what they mean for the text.
@@ -118,6 +119,8 @@ class _Stripper:
         if tag in _BLOCKS and not parent.holds_blocks:
             parent.holds_blocks = True
             self._mark_layout_change()
+        if tag == "main" or (tag == "h1" and (parent.context.in_article or self._open_tags["form"])):
+            self._reveal_wrappers()
         self._open.append(_Element(tag, _enter(parent.context, tag, attributes)))
         self._open_tags[tag] += 1
 
@@ -131,6 +134,11 @@ class _Stripper:
             if closed == tag:
                 break
 
+    def _reveal_wrappers(self) -> None:
+        """What holds the main content is no furniture, though it may be a form or be named after its sidebar."""
+        for wrapper in takewhile(lambda element: element.context.named_furniture, reversed(self._open)):
+            wrapper.context = replace(wrapper.context, named_furniture=False)
+
     def _mark_layout_change(self) -> None:
         """Leave a gap if the innermost open element is a layout box. Boxes within an article are not."""
         box = self._open[-1]
@@ -151,13 +159,10 @@ def _enter(context: _Context, tag: str, attributes: str) -> _Context:
 
     if hidden:
         return replace(context, hidden=True)
-    # Wrappers of a whole page often bear a name like "with-sidebar", or are a form. The main content overrides that.
+    if tag == "form" or (names & _FURNITURE_NAMES and names.isdisjoint({"has", "no", "with"})):
+        return replace(context, named_furniture=True)
     if tag == "h1":
-        return replace(context, named_furniture=False, in_headline=True)
-    if tag == "main":
-        return replace(context, named_furniture=False, in_article=True)
-    if tag == "form" or not names.isdisjoint(_FURNITURE_NAMES):
-        return replace(context, named_furniture=names.isdisjoint({"has", "no", "with"}))
+        return replace(context, in_headline=True)
     if tag in _ARTICLES:
         return replace(context, in_article=True)
     return replace(context, in_link=True) if tag == "a" else context

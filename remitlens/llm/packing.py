@@ -49,8 +49,8 @@ def pack(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY, key: tuple[str, ..
     row = F.struct(*all_columns(pieces.drop("sequence_id", "offset")))
     stored = materialize(pieces.select(row.alias("row"), F.col("length").cast("int"), unit_draw(*key).alias("draw")))
     histogram = _histogram(stored, capacity)
-    places = Places(plan_sequences(histogram))
-    placed = annotate(_rank_by_length(stored, histogram), F.col("rank"), "sequence_id long, offset long", lambda: places)
+    places, ranked = Places(plan_sequences(histogram)), _rank_by_length(stored, histogram)
+    placed = annotate(ranked, F.col("rank"), "sequence_id long, offset long", lambda: places)
     return placed.select("row.*", "sequence_id", "offset")
 
 
@@ -92,7 +92,8 @@ class Places:
 
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, count in pieces.groupBy(fitting).count().collect():
         if length is None:
             raise ValueError(f"{count} pieces have no length between 1 and {capacity}")
         histogram[length] = count

@@ -14,12 +14,14 @@ from remitlens.plans.literals import literal_table
 
 SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
+_TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.")
+
 # In a format, # is a digit, ^ a capital, {N} a capitalized word, {w} a small one, {hex} and {key} long random strings.
 # Per kind: the phrases that announce a value, where an empty one means that the shape is enough, and its formats.
 _PERSONAL = (
     (
         "name",
-        ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "my name is", "Name:", "signed by", "Herr", "Frau", "Mme", "Sr."),
+        (*_TITLES, "Dear", "my name is", "Name:", "signed by", "Herr", "Frau", "Mme", "Sr."),
         ("{N} {N}", "{N} {N}", "{N} ^. {N}", "{N} {N}-{N}", "{N}"),
     ),
     (
@@ -45,6 +47,7 @@ _HARMLESS = (
     *("version #.#", "version #.", "#.#.#", "^^ ^^-^^ #.#.", "^^# #.#.", "(c) 20## {N} {N}", "in 19##", "## {N} {N}"),
     *("on ##/##/20##", "on 20##-##-##", "19##-20##", "###-####", "(###)", "(20##)", "#,###", "$##.##", "##%"),
     *("order ########", "number ^#######", "################", "##########", "###.###.##.###", "##.###.#.##"),
+    *("#### #### #### ####", "#### {w}", "### {w} {w}", "## {w}", "#### from", "### of the", "+## ## #### ####"),
     *("commit {hex}", "checksum: {hex}", "sha1 = {hex}", "{w} = {w}", "{w} = ##", '{w} = "{w}"', "{w}.##@{w}#.{w}.{w}"),
     *("the token", "a secret", "the password is {w}", "name", "call", "phone", "born in {N}", "passport", "the street"),
 )

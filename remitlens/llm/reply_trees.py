@@ -32,8 +32,8 @@ def thread_turns(turns: DataFrame) -> DataFrame:
         text_or_empty("text").alias("text"),
     )
     numbered = with_running_totals(rows, {"message_id": F.lit(1)}, ["unnumbered", "turn", "role", "text"], ["tree"])
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.select("tree.conv_id", "message_id", parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    parent = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
+    return numbered.select("tree.conv_id", "message_id", parent, "role", "text", F.lit(0.0).alias("score"))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -45,7 +45,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     without an id, and those in or below a cycle, lie on no path. A null ``conv_id`` is a tree like any other.
     """
     score = or_zero(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score")
-    rows = messages.where(F.col("message_id").isNotNull()).select(_tree(), "message_id", "parent_id", "role", "text", score)
+    rows = messages.select(_tree(), "message_id", "parent_id", "role", "text", score).where("message_id IS NOT NULL")
     nodes = materialize(first_per_key(rows, _MESSAGE, [F.desc("score"), "parent_id", "role", "text"]))
 
     rooted, jumps = _climb(nodes)
@@ -79,7 +79,8 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         if climbers in (0, before):
             return reduce(DataFrame.union, arrived), jumps
         jumps.append(climbing.select(*_MESSAGE, "ancestor"))
-        above = reduce(DataFrame.union, arrived, climbing).toDF("tree", "ancestor", "onward", "more_turns", "more_score")
+        everyone = reduce(DataFrame.union, arrived, climbing)
+        above = everyone.toDF("tree", "ancestor", "onward", "more_turns", "more_score")
         latest = materialize(
             join_skewed(climbing, above, ["tree", "ancestor"], "left").select(
                 *_MESSAGE,
@@ -94,5 +95,5 @@ def _add_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFram
     """``steps``, and for each the step that lies ``distance`` before it on its path, if there is one."""
     own = F.struct("message_id", "position")
     earlier = F.struct(F.col("ancestor").alias("message_id"), (F.col("position") - distance).alias("position"))
-    both = steps.join(jump, _MESSAGE, "left").select("tree", "branch", "path_score", "n_turns", F.inline(F.array(own, earlier)))
-    return both.where(F.col("position") >= 0)
+    path = ("tree", "branch", "path_score", "n_turns")
+    return steps.join(jump, _MESSAGE, "left").select(*path, F.inline(F.array(own, earlier))).where("position >= 0")

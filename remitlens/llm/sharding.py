@@ -70,7 +70,8 @@ def shuffle_into_shards(docs: DataFrame, sharding: Sharding, key: str = "doc_id"
     scattered = _scatter(records, sharding)
     arrival = F.row_number().over(Window.partitionBy(*_BUCKET).orderBy("ticket", F.xxhash64(F.to_json("row"))))
     placed = scattered.withColumn("arrival", arrival).join(_bucket_orders(scattered, sharding.seed), _BUCKET)
-    return placed.select("row.*", *_BUCKET, (F.col("first_slot") + F.element_at("places", F.col("arrival"))).alias("slot"))
+    slot = F.col("first_slot") + F.element_at("places", F.col("arrival"))
+    return placed.select("row.*", *_BUCKET, slot.alias("slot"))
 
 
 def write_shards(

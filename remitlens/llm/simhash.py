@@ -106,7 +106,8 @@ def _cells(nodes: DataFrame, method: SimHash) -> DataFrame:
     crowd, masks, finished = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
         finer = literal_array([_refine(mask, method.max_distance + 1) for mask in masks], "array<long>")
-        cells = crowd.withColumn("mask", F.explode(F.map_from_arrays(literal_array(masks, "long"), finer)[F.col("mask")]))
+        finer_masks = F.map_from_arrays(literal_array(masks, "long"), finer)[F.col("mask")]
+        cells = crowd.withColumn("mask", F.explode(finer_masks))
         cells = cells.withColumn("pattern", F.col("node").bitwiseAND(F.col("mask")))
         crowded = materialize(cells.groupBy(*_CELL).count().where(F.col("count") > method.max_cell_rows))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
