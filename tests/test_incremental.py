@@ -45,7 +45,7 @@ def test_current_claims_ignore_order_and_replays(spark, messy_dir, shuffled_load
     for load in [*shuffled_loads, shuffled_loads[0]]:
         CurrentClaims(spark, tmp_path).merge(load.claims)
     assert_matches_sql(CurrentClaims(spark, tmp_path).read(), messy_dir, sql_statements()["claims_upsert"])
-    assert spark.read.parquet(f"{tmp_path}/changes/batch=4").isEmpty()
+    assert spark.read.schema("claim_id string").parquet(f"{tmp_path}/changes/batch=4").isEmpty()
 
 
 def test_the_ledger_counts_each_remit_once_across_a_stop(spark, messy_dir, shuffled_loads, tmp_path, stopped):
