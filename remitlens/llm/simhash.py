@@ -103,23 +103,39 @@ def spanning_links(nodes: DataFrame, method: SimHash) -> DataFrame:
 
 def _cells(nodes: DataFrame, method: SimHash) -> DataFrame:
     """Each ``node`` with the ``mask`` and ``pattern`` of every cell in which it must be indexed."""
-    crowd, masks, finished = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while masks:
-        finer = literal_array([_refine(mask, method.max_distance + 1) for mask in masks], "array<long>")
-        finer_masks = F.map_from_arrays(literal_array(masks, "long"), finer)[F.col("mask")]
-        cells = crowd.withColumn("mask", F.explode(finer_masks))
-        cells = cells.withColumn("pattern", F.col("node").bitwiseAND(F.col("mask")))
+    blocks = method.max_distance + 1
+    bits = np.array([1 << bit for bit in range(64)], np.uint64).view(np.int64)
+    masks = literal_array((int(block.sum()) for block in np.array_split(bits, blocks)), "long")
+    cells, finished = _enter_cells(nodes.withColumn("masks", masks)), []
+    while True:
         crowded = materialize(cells.groupBy(*_CELL).count().where(F.col("count") > method.max_cell_rows))
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, finished, cells)
         finished.append(cells.join(broadcast_if_small(crowded), _CELL, "left_anti"))
         crowd = cells.join(broadcast_if_small(crowded), _CELL, "left_semi")
-    return reduce(DataFrame.unionByName, finished)
+        finer = broadcast_if_small(materialize(_finer_masks(crowd, blocks)))
+        cells = materialize(_enter_cells(crowd.join(finer, _CELL)).distinct())
 
 
-def _refine(mask: int, blocks: int) -> list[int]:
-    """``mask`` with each of ``blocks`` equal shares of its unset bits added, as signed numbers."""
-    free = np.array([1 << bit for bit in range(64) if not mask >> bit & 1], np.uint64).view(np.int64)
-    return [mask | int(np.bitwise_or.reduce(share)) for share in np.array_split(free, blocks)]
+def _enter_cells(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.explode("masks").alias("mask")).withColumn("pattern", F.expr("node & mask"))
+
+
+def _finer_masks(crowd: DataFrame, blocks: int) -> DataFrame:
+    """Per cell, its mask with each of ``blocks`` shares of the bits added.
+
+    Near copies vary in few bits, and a share without any of those would not divide them. So the bits are dealt
+    out in turn, beginning with those that divide the cell most evenly.
+    """
+    ones = ", ".join(f"sum(getbit(node, {bit}))" for bit in range(64))
+    evenness = "struct(least(n, members - n) AS minority, shiftleft(1L, place) AS bit)"
+    with_share = f"reduce(filter(bits, (bit, turn) -> turn % {blocks} = block), mask, (finer, bit) -> finer | bit)"
+    return (
+        crowd.groupBy(*_CELL)
+        .agg(F.expr(f"array({ones}) AS ones"), F.count("*").alias("members"))
+        .selectExpr(*_CELL, f"sort_array(transform(ones, (n, place) -> {evenness}), false).bit AS bits")
+        .selectExpr(*_CELL, f"transform(sequence(0, {blocks - 1}), block -> {with_share}) AS masks")
+    )
 
 
 def _search_partition(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
