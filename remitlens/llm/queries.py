@@ -111,10 +111,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack ``docs``: each piece with a checksum of its ids and its place in a sequence."""
+def pack_documents(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Tokenize and pack ``docs``: each piece with a checksum of its ids, those too on request, and its place."""
     pieces = packing.cut_pieces(bpe.encode(docs.select("doc_id", "text"), bpe.Vocabulary()))
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    listed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
+    return packing.pack(listed if keep_ids else listed.drop("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
