@@ -37,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence. A null text is one end token."""
-    return pack_documents(docs)
+    """Give each piece of each document its token ids and its place in a sequence. A null text is one end token."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
