@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from remitlens.llm.columns import readable_text
-from remitlens.llm.reply_trees import best_paths
+from remitlens.llm.reply_trees import ReplyTrees
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, END = "<s>", "<|", "|>", "</s>"
 
@@ -52,9 +52,9 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, trained_role: str = "assistant", part_turns: int = DEFAULT_PART_TURNS
+    trees: ReplyTrees, branches: int = 1, trained_role: str = "assistant", part_turns: int = DEFAULT_PART_TURNS
 ) -> DataFrame:
-    """Format each of the :func:`~remitlens.llm.reply_trees.best_paths` of ``messages`` as one conversation.
+    """Format each of the ``branches`` best paths of every tree as one conversation.
 
     Returns ``conv_id``, ``branch``, ``path_score``, ``part``, ``parts``, ``formatted`` and ``loss_spans``, the
     ranges of code points in ``formatted`` that hold the texts of ``trained_role``. A conversation of more than
@@ -68,7 +68,7 @@ def format_reply_trees(
         F.lit(ROLE_CLOSE + "\n"),
     )
     part = [*_CONVERSATION, "path_score", "part", "parts"]
-    turns = best_paths(messages, branches).withColumns(
+    turns = trees.best_paths(branches).withColumns(
         {
             "part": F.floor(F.col("position") / part_turns),
             "parts": F.ceil(F.col("n_turns") / part_turns),

@@ -1,10 +1,11 @@
 """Choosing the best conversations in trees of replies.
 
-A table of messages has the columns ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-Paths are found by self-joins on the links alone. Each join doubles the distance that a message can see upwards,
-so a thread of a million replies takes twenty of them, and no tree is ever gathered in one task.
+Paths are found by self-joins on the links alone; the texts are joined once, at the end. Each join doubles the
+distance that a message can see upwards, so a thread of a million replies takes twenty of them, and no tree is
+ever gathered in one task.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,46 +18,64 @@ from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import first_per_key, top_per_key, with_running_totals
 
 _MESSAGE = ["tree", "message_id"]
-
-
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each a reply to the one before it.
-
-    Every row stays. Rows without a turn come last, and those with the same turn are ordered by role and text.
-    """
-    rows = turns.select(
-        _tree(),
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-    )
-    numbered = with_running_totals(rows, {"message_id": F.lit(1)}, ["unnumbered", "turn", "role", "text"], ["tree"])
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
-    return numbered.select("tree.conv_id", "message_id", parent, "role", "text", F.lit(0.0).alias("score"))
-
-
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The messages on the ``branches`` best root-to-leaf paths of each tree.
-
-    Returns ``conv_id``, ``branch`` (from 1, by mean score, ties by the leaf's id), ``path_score``, ``n_turns``,
-    ``position`` (from 0), ``role`` and ``text``. A score that is null or NaN counts as 0. A message whose parent
-    is null or absent is a root. Of rows that repeat a message id, the one with the best score counts. Messages
-    without an id, and those in or below a cycle, lie on no path. A null ``conv_id`` is a tree like any other.
-    """
-    score = or_zero(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score")
-    rows = messages.select(_tree(), "message_id", "parent_id", "role", "text", score).where("message_id IS NOT NULL")
-    nodes = materialize(first_per_key(rows, _MESSAGE, [F.desc("score"), "parent_id", "role", "text"]))
-
-    rooted, jumps = _climb(nodes)
-    answered = nodes.select("tree", F.col("parent_id").alias("message_id")).distinct()
-    leaves = rooted.join(answered, _MESSAGE, "left_anti").withColumn("path_score", F.col("score") / F.col("n_turns"))
-    chosen = top_per_key(leaves, ["tree"], [F.desc("path_score"), "message_id"], branches, "branch")
-    steps = chosen.select(*_MESSAGE, "branch", "path_score", "n_turns", (F.col("n_turns") - 1).alias("position"))
-    for level, jump in reversed(list(enumerate(jumps))):
-        steps = _add_ancestors(steps, jump, 2**level)
-    paths = materialize(steps).join(nodes, _MESSAGE)
-    return paths.select("tree.conv_id", "branch", "path_score", "n_turns", "position", "role", "text")
+_CONTENT = ["tree", "content"]
+_OPENING_CHARS = 32
+
+
+@dataclass(frozen=True)
+class ReplyTrees:
+    """The narrow ``links`` between messages, and the ``contents`` that they name in their column ``content``."""
+
+    links: DataFrame
+    contents: DataFrame
+
+    @classmethod
+    def of_messages(cls, messages: DataFrame) -> "ReplyTrees":
+        """The trees in rows of ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+
+        A score that is null or NaN counts as 0. A message whose parent is null or absent is a root. Of rows that
+        repeat a message id, the one with the best score counts. Messages without an id, and those in or below a
+        cycle, lie on no path. A null ``conv_id`` is a tree like any other.
+        """
+        score = or_zero(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score")
+        content = F.struct("message_id", "role", F.xxhash64("text")).alias("content")
+        rows = messages.where("message_id IS NOT NULL")
+        links = rows.select(_tree(), "message_id", "parent_id", score, content)
+        distinct_links = first_per_key(links, _MESSAGE, [F.desc("score"), "parent_id", "content"])
+        return cls(distinct_links, rows.select(_tree(), content, "role", "text"))
+
+    @classmethod
+    def of_turns(cls, turns: DataFrame) -> "ReplyTrees":
+        """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as threads, each row a reply to the one before it.
+
+        Every row stays, repeated ones too. Rows without a turn come last, and those with the same turn are ordered
+        by role, by their opening words and by a hash of their text.
+        """
+        text = text_or_empty("text")
+        order = (F.isnull("turn"), "turn", text_or_empty("role"), F.left(text, F.lit(_OPENING_CHARS)), F.xxhash64(text))
+        contents = turns.select(_tree(), F.struct(*order).alias("content"), "role", "text")
+        numbered = with_running_totals(contents.drop("role", "text"), {"message_id": F.lit(1)}, ["content"], ["tree"])
+        links = numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+        return cls(links, contents)
+
+    def best_paths(self, branches: int = 1) -> DataFrame:
+        """The messages on the ``branches`` best root-to-leaf paths of each tree.
+
+        Returns ``conv_id``, ``branch`` (from 1, by mean score, ties by the leaf's id), ``path_score``, ``n_turns``,
+        ``position`` (from 0), ``role`` and ``text``.
+        """
+        links = materialize(self.links)
+        rooted, jumps = _climb(links)
+        answered = links.select("tree", F.col("parent_id").alias("message_id")).distinct()
+        leaves = rooted.join(answered, _MESSAGE, "left_anti").withColumn("path_score", F.expr("score / n_turns"))
+        chosen = top_per_key(leaves, ["tree"], [F.desc("path_score"), "message_id"], branches, "branch")
+        steps = chosen.select(*_MESSAGE, "branch", "path_score", "n_turns", (F.col("n_turns") - 1).alias("position"))
+        for level, jump in reversed(list(enumerate(jumps))):
+            steps = _add_ancestors(steps, jump, 2**level)
+
+        paths = materialize(steps.join(links.select(*_MESSAGE, "content"), _MESSAGE))
+        turns = paths.join(first_per_key(self.contents, _CONTENT, ["role"]), _CONTENT)
+        return turns.select("tree.conv_id", "branch", "path_score", "n_turns", "position", "role", "text")
 
 
 def _tree() -> Column:
@@ -64,12 +83,12 @@ def _tree() -> Column:
     return F.struct("conv_id").alias("tree")
 
 
-def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Per message, the ``n_turns`` and total ``score`` of its path from a root; and for each ``k``, the messages
     that may have an ``ancestor`` 2 ** k steps up, with that ancestor.
     """
     one = F.lit(1).cast("long").alias("n_turns")
-    latest = nodes.select(*_MESSAGE, F.col("parent_id").alias("ancestor"), one, "score")
+    latest = links.select(*_MESSAGE, F.col("parent_id").alias("ancestor"), one, "score")
     arrived, jumps, climbers = [], [], None
     while True:
         arrived.append(latest.where(F.col("ancestor").isNull()))
