@@ -6,7 +6,7 @@ dives to zero where it ends. The lines between those points are the main text (a
 """
 
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,18 +15,22 @@ from remitlens.llm.batches import annotate
 from remitlens.llm.columns import readable_text
 from remitlens.llm.markup import Line, strip_markup
 
+_OWN_BOX_SHARE = 1 / 3
+
 
 @dataclass(frozen=True)
 class LineBlocks:
     """The window in lines, and how high its sum must rise to count as a surge.
 
     A surge reaches both ``surge_chars`` and ``surge_share`` of the page's peak. The peak itself always is one,
-    so the shortest article is found too.
+    so the shortest article is found too. Text outside the article's own box, if the page has one, is multiplied
+    by ``outside_weight``; so a long reader comment beside it does not surge.
     """
 
     window: int = 3
     surge_chars: int = 120
     surge_share: float = 0.4
+    outside_weight: float = 0.02
 
     def extract(self, html: str) -> str:
         """The main text of one page."""
@@ -35,7 +39,8 @@ class LineBlocks:
 
     def distribution(self, lines: list[Line]) -> list[int]:
         """For each line, the weight of the window that ends with it."""
-        totals = [0] * self.window + list(accumulate(line.weight for line in lines))
+        factors = (1 if inside else self.outside_weight for inside in _in_own_box(lines))
+        totals = [0] * self.window + list(accumulate(int(line.weight * x) for line, x in zip(lines, factors)))
         return [after - before for before, after in zip(totals, totals[self.window :])]
 
     def locate(self, lines: list[Line]) -> slice:
@@ -64,3 +69,17 @@ def extract_main_text(pages: DataFrame, html: str = "html", method: LineBlocks =
         return [[method.extract(page) for page in batch.to_pylist()]]
 
     return annotate(pages, readable_text(html), "text string", lambda: kernel)
+
+
+def _in_own_box(lines: list[Line]) -> list[bool]:
+    """Which lines lie in the article's own box; all of them if no box is known to be that.
+
+    It is an article element with the headline, or else such an element or the headline's box with much of the text.
+    """
+    in_article, total = [line.in_article for line in lines], sum(line.weight for line in lines)
+    if any(line.in_article and line.is_headline for line in lines):
+        return in_article
+    for inside in (in_article, [line.beside_headline for line in lines]):
+        if sum(line.weight for line in compress(lines, inside) if not line.is_headline) > _OWN_BOX_SHARE * total:
+            return inside
+    return [True] * len(lines)

@@ -40,11 +40,13 @@ _LONG_REFERENCE = re.compile("&#0*+([0-9]{1,8})[0-9]*|&#0+")
 
 
 class Line(NamedTuple):
-    """The text of a block, and how many of its characters speak for an article: links in a list of links don't."""
+    """The text of a block, how many of its characters speak for an article (links don't), and where it stands."""
 
     text: str = ""
     weight: int = 0
     is_headline: bool = False
+    in_article: bool = False
+    beside_headline: bool = False
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,7 @@ class _Context:
     in_article: bool = False
     in_link: bool = False
     in_headline: bool = False
+    beside_headline: bool = False
 
 
 @dataclass
@@ -102,7 +105,8 @@ class _Stripper:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.lines.append(Line(text, self._weight, self._open[-1].context.in_headline))
+            place = self._open[-1].context
+            self.lines.append(Line(text, self._weight, place.in_headline, place.in_article, place.beside_headline))
         self._texts, self._weight = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -121,6 +125,8 @@ class _Stripper:
             self._mark_layout_change()
         if tag == "main" or (tag == "h1" and (parent.context.in_article or self._open_tags["form"])):
             self._reveal_wrappers()
+        if tag == "h1":
+            parent.context = replace(parent.context, beside_headline=True)
         self._open.append(_Element(tag, _enter(parent.context, tag, attributes)))
         self._open_tags[tag] += 1
 

@@ -48,6 +48,12 @@ def test_furniture_goes_even_where_it_is_longer_than_the_article():
     assert extract(page) == "Title\nShort.\nOne\nTwo"
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_a_long_nameless_comment_beside_the_articles_box_does_not_surge(box):
+    page = f"<{box}><h1>Title</h1><p>{FIRST}<div><p>{SECOND}</div></{box}><div><h3>Replies</h3><p>{OTHER}</div>"
+    assert extract(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
