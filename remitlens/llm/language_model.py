@@ -26,7 +26,8 @@ class Training:
     """The size of the model and how it is trained and calibrated.
 
     A prediction is rejected below ``min_confidence``, or if the share of the text's subwords that training saw
-    is less than ``familiarity_margin`` times what the least familiar calibration texts reach.
+    is less than ``familiarity_margin`` times what the least familiar calibration texts reach. An even mix of
+    two learned languages scores just under a half, and by default is not rejected.
     """
 
     bucket_bits: int = 20
@@ -34,7 +35,7 @@ class Training:
     longest_subword: int = 4
     steps: int = 16_000
     learning_rate: float = 0.2
-    min_confidence: float = 0.5
+    min_confidence: float = 0.4
     familiarity_margin: float = 0.4
     seed: int = 0
 

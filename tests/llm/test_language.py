@@ -55,6 +55,15 @@ def test_an_unknown_script_is_rejected_and_the_whole_text_counts(spark, model):
     assert [row["lang_pred"] for row in rows[4:]] == ["bb", "cc"] and rows[3]["lang_pred"] in ALPHABETS
 
 
+def test_no_mix_of_two_learned_languages_is_rejected(sample_dir):
+    rows = sample_rows(sample_dir, "documents")
+    model = LanguageModel.fit([row["text"][:1000] for row in rows], [row["lang"] for row in rows], QUICK)
+    first, second = (" ".join(row["text"] for row in rows if row["lang"] == lang) for lang in ("de", "fr"))
+    mixes = [f"{first[:size]} {second[: 4000 - size]}" for size in range(0, 4000, 20)]
+    _, scores, rejected = model.new_predictor()(pa.array(mixes))
+    assert scores.min() < 0.55 and not rejected.any()
+
+
 def test_the_steps_within_a_batch_change_no_score(model, monkeypatch):
     texts = pa.array([text or "" for text in ODD_TEXTS[:-2]] + [prose(seed) for seed in range(20)] + ["eta" * 500])
     expected = model.new_predictor()(texts)[1]
