@@ -9,6 +9,8 @@ A placeholder patient can put any number of claims on one visit, so no function
 visit in one task.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,13 +61,16 @@ def denied_resubmissions(denials: DataFrame, remits: DataFrame, visits: DataFram
     ``visits`` are the :func:`repeated_visits` of all claims. The denial fact ``denials`` already holds every row
     of a denied claim, once for each of its denials in ``remits``, so the claims need not be read again.
     """
-    refusals = remits.where("denial_flag").selectExpr("claim_id", "1 AS refusals")
+    evidence = (
+        join_skewed(denials.selectExpr(_AS_STRUCT, "claim_id"), visits, "visit").drop("visit"),
+        visits.selectExpr("original_claim_id AS claim_id", "true AS leads_visit"),
+        remits.where("denial_flag").selectExpr("claim_id", "true AS is_refusal"),
+    )
     others = "min(nullif(original_claim_id, claim_id))"
-    itself = "if(max(count) FILTER (WHERE original_claim_id = claim_id) > sum(refusals), claim_id, NULL)"
+    # A claim repeats itself if it has more rows on the visits that it leads than there are such visits.
+    itself = "if(count_if(original_claim_id = claim_id) > count(leads_visit) * count(is_refusal), claim_id, NULL)"
     return (
-        _bills(denials, visits)
-        .drop("visit")
-        .unionByName(refusals, allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), evidence)
         .groupBy("claim_id")
         .agg(F.expr(f"least({others}, {itself}) AS original_claim_id"))
         .where("original_claim_id IS NOT NULL")
