@@ -32,3 +32,11 @@ def unused_name(df: DataFrame, stem: str) -> str:
 def all_columns(df: DataFrame) -> list[Column]:
     """The columns of ``df``, whatever characters their names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
+def typed_as_stored(df: DataFrame, *structs: str) -> DataFrame:
+    """Let all fields of these struct columns be null, as they may be once written and read again.
+
+    A join with such a stored key would otherwise cast the key, and so shuffle rows that are already in place.
+    """
+    return df.withColumns({name: F.col(name).cast(df.schema[name].dataType.toNullable()) for name in structs})

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.llm.batches import annotate
-from remitlens.llm.columns import readable_text, unused_name
+from remitlens.llm.columns import readable_text, typed_as_stored, unused_name
 from remitlens.llm.gray_index import ALL_BITS, GrayIndex
 from remitlens.llm.grouping import UnionFind, with_component_ids
 from remitlens.plans.checkpoints import materialize
@@ -88,11 +88,11 @@ def drop_near_duplicates(
     """Of each group of near copies, one unchanged row with the least ``key``, even if keys are null or repeated."""
     name = unused_name(docs, "_identity")
     identity = F.struct(F.col(key).isNull().alias("is_null"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    identified = docs.withColumn(name, identity)
+    identified = typed_as_stored(docs.withColumn(name, identity), name)
     winners = near_duplicate_groups(identified, method, name, text).where(F.col(name) == F.col("component_id"))
     # Repeated rows are thinned out before the shuffle, which the join then shares.
     once = first_per_key(identified, [name], [name])
-    return once.join(winners.select(name), name, "left_semi").drop(name)
+    return once.join(winners.select(name).distinct(), name).drop(name)
 
 
 def spanning_links(nodes: DataFrame, method: SimHash) -> DataFrame:
