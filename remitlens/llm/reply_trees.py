@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
-from remitlens.llm.columns import text_or_empty
+from remitlens.llm.columns import text_or_empty, typed_as_stored
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import first_per_key, top_per_key, with_running_totals
@@ -74,7 +74,7 @@ class ReplyTrees:
             steps = _add_ancestors(steps, jump, 2**level)
 
         paths = materialize(steps.join(links.select(*_MESSAGE, "content"), _MESSAGE))
-        turns = paths.join(first_per_key(self.contents, _CONTENT, ["role"]), _CONTENT)
+        turns = paths.join(first_per_key(typed_as_stored(self.contents, *_CONTENT), _CONTENT, ["role"]), _CONTENT)
         return turns.select("tree.conv_id", "branch", "path_score", "n_turns", "position", "role", "text")
 
 
