@@ -118,8 +118,26 @@ def judge(measured: DataFrame, rules: QualityRules = QualityRules(), origin: str
     out the text if it is not needed afterwards. A hot host is aggregated map-side, and is split by adaptive
     execution if the verdicts are too many to broadcast.
     """
+    return _with_verdicts(materialize(_with_failures(measured, rules, origin)), rules)
+
+
+def keep_good_documents(
+    docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", origin: str = "source"
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, unchanged.
+
+    The texts are measured twice, for the hosts and for themselves, which saves storing a copy of the corpus.
+    """
+    measured = with_signals(docs.select(F.struct("*").alias("row")), f"row.{text}")
+    return _with_verdicts(_with_failures(measured, rules, f"row.{origin}"), rules).where("kept").select("row.*")
+
+
+def _with_failures(measured: DataFrame, rules: QualityRules, origin: str) -> DataFrame:
     own = {"host": host_of(origin), "failed_rules": names_that_hold(rules.failures())}
-    checked = materialize(measured.withColumns(own).drop("host_failure_rate", "host_rejected"))
+    return measured.withColumns(own).drop("host_failure_rate", "host_rejected")
+
+
+def _with_verdicts(checked: DataFrame, rules: QualityRules) -> DataFrame:
     verdicts = host_verdicts(checked, rules).select("host", "host_failure_rate", "host_rejected")
     rejected = is_true("host_rejected")
     return checked.join(broadcast_if_small(verdicts), "host", "left").withColumns(
@@ -127,15 +145,6 @@ def judge(measured: DataFrame, rules: QualityRules = QualityRules(), origin: str
     )
 
 
-def keep_good_documents(
-    docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", origin: str = "source"
-) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, unchanged."""
-    wrapped = docs.select(F.struct("*").alias("row"))
-    judged = judge(with_signals(wrapped, f"row.{text}"), rules, f"row.{origin}")
-    return judged.where("kept").select("row.*")
-
-
 def _measure_all(texts: pa.Array) -> zip:
     return zip(*map(_measure, texts.cast(pa.binary()).to_pylist()))
 
