@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found in the leaves of a random-projection forest and verified by their cosine.
 
-Equal vectors are collapsed and carry their number. Every distinct vector goes to its leaves, and the vectors of
-a leaf are compared in double precision. A pair counts only in the first leaf that holds both, so tasks return
-counts and spanning links, never pairs. Every link is true; the forest may miss a few close to the threshold.
+Equal vectors are collapsed and carry their number. Every distinct vector sends a sketch to its leaves, and
+follows in full only where the sketches cannot rule out a link, to be compared in double precision. A pair counts
+only in the first leaf that holds both, so tasks return counts and spanning links, never pairs. Every link is true;
+the forest may miss a few close to the threshold.
 """
 
 from collections.abc import Iterator
@@ -14,14 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
-from remitlens.llm.batches import annotate, offsets_of
+from remitlens.llm.batches import annotate, from_bytes, offsets_of, to_bytes
 from remitlens.llm.forest import Forest, ForestSettings, to_units
 from remitlens.llm.grouping import UnionFind, with_component_ids
-from remitlens.plans.checkpoints import materialize
+from remitlens.llm.sketches import may_link, sketch
+from remitlens.plans.checkpoints import materialize, release
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.sizing import broadcast_if_small
 
 _COSINES_PER_STEP = 2**20
+_TILE = ["leaf", "length", "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -40,7 +43,10 @@ def near_duplicate_vectors(
     forest = Forest.fit([units for _, units in _by_length(sample.combine_chunks())], distinct.count(), settings)
 
     nodes = materialize(_with_leaves(distinct, forest))
-    found = materialize(_compare_within_leaves(nodes, forest))
+    release(distinct)
+    suspects = materialize(_screen_within_leaves(nodes, settings))
+    found = materialize(_compare_within_leaves(nodes.drop("leaves").join(broadcast_if_small(suspects), "node"), forest))
+    release(suspects)
     in_cores = nodes.where(F.col("core") >= 0)
     # There are fewer cores than sampled vectors. Each becomes a hub, whose name is too short to be a node's.
     core_sizes = F.broadcast(in_cores.groupBy("core").agg(F.sum("copies").alias("core_rows")))
@@ -78,26 +84,32 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _with_leaves(distinct: DataFrame, forest: Forest) -> DataFrame:
-    def kernel(vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        cores, order, lists = np.empty(len(vectors), np.int64), [], []
+    """Add each vector's ``core``, the ``leaves`` that it reaches, its ``sketch`` and its ``length``."""
+
+    def kernel(vectors: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        cores, order, lists, sketches = np.empty(len(vectors), np.int64), [], [], []
         for places, units in _by_length(vectors):
             cores[places] = forest.cores(units)
             owners, leaves = forest.route(units).leaves()
             order.append(places)
             lists.append(pa.ListArray.from_arrays(offsets_of(np.bincount(owners)).astype(np.int32), leaves))
-        return cores, pa.concat_arrays(lists).take(np.concatenate(order).argsort())
+            coarse = sketch(units)
+            sketches.append(from_bytes(coarse.ravel(), np.arange(len(coarse) + 1) * coarse.shape[1]))
+        as_given = np.concatenate(order).argsort()
+        return cores, pa.concat_arrays(lists).take(as_given), pa.concat_arrays(sketches).take(as_given)
 
-    return annotate(distinct, F.col("vector"), "core long, leaves array<long>", lambda: kernel)
+    routed = annotate(distinct, F.col("vector"), "core long, leaves array<long>, sketch binary", lambda: kernel)
+    return routed.withColumn("length", F.size("vector"))
 
 
-def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once for every tile in which it is compared: a ``leaf`` and two of its blocks.
+def _tiles(nodes: DataFrame, block_rows: int, *payload: str) -> DataFrame:
+    """Each node's ``payload`` once for every tile in which it is compared: a ``leaf`` and two of its blocks.
 
     An ordinary leaf is one block. A crowded one is dealt into blocks that each hold vectors of one core, or of
     none, and has a tile for every two blocks except those of the same core.
     """
     leaf, core = ["leaf", "length"], F.col("core")
-    placed = nodes.withColumn("length", F.size("vector")).withColumn("leaf", F.explode("leaves"))
+    placed = nodes.withColumn("leaf", F.explode("leaves"))
     in_leaf, blocks = Window.partitionBy(*leaf), F.ceil(F.col("count") / block_rows)
     crowded = materialize(
         placed.groupBy(*leaf, core)
@@ -123,7 +135,29 @@ def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
     paired = dealt.withColumn("block", first + F.pmod(F.xxhash64("node"), own)).withColumn("step", F.explode(steps))
     partner = (first + skipped + F.col("step")) % F.col("all_blocks")
     tile = (F.least("block", partner).alias("low"), F.greatest("block", partner).alias("high"))
-    return paired.select(*leaf, *tile, "block", "node", "copies", core, "vector")
+    return paired.select(*leaf, *tile, "block", "node", core, *payload)
+
+
+def _sides(tile: pa.Table) -> tuple[int, int]:
+    """Where the low block ends and where the high block starts in a tile that is sorted by block."""
+    blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    return np.searchsorted(blocks, low, side="right"), np.searchsorted(blocks, high)
+
+
+def _screen_within_leaves(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Each ``node`` that may have a link beyond its own core, with the ``leaves`` in which it may."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("block")
+        (first_end, second_start), cores = _sides(tile), tile["core"].to_numpy()
+        sketches = to_bytes(tile["sketch"].combine_chunks())[0].reshape(len(tile), -1)
+        groups = np.where(cores >= 0, cores, ~np.arange(len(tile)))
+        suspect = may_link(sketches, groups, slice(first_end), slice(second_start, None), settings.min_cosine)
+        return tile.select(["node", "leaf"]).filter(suspect)
+
+    tiles = _tiles(nodes, settings.block_rows, "sketch").groupBy(_TILE)
+    screened = tiles.applyInArrow(screen, "node binary, leaf long")
+    return screened.groupBy("node").agg(F.collect_set("leaf").alias("leaves"))
 
 
 def _compare_within_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
@@ -131,12 +165,10 @@ def _compare_within_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
-        leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
-        blocks, copies, cores = (tile[name].to_numpy() for name in ("block", "copies", "core"))
+        leaf, copies, cores = tile["leaf"][0].as_py(), tile["copies"].to_numpy(), tile["core"].to_numpy()
         ((_, units),) = _by_length(tile["vector"].combine_chunks())
         routes, groups, links = forest.route(units), UnionFind(len(tile)), np.zeros(len(tile), np.int64)
-        sides = np.searchsorted(blocks, low, side="right"), np.searchsorted(blocks, high)
-        for first, second in _similar_pairs(units, *sides, forest.settings.min_cosine):
+        for first, second in _similar_pairs(units, *_sides(tile), forest.settings.min_cosine):
             uncounted = (cores[first] < 0) | (cores[first] != cores[second])
             first, second = routes.first_met_in(leaf, first[uncounted], second[uncounted])
             np.add.at(links, first, copies[second])
@@ -145,7 +177,7 @@ def _compare_within_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
         roots = tile["node"].take(groups.roots())
         return pa.table({"node": tile["node"], "root": roots, "links": links}).filter(links > 0)
 
-    tiles = _tiles(nodes, forest.settings.block_rows).groupBy("leaf", "length", "low", "high")
+    tiles = _tiles(nodes, forest.settings.block_rows, "copies", "vector").groupBy(_TILE)
     return tiles.applyInArrow(compare, "node binary, root binary, links long")
 
 

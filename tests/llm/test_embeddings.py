@@ -8,6 +8,7 @@ import pytest
 from remitlens.llm import queries
 from remitlens.llm.embeddings import near_duplicate_vectors
 from remitlens.llm.forest import Forest, ForestSettings, to_units
+from remitlens.llm.sketches import may_link, sketch
 from tests.compare import records
 from tests.llm.corpus import least_reachable, sample_rows, table, with_clashes
 from tests.metrics import measure
@@ -47,6 +48,23 @@ def test_the_forest_keeps_its_recall_at_the_depth_for_ten_billion_vectors():
     assert forest.depth >= 25 and met.mean() > 0.97
 
 
+@pytest.mark.parametrize("length", [2, 7, 64, 1535])
+@pytest.mark.parametrize("min_cosine", [-0.9, 0.5, 0.95, 0.99999])
+@pytest.mark.parametrize("power", [1, 5], ids=["even components", "a few large components"])
+def test_sketches_never_rule_out_a_pair_right_at_the_threshold(length, min_cosine, power):
+    rng = np.random.default_rng(4)
+    units = to_units(rng.standard_normal((300, length)) ** power)
+    for pair in np.stack([sketch(units), sketch(at_cosine(units, min_cosine, rng))], axis=1):
+        assert may_link(pair, np.arange(2), slice(1), slice(1, None), min_cosine).all()
+
+
+def test_sketches_rule_out_lone_vectors_and_pairs_within_a_group():
+    units = to_units(np.random.default_rng(5).standard_normal((500, 64)))
+    sketches, groups = sketch(np.concatenate([units, units[:2]])), np.append(np.arange(501), 1)
+    assert np.flatnonzero(may_link(sketches, groups, slice(None), slice(None), 0.95)).tolist() == [0, 500]
+    assert not may_link(sketches, groups, slice(0), slice(None), 0.95).any()
+
+
 def test_crowded_leaves_cores_chains_and_copies_count_each_link_once(spark):
     rng = np.random.default_rng(2)
     scattered = to_units(rng.standard_normal((400, 32)))
