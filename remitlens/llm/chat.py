@@ -18,15 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from remitlens.llm.columns import readable_text
-from remitlens.llm.reply_trees import ReplyTrees
+from remitlens.llm.reply_trees import DEFAULT_PART_TURNS, ReplyTrees
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, END = "<s>", "<|", "|>", "</s>"
 
 # The template's own markers, and instruction markers that many tokenizers reserve.
 CONTROL_STRINGS = (BEGIN, ROLE_OPEN, ROLE_CLOSE, END, "[INST]", "[/INST]")
 
-DEFAULT_PART_TURNS = 512
-
 _ESCAPE_POINTS = [(re.escape(control[0]), re.escape(control[1:])) for control in CONTROL_STRINGS]
 _NEEDS_ESCAPE = "|".join(rf"{first}(?=\\*{rest})" for first, rest in _ESCAPE_POINTS)
 _ESCAPE = re.compile("|".join(rf"\\(?<={first}\\)(?=\\*{rest})" for first, rest in _ESCAPE_POINTS))
@@ -68,16 +66,15 @@ def format_reply_trees(
         F.lit(ROLE_CLOSE + "\n"),
     )
     part = [*_CONVERSATION, "path_score", "part", "parts"]
-    turns = trees.best_paths(branches).withColumns(
+    turns = trees.best_paths(branches, part_turns).withColumns(
         {
-            "part": F.floor(F.col("position") / part_turns),
             "parts": F.ceil(F.col("n_turns") / part_turns),
             "header": header,
             "text": escape(readable_text("text")),
         }
     )
     rendered = F.concat("header", "text", F.lit(END + "\n"))
-    so_far = Window.partitionBy(*_CONVERSATION, "part").orderBy("position")
+    so_far = Window.partitionBy(*_CONVERSATION, "part", "parts").orderBy("position")
     placed = turns.withColumn("end", F.sum(F.length(rendered)).over(so_far) - len(END + "\n"))
     in_order = F.sort_array(F.collect_list(F.struct("end", rendered.alias("turn"))))
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")

@@ -1,14 +1,14 @@
 """Choosing the best conversations in trees of replies.
 
-Paths are found by self-joins on the links alone; the texts are joined once, at the end. Each join doubles the
-distance that a message can see upwards, so a thread of a million replies takes twenty of them, and no tree is
-ever gathered in one task.
+Paths are found by self-joins on the links alone; the texts meet them once, at the end. Each join doubles the
+distance that a message can see upwards, so a thread of a million replies takes twenty of them, and no large tree
+is ever gathered in one task.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
@@ -16,6 +16,9 @@ from remitlens.llm.columns import text_or_empty, typed_as_stored
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import first_per_key, top_per_key, with_running_totals
+from remitlens.plans.sizing import broadcast_if_small
+
+DEFAULT_PART_TURNS = 512
 
 _MESSAGE = ["tree", "message_id"]
 _CONTENT = ["tree", "content"]
@@ -51,18 +54,20 @@ class ReplyTrees:
         Every row stays, repeated ones too. Rows without a turn come last, and those with the same turn are ordered
         by role, by their opening words and by a hash of their text.
         """
-        text = text_or_empty("text")
-        order = (F.isnull("turn"), "turn", text_or_empty("role"), F.left(text, F.lit(_OPENING_CHARS)), F.xxhash64(text))
-        contents = turns.select(_tree(), F.struct(*order).alias("content"), "role", "text")
-        numbered = with_running_totals(contents.drop("role", "text"), {"message_id": F.lit(1)}, ["content"], ["tree"])
+        role, text = text_or_empty("role"), text_or_empty("text")
+        content = F.struct("turn", role.alias("role"), F.xxhash64(text).alias("text")).alias("content")
+        order = F.struct(F.isnull("turn"), "turn", role, F.left(text, F.lit(_OPENING_CHARS))).alias("order")
+        unnumbered = turns.select(_tree(), order, content)
+        numbered = with_running_totals(unnumbered, {"message_id": F.lit(1)}, ["order", "content"], ["tree"])
         links = numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
-        return cls(links, contents)
+        return cls(links.drop("order"), turns.select(_tree(), content, "role", "text"))
 
-    def best_paths(self, branches: int = 1) -> DataFrame:
+    def best_paths(self, branches: int = 1, part_turns: int = DEFAULT_PART_TURNS) -> DataFrame:
         """The messages on the ``branches`` best root-to-leaf paths of each tree.
 
         Returns ``conv_id``, ``branch`` (from 1, by mean score, ties by the leaf's id), ``path_score``, ``n_turns``,
-        ``position`` (from 0), ``role`` and ``text``.
+        ``position`` (from 0), ``part``, ``role`` and ``text``. Every ``part_turns`` positions are one part, and the
+        result is partitioned by ``conv_id`` and ``part``, so grouping by them does not move the texts again.
         """
         links = materialize(self.links)
         rooted, jumps = _climb(links)
@@ -73,9 +78,29 @@ class ReplyTrees:
         for level, jump in reversed(list(enumerate(jumps))):
             steps = _add_ancestors(steps, jump, 2**level)
 
-        paths = materialize(steps.join(links.select(*_MESSAGE, "content"), _MESSAGE))
-        turns = paths.join(first_per_key(typed_as_stored(self.contents, *_CONTENT), _CONTENT, ["role"]), _CONTENT)
-        return turns.select("tree.conv_id", "branch", "path_score", "n_turns", "position", "role", "text")
+        named = steps.join(links.select(*_MESSAGE, "content"), _MESSAGE).drop("message_id")
+        paths = materialize(named.withColumn("part", F.floor(F.col("position") / part_turns)))
+        # A join would be partitioned by the content too, which would scatter the turns of a part.
+        return (
+            paths.unionByName(self._contents_by_part(paths, part_turns), allowMissingColumns=True)
+            .withColumn("conv_id", F.col("tree.conv_id"))
+            .repartition("conv_id", "part")
+            .withColumn("said", F.min("said").over(Window.partitionBy("conv_id", "part", "content")))
+            .where("position IS NOT NULL")
+            .select("conv_id", "branch", "path_score", "n_turns", "position", "part", "said.*")
+        )
+
+    def _contents_by_part(self, paths: DataFrame, part_turns: int) -> DataFrame:
+        """What each content ``said``, addressed to every ``part`` of the ``paths`` that may need it.
+
+        A tree that fits one part needs no lookup. In a larger one, copies and messages on no path are left behind.
+        """
+        contents = typed_as_stored(self.contents, *_CONTENT).select(*_CONTENT, F.struct("role", "text").alias("said"))
+        sizes = contents.groupBy("tree").count()
+        large = broadcast_if_small(materialize(sizes.where(F.col("count") > part_turns).select("tree")))
+        wanted = paths.join(large, "tree", "left_semi").select(*_CONTENT, "part").distinct()
+        looked_up = first_per_key(contents.join(large, "tree", "left_semi"), _CONTENT, ["said"]).join(wanted, _CONTENT)
+        return contents.join(large, "tree", "left_anti").withColumn("part", F.lit(0)).unionByName(looked_up)
 
 
 def _tree() -> Column:

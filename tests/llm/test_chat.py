@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import defaultdict
 from itertools import product
 
 from remitlens.llm import chat
@@ -96,5 +97,21 @@ def test_a_long_conversation_comes_in_parts_and_is_read_back_whole(spark):
     assert (digests[1]["loss_chars"], digests[1]["loss_sha256"]) == (len(trained), sha256(trained))
 
 
+def test_branches_are_formatted_alike_whether_or_not_their_tree_fits_one_part(spark):
+    bushy = [(1, node, node // 2 or None, "user", f"reply {node}", float(node % 7)) for node in range(1, 64)]
+    copies = [(2, 1, None, "assistant", "again", 0.0)] * 40
+    trees = ReplyTrees.of_messages(table(spark, MESSAGES, [*bushy, *copies, (3, 1, None, "user", "alone", 0.0)]))
+
+    def conversations(part_turns: int) -> dict[tuple, str]:
+        joined = defaultdict(str)
+        for row in records(chat.format_reply_trees(trees, branches=3, part_turns=part_turns).orderBy("part")):
+            joined[row["conv_id"], row["branch"]] += row["formatted"]
+        return joined
+
+    whole = conversations(part_turns=100)
+    assert sorted(len(chat.parse(text)) for text in whole.values()) == [1, 1, 6, 6, 6]
+    assert conversations(part_turns=4) == whole
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert records(chat.read_back(chat.format_reply_trees(ReplyTrees.of_turns(table(spark, TURNS, []))))) == []
