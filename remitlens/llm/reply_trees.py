@@ -71,8 +71,7 @@ class ReplyTrees:
         """
         links = materialize(self.links)
         rooted, jumps = _climb(links)
-        answered = links.select("tree", F.col("parent_id").alias("message_id")).distinct()
-        leaves = rooted.join(answered, _MESSAGE, "left_anti").withColumn("path_score", F.expr("score / n_turns"))
+        leaves = _unanswered(rooted, links).withColumn("path_score", F.expr("score / n_turns"))
         chosen = top_per_key(leaves, ["tree"], [F.desc("path_score"), "message_id"], branches, "branch")
         steps = chosen.select(*_MESSAGE, "branch", "path_score", "n_turns", (F.col("n_turns") - 1).alias("position"))
         for level, jump in reversed(list(enumerate(jumps))):
@@ -135,6 +134,15 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         )
 
 
+def _unanswered(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``messages`` that are nobody's parent.
+
+    The optimizer would push an anti-join into each table of a union, and sort all parents again for every one.
+    """
+    parents = links.selectExpr("tree", "parent_id AS message_id").distinct().withColumn("answered", F.lit(True))
+    return messages.join(parents, _MESSAGE, "left").where("answered IS NULL").drop("answered")
+
+
 def _add_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
     """``steps``, and for each the step that lies ``distance`` before it on its path, if there is one."""
     own = F.struct("message_id", "position")
