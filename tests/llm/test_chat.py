@@ -2,9 +2,12 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from remitlens.llm import chat
 from remitlens.llm.reply_trees import ReplyTrees
 from tests.compare import by_key, records
@@ -113,5 +116,20 @@ def test_branches_are_formatted_alike_whether_or_not_their_tree_fits_one_part(sp
     assert conversations(part_turns=4) == whole
 
 
+def test_only_the_texts_of_large_trees_are_shuffled_twice(spark, capsys):
+    chat.format_reply_trees(ReplyTrees.of_turns(table(spark, TURNS, [(1, 0, "user", "hi")]))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    with_texts = [columns for columns in shuffled if re.search(r"\b(said|text|formatted)#", columns)]
+    assert ["part#" in columns for columns in with_texts] == [False, True]
+
+
+def test_copies_and_unchosen_replies_of_a_large_tree_do_not_reach_its_part(spark):
+    replies = [(1, node, 0, "assistant", f"reply {node}", float(node)) for node in range(1, 1000)]
+    trees = ReplyTrees.of_messages(table(spark, MESSAGES, [(1, 0, None, "user", "question", 0.0)] * 1000 + replies))
+    assert paths_of(trees.best_paths()) == {(1, 1): ["question", "reply 999"]}
+    chosen = trees.links.where("message_id IN (0, 999)").withColumn("part", F.lit(0))
+    assert trees._contents_by_part(chosen, part_turns=512).count() == 2
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert records(chat.read_back(chat.format_reply_trees(ReplyTrees.of_turns(table(spark, TURNS, []))))) == []
