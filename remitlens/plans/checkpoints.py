@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -70,6 +72,22 @@ def release(*tables: DataFrame) -> None:
         file_system.cancelDeleteOnExit(own_folder)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose tables are released when the block ends, even by an error."""
+    tables: list[DataFrame] = []
+
+    def store(df: DataFrame) -> DataFrame:
+        table = materialize(df)
+        tables.append(table)
+        return table
+
+    try:
+        yield store
+    finally:
+        release(*tables)
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="remitlens-", ignore_cleanup_errors=True)
