@@ -5,6 +5,7 @@ distance that a message can see upwards, so a thread of a million replies takes
 is ever gathered in one task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
 from remitlens.llm.columns import text_or_empty, typed_as_stored
-from remitlens.plans.checkpoints import materialize
+from remitlens.plans.checkpoints import materialize, scratch_tables
 from remitlens.plans.joins import join_skewed
 from remitlens.plans.ranking import first_per_key, top_per_key, with_running_totals
 from remitlens.plans.sizing import broadcast_if_small
@@ -22,6 +23,7 @@ DEFAULT_PART_TURNS = 512
 
 _MESSAGE = ["tree", "message_id"]
 _CONTENT = ["tree", "content"]
+_PATH = ["tree", "branch", "path_score", "n_turns"]
 _OPENING_CHARS = 32
 
 
@@ -69,16 +71,14 @@ class ReplyTrees:
         ``position`` (from 0), ``part``, ``role`` and ``text``. Every ``part_turns`` positions are one part, and the
         result is partitioned by ``conv_id`` and ``part``, so grouping by them does not move the texts again.
         """
-        links = materialize(self.links)
-        rooted, jumps = _climb(links)
-        leaves = _unanswered(rooted, links).withColumn("path_score", F.expr("score / n_turns"))
-        chosen = top_per_key(leaves, ["tree"], [F.desc("path_score"), "message_id"], branches, "branch")
-        steps = chosen.select(*_MESSAGE, "branch", "path_score", "n_turns", (F.col("n_turns") - 1).alias("position"))
-        for level, jump in reversed(list(enumerate(jumps))):
-            steps = _add_ancestors(steps, jump, 2**level)
-
-        named = steps.join(links.select(*_MESSAGE, "content"), _MESSAGE).drop("message_id")
-        paths = materialize(named.withColumn("part", F.floor(F.col("position") / part_turns)))
+        with scratch_tables() as store:
+            links = store(self.links)
+            rooted, jumps = _climb(links, store)
+            leaves = _unanswered(rooted, links).withColumn("path_score", F.expr("score / n_turns"))
+            chosen = top_per_key(leaves, ["tree"], [F.desc("path_score"), "message_id"], branches, "branch")
+            ends = store(chosen.select(*_PATH, "message_id", (F.col("n_turns") - 1).alias("position")))
+            named = _walk_back(ends, jumps).join(links.select(*_MESSAGE, "content"), _MESSAGE).drop("message_id")
+            paths = materialize(named.withColumn("part", F.floor(F.col("position") / part_turns)))
         # A join would be partitioned by the content too, which would scatter the turns of a part.
         return (
             paths.unionByName(self._contents_by_part(paths, part_turns), allowMissingColumns=True)
@@ -107,9 +107,11 @@ def _tree() -> Column:
     return F.struct("conv_id").alias("tree")
 
 
-def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
     """Per message, the ``n_turns`` and total ``score`` of its path from a root; and for each ``k``, the messages
     that may have an ``ancestor`` 2 ** k steps up, with that ancestor.
+
+    A tree leaves the joins once all its messages have arrived, so one deep thread does not keep the others moving.
     """
     one = F.lit(1).cast("long").alias("n_turns")
     latest = links.select(*_MESSAGE, F.col("parent_id").alias("ancestor"), one, "score")
@@ -117,14 +119,15 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while True:
         arrived.append(latest.where(F.col("ancestor").isNull()))
         climbing = latest.where(F.col("ancestor").isNotNull())
-        before, climbers = climbers, climbing.count()
+        unfinished = store(climbing.groupBy("tree").count())
+        before, climbers = climbers, unfinished.agg(or_zero(F.sum("count"))).first()[0]
         # In a tree every doubling brings some message to its root, so without progress only cycles are left.
         if climbers in (0, before):
             return reduce(DataFrame.union, arrived), jumps
         jumps.append(climbing.select(*_MESSAGE, "ancestor"))
-        everyone = reduce(DataFrame.union, arrived, climbing)
-        above = everyone.toDF("tree", "ancestor", "onward", "more_turns", "more_score")
-        latest = materialize(
+        waiting = reduce(DataFrame.union, arrived).join(broadcast_if_small(unfinished), "tree").drop("count")
+        above = climbing.union(waiting).toDF("tree", "ancestor", "onward", "more_turns", "more_score")
+        latest = store(
             join_skewed(climbing, above, ["tree", "ancestor"], "left").select(
                 *_MESSAGE,
                 F.col("onward").alias("ancestor"),
@@ -143,9 +146,17 @@ def _unanswered(messages: DataFrame, links: DataFrame) -> DataFrame:
     return messages.join(parents, _MESSAGE, "left").where("answered IS NULL").drop("answered")
 
 
+def _walk_back(ends: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Every step of the paths with these ``ends``. A path joins in at the longest jump that fits into it."""
+    steps = ends.limit(0)
+    for level, jump in reversed(list(enumerate(jumps))):
+        joining = ends.where(F.shiftright("position", level) == 1)
+        steps = _add_ancestors(steps.union(joining), jump, 2**level)
+    return steps.union(ends.where("position = 0"))
+
+
 def _add_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
     """``steps``, and for each the step that lies ``distance`` before it on its path, if there is one."""
     own = F.struct("message_id", "position")
     earlier = F.struct(F.col("ancestor").alias("message_id"), (F.col("position") - distance).alias("position"))
-    path = ("tree", "branch", "path_score", "n_turns")
-    return steps.join(jump, _MESSAGE, "left").select(*path, F.inline(F.array(own, earlier))).where("position >= 0")
+    return steps.join(jump, _MESSAGE, "left").select(*_PATH, F.inline(F.array(own, earlier))).where("position >= 0")

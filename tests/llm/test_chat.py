@@ -12,6 +12,7 @@ from remitlens.llm import chat
 from remitlens.llm.reply_trees import ReplyTrees
 from tests.compare import by_key, records
 from tests.llm.corpus import ODD_TEXTS, table, with_clashes
+from tests.metrics import measure
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -131,5 +132,18 @@ def test_copies_and_unchosen_replies_of_a_large_tree_do_not_reach_its_part(spark
     assert trees._contents_by_part(chosen, part_turns=512).count() == 2
 
 
+def test_one_deep_thread_does_not_keep_the_short_ones_in_the_joins(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def thread(tree: int, turns: int) -> list[tuple]:
+        return [(tree, turn, turn - 1 if turn else None, "user", "hi", 0.0) for turn in range(turns)]
+
+    def rows_shuffled(rows: list[tuple]) -> int:
+        return sum(measure(spark, ReplyTrees.of_messages(table(spark, MESSAGES, rows)).best_paths).shuffled)
+
+    short = [row for tree in range(5_000) for row in thread(tree, 2)]
+    assert rows_shuffled(short + thread(-1, 32)) - rows_shuffled(short) < len(short) / 5
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert records(chat.read_back(chat.format_reply_trees(ReplyTrees.of_turns(table(spark, TURNS, []))))) == []
