@@ -118,7 +118,12 @@ def judge(measured: DataFrame, rules: QualityRules = QualityRules(), origin: str
     out the text if it is not needed afterwards. A hot host is aggregated map-side, and is split by adaptive
     execution if the verdicts are too many to broadcast.
     """
-    return _with_verdicts(materialize(_with_failures(measured, rules, origin)), rules)
+    checked = materialize(_with_failures(measured, rules, origin).drop("host_failure_rate", "host_rejected"))
+    verdicts = host_verdicts(checked, rules).select("host", "host_failure_rate", "host_rejected")
+    rejected = is_true("host_rejected")
+    return checked.join(broadcast_if_small(verdicts), "host", "left").withColumns(
+        {"host_rejected": rejected, "kept": (F.size("failed_rules") == 0) & ~rejected}
+    )
 
 
 def keep_good_documents(
@@ -127,22 +132,17 @@ def keep_good_documents(
     """The rows of ``docs`` that :func:`judge` keeps, unchanged.
 
     The texts are measured twice, for the hosts and for themselves, which saves storing a copy of the corpus.
+    Only the names of rejected hosts are joined back, so no text is shuffled while those fit a broadcast.
     """
     measured = with_signals(docs.select(F.struct("*").alias("row")), f"row.{text}")
-    return _with_verdicts(_with_failures(measured, rules, f"row.{origin}"), rules).where("kept").select("row.*")
+    checked = _with_failures(measured, rules, f"row.{origin}")
+    rejected = materialize(host_verdicts(checked, rules).where("host_rejected").select("host"))
+    passed = checked.where(F.size("failed_rules") == 0)
+    return passed.join(broadcast_if_small(rejected), "host", "left_anti").select("row.*")
 
 
 def _with_failures(measured: DataFrame, rules: QualityRules, origin: str) -> DataFrame:
-    own = {"host": host_of(origin), "failed_rules": names_that_hold(rules.failures())}
-    return measured.withColumns(own).drop("host_failure_rate", "host_rejected")
-
-
-def _with_verdicts(checked: DataFrame, rules: QualityRules) -> DataFrame:
-    verdicts = host_verdicts(checked, rules).select("host", "host_failure_rate", "host_rejected")
-    rejected = is_true("host_rejected")
-    return checked.join(broadcast_if_small(verdicts), "host", "left").withColumns(
-        {"host_rejected": rejected, "kept": (F.size("failed_rules") == 0) & ~rejected}
-    )
+    return measured.withColumns({"host": host_of(origin), "failed_rules": names_that_hold(rules.failures())})
 
 
 def _measure_all(texts: pa.Array) -> zip:

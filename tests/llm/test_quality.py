@@ -1,5 +1,7 @@
 """Signals equal their SQL, rules hold at their boundaries, and host rates are shrunk before they are judged."""
 
+from functools import partial
+
 import duckdb
 import numpy as np
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from remitlens.llm import quality, queries
 from tests.compare import assert_same_rows, by_key, records
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table, with_clashes
+from tests.metrics import measure
 
 
 @pytest.mark.parametrize("texts", [None, ODD_TEXTS, []], ids=["sample", "odd", "empty"])
@@ -63,3 +66,11 @@ def test_a_large_bad_host_is_rejected_but_a_small_unlucky_one_is_not(spark):
     rates = quality.judge(quality.with_signals(docs)).select("host", "host_failure_rate").distinct()
     rate = by_key(rates, "host", "host_failure_rate")
     assert 0.05 < rate["site0.example"] < rate["tiny.example"] < 0.5 < rate["spam.example"] < 0.9 and rate[None] is None
+
+
+def test_no_text_is_shuffled_though_the_good_hosts_are_too_many_to_broadcast(spark, set_conf, monkeypatch):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(quality, "broadcast_if_small", partial(quality.broadcast_if_small, limit_bytes=4096))
+    docs = table(spark, DOCUMENTS, [(n, prose(n), "en", f"site{n}.example", None) for n in range(2000)])
+    kept = quality.keep_good_documents(docs)
+    assert sum(measure(spark, kept.toArrow).shuffled) == 0 and kept.count() == 2000
