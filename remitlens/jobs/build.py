@@ -3,7 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Container, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from remitlens.jobs.ingest import warehouse_lookups
 from remitlens.operators import facts, kpis, staging
-from remitlens.plans.checkpoints import materialize
 from remitlens.plans.concurrency import background
 from remitlens.sources.warehouse import Warehouse, control_totals
 
@@ -24,7 +23,7 @@ log = logging.getLogger(__name__)
 class Model:
     """A table derived from those before it; ``amount`` is the column of its control total.
 
-    A small model that reads only views can get a ``head_start``: it is computed alongside the stored
+    A stored model that reads only views can get a ``head_start``: it is written alongside the stored
     models before it, but enters the warehouse only when its turn comes.
     """
 
@@ -112,27 +111,34 @@ def build(
             raise ModelError(model.name) from error
         seconds[model.name] += time.monotonic() - started
 
-    def compute_ahead(model: Model) -> DataFrame:
+    def prepare(model: Model) -> None:
         with working_on(model):
-            return materialize(model.query(warehouse))
+            warehouse.prepare(model.name, model.query(warehouse), model.amount)
 
-    def replace(model: Model, computed: DataFrame | None = None) -> None:
+    def replace(model: Model) -> None:
         with working_on(model):
-            rows = model.query(warehouse) if computed is None else computed
-            if model.is_stored:
-                warehouse.store(model.name, rows, model.amount)
+            if not model.is_stored:
+                warehouse.expose(model.name, model.query(warehouse))
+            elif model.head_start:
+                warehouse.publish(model.name)
             else:
-                warehouse.expose(model.name, rows)
+                warehouse.store(model.name, model.query(warehouse), model.amount)
         log.info("built %s in %.2f s", model.name, seconds[model.name])
         on_built(model.name)
 
     views = list(takewhile(lambda model: not model.is_stored, models))
     for model in views:
         replace(model)
-    with background(warehouse.spark) as start:
-        ahead = {model.name: start(partial(compute_ahead, model)) for model in models if model.head_start}
+    with ExitStack() as drafts, background(warehouse.spark) as start:
+        ahead = {}
+        for model in models:
+            if model.is_stored and model.head_start:
+                drafts.enter_context(warehouse.drafting(model.name))
+                ahead[model.name] = start(partial(prepare, model))
         for model in models[len(views) :]:
-            replace(model, ahead[model.name].result() if model.head_start else None)
+            if model.name in ahead:
+                ahead[model.name].result()
+            replace(model)
     return seconds
 
 

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from os import PathLike
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 Location = str | PathLike
 
@@ -97,27 +98,55 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_table(df: DataFrame, folder: Location, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create or replace ``table`` in ``folder`` and return a scan of it. Raises :class:`TableWriteError`.
+class Draft:
+    """The next version of a table. It is written beside the table, which stays readable until it is published.
 
-    The rows are written beside the table, which stays readable meanwhile and is then swapped by two renames.
-    The previous version is kept under ``_retired``, for going back and until the storage's retention expires it.
+    Both steps raise :class:`TableWriteError`. Closing a draft that was not published discards it.
     """
-    spark, path = df.sparkSession, table_path(folder, table)
-    version = f"{table}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged, retired = child(folder, STAGING, version), child(folder, RETIRED, version)
-    try:
-        parquet_writer(df).save(staged, partitionBy=list(partition_by) or None)
-        if exists(spark, path):
-            move(spark, path, retired)
-        move(spark, staged, path)
-    except Exception as error:
-        if exists(spark, retired):
-            move(spark, retired, path)
-        file_system, own_folder = resolve(spark, staged)
+
+    def __init__(self, spark: SparkSession, folder: Location, table: str):
+        self.spark, self.folder, self.table = spark, folder, table
+        version = f"{table}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._staged, self._retired = child(folder, STAGING, version), child(folder, RETIRED, version)
+        self._schema: StructType | None = None
+
+    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Compute and store the rows."""
+        try:
+            parquet_writer(df).save(self._staged, partitionBy=list(partition_by) or None)
+        except Exception as error:
+            raise TableWriteError(self.table, self.folder) from error
+        self._schema = df.schema
+
+    def publish(self) -> DataFrame:
+        """Swap the written rows in by two renames, and return a scan of them.
+
+        The previous version is kept under ``_retired``, for going back and until the storage's retention expires it.
+        """
+        if self._schema is None:
+            raise TableWriteError(self.table, self.folder)
+        spark, path = self.spark, table_path(self.folder, self.table)
+        try:
+            if exists(spark, path):
+                move(spark, path, self._retired)
+            move(spark, self._staged, path)
+        except Exception as error:
+            if exists(spark, self._retired):
+                move(spark, self._retired, path)
+            raise TableWriteError(self.table, self.folder) from error
+        return spark.read.schema(self._schema).parquet(path)
+
+    def close(self) -> None:
+        """Remove whatever this draft wrote and did not publish."""
+        file_system, own_folder = resolve(self.spark, self._staged)
         file_system.delete(own_folder, True)
-        raise TableWriteError(table, folder) from error
-    written = spark.read.schema(df.schema).parquet(path)
+
+
+def write_table(df: DataFrame, folder: Location, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Create or replace ``table`` in ``folder`` by way of a :class:`Draft`, and return a scan of it."""
+    with closing(Draft(df.sparkSession, folder, table)) as draft:
+        draft.write(df, partition_by)
+        written = draft.publish()
     return written.select(*df.columns) if partition_by else written
 
 

@@ -33,6 +33,7 @@ class Warehouse:
         self.folder = str(folder)
         self._status_file = storage.child(folder, "_STATUS")
         self._open: dict[str, DataFrame] = {}
+        self._drafts: dict[str, storage.Draft] = {}
 
     def path(self, name: str) -> str:
         """Where the stored table ``name`` lives."""
@@ -44,10 +45,29 @@ class Warehouse:
         The rows and the dollars in their column ``amount`` are counted as they are written, and logged. If the
         write fails, :class:`~remitlens.sources.storage.TableWriteError` is raised and the table is unchanged.
         """
+        with self.drafting(name):
+            self.prepare(name, df, amount)
+            return self.publish(name)
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[None]:
+        """A block in which a table can be prepared early and published in its turn, or else is discarded."""
+        self._drafts[name] = storage.Draft(self.spark, self.folder, name)
+        try:
+            yield
+        finally:
+            self._drafts.pop(name).close()
+
+    def prepare(self, name: str, df: DataFrame, amount: str | None = None) -> None:
+        """The first half of :meth:`store`: write the rows and log their totals, unseen by readers."""
         totals = Observation()
-        stored = self._open[name] = storage.write_table(df.observe(totals, *_totals(amount)), self.folder, name)
+        self._drafts[name].write(df.observe(totals, *_totals(amount)))
         log.info("stored %s: %s", name, totals.get)
-        return stored
+
+    def publish(self, name: str) -> DataFrame:
+        """The second half of :meth:`store`: let the prepared rows replace the table."""
+        self._open[name] = self._drafts[name].publish()
+        return self._open[name]
 
     def attach(self, name: str, df: DataFrame) -> DataFrame:
         """Let ``df`` stand for the table ``name`` in this process, without storing it."""

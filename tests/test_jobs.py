@@ -17,12 +17,13 @@ from remitlens.jobs.export import FEED, export_feed, publish_feed, read_feed
 from remitlens.jobs.ingest import ingest
 from remitlens.jobs.report import ALERTS, raised_alerts, refresh_dashboard
 from remitlens.jobs.score import score
+from remitlens.plans.checkpoints import scratch_tables
 from remitlens.queries import audits, dashboard, detection
 from remitlens.queries.catalog import sql_statements
 from remitlens.sources.database import Database
 from remitlens.sources.inputs import Inputs
 from remitlens.sources.schemas import LABEL_COLUMNS, SCHEMAS, SchemaError
-from remitlens.sources.storage import TableWriteError
+from remitlens.sources.storage import TableWriteError, exists
 from remitlens.sources.warehouse import UnfinishedRunError, Warehouse
 from remitlens.streaming.remits import DailyDenials, DenialFeedback
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, records, sql_records
@@ -130,6 +131,25 @@ def test_nothing_is_built_after_a_failed_model(spark, small_dir, tmp_path, faili
     assert not (tmp_path / "exports").exists()
 
 
+def test_a_prepared_table_is_unseen_until_published_and_else_discarded(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.store("numbers", spark.range(3))
+    with warehouse.drafting("numbers"):
+        with pytest.raises(TableWriteError):
+            warehouse.publish("numbers")
+        warehouse.prepare("numbers", spark.range(5))
+        assert Warehouse(spark, tmp_path)["numbers"].count() == 3
+    assert warehouse["numbers"].count() == 3 and list((tmp_path / "_staging").iterdir()) == []
+
+
+def test_scratch_tables_are_freed_even_after_an_error(spark):
+    with pytest.raises(ZeroDivisionError), scratch_tables() as store:
+        files = store(spark.range(3)).inputFiles()
+        assert files and all(exists(spark, file) for file in files)
+        raise ZeroDivisionError
+    assert not any(exists(spark, file) for file in files)
+
+
 def test_a_stopped_run_keeps_the_old_feed_and_a_rerun_replaces_everything(spark, messy_dir, small_dir, tmp_path):
     def run(data_dir: str, **options) -> None:
         run_daily(Inputs(spark, data_dir), Warehouse(spark, tmp_path / "warehouse"), tmp_path / "exports", **options)
