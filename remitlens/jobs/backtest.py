@@ -13,7 +13,7 @@ from remitlens.operators.injection import ERROR_RATE
 from remitlens.operators.rules import first_cause
 from remitlens.plans.checkpoints import materialize, release
 from remitlens.plans.concurrency import run_concurrently
-from remitlens.plans.joins import join_skewed
+from remitlens.plans.joins import join_sparse
 from remitlens.sources.storage import Location, write_table
 
 log = logging.getLogger(__name__)
@@ -21,6 +21,11 @@ log = logging.getLogger(__name__)
 
 def clean_claim_ids(models: DenialModels) -> DataFrame:
     """The dated claims that were delivered once, answered once, repeat no other, and break no rule."""
+    return _vetted_ids(models).where("is_clean").select("claim_id")
+
+
+def _vetted_ids(models: DenialModels) -> DataFrame:
+    """Every claim id of the claims and the remits, and whether it ``is_clean``."""
     # A resubmission is never clean, so the rules need to judge each row only by its own values.
     evidence = detection.claim_evidence(models.stg_claims, models.lookups, None)
     denials = models.fct_denials.withColumn("is_resubmission", F.lit(False))
@@ -37,7 +42,7 @@ def clean_claim_ids(models: DenialModels) -> DataFrame:
         .groupBy("claim_id")
         .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
     )
-    return counts.where("claims = 1 AND remits = 1 AND sound = 1 AND flagged = 0").select("claim_id")
+    return counts.selectExpr("claim_id", "claims = 1 AND remits = 1 AND sound = 1 AND flagged = 0 AS is_clean")
 
 
 def backtest(
@@ -49,11 +54,15 @@ def backtest(
     tables, whose names no input has. The user's tables are only read, and detection sees no label.
     """
     spark = models.claims.sparkSession
-    clean_ids = materialize(clean_claim_ids(models))
-    labels = write_table(injection.draw_labels(clean_ids, rate, seed), folder, "backtest_labels")
+    ids = materialize(_vetted_ids(models))
+    labels = write_table(injection.draw_labels(ids.where("is_clean"), rate, seed), folder, "backtest_labels")
+
+    def clean_rows(rows: DataFrame) -> DataFrame:
+        # Most claims are clean, so fewer rows move if the others are taken out.
+        return join_sparse(rows.where("claim_id IS NOT NULL"), ids.where("NOT is_clean"), "claim_id", "left_anti")
 
     def alter_claims() -> DataFrame:
-        clean = join_skewed(models.claims, clean_ids, "claim_id", "left_semi")
+        clean = clean_rows(models.claims)
         faulty = materialize(injection.plant_errors(clean, labels, models.lookups, seed).drop("injected_error"))
         altered = injection.plant_duplicates(faulty, labels, seed=seed)
         stored = write_table(altered.select(*models.claims.columns), folder, "backtest_claims")
@@ -61,12 +70,12 @@ def backtest(
         return stored
 
     def alter_remits() -> DataFrame:
-        clean = join_skewed(models.remits, clean_ids, "claim_id", "left_semi")
+        clean = clean_rows(models.remits)
         altered = injection.plant_denials(clean, labels, seed=seed)
         return write_table(altered.select(*models.remits.columns), folder, "backtest_remits")
 
     claims, remits = run_concurrently(spark, alter_claims, alter_remits)
-    release(clean_ids)
+    release(ids)
     clean_claims, injected_claims = labels.agg(F.count("*"), F.count_if("is_preventable")).first()
     log.info("backtest data written to %s: clean=%d injected=%d", folder, clean_claims, injected_claims)
 

@@ -15,7 +15,6 @@ from remitlens.operators import detection, duplicates, facts, kpis, measures, st
 from remitlens.operators.rules import STANDARD_RULES, Rules
 from remitlens.operators.staging import LOOKUP_TABLES, Lookups
 from remitlens.plans.checkpoints import materialize
-from remitlens.plans.concurrency import run_concurrently
 from remitlens.sources.inputs import Inputs
 
 
@@ -81,10 +80,18 @@ class DenialModels(ClaimModels):
         """Remit rows with the text of their reason code."""
         return staging.stage_remits(self.remits, self.reasons)
 
+    @cached_property
+    def _refusals(self) -> DataFrame:
+        return materialize(self.remits.where("denial_flag").select("claim_id", "denial_flag"))
+
+    @cached_property
+    def _possibly_denied(self) -> DataFrame:
+        return facts.possibly_denied(self.claims, self._refusals)
+
     @cached_property
     def fct_denials(self) -> DataFrame:
-        """Each denial with its claim."""
-        return facts.denial_facts(self.claims, self.remits, self.lookups, self.reasons)
+        """Each denial with its claim. The denied ids are found on first use."""
+        return facts.denial_facts(self._possibly_denied, self.remits, self.lookups, self.reasons)
 
     @cached_property
     def fct_leakage(self) -> DataFrame:
@@ -100,16 +107,13 @@ class DenialModels(ClaimModels):
     def denial_evidence(self) -> DataFrame:
         """Denials with all that the rules read.
 
-        On first use the claims are passed over twice, side by side: for the denied rows and for the repeated
-        visits. Everything after that works on those two far smaller tables.
+        On first use the claims are passed over twice: for the denied rows, and for the other rows of their
+        visits. Hardly any others are shuffled, and everything after that works on two far smaller tables.
         """
-        pairs, visits = run_concurrently(
-            self.claims.sparkSession,
-            lambda: materialize(facts.pair_denials(self.claims, self.remits)),
-            lambda: materialize(duplicates.repeated_visits(self.stg_claims)),
-        )
+        pairs = materialize(facts.pair_denials(self._possibly_denied, self.remits))
         staged = staging.with_lookup_attributes(pairs.withColumn("service_date", day_of("service_date")), self.lookups)
-        resubmissions = duplicates.denied_resubmissions(staged, self.remits, visits)
+        visits = materialize(duplicates.denied_visits(self.stg_claims, staged))
+        resubmissions = duplicates.denied_resubmissions(staged, self._refusals, visits)
         return detection.denial_evidence(pairs, resubmissions, self.lookups, self.reasons)
 
     @cached_property

@@ -19,6 +19,7 @@ from remitlens.functions.money import cents
 from remitlens.plans.checkpoints import materialize
 from remitlens.plans.filters import KEY_HASH, drop_lone_rows
 from remitlens.plans.joins import join_skewed
+from remitlens.plans.key_filter import KeyFilter
 from remitlens.plans.ranking import first_per_key, with_running_totals
 
 VISIT = ("patient_id", "payer_id", "cpt_code", "service_date")
@@ -36,7 +37,9 @@ def submission_order() -> Column:
 
 def original_rows(stg_claims: DataFrame) -> DataFrame:
     """The original of every visit, even if it was billed only once."""
-    return first_per_key(stg_claims, [F.xxhash64(*VISIT), *VISIT], [submission_order()])
+    repeats = KeyFilter.of_repeats(stg_claims, VISIT)
+    earliest = first_per_key(repeats.passed(stg_claims), [F.xxhash64(*VISIT), *VISIT], [submission_order()])
+    return earliest.unionByName(repeats.stopped(stg_claims))
 
 
 def repeated_visits(stg_claims: DataFrame) -> DataFrame:
@@ -49,16 +52,22 @@ def repeated_visits(stg_claims: DataFrame) -> DataFrame:
     )
 
 
+def denied_visits(stg_claims: DataFrame, denials: DataFrame) -> DataFrame:
+    """At least those :func:`repeated_visits` that have a row in the denial fact. Few other claims are shuffled."""
+    return repeated_visits(KeyFilter.of(denials, VISIT).passed(stg_claims))
+
+
 def resubmitted_claims(stg_claims: DataFrame) -> DataFrame:
     """The distinct ids of the claims with at least one row that is a resubmission."""
-    bills = _bills(stg_claims, repeated_visits(stg_claims))
+    suspects = KeyFilter.of_repeats(stg_claims, VISIT).passed(stg_claims)
+    bills = _bills(suspects, repeated_visits(suspects))
     return bills.where("count > 1 OR claim_id <> original_claim_id").select("claim_id").distinct()
 
 
 def denied_resubmissions(denials: DataFrame, remits: DataFrame, visits: DataFrame) -> DataFrame:
     """The denied ones of :func:`resubmitted_claims`, each with the smallest id among the originals it repeats.
 
-    ``visits`` are the :func:`repeated_visits` of all claims. The denial fact ``denials`` already holds every row
+    ``visits`` are the :func:`denied_visits` among all claims. The denial fact ``denials`` already holds every row
     of a denied claim, once for each of its denials in ``remits``, so the claims need not be read again.
     """
     evidence = (

@@ -9,6 +9,7 @@ from remitlens.functions.dates import day_of
 from remitlens.functions.money import sum_dollars
 from remitlens.operators.staging import LOOKUP_ATTRIBUTES, Lookups, stage_claims, with_dx_validity, with_reason_text
 from remitlens.plans.joins import join_skewed
+from remitlens.plans.key_filter import KeyFilter
 
 
 def denial_facts(claims: DataFrame, remits: DataFrame, lookups: Lookups, reasons: DataFrame) -> DataFrame:
@@ -20,6 +21,11 @@ def denial_facts(claims: DataFrame, remits: DataFrame, lookups: Lookups, reasons
     return describe_denials(pair_denials(claims, remits), lookups, reasons)
 
 
+def possibly_denied(claims: DataFrame, remits: DataFrame) -> DataFrame:
+    """At least all rows of the denied claims, found without shuffling a claim. No other row has a denial fact."""
+    return KeyFilter.of(remits.where("denial_flag"), ["claim_id"]).passed(claims)
+
+
 def pair_denials(claims: DataFrame, remits: DataFrame) -> DataFrame:
     """Each denied remit beside each row of its claim, with keys only.
 

@@ -14,7 +14,8 @@ from remitlens.functions.ratios import share_margin
 from remitlens.operators.rules import CAUSES, GENERIC_CODES, PRIMARY_CODES
 from remitlens.operators.staging import Lookups, with_key_faults
 from remitlens.plans.checkpoints import materialize
-from remitlens.plans.joins import join_skewed
+from remitlens.plans.joins import join_skewed, join_sparse
+from remitlens.plans.key_filter import KeyFilter
 from remitlens.plans.ranking import in_random_order
 from remitlens.plans.sizing import broadcast_if_small
 
@@ -66,7 +67,7 @@ def plant_errors(claims: DataFrame, labels: DataFrame, lookups: Lookups, seed: i
     """
     draws = Draws(seed)
     targets = _labeled(labels, [cause for cause in CAUSES if cause != _DUPLICATE])
-    marked = with_key_faults(claims.join(targets, "claim_id", "left"), lookups)
+    marked = with_key_faults(join_sparse(claims, targets, "claim_id"), lookups)
     choices = (
         _with_wrong_diagnosis(marked, lookups, draws)
         .join(broadcast_if_small(lookups.payers.select("payer_id", "filing_limit_days")), "payer_id", "left")
@@ -125,13 +126,13 @@ def plant_duplicates(
         F.col("claim_id").alias("donor_claim_id"), F.struct(*DONATED_COLUMNS, "submission_date").alias("donor")
     )
     donors = materialize(paired.drop("position"))
-    donations = join_skewed(donors, values, "donor_claim_id")
+    donations = join_skewed(donors, KeyFilter.of(donors, ["donor_claim_id"]).passed(values), "donor_claim_id")
 
     has_donor = F.isnotnull("donor_claim_id")
     resubmitted = days_after("donor.submission_date", draws.between("resubmission", *DAYS_UNTIL_RESUBMISSION))
     changes = {name: F.when(has_donor, F.col(f"donor.{name}")) for name in DONATED_COLUMNS}
     changes["submission_date"] = F.when(has_donor, resubmitted)
-    marked = claims.join(materialize(targets.join(donations, "claim_id", "left")), "claim_id", "left")
+    marked = join_sparse(claims, materialize(targets.join(donations, "claim_id", "left")), "claim_id")
     return _apply(marked, changes).select(*claims.columns, "injected_error", "donor_claim_id")
 
 
@@ -150,7 +151,7 @@ def plant_denials(
         "paid_amount": F.when(denied, 0.0),
         "adjustment_amount": F.when(denied, F.col("billed_amount")),
     }
-    marked = join_skewed(remits, verdicts, "claim_id", "left")
+    marked = join_sparse(remits, verdicts, "claim_id")
     return _apply(marked, changes).select(*remits.columns, "injected_error")
 
 

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitlens.plans.key_filter import KeyFilter
 from remitlens.plans.literals import literal_table
 
-_ROUTE = "_route"
-
 # A key is heavy if it comes up this often in this share of the rows, which takes some hundreds of rows.
 _PROBE_SHARE, _PROBE_HITS = 0.01, 4
 _MAX_HEAVY_KEYS = 10_000
@@ -29,12 +28,22 @@ def join_skewed(
     plain join is cheaper. Key columns must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
-    partner = {name: f"_right_{name}" for name in (_ROUTE, *keys)}
+    partner = {name: f"_right_{name}" for name in keys}
     equals = "<=>" if nulls_match else "="
     condition = F.expr(" AND ".join(f"{name} {equals} {other}" for name, other in partner.items()))
-    routed_right = right.withColumn(_ROUTE, route).withColumnsRenamed(partner)
-    return left.withColumn(_ROUTE, route).join(routed_right, condition, how).drop(_ROUTE, *partner.values())
+    # As a column, the hash would travel with every row, and it does not compress.
+    same_route = F.hash(*keys) == F.hash(*partner.values())
+    return left.join(right.withColumnsRenamed(partner), same_route & condition, how).drop(*partner.values())
+
+
+def join_sparse(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or anti :func:`join_skewed` in which most rows have no partner, and so need not be shuffled.
+
+    Both sides are read more than once, so they should be scans or close to it.
+    """
+    partners = KeyFilter.of(right, [key])
+    joined = join_skewed(partners.passed(left), right, key, how)
+    return joined.unionByName(partners.stopped(left), allowMissingColumns=True)
 
 
 def condense_heavy_keys(terms: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:

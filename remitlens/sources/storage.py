@@ -16,6 +16,9 @@ TABLE_SUFFIX = ".parquet"
 # Spark writes this file last, so a folder without it is an unfinished write.
 _COMMIT_MARKER = "_SUCCESS"
 
+# Unless the session names one. Claims take about a third less room than with Spark's default.
+_CODEC = "zstd"
+
 # Beside the tables of a folder: the versions that are being written, and those that have been replaced.
 STAGING, RETIRED = "_staging", "_retired"
 
@@ -89,7 +92,8 @@ def committed_children(spark: SparkSession, folder: Location) -> list[str]:
 def parquet_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that starts afresh after an unfinished write, and marks its own as committed."""
     settings = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return df.write.format("parquet").mode("overwrite").options(**settings)
+    codec = df.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or _CODEC
+    return df.write.format("parquet").mode("overwrite").options(compression=codec, **settings)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

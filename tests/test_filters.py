@@ -1,12 +1,31 @@
-"""Narrowing a table to its repeated keys loses none of them."""
+"""Narrowing a table to its repeated or wanted keys loses none of them."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from remitlens.plans.filters import drop_lone_rows
-from tests.compare import by_key
+from remitlens.plans.joins import join_sparse
+from remitlens.plans.key_filter import KeyFilter
+from tests.compare import assert_same_rows, by_key, records
 
 
 def test_rows_that_share_a_key_are_never_taken_for_lone(spark):
     rows = spark.range(1000).withColumn("key", F.expr("CASE WHEN id >= 20 THEN id WHEN id >= 2 THEN id div 2 END"))
     kept = by_key(drop_lone_rows(rows, ["key"]), "id").keys()
     assert set(range(20)) <= kept and len(kept) < 100
+
+
+def test_a_key_filter_passes_every_wanted_key_and_few_others(spark):
+    rows = spark.range(5000).withColumn("key", F.expr("nullif(id, 0)"))
+    keys = KeyFilter.of(rows.where("id < 500"), ["key"])
+    passed, stopped = by_key(keys.passed(rows), "id").keys(), by_key(keys.stopped(rows), "id").keys()
+    assert set(range(500)) <= passed and len(passed) < 550
+    assert sorted([*passed, *stopped]) == list(range(5000))
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_sparse_join_is_exact_even_if_its_filter_is_overfull(spark, monkeypatch, how):
+    monkeypatch.setattr("remitlens.plans.key_filter._MAX_BLOCKS", 1)
+    left = spark.range(3000).selectExpr("nullif(id div 2, 0) AS key", "id")
+    right = spark.range(600).selectExpr("nullif(id div 2, 0) * 3 AS key", "id AS partner")
+    assert_same_rows(records(join_sparse(left, right, "key", how)), records(left.join(right, "key", how)))

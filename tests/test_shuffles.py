@@ -39,7 +39,7 @@ def test_detection_reads_and_shuffles_the_claims_twice(spark, sample_dir):
     claims, remits = models.claims.count(), models.remits.count()
     work = measure(spark, lambda: models.detected_leakage.toArrow())
     assert work.read.count(claims) == 2 and sum(rows >= remits for rows in work.read) == 4
-    assert sum(rows > claims / 4 for rows in work.shuffled) == 2
+    assert sum(rows > claims / 4 for rows in work.shuffled) == 0
 
 
 def test_detection_shuffles_no_description(spark, sample_dir, capsys):
