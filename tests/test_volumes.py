@@ -37,6 +37,10 @@ def test_a_backtest_shuffles_less_than_one_copy_of_the_claims(spark, wide_dir):
     assert copies_shuffled(spark, backtest_rules, wide_dir) < 1
 
 
+def test_the_daily_run_leaves_paid_claims_out_of_its_wide_shuffles(spark, wide_dir):
+    assert copies_shuffled(spark, leakage_run, wide_dir) < 0.5
+
+
 def test_tables_are_written_with_zstd_unless_the_session_names_a_codec(spark, set_conf, tmp_path):
     def codec_written() -> str:
         write_table(spark.range(0, 10, 1, 1), tmp_path, "numbers")
