@@ -11,7 +11,7 @@ from remitlens.incremental.loads import CLAIM_SPREAD, require_next_load
 from remitlens.operators import detection, duplicates, facts
 from remitlens.operators.rules import STANDARD_RULES, Rules, causes_of
 from remitlens.operators.staging import Lookups, stage_claims
-from remitlens.plans.checkpoints import materialize, release
+from remitlens.plans.checkpoints import materialize, release, scratch_tables
 from remitlens.plans.concurrency import run_concurrently
 from remitlens.sources.batch_tables import BATCH, BucketedTable, KeyedTable
 from remitlens.sources.storage import Location, child
@@ -58,9 +58,9 @@ class IncrementalDetection:
             lambda: self._denials.append(number, remits.where("denial_flag")),
             lambda: self._first_bills.append(number, duplicates.original_rows(bills)),
         )
-        self._resubmissions.append(number, self._new_resubmissions(bills, earlier_loads))
+        self._store_resubmissions(number, bills, earlier_loads)
 
-        denials = self._affected_denials(number)
+        denials = self._affected_denials(number, earlier_loads)
         pairs = facts.pair_denials(self._claims.lookup(denials), denials)
         resubmissions = self._resubmissions.lookup(denials).select("claim_id").distinct()
         evidence = detection.denial_evidence(pairs, resubmissions, self._lookups, self._reasons)
@@ -100,16 +100,20 @@ class IncrementalDetection:
             .where("rows_before <> rows_after")
         )
 
-    def _new_resubmissions(self, bills: DataFrame, earlier_loads: list[int]) -> DataFrame:
-        """At least the claims that this load turns into resubmissions. Rows are only added, so none turns back.
+    def _store_resubmissions(self, number: int, bills: DataFrame, earlier_loads: list[int]) -> None:
+        """Store at least the claims that this load turns into resubmissions. Rows are only added, so none turns back.
 
         Of an earlier load, only the first bill of a visit can still lose its place as the original.
         """
-        if earlier_loads:
-            bills = bills.unionByName(self._first_bills.lookup(bills, earlier_loads).drop(BATCH))
-        return duplicates.resubmitted_claims(bills)
+        with scratch_tables() as store:
+            if earlier_loads:
+                bills = bills.unionByName(store(self._first_bills.lookup(bills, earlier_loads).drop(BATCH)))
+            self._resubmissions.append(number, duplicates.resubmitted_claims(bills))
 
-    def _affected_denials(self, number: int) -> DataFrame:
+    def _affected_denials(self, number: int, earlier_loads: list[int]) -> DataFrame:
         """All denials of at least the claims on which this load can change the verdict."""
         news = (table.read([number]).select("claim_id") for table in (self._claims, self._denials, self._resubmissions))
-        return materialize(self._denials.lookup(reduce(DataFrame.union, news)))
+        denials = self._denials.read([number])
+        if earlier_loads:
+            denials = denials.unionByName(self._denials.sift(reduce(DataFrame.union, news), earlier_loads))
+        return materialize(denials)

@@ -50,3 +50,9 @@ def test_tables_are_written_with_zstd_unless_the_session_names_a_codec(spark, se
     assert codec_written() == "ZSTD"
     set_conf({"spark.sql.parquet.compression.codec": "snappy"})
     assert codec_written() == "SNAPPY"
+
+
+def test_a_load_moves_its_claims_only_into_the_two_tables_that_keep_them(spark, wide_dir):
+    work = measure(spark, lambda: incremental_detection(spark, wide_dir, cutoffs=["2025-01-01"]).toArrow())
+    assert sum(work.shuffled_bytes) < 2.5 * CLAIMS * PATIENT_ID_LENGTH
+    assert max(work.shuffled) < 2 * CLAIMS
