@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Work:
-    """Per stage, the rows read from files, and the rows and bytes written to a shuffle."""
+    """Per stage, the rows read from and written to files, and the rows and bytes written to a shuffle."""
 
     read: list[int]
+    written: list[int]
     shuffled: list[int]
     shuffled_bytes: list[int]
 
@@ -28,11 +29,12 @@ def measure(spark: SparkSession, action: Callable[[], object]) -> Work:
     # The newest stage comes first.
     last_before = next((stage.stageId() for stage in stages()), -1)
     action()
-    work = Work([], [], [])
+    work = Work([], [], [], [])
     for stage in stages():
         if stage.stageId() <= last_before:
             break
         work.read.append(stage.inputRecords())
+        work.written.append(stage.outputRecords())
         work.shuffled.append(stage.shuffleWriteRecords())
         work.shuffled_bytes.append(stage.shuffleWriteBytes())
     return work
