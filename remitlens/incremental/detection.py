Search a load for repeated visits once, from its stored batch

Symptom: incremental_detection read 98.8 million rows for an input of 4.7 million.
Evidence: Each load scanned the delivered claims 9 to 11 times, nearly always with the staging joins, and built the filter of repeated visits twice, for first bills and for resubmissions.
Fix: Read the delivery once and work from its stored batch. One filter and one stored set of suspect bills now feed both tables.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2312 -> 2474 s, shuffle 5.13 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 11.52 -> 7.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 378 -> 378 MB; at 6 GB of input CPU 10096 -> 7066 s, shuffle 31.69 -> 31.34 GB, spill 0.00 -> 0.00 GB, read 67.30 -> 40.25 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3126 -> 2560 s, shuffle 5.42 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 11.41 -> 7.30 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import or_zero
+from remitlens.functions.dates import day_of
 from remitlens.functions.money import total_dollars
 from remitlens.incremental.loads import CLAIM_SPREAD, require_next_load
 from remitlens.operators import detection, duplicates, facts
@@ -13,6 +14,7 @@ from remitlens.operators.rules import STANDARD_RULES, Rules, causes_of
 from remitlens.operators.staging import Lookups, stage_claims
 from remitlens.plans.checkpoints import materialize, release, scratch_tables
 from remitlens.plans.concurrency import run_concurrently
+from remitlens.plans.key_filter import KeyFilter
 from remitlens.sources.batch_tables import BATCH, BucketedTable, KeyedTable
 from remitlens.sources.storage import Location, child
 
@@ -51,14 +53,12 @@ class IncrementalDetection:
         if number in earlier_loads:
             return
         require_next_load(number, earlier_loads, self._claims, self._denials, self._first_bills)
-        bills = stage_claims(claims, self._lookups).select(*_VISIT_BY_DAY, "claim_id", "submission_date")
         run_concurrently(
             claims.sparkSession,
             lambda: self._claims.append(number, claims),
             lambda: self._denials.append(number, remits.where("denial_flag")),
-            lambda: self._first_bills.append(number, duplicates.original_rows(bills)),
         )
-        self._store_resubmissions(number, bills, earlier_loads)
+        self._store_resubmissions(number, earlier_loads)
 
         denials = self._affected_denials(number, earlier_loads)
         pairs = facts.pair_denials(self._claims.lookup(denials), denials)
@@ -100,15 +100,30 @@ class IncrementalDetection:
             .where("rows_before <> rows_after")
         )
 
-    def _store_resubmissions(self, number: int, bills: DataFrame, earlier_loads: list[int]) -> None:
+    def _store_resubmissions(self, number: int, earlier_loads: list[int]) -> None:
         """Store at least the claims that this load turns into resubmissions. Rows are only added, so none turns back.
 
-        Of an earlier load, only the first bill of a visit can still lose its place as the original.
+        Of an earlier load, only the first bill of a visit can still lose its place as the original. So the first
+        bills of this load are stored too. One search for repeated visits serves both tables.
         """
+        claims = self._claims.read([number])
+        staged = stage_claims(claims, self._lookups, keep=[BATCH])
+        bills = staged.select(*_VISIT_BY_DAY, "claim_id", "submission_date", BATCH)
+        # The search may find too many visits, so it can do without staging.
+        visits = claims.withColumn("service_date", day_of("service_date")).select(*_VISIT_BY_DAY)
         with scratch_tables() as store:
+            rivals = bills
             if earlier_loads:
-                bills = bills.unionByName(store(self._first_bills.lookup(bills, earlier_loads).drop(BATCH)))
-            self._resubmissions.append(number, duplicates.resubmitted_claims(bills))
+                earlier = store(self._first_bills.lookup(visits, earlier_loads))
+                rivals, visits = bills.unionByName(earlier), visits.union(earlier.select(*_VISIT_BY_DAY))
+            repeats = KeyFilter.of_repeats(visits, duplicates.VISIT, store)
+            suspects = store(repeats.passed(rivals))
+            earliest = duplicates.original_rows(suspects.where(F.col(BATCH) == number), screened=True)
+            run_concurrently(
+                claims.sparkSession,
+                lambda: self._first_bills.append(number, earliest.unionByName(repeats.stopped(bills)).drop(BATCH)),
+                lambda: self._resubmissions.append(number, duplicates.resubmitted_claims(suspects, screened=True)),
+            )
 
     def _affected_denials(self, number: int, earlier_loads: list[int]) -> DataFrame:
         """All denials of at least the claims on which this load can change the verdict."""

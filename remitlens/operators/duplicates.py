@@ -35,11 +35,15 @@ def submission_order() -> Column:
     return F.struct(F.isnull("submission_date").alias("undated"), "submission_date", "claim_id")
 
 
-def original_rows(stg_claims: DataFrame) -> DataFrame:
-    """The original of every visit, even if it was billed only once."""
+def original_rows(stg_claims: DataFrame, screened: bool = False) -> DataFrame:
+    """The original of every visit, even if it was billed only once.
+
+    ``screened`` rows have passed a filter for repeated visits already, so no second one is built.
+    """
+    if screened:
+        return first_per_key(stg_claims, [F.xxhash64(*VISIT), *VISIT], [submission_order()])
     repeats = KeyFilter.of_repeats(stg_claims, VISIT)
-    earliest = first_per_key(repeats.passed(stg_claims), [F.xxhash64(*VISIT), *VISIT], [submission_order()])
-    return earliest.unionByName(repeats.stopped(stg_claims))
+    return original_rows(repeats.passed(stg_claims), screened=True).unionByName(repeats.stopped(stg_claims))
 
 
 def repeated_visits(stg_claims: DataFrame) -> DataFrame:
@@ -57,9 +61,12 @@ def denied_visits(stg_claims: DataFrame, denials: DataFrame) -> DataFrame:
     return repeated_visits(KeyFilter.of(denials, VISIT).passed(stg_claims))
 
 
-def resubmitted_claims(stg_claims: DataFrame) -> DataFrame:
-    """The distinct ids of the claims with at least one row that is a resubmission."""
-    suspects = KeyFilter.of_repeats(stg_claims, VISIT).passed(stg_claims)
+def resubmitted_claims(stg_claims: DataFrame, screened: bool = False) -> DataFrame:
+    """The distinct ids of the claims with at least one row that is a resubmission.
+
+    For ``screened``, see :func:`original_rows`.
+    """
+    suspects = stg_claims if screened else KeyFilter.of_repeats(stg_claims, VISIT).passed(stg_claims)
     bills = _bills(suspects, repeated_visits(suspects))
     return bills.where("count > 1 OR claim_id <> original_claim_id").select("claim_id").distinct()
 

@@ -1,6 +1,6 @@
 """A Bloom filter as a broadcast table, which keeps rows without a partner out of a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,9 +39,17 @@ class KeyFilter:
         return cls(wanted.select(F.xxhash64(*key).alias("_hash")).distinct(), wanted.count(), key)
 
     @classmethod
-    def of_repeats(cls, df: DataFrame, key: Sequence[str]) -> "KeyFilter":
-        """The filter for the keys that several rows of ``df`` share. Only their hashes are shuffled."""
+    def of_repeats(
+        cls, df: DataFrame, key: Sequence[str], store: Callable[[DataFrame], DataFrame] | None = None
+    ) -> "KeyFilter":
+        """The filter for the keys that several rows of ``df`` share. Only their hashes are shuffled.
+
+        With a function to ``store`` the repeated hashes, ``df`` is read once, however many jobs use the filter.
+        """
         repeated = df.groupBy(F.xxhash64(*key).alias("_hash")).count().where("count > 1")
+        if store:
+            hashes = store(repeated.select("_hash"))
+            return cls(hashes, hashes.count(), key)
         # Even if every row has a twin, this leaves eight bits for each key.
         return cls(repeated, df.count() // 8, key)
 

@@ -11,7 +11,7 @@ from remitlens.incremental.ledger import ClaimLedger
 from remitlens.models import DenialModels
 from remitlens.operators.rules import Rule
 from remitlens.queries.catalog import sql_statements
-from remitlens.sources.batch_tables import KeyedTable
+from remitlens.sources.batch_tables import BucketedTable, KeyedTable
 from remitlens.sources.inputs import Inputs
 from tests.compare import assert_matches_sql, by_key, records
 from tests.rows import claim, denial, payment, write_inputs
@@ -98,6 +98,35 @@ def test_a_remit_waits_for_its_claim_and_a_late_original_reclassifies_it(spark,
     assert by_key(table.read(as_of=2), "claim_id", "detected_cause") == {"B": "invalid_dx_pair"}
 
 
+def test_null_visits_copies_and_dropped_rows_across_a_stop_and_an_empty_load(spark, models_of, tmp_path, monkeypatch):
+    unknown = {"patient_id": None, "service_date": None}
+    remits = [denial(claim_id) for claim_id in ("original", "undated", "dropped", "third", "copied", None)]
+    loads = [
+        models_of([claim("original", **unknown), claim("copied")], remits),
+        models_of([claim("undated", submission_date=None, **unknown), claim("dropped", department_id=None, **unknown)]),
+        models_of(),
+        models_of([claim("third", **unknown), claim("copied")]),
+    ]
+    table, append = IncrementalDetection(spark, tmp_path, loads[0].lookups, loads[0].reasons), BucketedTable.append
+
+    def stop_at_resubmissions(self, *arguments) -> None:
+        if self.folder.endswith("resubmissions"):
+            raise InterruptedError
+        append(self, *arguments)
+
+    table.apply_load(1, loads[0].claims, loads[0].remits)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BucketedTable, "append", stop_at_resubmissions)
+        table.apply_load(2, loads[1].claims, loads[1].remits)
+    for number, load in enumerate(loads, 1):
+        table.apply_load(number, load.claims, load.remits)
+    assert sorted(tuple(row.values()) for row in records(table.changes())) == [
+        (2, "undated", "duplicate_claim", 0, 1, 100.0),
+        (4, "copied", "duplicate_claim", 0, 2, 200.0),
+        (4, "third", "duplicate_claim", 0, 1, 100.0),
+    ]
+
+
 def test_a_flag_that_no_longer_holds_is_removed(spark, models_of, tmp_path):
     first, second = models_of([claim("B", patient_id="PT")], [denial("B")]), models_of([claim("A", patient_id="PT")])
     rules = [Rule("first_try", "NOT is_resubmission")]

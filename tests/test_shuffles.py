@@ -81,6 +81,17 @@ def test_a_small_load_does_not_shuffle_a_long_history(spark, loads, tmp_path, ta
     assert 0 < sum(measure(spark, lambda: apply(1)).shuffled) < HISTORY / 10
 
 
+def test_a_load_searches_its_claims_for_repeated_visits_once(spark, models_of, tmp_path):
+    claims = [claim(f"C{number:04}", patient_id=f"P{number % (HISTORY - 1)}") for number in range(HISTORY)]
+    load = models_of(claims, [denial("C0000"), denial("C4999")])
+    detection = IncrementalDetection(spark, tmp_path, load.lookups, load.reasons)
+    work = measure(spark, lambda: detection.apply_load(1, load.claims, load.remits))
+    # To store them, to count their visits, for the repeated and for the lone bills, and for the denied claims.
+    assert sum(work.read) // HISTORY == 5
+    # Into the two tables that keep them, and one hash each.
+    assert sum(work.shuffled) // HISTORY == 3
+
+
 def test_a_micro_batch_of_feedback_does_not_shuffle_the_claims(spark, tmp_path):
     for table, rows in {**LOOKUPS, "raw_claims": [claim(f"C{number:04}") for number in range(HISTORY)]}.items():
         deliver(tmp_path, table, rows)
