@@ -27,7 +27,8 @@ from remitlens.sources.storage import TableWriteError, exists
 from remitlens.sources.warehouse import UnfinishedRunError, Warehouse
 from remitlens.streaming.remits import DailyDenials, DenialFeedback
 from tests.compare import assert_matches_sql, assert_same_rows, by_key, records, sql_records
-from tests.rows import claim, denial, label, write_inputs
+from tests.metrics import measure
+from tests.rows import claim, denial, label, payment, write_inputs
 
 # The folders that each command is given.
 FOLDERS = {
@@ -131,6 +132,42 @@ def test_nothing_is_built_after_a_failed_model(spark, small_dir, tmp_path, faili
     assert not (tmp_path / "exports").exists()
 
 
+def test_a_run_reads_the_remits_once_for_their_denials_and_nothing_after_a_failure(spark, inputs_of, tmp_path):
+    claims = [claim(f"C{number}", patient_id=f"P{number // 2}") for number in range(500)]
+    remits = [(payment if number % 10 else denial)(f"C{number}") for number in range(450)]
+    inputs, warehouse = inputs_of(claims, remits), Warehouse(spark, tmp_path)
+
+    def stopped_run() -> None:
+        with pytest.raises(ModelError, match="fct_leakage"):
+            refresh_warehouse(inputs, warehouse, models=failing_at("fct_leakage"), in_place=True)
+
+    assert measure(spark, stopped_run).read.count(len(remits)) == 1
+    # The other two are the mart's: its probe for hot claims, and its join.
+    assert measure(spark, lambda: refresh_warehouse(inputs, warehouse, in_place=True)).read.count(len(remits)) == 3
+
+
+def test_repeated_null_and_absent_denials_count_anew_in_each_run(spark, inputs_of, tmp_path):
+    claims = [*[claim("copied", patient_id=None)] * 2, claim("first", patient_id="PT"), claim("later", patient_id="PT")]
+    odd = [denial("copied"), *[denial("first")] * 2, denial(None), denial("later", denial_flag=None)]
+    warehouse = Warehouse(spark, tmp_path)
+    for remits in ([], odd):
+        inputs = inputs_of(claims, remits)
+        refresh_warehouse(inputs, warehouse, in_place=True)
+        for table in FEED:
+            assert_matches_sql(warehouse[table], inputs.folder, sql_statements()[table])
+
+
+def test_a_kept_result_lapses_with_its_source_and_is_freed_by_the_next(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    files = warehouse.keep("few", warehouse.attach("numbers", spark.range(3)), ["numbers"]).inputFiles()
+    warehouse.attach("others", spark.range(1))
+    assert warehouse.kept("few").count() == 3 and "few" not in warehouse.tables()
+    warehouse.store("numbers", spark.range(5))
+    assert warehouse.kept("few") is None
+    warehouse.keep("few", warehouse["numbers"], ["numbers"])
+    assert warehouse.kept("few").count() == 5 and not any(exists(spark, file) for file in files)
+
+
 def test_a_prepared_table_is_unseen_until_published_and_else_discarded(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.store("numbers", spark.range(3))
