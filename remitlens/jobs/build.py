Add released claims to a fresh warehouse instead of rebuilding it

Symptom: quarantine_replay read 49.0 million rows for an input of 4.7 million.
Evidence: To add 8,376 repaired rows, the release joined all claims to the remits again for the denial fact and the mart, and searched every denied visit again.
Fix: A refresh keeps its monthly totals and repeated visits, and a release on the same warehouse object adds only its own rows' share. After a stop, a changed table or an earlier release it rebuilds everything, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1430 -> 1485 s, shuffle 3.52 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7890 -> 4769 s, shuffle 22.65 -> 14.26 GB, spill 0.00 -> 0.00 GB, read 26.90 -> 19.69 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 441 -> 441 MB; with hot keys, at 1 GB of input CPU 2352 -> 1566 s, shuffle 3.55 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.27 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from remitlens.sources.warehouse import Warehouse, control_totals
 log = logging.getLogger(__name__)
 
 # What a build keeps in the warehouse object for later steps.
-DENIED_REMITS = "denied_remits"
+DENIED_REMITS, MONTHLY_TOTALS = "denied_remits", "monthly_totals"
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,8 @@ def _fct_leakage(warehouse: Warehouse) -> DataFrame:
 
 
 def _mart_rcm_kpis(warehouse: Warehouse) -> DataFrame:
-    return kpis.monthly_kpis(warehouse["stg_claims"], warehouse["stg_remits"])
+    keep = partial(warehouse.keep, MONTHLY_TOTALS, sources=["stg_claims", "stg_remits"])
+    return kpis.monthly_kpis(warehouse["stg_claims"], warehouse["stg_remits"], keep)
 
 
 # In dependency order.

@@ -1,17 +1,21 @@
 """The release job: repair the misspelt keys of quarantined claims and bring the warehouse up to date."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.columns import is_true
+from remitlens.functions.dates import day_of
 from remitlens.functions.money import total_dollars
-from remitlens.jobs.build import build
-from remitlens.jobs.detect import detect
+from remitlens.jobs.build import MODELS, MONTHLY_TOTALS, build
+from remitlens.jobs.detect import DENIED_VISITS, detect
 from remitlens.jobs.ingest import warehouse_lookups
-from remitlens.operators import audits
+from remitlens.operators import audits, duplicates, facts, kpis, staging
 from remitlens.operators.rules import STANDARD_RULES, Rules
-from remitlens.plans.checkpoints import materialize, release
+from remitlens.plans.checkpoints import materialize, release, scratch_tables
 from remitlens.plans.concurrency import run_concurrently
+from remitlens.plans.key_filter import KeyFilter
 from remitlens.sources.warehouse import Warehouse
 
 _FLAG = ["claim_id", "detected_cause"]
@@ -21,10 +25,13 @@ def release_quarantine(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> D
     """Release the dropped claim rows whose keys can all be repaired, and return the flags that this changes.
 
     ``released_claims`` then holds those rows with their keys as repaired and as written, ``claim_quarantine`` the
-    others, and the models and ``detected_leakage`` count the released rows. ``raw_claims`` stays as delivered and
-    everything is derived from it anew, so a second run, or one after a stop, loses and doubles nothing.
+    others, and the models and ``detected_leakage`` count the released rows. ``raw_claims`` stays as delivered.
+
+    If the ``warehouse`` object is as a refresh left it, the released rows are added to that refresh's results.
+    Otherwise everything is derived anew, so a second run, or one after a stop, loses and doubles nothing.
     """
     delivered, lookups = warehouse["raw_claims"], warehouse_lookups(warehouse)
+    totals, visits = warehouse.kept(MONTHLY_TOTALS), warehouse.kept(DENIED_VISITS)
     before, proposals = run_concurrently(
         warehouse.spark,
         lambda: materialize(warehouse["detected_leakage"].select(*_FLAG, "denied_amount")),
@@ -37,14 +44,48 @@ def release_quarantine(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> D
         # The originals need not be taken out, since staging drops them.
         warehouse.attach("raw_claims", delivered.union(released.select(*delivered.columns)))
         try:
-            build(warehouse)
-            detect(warehouse, rules=rules)
+            if totals is None or visits is None:
+                build(warehouse)
+                detect(warehouse, rules=rules)
+            else:
+                _extend_models(warehouse, released, totals)
+                detect(warehouse, rules=rules, visits=_extended_visits(warehouse, released, visits))
         finally:
             warehouse.attach("raw_claims", delivered)
     release(proposals)
     return _changed_flags(before, warehouse["detected_leakage"], released)
 
 
+def _extend_models(warehouse: Warehouse, released: DataFrame, totals: DataFrame) -> None:
+    """Build the models by adding the share of the ``released`` rows to the denial fact and the monthly ``totals``."""
+    lookups, reasons = warehouse_lookups(warehouse), warehouse["ref_carc"]
+    answers = KeyFilter.of(released, ["claim_id"]).passed(warehouse["raw_remits"])
+    with scratch_tables() as store:
+        needed = answers.select("claim_id", "remit_date", "carc_code", "denial_flag", "paid_amount", "billed_amount")
+        # Both tables are far smaller on disk than in memory, so their file sizes must not get them broadcast.
+        remits = store(needed).hint("merge")
+
+        def denials(warehouse: Warehouse) -> DataFrame:
+            return warehouse["fct_denials"].unionByName(facts.denial_facts(released, remits, lookups, reasons))
+
+        def mart(_: Warehouse) -> DataFrame:
+            staged = staging.stage_claims(released, lookups)
+            return kpis.monthly_kpis(staged, remits, lambda added: kpis.add_monthly_totals(totals.unionByName(added)))
+
+        queries = {"fct_denials": denials, "mart_rcm_kpis": mart}
+        # No remit has changed, so their view stays, and with it the denied remits that detection reads.
+        outdated = [model for model in MODELS if model.name != "stg_remits"]
+        build(warehouse, [replace(model, query=queries.get(model.name, model.query)) for model in outdated])
+
+
+def _extended_visits(warehouse: Warehouse, released: DataFrame, visits: DataFrame) -> DataFrame:
+    """The repeated ``visits`` after the release. Only those that a released row bills are searched again."""
+    billed = released.withColumn("service_date", day_of("service_date"))
+    touched = duplicates.denied_visits(warehouse["stg_claims"], billed)
+    both = touched.join(visits.withColumnRenamed("original_claim_id", "earlier_original"), "visit", "full")
+    return both.select("visit", F.coalesce("original_claim_id", "earlier_original").alias("original_claim_id"))
+
+
 def _changed_flags(before: DataFrame, after: DataFrame, released: DataFrame) -> DataFrame:
     """Per claim and cause whose number of flagged rows differs: the rows and dollars on both sides."""
     both = before.withColumn("is_new", F.lit(False)).union(after.select(*before.columns, F.lit(True)))

@@ -5,6 +5,8 @@ weighted by the *terms* of its remits. Terms and monthly totals are additive, so
 or of separate loads, can be summed first and the pairs need not be formed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,12 +84,15 @@ def kpis_from_totals(totals: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def monthly_kpis(stg_claims: DataFrame, stg_remits: DataFrame) -> DataFrame:
+def monthly_kpis(
+    stg_claims: DataFrame, stg_remits: DataFrame, on_totals: Callable[[DataFrame], DataFrame] = lambda totals: totals
+) -> DataFrame:
     """Volume, dollars, denial rate, first-pass yield and turnaround per service month, oldest first.
 
     Dollars billed and denied are the claim's here, whereas the denial fact takes the remit's.
+    The :func:`monthly_totals` pass through ``on_totals``, which may store them or add those of other claims.
     """
-    totals = monthly_totals(stg_claims, remit_terms(stg_remits))
+    totals = on_totals(monthly_totals(stg_claims, remit_terms(stg_remits)))
     # There is one row per month, so sorting needs no shuffle.
     return kpis_from_totals(totals).coalesce(1).sortWithinPartitions(F.asc_nulls_last("service_month"))
 

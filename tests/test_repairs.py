@@ -1,10 +1,12 @@
 """Releasing quarantined claims, and auditing corrections, on cases worked by hand."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from remitlens.jobs import quarantine
+from remitlens.jobs.build import MODELS
 from remitlens.jobs.daily import refresh_warehouse
 from remitlens.jobs.export import FEED
 from remitlens.jobs.quarantine import release_quarantine
@@ -12,7 +14,8 @@ from remitlens.queries import audits
 from remitlens.queries.catalog import sql_statements
 from remitlens.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, by_key
-from tests.rows import claim, denial, write_inputs
+from tests.metrics import measure
+from tests.rows import claim, denial, payment, write_inputs
 
 
 def test_released_claims_change_their_own_flags_and_those_of_others(spark, inputs_of, tmp_path, monkeypatch):
@@ -56,6 +59,61 @@ def test_the_warehouse_then_equals_one_built_from_repaired_claims(spark, messy,
         assert_matches_sql(Warehouse(spark, tmp_path / "warehouse")[table], repaired_dir, sql_statements()[table])
 
 
+def test_a_release_after_a_refresh_reads_the_remits_once_and_moves_few_claims(spark, inputs_of, set_conf, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    claims = [claim(f"C{number}", payer_id="P1" if number else "p1") for number in range(500)]
+    remits = [(payment if number % 10 else denial)(f"C{number}", carc_code="18") for number in range(450)]
+    warehouse = Warehouse(spark, tmp_path)
+    refresh_warehouse(inputs_of(claims, remits), warehouse, in_place=True)
+    work = measure(spark, lambda: release_quarantine(warehouse))
+    assert work.read.count(len(remits)) == 1 and max(work.shuffled) < len(claims) / 4
+
+
+def test_null_visits_and_copies_are_added_once_even_after_a_stop(spark, inputs_of, tmp_path, monkeypatch):
+    def claims(payer: str) -> list[dict]:
+        unknown = {"patient_id": None, "service_date": None}
+        return [
+            claim("new original", payer_id=payer, submission_date="2025-03-11", billed_amount=None, **unknown),
+            claim("old original", **unknown),
+            claim("undated", submission_date=None, **unknown),
+            *[claim("copied", payer_id=payer, service_date="2025-02-01")] * 2,
+            claim("corrected"),
+            claim("corrected", payer_id=payer, received_at="2025-05-01"),
+            *[claim("untouched")] * 2,
+            claim("keyless", payer_id=None),
+        ]
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    ids = ("new original", "old original", "undated", "copied", "copied", "corrected", "untouched", "keyless", None)
+    remits = [*map(denial, ids), payment("corrected", remit_date=None, paid_amount=None)]
+    repaired_dir, warehouse = inputs_of(claims("P1"), remits).folder, Warehouse(spark, tmp_path)
+    for is_stopped in (False, True):
+        refresh_warehouse(inputs_of(claims("p1"), remits), warehouse, in_place=True)
+        if is_stopped:
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(quarantine, "detect", stop)
+                release_quarantine(warehouse)
+        release_quarantine(warehouse)
+        for table in FEED:
+            assert_matches_sql(warehouse[table], repaired_dir, sql_statements()[table])
+        assert release_quarantine(warehouse).isEmpty()
+
+
+@pytest.mark.parametrize("difference", ["none", "remits", "models"])
+def test_an_empty_release_leaves_the_standard_tables_of_the_present_inputs(spark, inputs_of, tmp_path, difference):
+    inputs, warehouse = inputs_of([claim("A")], [denial("A", carc_code="18")]), Warehouse(spark, tmp_path)
+    no_claims = replace(MODELS[0], query=lambda tables: MODELS[0].query(tables).where("units > 1"))
+    models = [no_claims, *MODELS[1:]] if difference == "models" else MODELS
+    refreshed = inputs_of([claim("A")]) if difference == "remits" else inputs
+    refresh_warehouse(refreshed, warehouse, models=models, in_place=True)
+    warehouse.attach("raw_remits", inputs.read("raw_remits"))
+    release_quarantine(warehouse)
+    for table in FEED:
+        assert_matches_sql(warehouse[table], inputs.folder, sql_statements()[table])
+
+
 def test_each_correction_is_compared_with_the_staged_version_before_it(spark, inputs_of):
     first, second, third = datetime(2025, 4, 5, 9), datetime(2025, 4, 5, 9, 0, 1), datetime(2025, 6, 1)
     claims = [
