Keep a load's suspect bills out of automatic broadcasts

Symptom: incremental_detection could copy a load's stored suspect bills to every executor.
Evidence: Spark judges them by their compressed file size, far below their size in memory, and at 0.01 GB it ran that join with one stage fewer per load.
Fix: Ask for a merge join of the suspects, which can spill and split a hot visit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2312 -> 2474 s, shuffle 5.13 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 11.52 -> 7.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 378 -> 378 MB; at 6 GB of input CPU 10096 -> 7066 s, shuffle 31.69 -> 31.34 GB, spill 0.00 -> 0.00 GB, read 67.30 -> 40.25 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3126 -> 2560 s, shuffle 5.42 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 11.41 -> 7.30 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -117,7 +117,8 @@ class IncrementalDetection:
                 earlier = store(self._first_bills.lookup(visits, earlier_loads))
                 rivals, visits = bills.unionByName(earlier), visits.union(earlier.select(*_VISIT_BY_DAY))
             repeats = KeyFilter.of_repeats(visits, duplicates.VISIT, store)
-            suspects = store(repeats.passed(rivals))
+            # The suspects are far smaller on disk than in memory, so their file size must not get them broadcast.
+            suspects = store(repeats.passed(rivals)).hint("merge")
             earliest = duplicates.original_rows(suspects.where(F.col(BATCH) == number), screened=True)
             run_concurrently(
                 claims.sparkSession,
